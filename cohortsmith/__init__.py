@@ -4,7 +4,46 @@ import sys
 
 from pyspark import cloudpickle
 
+from cohortsmith.generators.copula import GaussianCopula
+from cohortsmith.generators.neural import NeuralGenerator
+from cohortsmith.generators.store import GeneratorStore, load_model
+from cohortsmith.generators.training import TrainingSettings
+from cohortsmith.operators.cleaning import clean
+from cohortsmith.operators.copies import CopyIndex, privacy_risk
+from cohortsmith.operators.fairness import BiasAudit
+from cohortsmith.operators.noise import LaplaceNoise
+from cohortsmith.operators.pair import TablePair
+from cohortsmith.operators.quality import fidelity_ranking, quality_report
+from cohortsmith.operators.utility import ForestSettings, UtilityTest
+from cohortsmith.session import build_session
+from cohortsmith.sources.cohort import load_cohort
+from cohortsmith.sources.csv_files import read_csv, write_release
+from cohortsmith.synthesis import Synthesis, SynthesisSettings
+
 __version__ = "0.1.0"
+__all__ = [
+    "BiasAudit",
+    "CopyIndex",
+    "ForestSettings",
+    "GaussianCopula",
+    "GeneratorStore",
+    "LaplaceNoise",
+    "NeuralGenerator",
+    "Synthesis",
+    "SynthesisSettings",
+    "TablePair",
+    "TrainingSettings",
+    "UtilityTest",
+    "build_session",
+    "clean",
+    "fidelity_ranking",
+    "load_cohort",
+    "load_model",
+    "privacy_risk",
+    "quality_report",
+    "read_csv",
+    "write_release",
+]
 
 # The little code that runs in Python workers travels with its task, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

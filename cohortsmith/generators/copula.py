@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
@@ -151,21 +150,22 @@ def _score_correlations(
     Each task reduces its rows to sums of products with a few matrix multiplications.
     """
     knots, names = _score_knots(statistics), sorted(numbers + categories)
-    scores = derive(intervals.frame, score=normal_quantile("((lower_edge + upper_edge) / 2)"))
-    rows = translate(finite_numbers(df, numbers), categories, intervals._replace(frame=scores), "score")
+    middle = normal_quantile("((lower_edge + upper_edge) / 2)")
+    scores = Measured(derive(intervals.frame, score=middle), intervals.is_small)
+    rows = translate(finite_numbers(df, numbers), categories, scores, "score")
+    rows = rows.selectExpr(*(f"{name} AS _{slot}" for slot, name in enumerate(quoted(names))))
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in names}
-            for name, knot in knots.items():
-                columns[name] = np.interp(columns[name], *knot) + 0 * columns[name]
-            if len(names) > 1:
-                yield _pair_sums(np.stack(list(columns.values())), names)
-
-    statistic = ", ".join(f"{s} DOUBLE" for s in (*_SUMS, "min_a", "max_a", "min_b", "max_b"))
-    partial = rows.select(*quoted(names)).mapInArrow(
-        reduce_rows, f"column_a STRING, column_b STRING, {statistic}"
-    )
+            matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            for name, values in zip(names, matrix):
+                if name in knots:
+                    np.copyto(values, np.interp(values, *knots[name]), where=~np.isnan(values))
+            yield _pair_sums(matrix, names)
+
+    of_no_rows = _pair_sums(np.empty((len(names), 0)), names)
+    start = df.sparkSession.createDataFrame(pa.table(of_no_rows))
+    partial = start.union(rows.mapInArrow(reduce_rows, start.schema))
     sums = aggregate(
         partial,
         ["column_a", "column_b"],
@@ -184,11 +184,11 @@ def _pair_sums(scores: np.ndarray, names: list[str]) -> pa.RecordBatch:
     lowest = np.stack([scores.min(1, where=present & row, initial=np.inf) for row in present], 1)
     highest = np.stack([scores.max(1, where=present & row, initial=-np.inf) for row in present], 1)
     totals, squares = filled @ mask.T, np.square(filled) @ mask.T
-    a, b = np.array(list(combinations(range(len(names)), 2))).T
+    a, b = np.triu_indices(len(names), 1)
     return pa.record_batch(
         {
-            "column_a": [names[index] for index in a],
-            "column_b": [names[index] for index in b],
+            "column_a": pa.array(names).take(a),
+            "column_b": pa.array(names).take(b),
             "n_rows": (mask @ mask.T)[a, b],
             "a": totals[a, b],
             "b": totals[b, a],

@@ -69,6 +69,17 @@ def tv_gap(a, b):
     return shares.abs().sum() / 2
 
 
+def assert_laplace(before, after, scale):
+    """``after`` looks like ``max(0, before + Laplace(scale))``, to five standard deviations."""
+    assert after.isna().equals(before.isna()) and not (after < 0).any()
+    usable = before >= 0
+    moves, slack = ((after - before) / scale)[usable], 2.5 / math.sqrt(usable.sum())
+    for scales in (0, 1, 2):
+        assert abs((moves > scales).mean() - math.exp(-scales) / 2) < slack
+    clipped = np.exp(-before / scale)[usable].mean() / 2
+    assert abs((after[usable] == 0).mean() - clipped) < slack
+
+
 def _sorted_rows(table):
     def order(row):
         exact = [repr(cell) for cell, is_float in zip(row, floats) if not is_float]
