@@ -21,13 +21,6 @@ def uniform(seed: int, stream: str, *key: str) -> str:
     return f"((shiftrightunsigned({ticket(seed, stream, *key)}, 12) + 0.5D) / {2**52}D)"
 
 
-def normal(seed: int, stream: str, *key: str) -> str:
-    """A standard normal draw, by the Box-Muller transform."""
-    radius = uniform(seed, f"{stream}/radius", *key)
-    angle = uniform(seed, f"{stream}/angle", *key)
-    return f"(sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
-
-
 def laplace(u: str) -> str:
     """Turn a uniform draw into a Laplace draw of scale 1."""
     return f"(-signum({u} - 0.5D) * ln(1 - 2 * abs({u} - 0.5D)))"

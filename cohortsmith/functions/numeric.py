@@ -7,10 +7,7 @@ from cohortsmith.functions.sql import double
 BUCKETS_PER_DOUBLING = 2**7
 SLICES_PER_DOUBLING = 2**30
 
-# Abramowitz and Stegun, formula 26.2.17: the scale of the argument and the five coefficients.
-_CDF_SCALE = 0.2316419
-_CDF_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
-# Formula 26.2.23: the coefficients of the numerator and of the denominator.
+# Abramowitz and Stegun, formula 26.2.23: the coefficients of the numerator and the denominator.
 _QUANTILE_NUMERATOR = (2.515517, 0.802853, 0.010328)
 _QUANTILE_DENOMINATOR = (1.0, 1.432788, 0.189269, 0.001308)
 
@@ -69,13 +66,6 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     return f"(IF({top} < 0, -1, 1) * {units} / {unit}D)"
 
 
-def normal_cdf(z: str) -> str:
-    """The standard normal distribution function, within 1e-7."""
-    t = f"(1 / (1 + {double(_CDF_SCALE)} * abs({z})))"
-    tail = f"exp(-0.5D * {z} * {z}) / sqrt(2 * pi()) * {t} * {_polynomial(t, _CDF_COEFFICIENTS)}"
-    return f"(0.5D + signum({z}) * (0.5D - {tail}))"
-
-
 def normal_quantile(p: str) -> str:
     """The inverse of the standard normal distribution function, within 5e-4."""
     t = f"sqrt(-2 * ln(least({p}, 1 - {p})))"

@@ -63,9 +63,9 @@ def over(keys: Sequence[str], order: str | None = None, frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(quoted(keys))}{ordering})"
 
 
-def string_array(values: Sequence[str]) -> Column:
-    """A constant array of arbitrary strings, sent to Spark in one piece."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+def literal_array(values: Iterable[object], element_type: str = "string") -> Column:
+    """A constant array of arbitrary values, sent to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def derive(df: DataFrame, /, **expressions: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """A Gaussian copula: each column keeps its own distribution, tied together by correlated normals.
 
-Fitting is three aggregations and sampling is a projection, so neither shuffles the rows. The
-marginals hold real values; treat a saved model as sensitive.
+Fitting aggregates and sampling maps, so neither shuffles the rows. The marginals hold real values;
+treat a saved model as sensitive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -15,75 +16,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortsmith import defaults
-from cohortsmith.functions.draws import normal, uniform
-from cohortsmith.functions.numeric import normal_cdf, normal_quantile
-from cohortsmith.functions.sql import aggregate, derive, double, double_array, quoted
+from cohortsmith.generators.blocks import sample_blocks
+from cohortsmith.generators.dependence import score_correlations
 from cohortsmith.generators.marginals import PERCENTS, category_intervals, pick_categories
-from cohortsmith.generators.metadata import ColumnSpec, column_specs, names_of
-from cohortsmith.operators.columns import finite_numbers
-from cohortsmith.operators.features import translate
-from cohortsmith.operators.grouping import Measured, measure
+from cohortsmith.generators.metadata import ColumnSpec, column_specs
+from cohortsmith.operators.columns import column_kinds
+from cohortsmith.operators.dictionaries import ShortList, short_lists
+from cohortsmith.operators.grouping import measure
 from cohortsmith.operators.quantiles import interpolate, order_statistics
-from cohortsmith.session import concurrently, numbered_rows
+from cohortsmith.session import concurrently
 from cohortsmith.storage import checkpoint, read_json, write_json
 
 # Extra grid points in the tails. Without them, one outlier would stretch a whole percent of rows.
-_TAIL_PERCENTS = (0.1, 0.2, 0.5, 99.5, 99.8, 99.9)
-_STEPS = 1000
-_BELOW_ONE = 1 - 2**-53
-_SUMS = ("n_rows", "a", "b", "aa", "bb", "ab")
+_TAIL_PERCENTS = (0.01, 0.1, 0.2, 0.5, 99.5, 99.8, 99.9, 99.99)
+
+_SCORES = np.linspace(-8, 8, 4001)
+_LEVELS = np.array([NormalDist().cdf(score) for score in _SCORES])
 
 
 @dataclass(frozen=True)
 class GaussianCopula:
     """A fitted copula.
 
-    ``quantiles`` holds each number column's inverse distribution function at every tenth of a
-    percent, ``intervals`` the category marginals, and ``correlations`` one row per column pair.
+    ``quantiles`` holds each number column's grid of ``[percent, quantile]``, ``intervals`` the
+    category marginals, and ``correlations`` one row per pair of columns.
     """
 
     specs: tuple[ColumnSpec, ...]
-    quantiles: dict[str, list[float]]
+    quantiles: dict[str, list[list[float]]]
     intervals: DataFrame
     correlations: DataFrame
 
     @classmethod
     def fit(cls, df: DataFrame, specs: Sequence[ColumnSpec] | None = None) -> GaussianCopula:
         """Fit to all columns of ``df``. Missing cells are left out, but their rate is kept."""
-        specs = tuple(specs or column_specs(df))
-        numbers, categories = names_of(specs, numbers=True), names_of(specs, numbers=False)
-        statistics, intervals = concurrently(
+        kinds = column_kinds(df)
+        detected, statistics, intervals = concurrently(
             df.sparkSession,
-            lambda: checkpoint(order_statistics(df, numbers, PERCENTS + _TAIL_PERCENTS)),
-            lambda: measure(category_intervals(df, categories)),
+            lambda: tuple(specs or column_specs(df)),
+            lambda: measure(order_statistics(df, kinds.numbers, PERCENTS + _TAIL_PERCENTS)).frame,
+            lambda: measure(category_intervals(df, kinds.categories)).frame,
         )
-        correlations = _score_correlations(df, numbers, categories, statistics, intervals)
-        return cls(specs, _inverse_functions(statistics), intervals.frame, checkpoint(correlations))
+        quantiles = {}
+        for name, percent, _, quantile in sorted(interpolate(statistics).collect()):
+            quantiles.setdefault(name, []).append([percent, quantile])
+        correlations = checkpoint(score_correlations(df, kinds, statistics, intervals))
+        return cls(detected, quantiles, intervals, correlations)
 
     def sample(self, rows: int = defaults.SAMPLE_ROWS, seed: int = defaults.SEED) -> DataFrame:
-        """``sample_id`` from 1 and the training columns; the same rows on any cluster."""
-        slots = range(len(self.specs))
-        independent = numbered_rows(self.intervals.sparkSession, rows).selectExpr(
-            "id AS sample_id", *(f"{normal(seed, f'copula/{i}', 'id')} AS _z{i}" for i in slots)
-        )
-        mixed = (
-            " + ".join(f"{double(weight)} * _z{j}" for j, weight in enumerate(weights[: i + 1]))
-            for i, weights in enumerate(self._factor())
-        )
-        tied = independent.selectExpr("sample_id", *(f"{z} AS _z{i}" for i, z in enumerate(mixed)))
-        levels = (f"least({normal_cdf(f'_z{i}')}, {double(_BELOW_ONE)}) AS _u{i}" for i in slots)
-        draws = {spec.name: f"_u{i}" for i, spec in enumerate(self.specs) if not spec.is_number}
-        picked = pick_categories(tied.selectExpr("sample_id", *levels), self.intervals, draws)
-        columns = (self._finish(spec, f"_u{i}", seed) for i, spec in enumerate(self.specs))
-        return picked.selectExpr("sample_id", *columns)
+        """``sample_id`` from 1 and the training columns; the same rows on any cluster.
+
+        Short lists of categories travel with the tasks, and long ones are joined.
+        """
+        slots = {spec.name: f"_{slot}" for slot, spec in enumerate(self.specs)}
+        categories = [spec.name for spec in self.specs if not spec.is_number]
+        listed = short_lists(self.intervals, categories, "upper_edge")
+        draw = partial(_draw_block, self.specs, self._factor(), self.quantiles, listed)
+        types = (f"{slot} {'STRING' if name in listed else 'DOUBLE'}" for name, slot in slots.items())
+        drawn = sample_blocks(self.intervals.sparkSession, rows, seed, draw, ", ".join(types))
+        unlisted = {name: slots[name] for name in categories if name not in listed}
+        picked = pick_categories(drawn, self.intervals, unlisted)
+        return picked.selectExpr("sample_id", *(s.restore(slots[s.name]) for s in self.specs))
 
     def save(self, path: str) -> None:
         """Write the parameter tables to a new folder."""
-        spark = self.intervals.sparkSession
         self.intervals.write.parquet(f"{path}/intervals")
         self.correlations.write.parquet(f"{path}/correlations")
         columns = {"specs": [asdict(spec) for spec in self.specs], "quantiles": self.quantiles}
-        write_json(spark, f"{path}/columns.json", columns)
+        write_json(self.intervals.sparkSession, f"{path}/columns.json", columns)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GaussianCopula:
@@ -97,7 +97,10 @@ class GaussianCopula:
         )
 
     def _factor(self) -> np.ndarray:
-        """The Cholesky factor. Pairwise estimates need not fit together, so they are repaired."""
+        """The Cholesky factor. Pairwise estimates need not fit together, so they are repaired.
+
+        Rounding removes the last digits, which depend on the order in which sums were added.
+        """
         slot = {spec.name: index for index, spec in enumerate(self.specs)}
         matrix = np.eye(len(slot))
         for pair in self.correlations.collect():
@@ -105,99 +108,29 @@ class GaussianCopula:
             matrix[a, b] = matrix[b, a] = round(pair.correlation or 0.0, 6)
         values, vectors = np.linalg.eigh(matrix)
         factor = np.linalg.cholesky((vectors * np.maximum(values, 1e-9)) @ vectors.T)
-        return (factor / np.linalg.norm(factor, axis=1, keepdims=True)).round(9)
-
-    def _finish(self, spec: ColumnSpec, value: str, seed: int) -> str:
-        if spec.null_rate == 1:
-            return spec.restore("NULL")
-        if spec.is_number:
-            grid = np.array(self.quantiles[spec.name])
-            step, rest = f"int({value} * {_STEPS})", f"({value} * {_STEPS} % 1)"
-            value = f"({double_array(grid)}[{step}] + {rest} * {double_array(np.diff(grid))}[{step}])"
-        is_null = f"{uniform(seed, f'copula/null/{spec.name}', 'sample_id')} < {double(spec.null_rate)}"
-        return spec.restore(value, unless=is_null)
-
-
-def _inverse_functions(statistics: DataFrame) -> dict[str, list[float]]:
-    grid = interpolate(statistics).toArrow().to_pandas().sort_values("percent")
-    steps = np.linspace(0, 100, _STEPS + 1)
-    return {
-        name: np.interp(steps, points["percent"], points["quantile"]).tolist()
-        for name, points in grid.groupby("column_name")
-    }
-
-
-def _score_knots(statistics: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Per column, the real values next to the grid points and their exact normal scores."""
-    ranks = statistics.selectExpr("column_name", "value", "(below + equal / 2) / n_values")
-    knots: dict[str, tuple[list[float], list[float]]] = {}
-    for name, value, rank in sorted(set(ranks.collect())):
-        values, scores = knots.setdefault(name, ([], []))
-        values.append(value)
-        scores.append(NormalDist().inv_cdf(rank))
-    return knots
-
-
-def _score_correlations(
-    df: DataFrame,
-    numbers: list[str],
-    categories: list[str],
-    statistics: DataFrame,
-    intervals: Measured,
-) -> DataFrame:
-    """``(column_a, column_b, n_rows, correlation)`` of the normal scores of all column pairs.
-
-    Each task reduces its rows to sums of products with a few matrix multiplications.
-    """
-    knots, names = _score_knots(statistics), sorted(numbers + categories)
-    middle = normal_quantile("((lower_edge + upper_edge) / 2)")
-    scores = Measured(derive(intervals.frame, score=middle), intervals.is_small)
-    rows = translate(finite_numbers(df, numbers), categories, scores, "score")
-    rows = rows.selectExpr(*(f"{name} AS _{slot}" for slot, name in enumerate(quoted(names))))
-
-    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            for name, values in zip(names, matrix):
-                if name in knots:
-                    np.copyto(values, np.interp(values, *knots[name]), where=~np.isnan(values))
-            yield _pair_sums(matrix, names)
-
-    of_no_rows = _pair_sums(np.empty((len(names), 0)), names)
-    start = df.sparkSession.createDataFrame(pa.table(of_no_rows))
-    partial = start.union(rows.mapInArrow(reduce_rows, start.schema))
-    sums = aggregate(
-        partial,
-        ["column_a", "column_b"],
-        varies="min(min_a) < max(max_a) AND min(min_b) < max(max_b)",
-        **{name: f"sum({name})" for name in _SUMS},
-    )
-    ratio = "try_divide(n_rows * ab - a * b, sqrt((n_rows * aa - a * a) * (n_rows * bb - b * b)))"
-    correlation = f"IF(varies, greatest(least({ratio}, 1), -1), NULL) AS correlation"
-    return sums.selectExpr("column_a", "column_b", "bigint(n_rows)", correlation)
-
-
-def _pair_sums(scores: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    """Sums and extremes over the rows that hold both columns. ``scores`` has NaN where missing."""
-    present = ~np.isnan(scores)
-    mask, filled = present.astype(float), np.where(present, scores, 0)
-    lowest = np.stack([scores.min(1, where=present & row, initial=np.inf) for row in present], 1)
-    highest = np.stack([scores.max(1, where=present & row, initial=-np.inf) for row in present], 1)
-    totals, squares = filled @ mask.T, np.square(filled) @ mask.T
-    a, b = np.triu_indices(len(names), 1)
-    return pa.record_batch(
-        {
-            "column_a": pa.array(names).take(a),
-            "column_b": pa.array(names).take(b),
-            "n_rows": (mask @ mask.T)[a, b],
-            "a": totals[a, b],
-            "b": totals[b, a],
-            "aa": squares[a, b],
-            "bb": squares[b, a],
-            "ab": (filled @ filled.T)[a, b],
-            "min_a": lowest[a, b],
-            "max_a": highest[a, b],
-            "min_b": lowest[b, a],
-            "max_b": highest[b, a],
-        }
-    )
+        return factor / np.linalg.norm(factor, axis=1, keepdims=True)
+
+
+def _draw_block(
+    specs: Sequence[ColumnSpec],
+    factor: np.ndarray,
+    quantiles: Mapping[str, list[list[float]]],
+    listed: Mapping[str, ShortList],
+    size: int,
+    rng: np.random.Generator,
+) -> list[pa.Array]:
+    """Correlated draws through each marginal. An unlisted category stays a uniform draw."""
+    levels = np.interp(factor @ rng.standard_normal((len(specs), size)), _SCORES, _LEVELS)
+    columns = []
+    for spec, level in zip(specs, levels):
+        missing = rng.random(size) < spec.null_rate
+        if spec.name in listed:
+            categories, edges = listed[spec.name]
+            picks = pa.array(np.searchsorted(edges, level), mask=missing)
+            columns.append(pa.array(categories, pa.string()).take(picks))
+        elif spec.name in quantiles:
+            values = np.interp(100 * level, *np.transpose(quantiles[spec.name]))
+            columns.append(pa.array(values, mask=missing))
+        else:
+            columns.append(pa.array(level, mask=missing))
+    return columns

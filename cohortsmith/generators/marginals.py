@@ -12,9 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.sql import aggregate, derive, text
-from cohortsmith.operators.columns import category_counts, number_values
-from cohortsmith.operators.grouping import measure, sorted_totals, with_group_totals
+from cohortsmith.functions.sql import derive, text
+from cohortsmith.operators.columns import category_counts, column_statistics, finite_numbers
+from cohortsmith.operators.grouping import lookup, measure, sorted_totals, with_group_totals
 from cohortsmith.operators.quantiles import exact_quantiles
 
 PERCENTS = tuple(range(101))
@@ -22,8 +22,8 @@ PERCENTS = tuple(range(101))
 
 def quantile_grid(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """The exact quantile at every whole percent of each column that has values."""
-    null_rates = aggregate(
-        number_values(df, numbers), ["column_name"], null_rate="count_if(value IS NULL) / count(*)"
+    null_rates = column_statistics(
+        finite_numbers(df, numbers), numbers, null_rate="avg(int({x} IS NULL))"
     )
     grid = exact_quantiles(df, numbers, PERCENTS).join(null_rates, "column_name")
     return grid.selectExpr("column_name", "int(percent)", "quantile", "n_values", "null_rate")
@@ -64,15 +64,13 @@ def pick_categories(df: DataFrame, intervals: DataFrame, draws: Mapping[str, str
 
     ``draws`` maps a ``column_name`` of the intervals to a column of ``df``.
     """
-    table = measure(intervals)
-    sizes = dict(aggregate(table.frame, ["column_name"], n="count(*)").collect())
     for name, draw in draws.items():
-        cells = sizes.get(name, 1)
-        own = interval_cells(table.frame.where(f"column_name = {text(name)}"), cells)
-        own = own.selectExpr("struct(category, lower_edge, upper_edge) AS _own", "cell AS _cell")
-        holds = f"_cell = floor({draw} * {cells}) AND _own.lower_edge <= {draw}"
-        joined = df.join(
-            table.derived_lookup(own), F.expr(f"{holds} AND {draw} < _own.upper_edge"), "left"
+        own = intervals.where(f"column_name = {text(name)}")
+        cells = own.count()
+        candidates = interval_cells(own, cells).selectExpr(
+            "cell AS _cell", "lower_edge AS _lower", "upper_edge AS _upper", "category AS _category"
         )
-        df = joined.withColumn(draw, F.expr("_own.category")).drop("_own", "_cell")
+        holds = F.expr(f"_cell = floor({draw} * {cells}) AND _lower <= {draw} AND {draw} < _upper")
+        picked = df.join(lookup(candidates), holds, "left")
+        df = derive(picked, **{draw: "_category"}).drop(*candidates.columns)
     return df

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,16 +23,15 @@ class ColumnSpec:
     maximum: float | None
     decimal_places: int | None
 
-    def restore(self, value: str, unless: str = "false") -> str:
-        """Give a sampled value this column's precision, range, type and name.
-
-        The cell is null instead where the condition ``unless`` holds.
-        """
+    def restore(self, column: str) -> str:
+        """An expression that gives a sampled column this one's precision, range, type and name."""
+        value = column
         if self.decimal_places is not None:
             value = f"rint({value} * 1e{self.decimal_places}) / 1e{self.decimal_places} + 0D"
         if self.minimum is not None:
-            value = f"least(greatest({value}, {double(self.minimum)}), {double(self.maximum)})"
-        return f"CAST(IF({unless}, NULL, {value}) AS {self.data_type}) AS {quote(self.name)}"
+            bounded = f"least(greatest({value}, {double(self.minimum)}), {double(self.maximum)})"
+            value = f"nvl2({column}, {bounded}, NULL)"
+        return f"CAST({value} AS {self.data_type}) AS {quote(self.name)}"
 
 
 def column_specs(df: DataFrame) -> tuple[ColumnSpec, ...]:
@@ -51,8 +49,3 @@ def column_specs(df: DataFrame) -> tuple[ColumnSpec, ...]:
         )
         for name, data_type in df.dtypes
     )
-
-
-def names_of(specs: Sequence[ColumnSpec], numbers: bool) -> list[str]:
-    """The names of the number columns, or of the category columns."""
-    return [spec.name for spec in specs if spec.is_number == numbers]

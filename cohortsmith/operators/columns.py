@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from cohortsmith import defaults
 from cohortsmith.functions.numeric import finite
-from cohortsmith.functions.sql import aggregate, derive, quote, quoted
+from cohortsmith.functions.sql import aggregate, array, derive, quote, quoted, text
 
 NUMERICAL = "numerical"
 CATEGORICAL = "categorical"
@@ -107,8 +107,30 @@ def category_values(df: DataFrame, categories: Sequence[str], by: Sequence[str]
 
 def category_counts(df: DataFrame, categories: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(*by, column_name, category, n)`` for all columns in one pass. Null is counted too."""
-    keys = [*by, "column_name", "category"]
-    return aggregate(category_values(df, categories, by), keys, n="count(*)")
+    cells = array(f"string({name})" for name in quoted(categories))
+    numbered = f"posexplode(CAST({cells} AS ARRAY<STRING>)) AS (column_name, category)"
+    long = df.selectExpr(*quoted(by), numbered)
+    # Columns go by their index until they are counted, which spares hashing a name for every cell.
+    counts = aggregate(long, long.columns, n="count(*)")
+    return derive(counts, column_name=f"string({array(map(text, categories))}[column_name])")
+
+
+def column_statistics(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), /, **statistics: str
+) -> DataFrame:
+    """``(*by, column_name, *statistics)`` from aggregates in which ``{x}`` stands for the column.
+
+    All columns share one wide aggregation, so a row finds its group once and not once per cell.
+    """
+
+    def entry(name: str, x: str) -> str:
+        fields = (f"{sql.replace('{x}', x)} AS {key}" for key, sql in statistics.items())
+        return f"struct({text(name)} AS column_name, {', '.join(fields)})"
+
+    # Without columns, a blank entry still gives the empty result its types.
+    entries = [entry(name, quote(name)) for name in columns] or [entry("", "double(NULL)")]
+    wide = aggregate(df, by, _entries=array(entries))
+    return wide.selectExpr(*quoted(by), f"inline(slice(_entries, 1, {len(columns)}))")
 
 
 def _long_form(

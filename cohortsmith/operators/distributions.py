@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortsmith.functions.numeric import bin_index
-from cohortsmith.functions.sql import aggregate, array, derive, quote, quoted
-from cohortsmith.operators.columns import number_values
+from cohortsmith.functions.sql import aggregate, derive, quote, quoted
+from cohortsmith.operators.columns import column_statistics, finite_numbers, number_values
 from cohortsmith.operators.grouping import attach, join_on, lookup, measure
 from cohortsmith.operators.pair import TablePair
 
@@ -21,9 +21,11 @@ def bin_counts(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
 
     The last bin is closed. Nulls and values outside the range are not counted.
     """
-    index = f"IF(value BETWEEN lo AND hi, {bin_index('value', 'lo', 'hi', bins)}, NULL)"
-    counts = array(f"count_if(bin = {number})" for number in range(bins))
-    return aggregate(derive(values, bin=index), [*keys, "lo", "hi"], counts=counts)
+    index = f"IF(value BETWEEN lo AND hi, {bin_index('value', 'lo', 'hi', bins)}, -1)"
+    ranged = [*keys, "lo", "hi"]
+    filled = aggregate(derive(values, bin=index), [*ranged, "bin"], n="count(*)")
+    sparse = aggregate(filled, ranged, counts="map_from_entries(collect_list((bin, n)))")
+    return derive(sparse, counts=f"transform(sequence(0, {bins - 1}), b -> coalesce(counts[b], 0))")
 
 
 def compare_histogram(pair: TablePair, bins: int = 20) -> DataFrame:
@@ -31,7 +33,7 @@ def compare_histogram(pair: TablePair, bins: int = 20) -> DataFrame:
     real = number_values(pair.real, pair.kinds.numbers)
     synthetic = number_values(pair.synthetic, pair.kinds.numbers, [pair.by])
     column = ["column_name"]
-    ranges = lookup(_plot_ranges(real, column))
+    ranges = lookup(_plot_ranges(pair.real, pair.kinds.numbers))
     real_counts = bin_counts(real.join(ranges, column), column, bins)
     real_counts = real_counts.selectExpr("column_name", "counts AS real_counts")
     synthetic_counts = bin_counts(synthetic.join(ranges, column), [pair.by, *column], bins)
@@ -52,7 +54,7 @@ def density_histogram(
     """Each group's histogram over its own range, scaled to an area of 1."""
     keys = [*by, "column_name"]
     values = number_values(df, numbers, by)
-    counts = bin_counts(attach(values, _plot_ranges(values, keys), keys, "inner"), keys, bins)
+    counts = bin_counts(attach(values, _plot_ranges(df, numbers, by), keys, "inner"), keys, bins)
     return counts.selectExpr(
         "*",
         f"(hi - lo) / {bins} AS bin_width",
@@ -79,13 +81,14 @@ def kernel_density(
     """
     keys = [*by, "column_name"]
     values = number_values(df, numbers, by).where("value IS NOT NULL")
-    curves = aggregate(
-        values,
-        keys,
-        n="count(*)",
-        lo="min(value)",
-        span="max(value) - min(value)",
-        bandwidth="stddev_samp(value) * pow(count(*), -0.2D)",
+    curves = column_statistics(
+        finite_numbers(df, numbers),
+        numbers,
+        by,
+        n="count({x})",
+        lo="min({x})",
+        span="max({x}) - min({x})",
+        bandwidth="stddev_samp({x}) * pow(count({x}), -0.2D)",
     )
     curves = measure(curves.where("span > 0 AND bandwidth > 0"))
     cell = f"floor((value - lo) / bandwidth * {_CELLS_PER_BANDWIDTH})"
@@ -110,8 +113,12 @@ def kernel_density(
     )
 
 
-def _plot_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The extremes of each column that has values, half a unit apart each way if they are equal."""
-    margin = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = aggregate(values, keys, lo=f"min(value) - {margin}", hi=f"max(value) + {margin}")
-    return ranges.where("lo IS NOT NULL")
+def value_ranges(df: DataFrame, numbers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, column_name, lo, hi)``: the finite extremes, null where a column has no values."""
+    return column_statistics(finite_numbers(df, numbers), numbers, by, lo="min({x})", hi="max({x})")
+
+
+def _plot_ranges(df: DataFrame, numbers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ranges of the columns with values, widened by half a unit each way if they are empty."""
+    ranges = value_ranges(df, numbers, by).where("lo IS NOT NULL")
+    return derive(ranges, lo="IF(lo = hi, lo - 0.5D, lo)", hi="IF(lo = hi, hi + 0.5D, hi)")

@@ -57,7 +57,7 @@ class Frequencies:
         """``real_share`` and ``synthetic_share`` of every category that either side holds."""
         return self._shares_beside(self._real_shares())
 
-    def top(self, count: int = 15) -> DataFrame:
+    def commonest(self, count: int = 15) -> DataFrame:
         """The shares of each column's commonest real categories, with their ``position``."""
         order = "real_share DESC, category"
         leading = first_rows(self._real_shares(), self.scope, order, count).drop("position")

@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from cohortsmith.functions.sql import (
     BEFORE_HERE,
@@ -24,7 +23,7 @@ from cohortsmith.functions.sql import (
     quoted,
 )
 from cohortsmith.session import small_bytes, task_rows
-from cohortsmith.storage import checkpoint
+from cohortsmith.storage import checkpoint, checkpoint_bytes
 
 
 class Measured(NamedTuple):
@@ -52,9 +51,7 @@ class Measured(NamedTuple):
 def measure(df: DataFrame) -> Measured:
     """Checkpoint ``df`` and compare its real size with the limit for small tables."""
     frame = checkpoint(df)
-    row_bytes = " + ".join(_bytes(quote(field.name), field.dataType) for field in df.schema)
-    size = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    if size < small_bytes(df.sparkSession):
+    if checkpoint_bytes(frame) < small_bytes(df.sparkSession):
         return Measured(frame.coalesce(1), True)
     return Measured(frame, False)
 
@@ -139,12 +136,3 @@ def sorted_totals(
 def first_rows(df: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """Each group's first ``count`` rows with their ``position``, cut down before the shuffle."""
     return derive(df, position=f"row_number() {over(keys, order)}").where(f"position <= {count}")
-
-
-def _bytes(value: str, kind: DataType) -> str:
-    """An expression for the space that a value takes in a row."""
-    if isinstance(kind, StringType):
-        return f"(16L + coalesce(octet_length({value}), 0))"
-    if isinstance(kind, ArrayType | StructType):
-        return f"(16L + coalesce(octet_length(string({value})), 0))"
-    return "8L"

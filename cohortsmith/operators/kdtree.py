@@ -1,7 +1,7 @@
 """A balanced k-d tree in flat arrays, which answers a whole batch of queries at a time.
 
 The nearest-record search uses it twice: to cut space into regions for Spark to shuffle by, and
-inside a task to search one region.
+inside a task to search one region. Sets of points are matrices with one row per axis.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 _LEAF_POINTS = 16
-_QUERY_BATCH = 4096
+_QUERY_BATCH = 2048
 _SHEAR = 1e-7
 
 
@@ -23,10 +23,10 @@ class Splits(NamedTuple):
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf, counted from 0, into which each point falls."""
-        keys, rows, leaves = _sheared(points), np.arange(len(points)), len(self.axes)
-        node = np.ones(len(points), np.int64)
+        keys, each, leaves = _sheared(points), np.arange(points.shape[1]), len(self.axes)
+        node = np.ones_like(each)
         for _ in range(leaves.bit_length() - 1):
-            node = 2 * node + (keys[rows, self.axes[node]] >= self.thresholds[node])
+            node = 2 * node + (keys[self.axes[node], each] >= self.thresholds[node])
         return node - leaves
 
 
@@ -39,27 +39,29 @@ class Boxes(NamedTuple):
     @classmethod
     def above(cls, lows: np.ndarray, highs: np.ndarray) -> Boxes:
         """Merge the boxes of the leaves upwards. An empty leaf runs from infinity to minus it."""
-        level = len(lows) // 2
-        lows, highs = np.tile(lows, (2, 1)), np.tile(highs, (2, 1))
-        while level:
-            lows[level : 2 * level] = lows[2 * level : 4 * level].reshape(level, 2, -1).min(1)
-            highs[level : 2 * level] = highs[2 * level : 4 * level].reshape(level, 2, -1).max(1)
-            level //= 2
+        level = lows.shape[1]
+        lows, highs = np.tile(lows, 2), np.tile(highs, 2)
+        while level := level // 2:
+            left, right = slice(2 * level, 4 * level, 2), slice(2 * level + 1, 4 * level, 2)
+            lows[:, level : 2 * level] = np.minimum(lows[:, left], lows[:, right])
+            highs[:, level : 2 * level] = np.maximum(highs[:, left], highs[:, right])
         return cls(lows, highs)
 
     def within_reach(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, leaf), by query, that may hold its nearest point, given squared bounds.
 
-        The bound tightens on the way down, since no point of a box is beyond its far corner.
+        The bounds tighten on the way down, since no point of a box is beyond its far corner.
         """
-        leaves, reach = len(self.lows) // 2, reach.copy()
-        query, node = np.arange(len(queries)), np.ones(len(queries), np.int64)
+        leaves, reach = self.lows.shape[1] // 2, reach.copy()
+        query = np.arange(len(reach))
+        node = np.ones_like(query)
         for _ in range(leaves.bit_length() - 1):
-            query, node = np.repeat(query, 2), (2 * node[:, None] + (0, 1)).ravel()
-            points = queries.take(query, 0)
-            under, beyond = self.lows.take(node, 0) - points, points - self.highs.take(node, 0)
+            query, node = query.repeat(2), (2 * node).repeat(2)
+            node[1::2] += 1
+            points = queries.take(query, 1)
+            under, beyond = self.lows.take(node, 1) - points, points - self.highs.take(node, 1)
             np.minimum.at(reach, query, _squared(np.minimum(under, beyond)))
-            near = _squared(np.maximum(np.maximum(under, beyond), 0)) <= reach[query]
+            near = np.flatnonzero(_squared(np.maximum(under, beyond).clip(0)) <= reach[query])
             query, node = query[near], node[near]
         return query, node - leaves
 
@@ -69,8 +71,8 @@ def partition(points: np.ndarray, depth: int) -> tuple[Splits, np.ndarray]:
 
     Points are repeated as needed to fill all leaves equally.
     """
-    leaves, keys = 2**depth, _sheared(points).T.copy()
-    members = np.resize(np.arange(len(points)), -(-len(points) // leaves) * leaves)
+    leaves, keys, count = 2**depth, _sheared(points), points.shape[1]
+    members = np.resize(np.arange(count), -(-count // leaves) * leaves)
     splits = Splits(np.zeros(leaves, np.int64), np.zeros(leaves))
     for level in (2**step for step in range(depth)):
         members, nodes = members.reshape(level, -1), np.arange(level)
@@ -87,35 +89,36 @@ class KdTree:
     """Exact nearest neighbours among a set of points."""
 
     def __init__(self, points: np.ndarray) -> None:
-        self.splits, self.members = partition(points, (len(points) // _LEAF_POINTS).bit_length())
-        self.leaves = points[self.members]
-        self.boxes = Boxes.above(self.leaves.min(1), self.leaves.max(1))
+        depth = (points.shape[1] // _LEAF_POINTS).bit_length()
+        self.splits, self.members = partition(points, depth)
+        self.leaves = points.take(self.members, 1)
+        self.boxes = Boxes.above(self.leaves.min(2), self.leaves.max(2))
 
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distance from each query to its nearest point, and that point's index."""
-        distances, indexes = np.empty(len(queries)), np.empty(len(queries), np.int64)
-        for start in range(0, len(queries), _QUERY_BATCH):
-            part = slice(start, start + _QUERY_BATCH)
-            batch = queries[part]
-            bound, _ = self._scan(batch, self.splits.leaf_of(batch))
-            query, leaf = self.boxes.within_reach(batch, bound)
-            squared, index = self._scan(batch[query], leaf)
-            best = np.lexsort((squared, query))[np.searchsorted(query, np.arange(len(batch)))]
-            distances[part], indexes[part] = np.sqrt(squared[best]), index[best]
+        homes = self.splits.leaf_of(queries)
+        distances, indexes, order = np.empty(len(homes)), np.empty_like(homes), np.argsort(homes)
+        for start in range(0, len(homes), _QUERY_BATCH):
+            part = order[start : start + _QUERY_BATCH]
+            batch = queries.take(part, 1)
+            query, leaf = self.boxes.within_reach(batch, self._scan(batch, homes[part])[0])
+            squared, index = self._scan(batch.take(query, 1), leaf)
+            least = np.minimum.reduceat(squared, np.searchsorted(query, np.arange(len(part))))
+            best = squared == least[query]
+            distances[part], indexes[part[query[best]]] = np.sqrt(least), index[best]
         return distances, indexes
 
     def _scan(self, queries: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        squared = _squared(self.leaves.take(leaf, 0) - queries[:, None])
+        squared = _squared(self.leaves.take(leaf, 1) - queries[:, :, None])
         slot = squared.argmin(1)
         return squared[np.arange(len(leaf)), slot], self.members[leaf, slot]
 
 
 def _squared(offsets: np.ndarray) -> np.ndarray:
     """Squared lengths, always summed in the same order so that bounds hold to the last bit."""
-    return sum(np.square(offsets[..., axis]) for axis in range(offsets.shape[-1]))
+    return sum(np.square(offsets, out=offsets))
 
 
 def _sheared(points: np.ndarray) -> np.ndarray:
     """Tilt the axes a little, so that points that share a coordinate can still be divided."""
-    weights = _SHEAR * np.sqrt(np.arange(2, points.shape[1] + 2))
-    return points + (points * weights).sum(1, keepdims=True)
+    return points + sum(_SHEAR * axis**0.5 * row for axis, row in enumerate(points, start=2))

@@ -165,9 +165,9 @@ def _region_splits(points: DataFrame, axes: list[str]) -> Splits:
 def _region_boxes(placed: DataFrame, regions: int, axes: list[str]) -> Boxes:
     corners = {f"{end}{x}": f"{end}({x})" for end in ("min", "max") for x in axes}
     found = aggregate(placed, ["_region"], **corners).toArrow()
-    lows, highs = np.full((regions, len(axes)), np.inf), np.full((regions, len(axes)), -np.inf)
+    lows, highs = np.full((len(axes), regions), np.inf), np.full((len(axes), regions), -np.inf)
     filled = found["_region"].to_numpy()
-    lows[filled], highs[filled] = np.hsplit(_coordinates(found, list(corners)), 2)
+    lows[:, filled], highs[:, filled] = np.split(_coordinates(found, list(corners)), 2)
     return Boxes.above(lows, highs)
 
 
@@ -229,4 +229,4 @@ def _answerer(points: pa.Table, axes: list[str]) -> Callable[[pa.Table], pa.Tabl
 
 
 def _coordinates(table: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
-    return np.column_stack([table[axis].to_numpy() for axis in axes])
+    return np.stack([table[axis].to_numpy() for axis in axes])

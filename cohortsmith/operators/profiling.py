@@ -14,8 +14,8 @@ from cohortsmith.operators.columns import (
     category_counts,
     category_values,
     column_kinds,
+    column_statistics,
     finite_numbers,
-    number_values,
 )
 from cohortsmith.operators.grouping import join_on, sorted_totals
 from cohortsmith.operators.pair import TablePair
@@ -51,14 +51,15 @@ def describe(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     kinds = column_kinds(df, ignore=by)
     keys = [*by, "column_name"]
-    moments = aggregate(
-        number_values(df, kinds.numbers, by),
-        keys,
-        n_values="count(value)",
-        mean="avg(value)",
-        std="stddev_samp(value) * int(min(value) < max(value))",
-        minimum="min(value)",
-        maximum="max(value)",
+    moments = column_statistics(
+        finite_numbers(df, kinds.numbers),
+        kinds.numbers,
+        by,
+        n_values="count({x})",
+        mean="avg({x})",
+        std="stddev_samp({x}) * int(min({x}) < max({x}))",
+        minimum="min({x})",
+        maximum="max({x})",
     )
     picks = {f"q{p}": f"max(quantile) FILTER (WHERE percent = {p})" for p in _QUARTILES}
     quartiles = aggregate(exact_quantiles(df, kinds.numbers, _QUARTILES, by), keys, **picks)
@@ -120,22 +121,19 @@ def describe_approx(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Every column is read once, and only sketches of a fixed size are shuffled.
     """
     kinds = column_kinds(df, ignore=by)
-    keys = [*by, "column_name"]
-    sketched = aggregate(
-        number_values(df, kinds.numbers, by),
-        keys,
-        n_values="count(value)",
-        minimum="min(value)",
-        maximum="max(value)",
-        n_unique=_distinct_estimate("value"),
-        _quartiles=sketched_quantiles("value", array(f"{p / 100}D" for p in _QUARTILES)),
+    sketched = column_statistics(
+        finite_numbers(df, kinds.numbers),
+        kinds.numbers,
+        by,
+        n_values="count({x})",
+        minimum="min({x})",
+        maximum="max({x})",
+        n_unique=_distinct_estimate("{x}"),
+        _quartiles=sketched_quantiles("{x}", array(f"{p / 100}D" for p in _QUARTILES)),
     )
     numbers = derive(sketched, **{f"q{p}": f"_quartiles[{i}]" for i, p in enumerate(_QUARTILES)})
-    categories = aggregate(
-        category_values(df, kinds.categories, by),
-        keys,
-        n_values="count(category)",
-        n_unique=_distinct_estimate("category"),
+    categories = column_statistics(
+        df, kinds.categories, by, n_values="count({x})", n_unique=_distinct_estimate("{x}")
     )
     return numbers.drop("_quartiles").unionByName(categories, allowMissingColumns=True)
 

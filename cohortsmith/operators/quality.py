@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cohortsmith.functions.sql import aggregate, derive, double, over, quote, quoted
 from cohortsmith.operators.columns import number_values
-from cohortsmith.operators.distributions import bin_counts
+from cohortsmith.operators.distributions import bin_counts, value_ranges
 from cohortsmith.operators.frequencies import Frequencies
 from cohortsmith.operators.grouping import join_on, lookup
 from cohortsmith.operators.pair import TablePair
@@ -39,11 +39,11 @@ def js_numeric(pair: TablePair, bins: int = 20) -> DataFrame:
 
     The bins span both sides. The distance is null if a side has no values or the range is empty.
     """
-    keys = [pair.by, "column_name"]
-    real = number_values(pair.real, pair.kinds.numbers)
-    synthetic = number_values(pair.synthetic, pair.kinds.numbers, [pair.by])
-    real_ranges = aggregate(real, ["column_name"], real_lo="min(value)", real_hi="max(value)")
-    own_ranges = aggregate(synthetic, keys, lo="min(value)", hi="max(value)")
+    keys, numbers = [pair.by, "column_name"], pair.kinds.numbers
+    real = number_values(pair.real, numbers)
+    synthetic = number_values(pair.synthetic, numbers, [pair.by])
+    real_ranges = value_ranges(pair.real, numbers).toDF("column_name", "real_lo", "real_hi")
+    own_ranges = value_ranges(pair.synthetic, numbers, [pair.by])
     ranges = lookup(
         own_ranges.join(real_ranges, "column_name", "left").selectExpr(
             *quoted(keys), "least(lo, real_lo) AS lo", "greatest(hi, real_hi) AS hi"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortsmith.functions.numeric import value_bucket, value_slice
 from cohortsmith.functions.sql import aggregate, derive, double_array, over, quote, quoted
-from cohortsmith.operators.columns import number_values
+from cohortsmith.operators.columns import column_statistics, number_values
 from cohortsmith.operators.frequencies import Frequencies
 from cohortsmith.operators.grouping import (
     Measured,
@@ -88,18 +88,14 @@ def ks_complement_approx(pair: TablePair) -> DataFrame:
     """:func:`ks_complement` to within 0.002 in one pass, from 1,000 sketched quantiles a side."""
     keys = [pair.by, "column_name"]
     levels = double_array((point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS))
-    sketches = aggregate(
-        number_values(pair.stacked(), pair.kinds.numbers, ["side", pair.by]),
-        ["side", *keys],
-        n="count(value)",
-        points=sketched_quantiles("value", levels),
-    )
-    real = sketches.where(IS_REAL).selectExpr("column_name", "n AS real_n", "points AS real_points")
+    sketch = {"n": "count({x})", "points": sketched_quantiles("{x}", levels)}
+    real = column_statistics(pair.real, pair.kinds.numbers, **sketch)
+    synthetic = column_statistics(pair.synthetic, pair.kinds.numbers, [pair.by], **sketch)
     steps = (
         "concat(transform(real_points, x -> named_struct('value', x, 'step', 1)), "
         "transform(points, x -> named_struct('value', x, 'step', -1)))"
     )
-    both = sketches.where(IS_SYNTHETIC).join(real, "column_name", "left")
+    both = synthetic.join(real.toDF("column_name", "real_n", "real_points"), "column_name", "left")
     walk = both.selectExpr(*quoted(keys), "n", "real_n", f"inline_outer({steps})")
     return aggregate(
         derive(walk, lead=f"sum(step) {over(keys, 'value')}"),

@@ -134,7 +134,7 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str, *, count: int = 15) -> DataFrame:
     """Show the commonest real categories of each column with their share in each model's rows."""
-    return Frequencies.of(patient_pair(spark, data_dir)).top(count)
+    return Frequencies.of(patient_pair(spark, data_dir)).commonest(count)
 
 
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:

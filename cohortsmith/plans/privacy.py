@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortsmith.defaults import EPSILON, NUMBERS, PATIENT_COLUMNS, SEED
-from cohortsmith.functions.sql import derive
 from cohortsmith.operators import copies, nearest, noise
 from cohortsmith.operators.copies import CopyIndex
 from cohortsmith.operators.noise import LaplaceNoise

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SMALL_BYTES = "spark.cohortsmith.smallBytes"
 TASK_ROWS = "spark.cohortsmith.taskRows"
+SHORT_LIST_ENTRIES = "spark.cohortsmith.shortListEntries"
 
 _CONCURRENT_JOBS = 8
-_SPLIT_BYTES = 32 * 2**20
+_SPLIT_BYTES = 4 * 2**20
 _GENERATED_ROWS_PER_TASK = 4_000_000
 
 _RECOMMENDED = {
@@ -41,8 +42,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def small_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a table may be broadcast or finished in one task."""
-    return int(spark.conf.get(SMALL_BYTES, str(10 * 2**20)))
+    """The stored size up to which a table may be broadcast or finished in one task."""
+    return int(spark.conf.get(SMALL_BYTES, str(4 * 2**20)))
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -50,6 +51,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
+def short_list_entries(spark: SparkSession) -> int:
+    """The number of categories up to which a column's dictionary is written into the plan."""
+    return int(spark.conf.get(SHORT_LIST_ENTRIES, "128"))
+
+
 def numbered_rows(spark: SparkSession, count: int, step: int = 1) -> DataFrame:
     """Every ``step``-th ``id`` from 1 to ``count``, in enough partitions to generate that many."""
     if count < 0:

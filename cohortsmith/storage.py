@@ -52,6 +52,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a DataFrame that :func:`checkpoint` returned."""
+    path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    fs, location = _locate(stored.sparkSession, path)
+    return fs.getContentSummary(location).getLength()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 

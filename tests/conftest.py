@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cohortsmith.session import SMALL_BYTES, TASK_ROWS, build_session
+from cohortsmith.session import SHORT_LIST_ENTRIES, SMALL_BYTES, TASK_ROWS, build_session
 from tests import odd_tables
 
 
@@ -26,7 +26,12 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Lower the size limits, so that tiny tables take the plans that are meant for huge ones."""
-    limits = {SMALL_BYTES: "0", TASK_ROWS: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        SMALL_BYTES: "0",
+        TASK_ROWS: "7",
+        SHORT_LIST_ENTRIES: "4",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     for name, value in limits.items():
         spark.conf.set(name, value)
     yield

@@ -91,7 +91,7 @@ def test_the_tree_finds_the_nearest_point(data, dimensions, size):
     coordinates = st.sampled_from([0.0, 0.5, 1.0]) | st.floats(-3, 3)
     points = data.draw(arrays(float, (size, dimensions), elements=coordinates))
     queries = data.draw(arrays(float, (20, dimensions), elements=coordinates))
-    distances, indexes = KdTree(points).nearest(queries)
+    distances, indexes = KdTree(points.T).nearest(queries.T)
     assert np.allclose(distances, least_distances(points, queries), rtol=1e-12, atol=0)
     assert np.allclose(distances, np.linalg.norm(queries - points[indexes], axis=1))
 
@@ -100,8 +100,8 @@ def test_regions_stay_even_when_points_share_a_coordinate():
     rng = np.random.default_rng(0)
     points = rng.random((60_000, 3)) * [1, 0.01, 0.01]
     points[:, 0] = np.where(points[:, 0] < 0.66, 0.5, points[:, 0])
-    splits, _ = partition(points[:3_000], depth=4)
-    assert np.bincount(splits.leaf_of(points)).max() < 1.5 * len(points) / 16
+    splits, _ = partition(points[:3_000].T, depth=4)
+    assert np.bincount(splits.leaf_of(points.T)).max() < 1.5 * len(points) / 16
 
 
 @pytest.mark.usefixtures("either_size")
