@@ -72,7 +72,7 @@ class GaussianCopula:
         categories = [spec.name for spec in self.specs if not spec.is_number]
         listed = short_lists(self.intervals, categories, "upper_edge")
         draw = partial(_draw_block, self.specs, self._factor(), self.quantiles, listed)
-        types = (f"{slot} {'STRING' if name in listed else 'DOUBLE'}" for name, slot in slots.items())
+        types = (f"{slots[name]} {'STRING' if name in listed else 'DOUBLE'}" for name in slots)
         drawn = sample_blocks(self.intervals.sparkSession, rows, seed, draw, ", ".join(types))
         unlisted = {name: slots[name] for name in categories if name not in listed}
         picked = pick_categories(drawn, self.intervals, unlisted)

@@ -43,7 +43,9 @@ def impute_median_approx(
     return derive(rows, filled_cells=" + ".join(flags), **filled).drop(*fills.values())
 
 
-def impute_constant(df: DataFrame, columns: Sequence[str], fill: str = defaults.UNKNOWN) -> DataFrame:
+def impute_constant(
+    df: DataFrame, columns: Sequence[str], fill: str = defaults.UNKNOWN
+) -> DataFrame:
     """Fill the nulls of those ``columns`` that hold text. Empty strings and booleans stay."""
     texts = [name for name, kind in df.dtypes if name in columns and kind == "string"]
     constant = F.lit(fill)

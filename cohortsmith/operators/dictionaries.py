@@ -31,7 +31,9 @@ def short_lists(dictionary: DataFrame, columns: Sequence[str], value: str) -> di
     return {name: found for name, found in lists.items() if len(found.values) <= limit}
 
 
-def translate(df: DataFrame, columns: Sequence[str], dictionary: DataFrame, value: str) -> DataFrame:
+def translate(
+    df: DataFrame, columns: Sequence[str], dictionary: DataFrame, value: str
+) -> DataFrame:
     """Replace each category by the ``value`` that the dictionary lists for it, or by null.
 
     A column with few categories is looked up in a constant array, and any other is joined.

@@ -138,7 +138,9 @@ class BiasAudit:
         )
 
 
-def bias_scores(df: DataFrame, label: str, sensitive: Sequence[str], by: Sequence[str]) -> DataFrame:
+def bias_scores(
+    df: DataFrame, label: str, sensitive: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """The mean deviation from parity of each table named by ``by``; 0 where it has no ratios."""
     counts = measure(label_counts(df, label, sensitive, by))
     scores = _deviations(_positive_classes(counts, by), _ratios(counts, sensitive, by), by)
@@ -157,7 +159,9 @@ def _commonest_labels(df: DataFrame, by: Sequence[str], weight: str) -> DataFram
     return aggregate(classes, by, positive_class=f"({commonest}).label_class")
 
 
-def _positive_classes(counts: Measured, by: Sequence[str], positive: str | None = None) -> DataFrame:
+def _positive_classes(
+    counts: Measured, by: Sequence[str], positive: str | None = None
+) -> DataFrame:
     classes = _commonest_labels(counts.frame, by, "n")
     return classes if positive is None else classes.withColumn("positive_class", F.lit(positive))
 

@@ -47,6 +47,12 @@ class Measured(NamedTuple):
         """The table's aggregates by key, as a lookup."""
         return self.derived_lookup(aggregate(self.frame, keys, **aggregates))
 
+    def chunking(self, keys: Sequence[str], chunk: str) -> str | None:
+        """``chunk`` if any group of the table is too large for one task, else ``None``."""
+        if self.is_small:
+            return None
+        return chunk_if_crowded(aggregate(self.frame, keys, _rows="count(*)"), "_rows", chunk)
+
 
 def measure(df: DataFrame) -> Measured:
     """Checkpoint ``df`` and compare its real size with the limit for small tables."""
@@ -61,7 +67,9 @@ def lookup(df: DataFrame) -> DataFrame:
     return measure(df).as_lookup()
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which null matches null. The result has the left side's key columns."""
     aliases = {key: f"_right_{index}" for index, key in enumerate(keys)}
     condition = all_of(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())

@@ -21,6 +21,7 @@ from cohortsmith.functions.draws import laplace, uniform
 from cohortsmith.functions.sql import aggregate, array, derive, double, quote, quoted, text
 from cohortsmith.operators.columns import finite_numbers, number_values, require_columns
 from cohortsmith.operators.grouping import attach, join_on, measure
+from cohortsmith.session import NOISE_KEY_PREFIX
 
 MIN_SENSITIVITY = 1.0
 _USABLE_EPSILON = "epsilon > 0 AND epsilon < double('inf')"
@@ -28,7 +29,7 @@ _USABLE_EPSILON = "epsilon > 0 AND epsilon < double('inf')"
 
 def new_secret() -> str:
     """A fresh key for the draws. Whoever learns it can subtract the noise."""
-    return secrets.token_hex(16)
+    return NOISE_KEY_PREFIX + secrets.token_hex(16)
 
 
 def check_epsilon(epsilon: float) -> None:

@@ -37,7 +37,8 @@ def quality_report(pair: TablePair) -> DataFrame:
 def js_numeric(pair: TablePair, bins: int = 20) -> DataFrame:
     """The Jensen-Shannon distance between the histograms of each number column, to 4 places.
 
-    The bins span both sides. The distance is null if a side has no values or the range is empty.
+    The bins span both sides, so the real values are binned once for each different range. The
+    distance is null if a side has no values or the range is empty.
     """
     keys, numbers = [pair.by, "column_name"], pair.kinds.numbers
     real = number_values(pair.real, numbers)
@@ -49,11 +50,13 @@ def js_numeric(pair: TablePair, bins: int = 20) -> DataFrame:
             *quoted(keys), "least(lo, real_lo) AS lo", "greatest(hi, real_hi) AS hi"
         )
     )
-    p = _smoothed_shares(real.join(ranges, "column_name"), keys, bins, "p")
+    grid = ["column_name", "lo", "hi"]
+    real_grids = real.join(ranges.select(*grid).distinct(), "column_name")
+    p = _smoothed_shares(real_grids, ["column_name"], bins, "p")
     q = _smoothed_shares(join_on(synthetic, ranges, keys), keys, bins, "q")
     terms = "zip_with(p, q, (a, b) -> a * log2(2 * a / (a + b)) + b * log2(2 * b / (a + b)))"
     distance = f"round(sqrt(abs({_sum_of(terms)}) / 2), 4) AS js_distance"
-    return join_on(q, p, keys, "left").selectExpr(*quoted(keys), distance)
+    return q.join(p, grid, "left").selectExpr(*quoted(keys), distance)
 
 
 def js_distances(pair: TablePair) -> DataFrame:
@@ -91,7 +94,7 @@ def _smoothed_shares(values: DataFrame, keys: list[str], bins: int, name: str) -
     counts = derive(counts, area=f"{_sum_of('counts')} * (hi - lo) / {bins}")
     smoothed = f"transform(counts, n -> try_divide(n, area) + {double(DENSITY_SMOOTHING)})"
     shares = f"transform(densities, d -> d / {_sum_of('densities')}) AS {name}"
-    return derive(counts, densities=smoothed).selectExpr(*quoted(keys), shares)
+    return derive(counts, densities=smoothed).selectExpr(*quoted(keys), "lo", "hi", shares)
 
 
 def _sum_of(values: str) -> str:

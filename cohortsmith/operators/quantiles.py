@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame
 from cohortsmith.functions.numeric import value_bucket, value_slice
 from cohortsmith.functions.sql import UP_TO_HERE, aggregate, derive, double_array, over, quoted
 from cohortsmith.operators.columns import number_values
-from cohortsmith.operators.grouping import (
-    chunk_if_crowded,
-    join_on,
-    lookup,
-    measure,
-    running_totals,
-)
+from cohortsmith.operators.grouping import join_on, lookup, measure, running_totals
 
 SKETCH_ACCURACY = 4000
 
@@ -45,9 +39,9 @@ def order_statistics(
     wanted = lookup(derive(histogram, percents=held).where("size(percents) > 0"))
 
     inside = join_on(values, wanted, bucket_keys, "left_semi")
-    counts, is_small = measure(aggregate(inside, [*bucket_keys, "value"], equal="count(*)"))
-    chunk = None if is_small else chunk_if_crowded(wanted, "n", value_slice("value"))
-    ranked = running_totals(counts, bucket_keys, "value", chunk, through="equal")
+    counts = measure(aggregate(inside, [*bucket_keys, "value"], equal="count(*)"))
+    chunk = counts.chunking(bucket_keys, value_slice("value"))
+    ranked = running_totals(counts.frame, bucket_keys, "value", chunk, through="equal")
     placed = join_on(ranked, wanted, bucket_keys).selectExpr(
         *quoted(keys),
         "explode(percents) AS percent",

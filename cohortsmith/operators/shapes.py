@@ -10,14 +10,7 @@ from cohortsmith.functions.numeric import value_bucket, value_slice
 from cohortsmith.functions.sql import aggregate, derive, double_array, over, quote, quoted
 from cohortsmith.operators.columns import column_statistics, number_values
 from cohortsmith.operators.frequencies import Frequencies
-from cohortsmith.operators.grouping import (
-    Measured,
-    chunk_if_crowded,
-    join_on,
-    lookup,
-    measure,
-    running_totals,
-)
+from cohortsmith.operators.grouping import Measured, join_on, lookup, measure, running_totals
 from cohortsmith.operators.pair import IS_REAL, IS_SYNTHETIC, TablePair
 from cohortsmith.operators.quantiles import sketched_quantiles
 from cohortsmith.session import concurrently
@@ -48,18 +41,19 @@ def ks_complement(pair: TablePair, within: Sequence[str] = ()) -> DataFrame:
     """
     scope = [*within, "column_name"]
     keys = [pair.by, *scope]
-    real = _bucketed(pair.real, pair.kinds.numbers, within, "real")
-    synthetic = _bucketed(pair.synthetic, pair.kinds.numbers, [pair.by, *within], "synthetic")
-    edges = measure(_bucket_gaps(_counts(real, synthetic, [*keys, "bucket"]), pair.by, scope))
-
-    unsure = Measured(edges.frame.where("ceiling > gap"), edges.is_small)
-    real_buckets = unsure.summary([*scope, "bucket"], size="max(real_n) + sum(n)")
-    values = _counts(
-        join_on(real, real_buckets, [*scope, "bucket"], "left_semi"),
-        join_on(synthetic, unsure.as_lookup(), [*keys, "bucket"], "left_semi"),
-        [*keys, "bucket", "value"],
+    real = _bucketed(number_values(pair.real, pair.kinds.numbers, within), "real")
+    synthetic = _bucketed(number_values(pair.synthetic, pair.kinds.numbers, keys[:-1]), "synthetic")
+    histogram = aggregate(
+        synthetic.unionByName(real, allowMissingColumns=True),
+        ["side", *keys, "bucket"],
+        n="count(value)",
+        lo="min(value)",
+        hi="max(value)",
     )
-    chunk = None if values.is_small else chunk_if_crowded(real_buckets, "size", value_slice("value"))
+    edges = measure(_bucket_gaps(measure(histogram), pair.by, scope))
+
+    values = measure(_values_of_unsure_buckets(edges, real, synthetic, pair.by, scope))
+    chunk = values.chunking([*scope, "bucket"], value_slice("value"))
     inside = _steps(values, pair.by, [*scope, "bucket"], "value", chunk)
     starts = edges.frame.selectExpr(
         *quoted(keys),
@@ -117,13 +111,29 @@ _STEP_GAP = (
 )
 
 
-def _bucketed(df: DataFrame, numbers: Sequence[str], by: Sequence[str], side: str) -> DataFrame:
-    return derive(number_values(df, numbers, by), bucket=value_bucket("value"), side=f"'{side}'")
+def _bucketed(values: DataFrame, side: str) -> DataFrame:
+    return derive(values, bucket=value_bucket("value"), side=f"'{side}'", n="1L")
+
 
+def _values_of_unsure_buckets(
+    edges: Measured, real: DataFrame, synthetic: DataFrame, by: str, scope: Sequence[str]
+) -> DataFrame:
+    """Both sides' counts of each value in the buckets that may hide a larger gap.
 
-def _counts(real: DataFrame, synthetic: DataFrame, keys: Sequence[str]) -> Measured:
-    both = synthetic.unionByName(real, allowMissingColumns=True)
-    return measure(aggregate(both, ["side", *keys], n="count(value)"))
+    A bucket with at most two rows, or one value, is fully known from its extremes. That covers
+    nearly all buckets of small parts, which keeps the list of those to read again short.
+    """
+    real_keys, keys = [*scope, "bucket"], [by, *scope, "bucket"]
+    unsure, is_known = edges.frame.where("ceiling > gap"), "(n <= 2 OR lo = hi)"
+    known = unsure.where(is_known).selectExpr(
+        "side", *quoted(keys), "stack(2, lo, n - 1, hi, 1L) AS (value, n)"
+    )
+    real_buckets = edges.derived_lookup(unsure.select(*quoted(real_keys)).distinct())
+    own_buckets = edges.derived_lookup(unsure.where(f"NOT {is_known}").select(*quoted(keys)))
+    own = known.unionByName(join_on(synthetic, own_buckets, keys, "left_semi"))
+    real = join_on(real, real_buckets, real_keys, "left_semi")
+    both = own.unionByName(real, allowMissingColumns=True)
+    return aggregate(both, ["side", *keys, "value"], n="sum(n)")
 
 
 def _steps(
@@ -154,4 +164,4 @@ def _bucket_gaps(histogram: Measured, by: str, scope: Sequence[str]) -> DataFram
         gap=f"max({_STEP_GAP}) {over(keys)}",
         ceiling=f"greatest({ahead}, -{behind})",
     )
-    return gaps.where("ceiling > gap OR through = total").drop("side")
+    return gaps.where("ceiling > gap OR through = total")

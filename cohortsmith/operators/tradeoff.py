@@ -26,8 +26,8 @@ def fidelity_by_epsilon(
 ) -> DataFrame:
     """Noise the table once per budget, and score each column with values against the original.
 
-    ``zero_share`` is the share of values clipped to 0, ``shape_score`` the complement of the largest
-    distribution gap, and ``fidelity`` that of the Jensen-Shannon distance.
+    ``zero_share`` is the share of values clipped to 0, ``shape_score`` the complement of the
+    largest distribution gap, and ``fidelity`` that of the Jensen-Shannon distance.
     """
     for epsilon in epsilons or [0]:
         check_epsilon(epsilon)
@@ -46,7 +46,9 @@ def fidelity_by_epsilon(
         lambda: checkpoint(js_numeric(pair)),
     )
     values = number_values(pair.synthetic, numbers, ["trial"]).where("value IS NOT NULL")
-    zeros = aggregate(values, keys, n_values="count(*)", zero_share="count_if(value = 0) / count(*)")
+    zeros = aggregate(
+        values, keys, n_values="count(*)", zero_share="count_if(value = 0) / count(*)"
+    )
     scored = zeros.join(mechanism.budget(), keys).join(shapes, keys).join(distances, keys)
     return scored.selectExpr(
         "trial AS epsilon",

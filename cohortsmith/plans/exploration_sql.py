@@ -46,12 +46,12 @@ FROM {table} GROUP BY dataset
 
 def _metadata(position: int, name: str) -> str:
     x = name if name in NUMBERS else "NULL::DOUBLE"
-    fits = " ".join(f"WHEN bool_and(printf('%.{k}f', {x})::DOUBLE = {x}) THEN {k}" for k in range(7))
+    fits = (f"WHEN bool_and(printf('%.{k}f', {x})::DOUBLE = {x}) THEN {k}" for k in range(7))
     return f"""
 SELECT '{name}' AS column_name, {position} AS position,
        '{"numerical" if name in NUMBERS else "categorical"}' AS kind,
        avg(({name} IS NULL)::INT) AS null_rate, min({x}) AS minimum, max({x}) AS maximum,
-       CASE {fits} END AS decimal_places
+       CASE {" ".join(fits)} END AS decimal_places
 FROM real_rows
 """
 
@@ -112,7 +112,8 @@ COMPARED_PROFILES = f"""
 WITH {SIDES}
 SELECT dataset, column_name,
        CASE WHEN n_unique IS NOT NULL THEN 'string'
-            WHEN dataset = 'real' AND column_name = 'age' THEN 'bigint' ELSE 'double' END AS data_type,
+            WHEN dataset = 'real' AND column_name = 'age' THEN 'bigint'
+            ELSE 'double' END AS data_type,
        * EXCLUDE (dataset, column_name)
 FROM ({_described("datasets", "dataset")})
 """
@@ -120,7 +121,8 @@ FROM ({_described("datasets", "dataset")})
 COMPARED_HISTOGRAMS = f"""
 WITH {BY_MODEL},
 ranges AS (
-    SELECT part, column_name, {_PLOT_RANGE} FROM numbers WHERE is_real AND x IS NOT NULL GROUP BY ALL
+    SELECT part, column_name, {_PLOT_RANGE}
+    FROM numbers WHERE is_real AND x IS NOT NULL GROUP BY ALL
 ),
 binned AS (
     SELECT part, column_name, is_real, least(19, floor((x - lo) * 20 / (hi - lo))) AS bin
@@ -140,7 +142,8 @@ binned AS (
     FROM present JOIN ranges USING (dataset, column_name) GROUP BY ALL
 )
 SELECT dataset, column_name, grid.bin::INT AS bin, lo + grid.bin * ((hi - lo) / 30) AS bin_left,
-       (hi - lo) / 30 AS bin_width, coalesce(k, 0) AS n_values, n_values / (n * bin_width) AS density
+       (hi - lo) / 30 AS bin_width, coalesce(k, 0) AS n_values,
+       n_values / (n * bin_width) AS density
 FROM (SELECT *, unnest(range(30)) AS bin FROM ranges) grid
 LEFT JOIN binned USING (dataset, column_name, bin)
 """

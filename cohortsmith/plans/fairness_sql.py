@@ -44,15 +44,16 @@ scores AS (
 
 _BY_DATASET = ratios("datasets", "dataset")
 _PER_MODEL = "models JOIN ratios ON dataset IN ('real', 'synthetic:' || model)"
+_REDUCTION = rounded("100 * (r.units * s.divisor - s.units * r.divisor)", "r.units * s.divisor", 2)
 
 BIAS_SCORES = f"""
 WITH {_BY_DATASET}
 SELECT model, r.positive_class AS real_positive, s.positive_class AS synthetic_positive,
        coalesce({rounded("r.units", "r.divisor", 4)}, 0) AS real_bias_score,
        {rounded("s.units", "s.divisor", 4)} AS synthetic_bias_score,
-       coalesce({rounded("100 * (r.units * s.divisor - s.units * r.divisor)", "r.units * s.divisor", 2)}, 0)
-           AS bias_reduction_pct
-FROM models JOIN scores s ON s.dataset = 'synthetic:' || model LEFT JOIN scores r ON r.dataset = 'real'
+       coalesce({_REDUCTION}, 0) AS bias_reduction_pct
+FROM models JOIN scores s ON s.dataset = 'synthetic:' || model
+LEFT JOIN scores r ON r.dataset = 'real'
 """
 
 BINARY_LABELS = f"""
@@ -82,7 +83,9 @@ sides AS (
            max(deviation) OVER (PARTITION BY model, attribute, group_value) / 10000 AS max_deviation
     FROM {_PER_MODEL}
 )
-SELECT *, dense_rank() OVER (PARTITION BY model ORDER BY max_deviation DESC, group_key)::INT AS position
+SELECT *,
+       dense_rank() OVER (PARTITION BY model ORDER BY max_deviation DESC, group_key)::INT
+           AS position
 FROM sides QUALIFY position <= 12
 """
 
@@ -99,14 +102,16 @@ known AS (
 ),
 outcomes AS (
     SELECT trained_on, column_name AS attribute, group_value, count(*) AS n_scores, {OUTCOME_COUNTS}
-    FROM ({cells("known", "trained_on, predicted, actual", _ATTRIBUTES, "group_value")}) GROUP BY ALL
+    FROM ({cells("known", "trained_on, predicted, actual", _ATTRIBUTES, "group_value")})
+    GROUP BY ALL
 )
 SELECT *, tp / nullif(tp + fn, 0) AS tpr, fn / nullif(tp + fn, 0) AS fnr,
        tn / nullif(tn + fp, 0) AS tnr, fp / nullif(tn + fp, 0) AS fpr,
        tp / nullif(tp + fp, 0) AS ppv, fp / nullif(tp + fp, 0) AS fdr,
        tn / nullif(tn + fn, 0) AS npv, fn / nullif(tn + fn, 0) AS false_omission_rate,
        (tp + fn) / n_scores AS prevalence, (tp + fp) / n_scores AS predicted_prevalence,
-       (tp + fp) / nullif(sum(tp + fp) OVER (PARTITION BY trained_on, attribute), 0) AS positive_share
+       (tp + fp) / nullif(sum(tp + fp) OVER (PARTITION BY trained_on, attribute), 0)
+           AS positive_share
 FROM outcomes
 """
 

@@ -18,7 +18,11 @@ from cohortsmith.storage import new_folder, save_table
 
 
 def csv_scan(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Read exports with differing headers into one typed patient table.
 
@@ -36,13 +40,19 @@ def csv_column_mapping(
     return delivered_exports(spark, data_dir, csv_path).column_mapping()
 
 
-def csv_infer_types(spark: SparkSession, data_dir: str, *, csv_path: str | None = None) -> DataFrame:
+def csv_infer_types(
+    spark: SparkSession, data_dir: str, *, csv_path: str | None = None
+) -> DataFrame:
     """Infer the type of every column of every export from all of its values."""
     return delivered_exports(spark, data_dir, csv_path).column_types()
 
 
 def csv_file_check(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Validate every export before loading, and write what is unusable to ``quarantine``."""
     exports = delivered_exports(spark, data_dir, csv_path)
@@ -51,7 +61,11 @@ def csv_file_check(
 
 
 def load_cohort(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Read the exports into a cleaned cohort with an exact 80/20 train and test split."""
     exports = delivered_exports(spark, data_dir, csv_path)
@@ -73,7 +87,9 @@ def export_synthetic(
     return read_release(spark, path, RELEASE_SCHEMA)
 
 
-def export_by_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def export_by_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write one compressed CSV dataset per model, and return control totals from the files."""
     path = f"{output_dir or new_folder(spark, 'export')}/export"
     write_release(spread(synthetic_rows(spark, data_dir, "model")), path, "model", compress=True)

@@ -6,14 +6,16 @@ from cohortsmith.plans.inputs_sql import SIDES
 _AS_WRITTEN = ", ".join(
     name if name in NUMBERS else f"nullif({name}, '') AS {name}" for name in PATIENT_COLUMNS
 )
+_MISSING = " + ".join(f"({name} IS NULL)::INT" for name in PATIENT_COLUMNS)
+_CHARACTERS = " + ".join(f"coalesce(length({name}), 0)" for name in CATEGORIES)
 
 EXPORTED_ROWS = f"WITH {SIDES} SELECT {_AS_WRITTEN} FROM synthetic_rows"
 
 EXPORT_TOTALS = f"""
 WITH {SIDES}
 SELECT model, count(*) AS n_rows,
-       sum({" + ".join(f"({name} IS NULL)::INT" for name in PATIENT_COLUMNS)})::BIGINT AS missing_cells,
-       sum({" + ".join(f"coalesce(length({name}), 0)" for name in CATEGORIES)})::BIGINT AS text_chars,
+       sum({_MISSING})::BIGINT AS missing_cells,
+       sum({_CHARACTERS})::BIGINT AS text_chars,
        avg(age) AS mean_age, avg(healthcare_expenses) AS mean_expenses,
        avg(healthcare_coverage) AS mean_coverage
 FROM (SELECT model, {_AS_WRITTEN} FROM synthetic_rows) GROUP BY model

@@ -34,6 +34,7 @@ good AS (
     FROM latest WHERE loss IS NOT NULL
 )
 SELECT run_id, epoch, loss, window_size,
-       CASE WHEN n >= 10 AND count(*) OVER w = window_size THEN avg(loss) OVER w END AS smoothed_loss
+       CASE WHEN n >= 10 AND count(*) OVER w = window_size THEN avg(loss) OVER w END
+           AS smoothed_loss
 FROM good WINDOW w AS (PARTITION BY run_id ORDER BY epoch ROWS window_size - 1 PRECEDING)
 """

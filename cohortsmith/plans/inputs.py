@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortsmith.defaults import NUMBERS, PATIENT_COLUMNS
+from cohortsmith.defaults import CATEGORIES, NUMBERS, PATIENT_COLUMNS
+from cohortsmith.operators.cleaning import impute_constant, impute_median
 from cohortsmith.operators.columns import finite_numbers
 from cohortsmith.operators.confusion import decisions
 from cohortsmith.operators.pair import TablePair
@@ -19,6 +20,11 @@ def real_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return read_table(spark, data_dir, "patients").selectExpr(*keep, *PATIENT_COLUMNS)
 
 
+def filled_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """:func:`real_rows` with missing numbers filled by the median and categories by a constant."""
+    return impute_constant(impute_median(real_rows(spark, data_dir, *keep), NUMBERS), CATEGORIES)
+
+
 def synthetic_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The ``keep`` columns and the twelve patient columns of the delivered synthetic rows."""
     rows = read_table(spark, data_dir, "synthetic_patients").selectExpr(*keep, *PATIENT_COLUMNS)

@@ -17,7 +17,8 @@ def rounded(numerator: str, denominator: str, places: int) -> str:
 def cells(table: str, keys: str, columns: tuple[str, ...], value: str) -> str:
     """The long form of some columns: one row per cell, nulls included."""
     return " UNION ALL ".join(
-        f"SELECT {keys}, '{name}' AS column_name, {name} AS {value} FROM {table}" for name in columns
+        f"SELECT {keys}, '{name}' AS column_name, {name} AS {value} FROM {table}"
+        for name in columns
     )
 
 
@@ -28,7 +29,9 @@ CLEAN_TWELVE = ", ".join(
 
 SIDES = f"""
 real_rows AS (SELECT patient_id, {CLEAN_TWELVE}, city, deceased FROM patients),
-synthetic_rows AS (SELECT row_id, run_id, model, sampled_at, {CLEAN_TWELVE} FROM synthetic_patients),
+synthetic_rows AS (
+    SELECT row_id, run_id, model, sampled_at, {CLEAN_TWELVE} FROM synthetic_patients
+),
 models AS (SELECT DISTINCT model FROM synthetic_patients),
 datasets AS (
     SELECT 'real' AS dataset, patient_id AS source_id, {TWELVE} FROM real_rows
@@ -37,7 +40,7 @@ datasets AS (
 
 
 def paired(part: str, matching: str = "true") -> str:
-    """``paired``, ``numbers`` and ``categories``: each synthetic part with its own copy of the real rows."""
+    """Each synthetic part with its own copy of the real rows, as rows, cells and frequencies."""
     return f"""
 {SIDES},
 parts AS (SELECT DISTINCT {part} AS part FROM synthetic_rows),
@@ -81,8 +84,10 @@ decisions AS (
 )"""
 
 OUTCOME_COUNTS = """
-count(*) FILTER (predicted AND actual) AS tp, count(*) FILTER (predicted AND NOT actual) AS fp,
-count(*) FILTER (NOT predicted AND NOT actual) AS tn, count(*) FILTER (NOT predicted AND actual) AS fn
+count(*) FILTER (predicted AND actual) AS tp,
+count(*) FILTER (predicted AND NOT actual) AS fp,
+count(*) FILTER (NOT predicted AND NOT actual) AS tn,
+count(*) FILTER (NOT predicted AND actual) AS fn
 """
 
 LATEST_LOSSES = f"""

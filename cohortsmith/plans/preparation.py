@@ -19,7 +19,9 @@ def select_patient_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.select_family(register, keep, [name.upper() for name in CONDITION_COLUMNS])
 
 
-def select_by_kind(spark: SparkSession, data_dir: str, *, kind: str = columns.NUMERICAL) -> DataFrame:
+def select_by_kind(
+    spark: SparkSession, data_dir: str, *, kind: str = columns.NUMERICAL
+) -> DataFrame:
     """Keep the register's id and its numerical, or its categorical, columns."""
     return columns.select_by_kind(read_table(spark, data_dir, "patients"), kind, _KEY)
 

@@ -8,15 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortsmith.defaults import EPSILON, NUMBERS, PATIENT_COLUMNS, SEED
+from cohortsmith.generators.store import GeneratorStore
 from cohortsmith.operators import copies, nearest, noise
 from cohortsmith.operators.copies import CopyIndex
+from cohortsmith.operators.membership import membership_attack
 from cohortsmith.operators.noise import LaplaceNoise
+from cohortsmith.operators.splitting import train_test_split
 from cohortsmith.operators.tradeoff import fidelity_by_epsilon
-from cohortsmith.plans.inputs import IDS, patient_pair, real_rows, synthetic_rows
+from cohortsmith.plans.inputs import IDS, filled_rows, patient_pair, real_rows, synthetic_rows
 from cohortsmith.session import concurrently, spread
 from cohortsmith.sources.csv_files import write_release
 from cohortsmith.sources.tables import read_table
-from cohortsmith.storage import new_folder, save_table
+from cohortsmith.storage import materialize, new_folder, save_table
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +117,7 @@ def new_row_share_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_without_copies(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the rows that copy no patient as the CSV ``release``, and the others to ``withheld``."""
+    """Write the rows that copy no patient as the CSV ``release``, the others to ``withheld``."""
     output_dir = output_dir or new_folder(spark, "screen")
     pair = patient_pair(spark, data_dir)
     rows = spread(pair.synthetic.selectExpr("row_id", "model", *PATIENT_COLUMNS))
@@ -159,6 +162,17 @@ def nearest_record_approx(spark: SparkSession, data_dir: str, *, slack: float =
     return found.selectExpr("row_id", "model", "nearest_id AS near_patient_id", "distance")
 
 
+def membership_inference(
+    spark: SparkSession, data_dir: str, *, model: str = "gaussian", store_dir: str | None = None
+) -> DataFrame:
+    """Fit a generator to four fifths of the patients, and test whether its rows give them away."""
+    filled = filled_rows(spark, data_dir, "patient_id")
+    people = materialize(train_test_split(filled, ["patient_id"]))
+    members = people.where("split = 'train'").select(*PATIENT_COLUMNS)
+    sample = GeneratorStore(spark, store_dir).fit(model, members).sample(members.count())
+    return membership_attack(people, "patient_id", materialize(sample), "sample_id")
+
+
 def _noise_by_run(spark: SparkSession, data_dir: str) -> LaplaceNoise:
     rows = read_table(spark, data_dir, "synthetic_patients")
     runs = read_table(spark, data_dir, "synthesis_runs")

@@ -62,7 +62,8 @@ novel AS (
     ON sqrt({" + ".join(f"(r.{x} - s.{x}) * (r.{x} - s.{x})" for x in NUMBERS)}) <= 0.1
 )
 SELECT *, novel_rows / synthetic_rows AS novelty,
-       {rounded("100 * (synthetic_rows - novel_rows)", "synthetic_rows", 2)} AS privacy_risk, {_STATUS}
+       {rounded("100 * (synthetic_rows - novel_rows)", "synthetic_rows", 2)} AS privacy_risk,
+       {_STATUS}
 FROM (
     SELECT model, count(*) AS synthetic_rows, count(novel.row_id) AS novel_rows
     FROM s LEFT JOIN novel USING (row_id) GROUP BY ALL

@@ -11,7 +11,9 @@ from cohortsmith.session import concurrently
 from cohortsmith.storage import new_folder, save_table
 
 
-def quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Score each model's column shapes and pair trends, and write the table ``fidelity``."""
     pair, output_dir = patient_pair(spark, data_dir), output_dir or new_folder(spark, "quality")
     report, _ = concurrently(

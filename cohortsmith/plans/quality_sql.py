@@ -43,7 +43,8 @@ entries AS (
     SELECT part, column_name, NULL AS category,
            count(*) FILTER (is_real) / (nullif(all_r, 0) * span / 20) + 1e-10 AS a,
            count(*) FILTER (NOT is_real) / (nullif(all_s, 0) * span / 20) + 1e-10 AS b
-    FROM (SELECT *, unnest(range(20)) AS bin FROM ranges) LEFT JOIN binned USING (part, column_name, bin)
+    FROM (SELECT *, unnest(range(20)) AS bin FROM ranges)
+    LEFT JOIN binned USING (part, column_name, bin)
     GROUP BY part, column_name, bin, all_r, all_s, span
     UNION ALL
     SELECT part, column_name, category, r + 1e-10 + 0 * p, s + 1e-10 + 0 * q FROM frequencies
@@ -87,14 +88,18 @@ FROM levels GROUP BY part, {a}, {b}
 """
 
 
-_MIXED_PAIRS = [pair for pair in combinations(sorted(PATIENT_COLUMNS), 2) if set(pair) - set(NUMBERS)]
+_MIXED_PAIRS = [
+    pair for pair in combinations(sorted(PATIENT_COLUMNS), 2) if set(pair) - set(NUMBERS)
+]
 
 _CORRELATIONS = f"""
 correlations AS ({" UNION ALL ".join(_correlations(*p) for p in combinations(sorted(NUMBERS), 2))})
 """
 
 _CONTINGENCIES = f"""
-levels AS MATERIALIZED (SELECT part, is_real, {", ".join(map(_level, PATIENT_COLUMNS))} FROM paired),
+levels AS MATERIALIZED (
+    SELECT part, is_real, {", ".join(map(_level, PATIENT_COLUMNS))} FROM paired
+),
 contingencies AS (
     SELECT part AS model, column_a, column_b, 1 - sum(gap) / 2 AS score
     FROM (
@@ -136,7 +141,8 @@ FROM js
 
 MEAN_FIDELITY = f"""
 WITH {BY_MODEL}, {_JS_DISTANCES}
-SELECT model, count(js_distance)::INT AS scored_columns, coalesce(avg(1 - js_distance), 0) AS overall
+SELECT model, count(js_distance)::INT AS scored_columns,
+       coalesce(avg(1 - js_distance), 0) AS overall
 FROM js GROUP BY model
 """
 
@@ -156,7 +162,8 @@ SHAPES_BY_RUN = f"""
 WITH {paired("run_id")}, {COLUMN_SCORES}
 SELECT run_id, n AS synthetic_rows, count(score)::INT AS scored_columns, avg(score) AS shapes,
        min(score) AS worst_score
-FROM column_scores JOIN (SELECT run_id, count(*) AS n FROM synthetic_rows GROUP BY ALL) ON run_id = part
+FROM column_scores
+JOIN (SELECT run_id, count(*) AS n FROM synthetic_rows GROUP BY ALL) ON run_id = part
 GROUP BY ALL
 """
 

@@ -14,7 +14,8 @@ compared AS (
     FROM tallies s LEFT JOIN tallies r ON r.trained_on = 'real' WHERE s.trained_on != 'real'
 )
 SELECT trained_on AS model, n AS n_scores, {rounded("hits", "n", 4)} AS tstr_accuracy,
-       {rounded("real_hits", "real_n", 4)} AS trtr_accuracy, {rounded("gap", "base", 4)} AS utility_gap,
+       {rounded("real_hits", "real_n", 4)} AS trtr_accuracy,
+       {rounded("gap", "base", 4)} AS utility_gap,
        CASE WHEN 20 * gap < base THEN 'high' WHEN 10 * gap < base THEN 'moderate'
             WHEN base > 0 THEN 'low' END AS verdict
 FROM compared

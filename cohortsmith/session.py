@@ -13,6 +13,9 @@ SMALL_BYTES = "spark.cohortsmith.smallBytes"
 TASK_ROWS = "spark.cohortsmith.taskRows"
 SHORT_LIST_ENTRIES = "spark.cohortsmith.shortListEntries"
 
+# Noise keys start with this, so that they can be blanked out of logged plans.
+NOISE_KEY_PREFIX = "noise-key-"
+
 _CONCURRENT_JOBS = 8
 _SPLIT_BYTES = 4 * 2**20
 _GENERATED_ROWS_PER_TASK = 4_000_000
@@ -23,6 +26,10 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.redaction.string.regex": f"{NOISE_KEY_PREFIX}[0-9a-f]+",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The audits consist of many short stages, for which these settings cut the fixed cost.
@@ -33,7 +40,9 @@ _RECOMMENDED = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. The library also runs on any other session."""
     builder = SparkSession.builder.appName("cohortsmith")
     if master:

@@ -1,7 +1,7 @@
 """The shared work folder, and crash-safe replacement of output folders.
 
 Everything goes through Hadoop's file system layer, so a path may be local, HDFS or an object
-store. Nothing here deletes a file: an output that is replaced is kept under ``_superseded``.
+store. An output that is replaced is never deleted, but kept under ``_superseded``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -59,20 +59,23 @@ def checkpoint_bytes(stored: DataFrame) -> int:
     return fs.getContentSummary(location).getLength()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
-    For large tables that are read again column by column, this is cheaper than a checkpoint.
+    For large tables that are read again column by column, this is cheaper than a checkpoint. The
+    table gets a new folder of its own, which is removed when the application ends.
     """
     path = new_folder(df.sparkSession, "scratch/table")
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
+    fs, location = _locate(df.sparkSession, path)
+    fs.deleteOnExit(location)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def save_table(df: DataFrame, path: str) -> DataFrame:
+def save_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     with replacing(df.sparkSession, path) as staging:
-        df.write.parquet(staging)
+        df.write.partitionBy(*by).parquet(staging)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

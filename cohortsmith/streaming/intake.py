@@ -15,7 +15,7 @@ from cohortsmith.operators.copies import CopyIndex
 from cohortsmith.operators.noise import add_bounded_noise, new_secret
 from cohortsmith.sources.exports import Exports, rejects
 from cohortsmith.sources.tables import RELEASE_SCHEMA, SCHEMAS
-from cohortsmith.storage import materialize, read_json, replacing, write_json
+from cohortsmith.storage import read_json, replacing, write_json
 from cohortsmith.streaming.sinks import UpsertTable, append_once, read_appended, start
 
 # The declared range of each number column.
@@ -52,11 +52,14 @@ class ExportUpsert:
         )
 
     def _handle(self, files: DataFrame, batch_id: int) -> None:
-        parsed = materialize(Exports.from_texts(files).parsed())
-        append_once(rejects(parsed), f"{self.folder}/quarantine", batch_id)
-        # The header rows are stored too, so that an export without records still replaces.
-        usable = parsed.where("reason IS NULL").drop("record_no", "reason", "record")
-        self._table.upsert(usable, batch_id)
+        parsed = Exports.from_texts(files).parsed().persist()
+        try:
+            append_once(rejects(parsed), f"{self.folder}/quarantine", batch_id)
+            # The header rows are stored too, so that an export without records still replaces.
+            usable = parsed.where("reason IS NULL").drop("record_no", "reason", "record")
+            self._table.upsert(usable, batch_id)
+        finally:
+            parsed.unpersist()
 
 
 @dataclass(frozen=True)
@@ -98,11 +101,13 @@ class NoisedRelease:
 
 @dataclass(frozen=True)
 class CopyScreen:
-    """Sends arriving rows to ``<folder>/release``, or to ``<folder>/quarantine`` if they are copies."""
+    """Sends arriving copies to ``<folder>/quarantine``, and other rows to ``<folder>/release``."""
 
     folder: str
 
-    def start(self, rows: DataFrame, real: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, real: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of synthetic rows. The real patients are indexed once, at the start."""
         index = CopyIndex.build(real, column_kinds(real.select(*defaults.PATIENT_COLUMNS)))
 

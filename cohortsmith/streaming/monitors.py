@@ -29,7 +29,9 @@ class DailyFidelity:
 
     folder: str
 
-    def start(self, rows: DataFrame, real: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, real: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of synthetic rows. A batch rescores only the days that it touches."""
         day = ["model", "sample_day"]
         real_counts = measure(category_counts(real, defaults.CATEGORIES))
@@ -43,7 +45,9 @@ class DailyFidelity:
             counts = _store_and_reload(stored_counts, measure(changed), day, batch_id)
             own = measure(derive(counts, day="struct(model, sample_day)"))
             scores = Frequencies(real_counts, own, "day").tv_complement()
-            self._scores.upsert(scores.select("day.*", "column_name", "n_values", "score"), batch_id)
+            self._scores.upsert(
+                scores.select("day.*", "column_name", "n_values", "score"), batch_id
+            )
 
         dated = derive(rows, sample_day="date(sampled_at)")
         counted = category_counts(dated, defaults.CATEGORIES, day)
@@ -112,7 +116,9 @@ class DailyConfusion:
         scores = derive(scores, score_day="date(scored_at)", scored_at="timestamp(scored_at)")
         if self.horizon:
             scores = scores.withWatermark("scored_at", self.horizon)
-        decided = decisions(scores, ["score_id", "scored_at", "score_day", "patient_id", "trained_on"])
+        decided = decisions(
+            scores, ["score_id", "scored_at", "score_day", "patient_id", "trained_on"]
+        )
         races = lookup(people.select("patient_id", "race").where("race IS NOT NULL"))
         counted = aggregate(decided.join(races, "patient_id"), self._table.keys, **OUTCOMES)
         rated = derive(counted, fpr=RATES["fpr"], fnr=RATES["fnr"])

@@ -28,8 +28,8 @@ ODD_TEXTS = [
     "lone\rreturn",
     "#hash",
     "café",
-    "café",
-    "～",
+    "cafe\N{COMBINING ACUTE ACCENT}",
+    "\N{FULLWIDTH TILDE}",
     "\U0001f600",
     "Chronic ache",
     "ÖDRENosis",
@@ -44,9 +44,9 @@ ODD_EXPORTS = [
     None,
     "",
     "\n\r\n\n",
-    "﻿",
+    "\N{BOM}",
     "AGE,GENDER",
-    "﻿\r\nId, gender ,age\r\n1,F,30\r\n\r\n2,M, +4.5e1 \r\n3,NA,90+",
+    "\N{BOM}\r\nId, gender ,age\r\n1,F,30\r\n\r\n2,M, +4.5e1 \r\n3,NA,90+",
     "AGE,Gender ,GENDER\n1,F,M\n",
     "CONDITION_2,CONDITION_1,CONDITION_NOTE,REASONCODE\nsecond,first,note,code\n",
     "AGE,ReasonCode,ZIPCODE,DESCRIPTION\n7,007,01234,text\n8\n9,1,2,3,4\n9,1,2,3,\n",
@@ -56,7 +56,7 @@ ODD_EXPORTS = [
     "HEALTHCARE_EXPENSES,HEALTHCARE_COVERAGE,AGE\n$880.00,1.25e4,1e999\n.5,5.,1d\ninf,0x10,-0\n",
     'MARITAL\n \n""\nS\nS\n na\nlone\rreturn\n',
     ",AGE,\n1,2,3\n",
-    "\tethnicity ,AGE\n" + "x" * 50_000 + ',1\n"' + 'y"",' * 20_000 + '",2\n',
+    "\tethnicity\N{NBSP},AGE\n" + "x" * 50_000 + ',1\n"' + 'y"",' * 20_000 + '",2\n',
 ]
 
 

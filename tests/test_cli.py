@@ -1,6 +1,10 @@
-"""The command line."""
+"""The command line, and the documented way of calling the library."""
+
+import re
+from pathlib import Path
 
 import pandas as pd
+import pytest
 
 from cohortsmith.cli import jobs, main
 
@@ -16,3 +20,15 @@ def test_a_job_takes_settings_and_saves_its_result(spark, small_dir, tmp_path):
     settings = ["--set", "column=gender", "--set", 'values=["M"]']
     main(["run", "filter_values", small_dir, *settings, "--save", f"{tmp_path}/men"], spark)
     assert set(pd.read_parquet(tmp_path / "men").gender) == {"M"}
+
+
+@pytest.mark.exhaustive
+def test_the_example_in_the_readme_runs(spark, tmp_path):
+    people = spark.range(600).selectExpr(
+        "id", "id % 80 AS age", "id * 7.5D AS income", "hex(10 + id % 3) region", "id > 250 insured"
+    )
+    people.toArrow().to_pandas().to_csv(tmp_path / "people.csv", index=False)
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    example = readme.split("```python")[1].split("```")[0]
+    exec(re.sub('"(people.csv|out/)', rf'"{tmp_path}/\1', example), {})
+    assert spark.read.csv(f"{tmp_path}/out/release", header=True).count() == 5000

@@ -10,6 +10,7 @@ from hypothesis.extra.numpy import arrays
 from cohortsmith.defaults import NUMBERS
 from cohortsmith.operators import copies, nearest
 from cohortsmith.operators.kdtree import KdTree, partition
+from cohortsmith.operators.membership import membership_attack
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.plans import privacy
 from tests.support import by_key, frame, read_pandas, to_pandas
@@ -49,7 +50,9 @@ def test_the_tolerance_is_relative_to_the_synthetic_number(spark):
 
 @pytest.mark.parametrize("names", [["c"], ["x"], ["x", "y", "z", "w", "c"]])
 def test_a_table_is_all_copies_of_itself(spark, names):
-    table = spark.range(40).selectExpr("id", "id x", "-id y", "id % 3 z", "id / 7 w", "string(id) c")
+    table = spark.range(40).selectExpr(
+        "id", "id AS x", "-id AS y", "id % 3 AS z", "id / 7 AS w", "string(id) AS c"
+    )
     pair = TablePair.align(table.select(*names), table)
     risk = copies.privacy_risk(pair, ["id"], tolerance=0).first()
     assert (risk.privacy_risk, risk.status) == (100, "at risk")
@@ -135,3 +138,15 @@ def test_distances_need_a_number(spark):
     table = frame(spark, "c STRING", [("a",)])
     with pytest.raises(ValueError, match="number column"):
         nearest.nearest_records(TablePair.align(table, table), "c", "c")
+
+
+def test_the_membership_attack_exposes_copies_but_not_a_copula(spark, odd_dir):
+    rng = np.random.default_rng(5)
+    people = pd.DataFrame(rng.random((500, 2)), columns=["x", "y"]).reset_index()
+    people["split"] = np.where(people.index < 400, "train", "test")
+    table = spark.createDataFrame(people)
+    copied = membership_attack(table, "index", table.where("index < 200").drop("split"), "index")
+    [attack] = copied.collect()
+    assert (attack.members, attack.non_members, attack.is_leaking) == (400, 100, True)
+    assert attack.advantage == pytest.approx(0.5, abs=0.05)
+    assert not privacy.membership_inference(spark, odd_dir).first().is_leaking

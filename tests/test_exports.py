@@ -27,7 +27,7 @@ class PlainExport:
 
     def __init__(self, text):
         # A lone carriage return is data, but Python's reader would end the line there.
-        text = re.sub("\r(?!\n)", "\0", (text or "").removeprefix("﻿"))
+        text = re.sub("\r(?!\n)", "\0", (text or "").removeprefix("\N{BOM}"))
         rows = csv.reader(io.StringIO(text, newline=""))
         rows = [[field.replace("\0", "\r") for field in row] for row in rows if row]
         self.header, self.records = (rows[0], rows[1:]) if rows else ([], [])
@@ -43,17 +43,14 @@ class PlainExport:
 
     def values(self):
         width = len(self.names)
-        return [
-            [None if field in MISSING_TOKENS else field for field in row + [""] * (width - len(row))]
-            for row in self.records
-            if len(row) <= width
-        ]
+        padded = (row + [""] * (width - len(row)) for row in self.records if len(row) <= width)
+        return [[None if field in MISSING_TOKENS else field for field in row] for row in padded]
 
     def patients(self):
         targets = [self.targets().get(name, "").lower() for name in self.names]
         rows = (dict(zip(targets, row)) for row in self.values() if self.status == "ok")
         return [
-            tuple(number(row.get(name)) if name in NUMBERS else row.get(name) for name in PATIENT_COLUMNS)
+            tuple(number(row.get(c)) if c in NUMBERS else row.get(c) for c in PATIENT_COLUMNS)
             for row in rows
         ]
 

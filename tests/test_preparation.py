@@ -51,7 +51,9 @@ def test_unusable_columns_are_refused_by_name(spark):
 
 def test_cleaning_fills_then_drops_and_is_idempotent(spark):
     rows = [(1, 1, "a", True), (2, 2, None, True), (3, 3, "", False), (4, 10, "b", None)]
-    table = frame(spark, "id INT, age LONG, city STRING, flag BOOLEAN", [*rows, (5, None, "a", True)])
+    table = frame(
+        spark, "id INT, age LONG, city STRING, flag BOOLEAN", [*rows, (5, None, "a", True)]
+    )
     expected = [(1, 1, "a", True), (2, 2, "Unknown", True), (3, 3, "", False), (5, 2.5, "a", True)]
     cleaned = cleaning.clean(table, ignore=["id"])
     assert sorted(cleaned.collect()) == expected
@@ -63,7 +65,8 @@ def test_approximate_medians_fill_each_model_alike(spark, odd_dir):
     before = read_pandas(odd_dir, "synthetic_patients").set_index("row_id")
     after = to_pandas(preparation.impute_median_approx(spark, odd_dir)).set_index("row_id")
     after, numbers = after.loc[before.index], list(NUMBERS)
-    assert (after.filled_cells == (before[numbers].isna() & after[numbers].notna()).sum(axis=1)).all()
+    filled = before[numbers].isna() & after[numbers].notna()
+    assert (after.filled_cells == filled.sum(axis=1)).all()
     for _, rows in before.groupby("model"):
         for name in NUMBERS:
             values = rows[name].dropna()

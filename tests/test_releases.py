@@ -71,8 +71,11 @@ def test_any_csv_is_typed_from_all_of_its_values(spark, tmp_path):
         " -2 ,3,false,,1,007\n"
     )
     table = read_csv(spark, f"{tmp_path}/any.csv")
-    assert [kind for _, kind in table.dtypes] == "bigint double boolean string double string".split()
-    assert table.collect() == [(1, None, True, "true", 1e20, "x\ny"), (-2, 3, False, None, 1, "007")]
+    assert " ".join(dict(table.dtypes).values()) == "bigint double boolean string double string"
+    assert table.collect() == [
+        (1, None, True, "true", 1e20, "x\ny"),
+        (-2, 3, False, None, 1, "007"),
+    ]
 
 
 def test_mock_patients_are_uniform_independent_and_repeatable(spark):

@@ -111,7 +111,9 @@ def test_a_horizon_bounds_the_memory_of_scores(spark, tmp_path):
     monitor = DailyConfusion(f"{tmp_path}/out", horizon="2 days")
     patient = next(row["patient_id"] for row in TABLES["patients"] if row["race"])
     for days in ([1, 20], [20, 19]):
-        deliveries.add([(d, patient, "real", odd_tables.START.replace(day=d), 0.9, 1) for d in days])
+        deliveries.add(
+            [(d, patient, "real", odd_tables.START.replace(day=d), 0.9, 1) for d in days]
+        )
         scores = read_stream(spark, str(tmp_path), "patient_scores")
         query = monitor.start(scores, read_table(spark, str(tmp_path), "patients"))
         query.awaitTermination()

@@ -31,7 +31,8 @@ def audit_written_rows(spark, output_dir, release):
     tables = open_tables(output_dir)
     tables.register("patients", cohort.assign(patient_id=cohort.index, city="", deceased=False))
     tables.register(
-        "synthetic_patients", written.assign(row_id=written.index, run_id=0, model="m", sampled_at=0)
+        "synthetic_patients",
+        written.assign(row_id=written.index, run_id=0, model="m", sampled_at=0),
     )
     return (
         len(written),

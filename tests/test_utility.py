@@ -35,7 +35,9 @@ def test_a_planted_label_is_learned_only_from_faithful_rows(forests):
     assert dict(summary.verdict) == {"faithful": "high", "contrary": "low"}
     assert dict(summary.synthetic_rows) == {"faithful": 600, "contrary": 400}
     assert set(summary.test_rows) == {201} and summary.trtr_accuracy.min() > 0.95
-    assert np.allclose(summary.utility_gap, summary.trtr_accuracy - summary.tstr_accuracy, atol=2e-4)
+    assert np.allclose(
+        summary.utility_gap, summary.trtr_accuracy - summary.tstr_accuracy, atol=2e-4
+    )
 
 
 def test_rows_and_groups_agree(forests):
@@ -75,7 +77,9 @@ def test_worked_bias_scores(spark):
         return frame(spark, "g STRING, outcome STRING", rows)
 
     real = table([("A", 10, 8), ("B", 10, 4), ("C", 4, 3)])
-    audit = BiasAudit.of(TablePair.align(real, table([("A", 10, 7), ("B", 10, 5)])), "outcome", ["g"])
+    audit = BiasAudit.of(
+        TablePair.align(real, table([("A", 10, 7), ("B", 10, 5)])), "outcome", ["g"]
+    )
     assert by_key(audit.shifts(), "real_ratio", "synthetic_ratio") == {1.28: 1.1667, 0.64: 0.8333}
     assert audit.summary().collect() == [("synthetic", "yes", "yes", 0.32, 0.1667, 47.91)]
     with pytest.warns(UserWarning, match="also a sensitive attribute"):
