@@ -7,6 +7,7 @@ from the data or from a user travel as literals or as joined tables.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,8 +33,8 @@ def text(value: str) -> str:
 
 
 def double(value: float) -> str:
-    """A double literal that parses back to exactly the same finite number."""
-    return f"({float(value)!r}D)"
+    """A double literal that parses back to exactly the same number."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def array(items: Iterable[str]) -> str:

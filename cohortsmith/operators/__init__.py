@@ -1 +1,14 @@
-"""Functions from DataFrames to DataFrames. Column roles are arguments, so any flat table works."""
+"""Functions from DataFrames to DataFrames. Column roles are arguments, so any flat table works.
+
+The modules share a few terms:
+
+- ``key``: the columns that identify one row.
+- ``by``: the columns that divide a table into groups, which are all handled in the same pass.
+- *part*: one such group of a synthetic table, usually the rows of a model or of a run.
+- *side*: the real or the synthetic table of a pair.
+- *long form*: one row per cell, with the cell's column in ``column_name``.
+- *missing*: null, and for numbers also NaN and the infinities. The empty string is a value.
+
+Operators that must measure something first, such as a range or the size of a lookup, run those
+Spark jobs when they are called. The DataFrame that they return is lazy as usual.
+"""

@@ -128,12 +128,14 @@ def describe_approx(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         n_values="count({x})",
         minimum="min({x})",
         maximum="max({x})",
-        n_unique=_distinct_estimate("{x}"),
+        n_unique=_distinct_estimate("nvl2({x}, xxhash64({x}), NULL)"),
         _quartiles=sketched_quantiles("{x}", array(f"{p / 100}D" for p in _QUARTILES)),
     )
     numbers = derive(sketched, **{f"q{p}": f"_quartiles[{i}]" for i, p in enumerate(_QUARTILES)})
+    # The sketch skips the empty string, which is a value here.
+    distinct = _distinct_estimate("string({x})") + " + int(count_if(string({x}) = '') > 0)"
     categories = column_statistics(
-        df, kinds.categories, by, n_values="count({x})", n_unique=_distinct_estimate("{x}")
+        df, kinds.categories, by, n_values="count({x})", n_unique=distinct
     )
     return numbers.drop("_quartiles").unionByName(categories, allowMissingColumns=True)
 
@@ -177,6 +179,4 @@ def _decimal_places(x: str) -> str:
 
 
 def _distinct_estimate(value: str) -> str:
-    """Values are hashed first, because the sketch skips empty strings and refuses doubles."""
-    hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-    return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}))"
+    return f"hll_sketch_estimate(hll_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}))"

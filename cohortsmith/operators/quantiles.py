@@ -16,7 +16,7 @@ from cohortsmith.functions.sql import UP_TO_HERE, aggregate, derive, double_arra
 from cohortsmith.operators.columns import number_values
 from cohortsmith.operators.grouping import join_on, lookup, measure, running_totals
 
-SKETCH_ACCURACY = 4000
+SKETCH_ACCURACY = 2000
 
 
 def order_statistics(
@@ -75,7 +75,7 @@ def medians(df: DataFrame, numbers: Sequence[str]) -> dict[str, float]:
 
 
 def sketched_quantiles(value: str, fractions: str) -> str:
-    """An aggregate for one-pass quantiles whose rank is off by at most 0.025% of the values."""
+    """An aggregate for one-pass quantiles whose rank is off by at most 0.05% of the values."""
     return f"percentile_approx({value}, {fractions}, {SKETCH_ACCURACY})"
 
 

@@ -1,4 +1,9 @@
-"""How well synthetic rows keep the distribution of each single column."""
+"""How well synthetic rows keep the distribution of each single column.
+
+In the helpers, ``scope`` names the columns that identify one real distribution. At a bucket or a
+value, ``n`` counts a synthetic part's values there, ``through`` those up to there and ``total`` all
+of them. ``real_n``, ``real_through`` and ``real_total`` are the same counts of the real side.
+"""
 
 from __future__ import annotations
 
@@ -51,30 +56,14 @@ def ks_complement(pair: TablePair, within: Sequence[str] = ()) -> DataFrame:
         hi="max(value)",
     )
     edges = measure(_bucket_gaps(measure(histogram), pair.by, scope))
-
     values = measure(_values_of_unsure_buckets(edges, real, synthetic, pair.by, scope))
-    chunk = values.chunking([*scope, "bucket"], value_slice("value"))
-    inside = _steps(values, pair.by, [*scope, "bucket"], "value", chunk)
-    starts = edges.frame.selectExpr(
-        *quoted(keys),
-        "bucket",
-        "total",
-        "real_total",
-        "gap",
-        "through - n AS before",
-        "real_through - real_n AS real_before",
-    )
-    steps = derive(
-        join_on(starts, inside, [*keys, "bucket"], "left"),
-        through="before + through",
-        real_through="real_before + real_through",
-    )
+    inside = _gaps_inside(values, edges, pair.by, scope)
     return aggregate(
-        steps,
+        edges.frame.unionByName(inside, allowMissingColumns=True),
         keys,
         real_values="max(real_total)",
         synthetic_values="max(total)",
-        score=f"1 - max(greatest(gap, {_STEP_GAP}))",
+        score="1 - max(gap)",
     )
 
 
@@ -165,3 +154,22 @@ def _bucket_gaps(histogram: Measured, by: str, scope: Sequence[str]) -> DataFram
         ceiling=f"greatest({ahead}, -{behind})",
     )
     return gaps.where("ceiling > gap OR through = total")
+
+
+def _gaps_inside(values: Measured, edges: Measured, by: str, scope: Sequence[str]) -> DataFrame:
+    """The ``gap`` at each synthetic value, from its rank in its bucket and the bucket's start."""
+    real_keys, keys = [*scope, "bucket"], [by, *scope, "bucket"]
+    steps = _steps(values, by, real_keys, "value", values.chunking(real_keys, value_slice("value")))
+    starts = edges.as_lookup().selectExpr(
+        *quoted(keys),
+        "total",
+        "real_total",
+        "through - n AS before",
+        "real_through - real_n AS real_before",
+    )
+    placed = derive(
+        join_on(steps, starts, keys),
+        through="before + through",
+        real_through="real_before + real_through",
+    )
+    return placed.selectExpr(*quoted(keys), f"{_STEP_GAP} AS gap")

@@ -121,7 +121,7 @@ def release_without_copies(
     output_dir = output_dir or new_folder(spark, "screen")
     pair = patient_pair(spark, data_dir)
     rows = spread(pair.synthetic.selectExpr("row_id", "model", *PATIENT_COLUMNS))
-    screened = CopyIndex.build(pair.real, pair.kinds).flag(rows, _KEY)
+    screened = materialize(CopyIndex.build(pair.real, pair.kinds).flag(rows, _KEY))
     kept = screened.where("NOT is_copy").drop("is_copy")
     concurrently(
         spark,

@@ -55,8 +55,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def checkpoint_bytes(stored: DataFrame) -> int:
     """The size of the files behind a DataFrame that :func:`checkpoint` returned."""
     path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    fs, location = _locate(stored.sparkSession, path)
-    return fs.getContentSummary(location).getLength()
+    return folder_bytes(stored.sparkSession, path)
 
 
 def materialize(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -90,6 +89,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 
     Readers never see a half-written output, and a failed write leaves the earlier one in place.
     The earlier output moves to the sibling folder ``_superseded``, which Spark's readers skip.
+    Only one job at a time may replace a path.
     """
     fs, target = _locate(spark, path)
     target = fs.makeQualified(target)
@@ -107,6 +107,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    fs, location = _locate(spark, path)
+    return fs.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is absent."""
     fs, location = _locate(spark, path)
@@ -148,5 +154,5 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 def _move(spark: SparkSession, source: str, destination: str) -> None:
     fs, target = _locate(spark, destination)
     fs.mkdirs(target.getParent())
-    if not fs.rename(_locate(spark, source)[1], target):
+    if fs.exists(target) or not fs.rename(_locate(spark, source)[1], target):
         raise OSError(f"Could not move {source} to {destination}")

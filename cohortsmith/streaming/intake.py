@@ -16,7 +16,7 @@ from cohortsmith.operators.noise import add_bounded_noise, new_secret
 from cohortsmith.sources.exports import Exports, rejects
 from cohortsmith.sources.tables import RELEASE_SCHEMA, SCHEMAS
 from cohortsmith.storage import read_json, replacing, write_json
-from cohortsmith.streaming.sinks import UpsertTable, append_once, read_appended, start
+from cohortsmith.streaming.sinks import UpsertTable, append_once, cached, read_appended, start
 
 # The declared range of each number column.
 PATIENT_BOUNDS = {
@@ -52,14 +52,11 @@ class ExportUpsert:
         )
 
     def _handle(self, files: DataFrame, batch_id: int) -> None:
-        parsed = Exports.from_texts(files).parsed().persist()
-        try:
+        with cached(Exports.from_texts(files).parsed()) as parsed:
             append_once(rejects(parsed), f"{self.folder}/quarantine", batch_id)
             # The header rows are stored too, so that an export without records still replaces.
             usable = parsed.where("reason IS NULL").drop("record_no", "reason", "record")
             self._table.upsert(usable, batch_id)
-        finally:
-            parsed.unpersist()
 
 
 @dataclass(frozen=True)
@@ -112,9 +109,9 @@ class CopyScreen:
         index = CopyIndex.build(real, column_kinds(real.select(*defaults.PATIENT_COLUMNS)))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            screened = index.flag(batch, ["row_id"])
-            for output, condition in (("quarantine", "is_copy"), ("release", "NOT is_copy")):
-                append_once(screened.where(condition), f"{self.folder}/{output}", batch_id)
+            with cached(index.flag(batch, ["row_id"])) as screened:
+                append_once(screened.where("is_copy"), f"{self.folder}/quarantine", batch_id)
+                append_once(screened.where("NOT is_copy"), f"{self.folder}/release", batch_id)
 
         return start(rows, handle, self.folder, interval)
 

@@ -112,17 +112,29 @@ class DailyConfusion:
     def start(
         self, scores: DataFrame, people: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow a stream of scores of the patients in ``people``."""
+        """Follow a stream of scores of the patients in ``people``.
+
+        A batch is counted per patient before the join, so one who is scored very often is no hot
+        key. Its counts are then added to those stored for the same days.
+        """
+        table, sums = self._table, {outcome: f"sum({outcome})" for outcome in OUTCOMES}
+        races = lookup(people.select("patient_id", "race").where("race IS NOT NULL"))
+
+        def handle(fresh: DataFrame, batch_id: int) -> None:
+            per_patient = aggregate(fresh, ["patient_id", "score_day", "trained_on"], **OUTCOMES)
+            # The checkpoint runs the whole batch, and so advances the state, even if none is known.
+            known = checkpoint(per_patient).join(races, "patient_id")
+            added = measure(aggregate(known, table.keys, **sums))
+            stored = table.read(fresh.sparkSession, only=added.as_lookup().select(*table.keys))
+            both = stored.unionByName(added.frame, allowMissingColumns=True)
+            totals = aggregate(both, table.keys, **sums)
+            table.upsert(derive(totals, fpr=RATES["fpr"], fnr=RATES["fnr"]), batch_id)
+
         scores = derive(scores, score_day="date(scored_at)", scored_at="timestamp(scored_at)")
         if self.horizon:
             scores = scores.withWatermark("scored_at", self.horizon)
-        decided = decisions(
-            scores, ["score_id", "scored_at", "score_day", "patient_id", "trained_on"]
-        )
-        races = lookup(people.select("patient_id", "race").where("race IS NOT NULL"))
-        counted = aggregate(decided.join(races, "patient_id"), self._table.keys, **OUTCOMES)
-        rated = derive(counted, fpr=RATES["fpr"], fnr=RATES["fnr"])
-        return start(rated, self._handle, self.folder, interval, "update")
+        identity = ["score_id", "scored_at", "score_day", "patient_id", "trained_on"]
+        return start(decisions(scores, identity), handle, self.folder, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current counts and rates of every day, classifier and race."""
@@ -136,10 +148,6 @@ class DailyConfusion:
         )
         return UpsertTable(f"{self.folder}/rates", schema, keys=["score_day", "trained_on", "race"])
 
-    def _handle(self, changed: DataFrame, batch_id: int) -> None:
-        # A replayed batch must be computed even if it is stored already, to advance the state.
-        self._table.upsert(checkpoint(changed), batch_id)
-
 
 @dataclass(frozen=True)
 class LossMonitor:

@@ -6,16 +6,18 @@ in one rename or not at all, and a batch that is already there is skipped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cohortsmith.functions.sql import aggregate, derive, quoted
 from cohortsmith.operators.grouping import join_on
-from cohortsmith.storage import exists, list_names, replacing
+from cohortsmith.storage import exists, folder_bytes, list_names, replacing
 
 BATCHES_PER_SNAPSHOT = 16
 
@@ -37,6 +39,15 @@ def start(
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows for as long as they are being written to several outputs."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def append_once(rows: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
     """Write one batch as the folder ``batch=<id>`` of ``path``, unless it is there already."""
     folder = f"{path}/batch={batch_id}"
@@ -55,10 +66,10 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 class UpsertTable:
     """A stored table in which new rows for a key replace all of the key's earlier rows.
 
-    A batch writes only its own changes, so its cost does not grow with the table. Every so many
-    batches a full snapshot is written instead, and reading starts from the latest one; older
-    folders can be expired. If ``version`` columns are given, the highest version of a key wins
-    whenever it arrives. Otherwise the latest batch does.
+    A batch writes only its own changes. Once these amount to half of the last snapshot, a new one
+    is written, so the cost per batch does not grow with the table. Reading starts from the latest
+    snapshot, and older folders can be expired. If ``version`` columns are given, the highest
+    version of a key wins whenever it arrives. Otherwise the latest batch does.
     """
 
     path: str
@@ -74,21 +85,36 @@ class UpsertTable:
         if live and live[-1] >= stem:
             return
         rows, kind = derive(rows, _batch=f"{batch_id}L"), "changes"
-        if len(live) >= self.batches_per_snapshot:
-            rows, kind = self._newest(self._scan(spark, live).unionByName(rows)), "snapshot"
+        if self._is_due_for_snapshot(spark, live):
+            merged = self._newest(self._scan(spark, live).unionByName(rows))
+            salt = F.xxhash64(*quoted(merged.columns))
+            rows, kind = merged.orderBy(*quoted(self.keys), salt), "snapshot"
         elif self.version:
             rows = self._newest(rows)
         with replacing(spark, f"{self.path}/{stem}-{kind}") as staging:
             rows.write.parquet(staging)
 
     def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match ``only`` on some of the key columns."""
+        """The current rows, or just those that match ``only`` on some of the key columns.
+
+        Snapshots are sorted by key, so the range of ``only`` lets the scan skip most of them.
+        """
         live = self._live_folders(spark)
         rows = self._scan(spark, live)
         if only is not None:
+            names = quoted(only.columns)
+            ranges = only.selectExpr(*(f"array(min({key}), max({key}))" for key in names))
+            for key, (first, last) in zip(names, ranges.collect()[0]):
+                rows = rows.where(F.col(key).between(first, last) | F.col(key).isNull())
             rows = join_on(rows, only, only.columns, "left_semi")
         return (self._newest(rows) if len(live) > 1 else rows).drop("_batch")
 
+    def _is_due_for_snapshot(self, spark: SparkSession, live: Sequence[str]) -> bool:
+        if not live or len(live) % self.batches_per_snapshot:
+            return False
+        oldest, *changes = (folder_bytes(spark, f"{self.path}/{name}") for name in live)
+        return 2 * sum(changes) >= oldest
+
     def _live_folders(self, spark: SparkSession) -> list[str]:
         names = list_names(spark, self.path, "batch-")
         snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]

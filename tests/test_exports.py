@@ -16,8 +16,9 @@ from cohortsmith.functions.csv_text import MISSING_TOKENS
 from cohortsmith.plans import files
 from cohortsmith.sources.cohort import load_cohort
 from cohortsmith.sources.exports import IS_LOADED, Exports
-from tests.odd_tables import ODD_EXPORTS
-from tests.support import to_pandas
+from cohortsmith.sources.tables import SCHEMAS
+from tests.odd_tables import ODD_EXPORTS, START
+from tests.support import frame, to_pandas
 
 CORE = [name.upper() for name in CORE_COLUMNS]
 
@@ -155,6 +156,13 @@ def test_files_in_a_folder_read_alike_whole_or_in_splits(spark, tmp_path, large_
     )
 
 
+def test_one_long_export_is_parsed_by_many_tasks(spark):
+    long = (1, "site", START, "AGE,RACE\n" + '7,"a\nb"\n' * 200_000)
+    parsed = Exports.from_texts(frame(spark, SCHEMAS["patient_files"], [long])).parsed()
+    tasks = to_pandas(parsed.where("age = 7").selectExpr("spark_partition_id() AS task")).task
+    assert len(tasks) == 200_000 and tasks.nunique() == spark.sparkContext.defaultParallelism
+
+
 def test_broken_quoting_does_not_stop_the_other_files(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
     (tmp_path / "broken.csv").write_text('AGE,RACE\n1,"never closed\n2,b\n3,a"b"c"\n')

@@ -26,7 +26,7 @@ def test_numeric_scores_do_not_read_the_categories(plan_of):
 
 def test_exports_are_parsed_in_the_jvm_and_only_once(plan_of):
     plan = plan_of(files.csv_infer_types)
-    assert "Python" not in plan and plan.count("regexp_extract_all(csv_text") == 1
+    assert "Python" not in plan and plan.count("split(record#") == 1
 
 
 @pytest.mark.parametrize(
