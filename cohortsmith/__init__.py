@@ -16,13 +16,14 @@ from cohortsmith.operators.pair import TablePair
 from cohortsmith.operators.quality import fidelity_ranking, quality_report
 from cohortsmith.operators.utility import ForestSettings, UtilityTest
 from cohortsmith.session import build_session
-from cohortsmith.sources.cohort import load_cohort
+from cohortsmith.sources.cohort import Cohort, load_cohort
 from cohortsmith.sources.csv_files import read_csv, write_release
 from cohortsmith.synthesis import Synthesis, SynthesisSettings
 
 __version__ = "0.1.0"
 __all__ = [
     "BiasAudit",
+    "Cohort",
     "CopyIndex",
     "ForestSettings",
     "GaussianCopula",

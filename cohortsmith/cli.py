@@ -76,6 +76,9 @@ def _synthesize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     settings = SynthesisSettings(
         rows=args.rows or None,
         epsilon=args.epsilon,
+        columns=args.columns,
+        label=args.label,
+        sensitive=args.sensitive,
         force_retrain=args.force_retrain,
         unseen_holdout=args.unseen_holdout,
         training=TrainingSettings(args.epochs, args.batch_size),
@@ -108,6 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="folder for releases, reports and generators")
     option("--rows", type=int, default=defaults.SAMPLE_ROWS, help="per model; 0 for cohort size")
     option("--epsilon", type=float, default=defaults.EPSILON, help="smaller means more noise")
+    option("--columns", nargs="+", default=defaults.PATIENT_COLUMNS, help="patient columns to load")
+    option("--label", default=defaults.LABEL, help="the column that the audits predict")
+    option("--sensitive", nargs="+", default=defaults.SENSITIVE, help="columns to audit for bias")
     option("--epochs", type=int, default=defaults.EPOCHS)
     option("--batch-size", type=int, default=defaults.BATCH_SIZE)
     option("--force-retrain", action="store_true", help="ignore saved generators")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,6 +133,16 @@ class CopyIndex:
         )
         return cls(real, grid, boxes, not boxes.frame.where("_shards > 1").isEmpty())
 
+    def narrowed_to(self, synthetic: DataFrame) -> CopyIndex:
+        """The cells that a few rows visit, so that a large index is scanned but not shuffled."""
+        if self.boxes.is_small:
+            return self
+        visited = measure(self.grid.visits(synthetic).select(*_CELL))
+        if not visited.is_small:
+            return self
+        boxes = self.boxes.frame.join(visited.as_lookup(), _CELL, "left_semi")
+        return replace(self, boxes=measure(boxes))
+
     def copies(self, synthetic: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``key`` columns, which must identify a row, of the rows that are copies."""
         hits = self._hits(synthetic, key)

@@ -65,6 +65,8 @@ class LaplaceNoise:
         """
         check_epsilon(epsilon)
         require_columns(df, [*by, *columns])
+        if budgets is not None and not by:
+            raise ValueError("Separate budgets need the columns that identify a group")
         floor = double(MIN_SENSITIVITY)
         spans = array(f"greatest(max({x}) - min({x}), {floor})" for x in quoted(columns))
         groups = aggregate(finite_numbers(df, columns), by, _rows="count(*)", sensitivities=spans)

@@ -1,4 +1,7 @@
-"""Overall statistical quality, and fidelity by Jensen-Shannon distance."""
+"""Overall statistical quality, and fidelity by Jensen-Shannon distance.
+
+Both start from category counts. To count only once, pass the same ``frequencies`` to each.
+"""
 
 from __future__ import annotations
 
@@ -19,13 +22,15 @@ CLOSE_DISTANCE = 0.1
 ACCEPTABLE_DISTANCE = 0.2
 
 
-def quality_report(pair: TablePair) -> DataFrame:
+def quality_report(pair: TablePair, frequencies: Frequencies | None = None) -> DataFrame:
     """Each part's mean column score ``shapes``, mean pair score ``trends`` and their mean.
 
     Undefined scores are skipped, and a mean of nothing is null.
     """
     shapes, trends = concurrently(
-        pair.real.sparkSession, lambda: column_shapes(pair), lambda: pair_trends(pair)
+        pair.real.sparkSession,
+        lambda: column_shapes(pair, frequencies=frequencies),
+        lambda: pair_trends(pair),
     )
     scores = shapes.selectExpr(quote(pair.by), "score AS shape").unionByName(
         trends.selectExpr(quote(pair.by), "score AS trend"), allowMissingColumns=True
@@ -59,18 +64,20 @@ def js_numeric(pair: TablePair, bins: int = 20) -> DataFrame:
     return q.join(p, grid, "left").selectExpr(*quoted(keys), distance)
 
 
-def js_distances(pair: TablePair) -> DataFrame:
+def js_distances(pair: TablePair, frequencies: Frequencies | None = None) -> DataFrame:
     """``(part, column_name, js_distance)`` for every common column."""
     numbers, categories = concurrently(
-        pair.real.sparkSession, lambda: js_numeric(pair), lambda: Frequencies.of(pair).js_distance()
+        pair.real.sparkSession,
+        lambda: js_numeric(pair),
+        lambda: (frequencies or Frequencies.of(pair)).js_distance(),
     )
     return numbers.unionByName(categories.drop("n_categories"))
 
 
-def fidelity_ranking(pair: TablePair) -> DataFrame:
+def fidelity_ranking(pair: TablePair, frequencies: Frequencies | None = None) -> DataFrame:
     """Each part's columns from best to worst fidelity, flagged against the two quality lines."""
     return derive(
-        js_distances(pair),
+        js_distances(pair, frequencies),
         fidelity="1 - js_distance",
         is_close=f"coalesce(js_distance < {double(CLOSE_DISTANCE)}, false)",
         meets_line=f"coalesce(js_distance <= {double(ACCEPTABLE_DISTANCE)}, false)",

@@ -23,15 +23,18 @@ from cohortsmith.session import concurrently
 _SKETCH_POINTS = 1000
 
 
-def column_shapes(pair: TablePair, within: Sequence[str] = ()) -> DataFrame:
+def column_shapes(
+    pair: TablePair, within: Sequence[str] = (), frequencies: Frequencies | None = None
+) -> DataFrame:
     """``(part, *within, column_name, score)`` for every common column outside ``within``.
 
-    Numbers are scored by :func:`ks_complement` and categories by total variation.
+    Numbers are scored by :func:`ks_complement` and categories by total variation. Pass the pair's
+    ``frequencies`` if they have been counted already.
     """
     numbers, categories = concurrently(
         pair.real.sparkSession,
         lambda: ks_complement(pair, within),
-        lambda: Frequencies.of(pair, within).tv_complement(),
+        lambda: (frequencies or Frequencies.of(pair, within)).tv_complement(),
     )
     columns = quoted([pair.by, *within, "column_name", "score"])
     return numbers.select(*columns).unionByName(categories.select(*columns))

@@ -10,11 +10,10 @@ from cohortsmith.plans.inputs import delivered_exports, synthetic_rows
 from cohortsmith.session import spread
 from cohortsmith.sources import cohort
 from cohortsmith.sources.csv_files import read_release, write_release
-from cohortsmith.sources.exports import rejects
 from cohortsmith.sources.mock import mock_patients
 from cohortsmith.sources.publishing import Shelf
 from cohortsmith.sources.tables import RELEASE_SCHEMA, read_table
-from cohortsmith.storage import new_folder, save_table
+from cohortsmith.storage import new_folder
 
 
 def csv_scan(
@@ -56,8 +55,7 @@ def csv_file_check(
 ) -> DataFrame:
     """Validate every export before loading, and write what is unusable to ``quarantine``."""
     exports = delivered_exports(spark, data_dir, csv_path)
-    save_table(rejects(exports.parsed()), f"{output_dir or new_folder(spark, 'check')}/quarantine")
-    return exports.file_check()
+    return exports.file_check(f"{output_dir or new_folder(spark, 'check')}/quarantine")
 
 
 def load_cohort(

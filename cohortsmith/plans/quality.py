@@ -16,10 +16,11 @@ def quality_report(
 ) -> DataFrame:
     """Score each model's column shapes and pair trends, and write the table ``fidelity``."""
     pair, output_dir = patient_pair(spark, data_dir), output_dir or new_folder(spark, "quality")
+    frequencies = Frequencies.of(pair)
     report, _ = concurrently(
         spark,
-        lambda: quality.quality_report(pair),
-        lambda: save_table(quality.fidelity_ranking(pair), f"{output_dir}/fidelity"),
+        lambda: quality.quality_report(pair, frequencies),
+        lambda: save_table(quality.fidelity_ranking(pair, frequencies), f"{output_dir}/fidelity"),
     )
     return report
 

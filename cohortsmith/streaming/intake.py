@@ -109,7 +109,7 @@ class CopyScreen:
         index = CopyIndex.build(real, column_kinds(real.select(*defaults.PATIENT_COLUMNS)))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(index.flag(batch, ["row_id"])) as screened:
+            with cached(index.narrowed_to(batch).flag(batch, ["row_id"])) as screened:
                 append_once(screened.where("is_copy"), f"{self.folder}/quarantine", batch_id)
                 append_once(screened.where("NOT is_copy"), f"{self.folder}/release", batch_id)
 

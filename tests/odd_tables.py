@@ -60,6 +60,12 @@ ODD_EXPORTS = [
 ]
 
 
+def random_texts(count, alphabet='",\n\r\\ #\'\ta\N{BOM}\N{NEL}\N{LINE SEPARATOR}\x1a'):
+    """Short strings of the characters that CSV readers and writers stumble over."""
+    rng = random.Random(count)
+    return ["".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in range(count)]
+
+
 def write(folder, **replacements):
     """Write all tables into a folder, with the rows of some replaced. Returns its path."""
     for name, rows in (build() | replacements).items():

@@ -1,5 +1,7 @@
 """The searches for copied and for nearest records, against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from hypothesis.extra.numpy import arrays
 
 from cohortsmith.defaults import NUMBERS
 from cohortsmith.operators import copies, nearest
+from cohortsmith.operators.grouping import Measured
 from cohortsmith.operators.kdtree import KdTree, partition
 from cohortsmith.operators.membership import membership_attack
 from cohortsmith.operators.pair import TablePair
@@ -44,8 +47,12 @@ def test_the_tolerance_is_relative_to_the_synthetic_number(spark):
     }
     rows = [(key, *case) for key, case in enumerate(cases)]
     pair = TablePair.align(real, frame(spark, "id INT, x DOUBLE, c STRING", rows))
-    flagged = copies.CopyIndex.build(pair.real, pair.kinds).flag(pair.synthetic, ["id"])
-    assert by_key(flagged, "id", "is_copy") == dict(enumerate(cases.values()))
+    whole = copies.CopyIndex.build(pair.real, pair.kinds)
+    large = replace(whole, boxes=Measured(whole.boxes.frame, is_small=False))
+    for index in (whole, large.narrowed_to(pair.synthetic)):
+        flagged = index.flag(pair.synthetic, ["id"])
+        assert index.boxes.is_small
+        assert by_key(flagged, "id", "is_copy") == dict(enumerate(cases.values()))
 
 
 @pytest.mark.parametrize("names", [["c"], ["x"], ["x", "y", "z", "w", "c"]])

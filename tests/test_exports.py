@@ -7,6 +7,7 @@ import math
 import re
 import statistics
 from collections import Counter
+from itertools import batched
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from cohortsmith.plans import files
 from cohortsmith.sources.cohort import load_cohort
 from cohortsmith.sources.exports import IS_LOADED, Exports
 from cohortsmith.sources.tables import SCHEMAS
-from tests.odd_tables import ODD_EXPORTS, START
+from tests.odd_tables import ODD_EXPORTS, START, random_texts
 from tests.support import frame, to_pandas
 
 CORE = [name.upper() for name in CORE_COLUMNS]
@@ -156,6 +157,16 @@ def test_files_in_a_folder_read_alike_whole_or_in_splits(spark, tmp_path, large_
     )
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_random_awkward_text_is_parsed_as_it_was_written(spark, quoting):
+    rows, written = list(batched(random_texts(6000), 3)), io.StringIO()
+    csv.writer(written, quoting=quoting).writerows([CATEGORIES[:3], *rows])
+    export = frame(spark, SCHEMAS["patient_files"], [(1, "site", START, written.getvalue())])
+    loaded = Exports.from_texts(export).parsed().where(IS_LOADED)
+    expected = Counter(tuple(text or None for text in row) for row in rows)
+    assert rows_of(loaded.select(*CATEGORIES[:3])) == expected
+
+
 def test_one_long_export_is_parsed_by_many_tasks(spark):
     long = (1, "site", START, "AGE,RACE\n" + '7,"a\nb"\n' * 200_000)
     parsed = Exports.from_texts(frame(spark, SCHEMAS["patient_files"], [long])).parsed()

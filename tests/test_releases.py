@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from itertools import batched
 from math import inf, nan
 
 import pytest
@@ -12,7 +13,7 @@ from cohortsmith.sources.csv_files import read_csv, read_release, write_release
 from cohortsmith.sources.publishing import Shelf
 from cohortsmith.sources.tables import read_table
 from cohortsmith.storage import load_table, replacing, save_table
-from tests.odd_tables import ODD_TEXTS
+from tests.odd_tables import ODD_TEXTS, random_texts
 from tests.support import frame, to_pandas
 
 
@@ -34,6 +35,14 @@ def test_a_standard_reader_gets_every_value_back(spark, tmp_path):
     assert Counter(map(tuple, back.collect())) == expected
 
 
+def test_random_awkward_text_reads_back_intact(spark, tmp_path):
+    rows = list(batched(random_texts(6000) + random_texts(300, 'a",\0'), 3))
+    schema = "a STRING, b STRING, c STRING"
+    write_release(frame(spark, schema, rows), f"{tmp_path}/out")
+    back = read_release(spark, f"{tmp_path}/out", schema).collect()
+    assert Counter(tuple(text or "" for text in row) for row in back) == Counter(rows)
+
+
 def test_a_release_replaces_the_earlier_one_without_deleting_it(spark, tmp_path):
     path = f"{tmp_path}/new/folder"
     for model in ("old", "new"):

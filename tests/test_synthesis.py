@@ -5,10 +5,12 @@ from dataclasses import replace
 import pandas as pd
 import pytest
 
+from cohortsmith.cli import main
 from cohortsmith.defaults import PATIENT_COLUMNS
 from cohortsmith.generators.training import TrainingSettings
 from cohortsmith.operators.utility import ForestSettings
 from cohortsmith.plans import fairness_sql, generation, privacy_sql, quality_sql, reports
+from cohortsmith.sources.cohort import Cohort
 from cohortsmith.sources.csv_files import read_release
 from cohortsmith.sources.tables import RELEASE_SCHEMA
 from cohortsmith.synthesis import Synthesis, SynthesisSettings
@@ -58,7 +60,7 @@ def test_the_summary_describes_the_written_release(spark, small_dir, tmp_path, s
 
 
 def test_models_are_ranked_and_other_releases_left_alone(spark, small_dir, tmp_path, store_dir):
-    earlier = tmp_path / "release" / "ctgan" / "part-0.csv"
+    earlier = tmp_path / "release-ctgan" / "part-0.csv"
     earlier.parent.mkdir(parents=True)
     earlier.write_text("age\n1\n")
     board = reports.compare_models(
@@ -86,7 +88,30 @@ def test_the_study_adds_up(spark, small_dir, tmp_path, store_dir):
     gap = value["trtr_accuracy"] - value["tstr_accuracy"]
     assert value["utility_gap"] == pytest.approx(gap, abs=2e-4)
     assert report_names(tmp_path) >= {"real_preview", "real_profile", "densities", "noise_impact"}
-    assert not (tmp_path / "release").exists()
+    assert not list(tmp_path.glob("release*"))
+
+
+@pytest.mark.exhaustive
+def test_a_cohort_of_other_columns(spark, tmp_path, store_dir):
+    table = spark.range(400).selectExpr(
+        "id", "id / 4 AS `in.come`", "id > 99 AS owns", "hex(id % 3) AS town"
+    )
+    settings = replace(QUICK, label="owns", sensitive=["town"], epsilon=1000)
+    synthesis = Synthesis(spark, Cohort.of(table, ["id"]), settings, str(tmp_path), store_dir)
+    [row] = synthesis.compare(["gaussian"]).collect()
+    assert row.quality_pct > 85 and row.trtr_pct > 95
+    assert spark.read.csv(row.output_path, header=True).columns == ["in.come", "owns", "town"]
+
+
+@pytest.mark.exhaustive
+def test_the_command_line_releases_an_export_without_ages(spark, tmp_path):
+    lines = (f"{'FM'[n % 2]},{'abc'[n % 3]},{n}.5\n" for n in range(300))
+    (tmp_path / "export.csv").write_text("Gender,Race,Healthcare_Expenses\n" + "".join(lines))
+    columns = ["gender", "race", "healthcare_expenses"]
+    paths = ["--input", f"{tmp_path}/export.csv", "--output", f"{tmp_path}/out"]
+    main(["release", *paths, "--epochs", "2", "--rows", "50", "--columns", *columns], spark)
+    release = spark.read.csv(f"{tmp_path}/out/release-ctgan", header=True)
+    assert (release.columns, release.count()) == (columns, 50)
 
 
 def test_fitting_resumes_after_a_stop(spark, odd_dir):
