@@ -59,11 +59,11 @@ def wide(count: str) -> str:
 def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     """The ratio of two integers, rounded with halves away from zero; null when dividing by 0.
 
-    Integer arithmetic decides the halves, which a binary quotient would get wrong.
+    Integer division to one more digit decides the halves, which a binary quotient would get wrong.
     """
-    top, bottom, unit = wide(numerator), f"nullif({wide(denominator)}, 0)", 10**places
-    units = f"((abs({top}) * {2 * unit} + {bottom}) DIV (2 * {bottom}))"
-    return f"(IF({top} < 0, -1, 1) * {units} / {unit}D)"
+    unit = 10 ** (places + 1)
+    digits = f"({wide(numerator)} * {unit}) DIV nullif({wide(denominator)}, 0)"
+    return f"(round({digits}, -1) / {unit}D)"
 
 
 def normal_quantile(p: str) -> str:

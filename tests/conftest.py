@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)

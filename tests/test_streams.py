@@ -12,6 +12,7 @@ from cohortsmith.streaming.intake import PATIENT_BOUNDS
 from cohortsmith.streaming.monitors import DailyConfusion
 from cohortsmith.streaming.sinks import UpsertTable
 from tests import odd_tables
+from tests.plain_csv import PlainExport
 from tests.support import (
     arrow_table,
     assert_laplace,
@@ -21,7 +22,6 @@ from tests.support import (
     read_pandas,
     to_pandas,
 )
-from tests.test_exports import PlainExport
 
 TABLES = odd_tables.build()
 

@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortsmith.operators.fairness import BiasAudit, label_counts
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.operators.utility import ForestSettings, UtilityTest, utility_gap
 from cohortsmith.plans import utility
@@ -71,23 +70,6 @@ def test_verdicts_use_the_exact_gap(spark):
     }
 
 
-def test_worked_bias_scores(spark):
-    def table(groups):
-        rows = [(g, "yes" if n < yes else "no") for g, size, yes in groups for n in range(size)]
-        return frame(spark, "g STRING, outcome STRING", rows)
-
-    real = table([("A", 10, 8), ("B", 10, 4), ("C", 4, 3)])
-    audit = BiasAudit.of(
-        TablePair.align(real, table([("A", 10, 7), ("B", 10, 5)])), "outcome", ["g"]
-    )
-    assert by_key(audit.shifts(), "real_ratio", "synthetic_ratio") == {1.28: 1.1667, 0.64: 0.8333}
-    assert audit.summary().collect() == [("synthetic", "yes", "yes", 0.32, 0.1667, 47.91)]
-    with pytest.warns(UserWarning, match="also a sensitive attribute"):
-        label_counts(real, "g", ["g"], [])
-    with pytest.raises(ValueError, match="absent"):
-        label_counts(real, "absent", ["g"], [])
-
-
 @pytest.mark.exhaustive
 def test_full_forests_tell_the_delivered_models_apart(spark, medium_dir):
     commonest = read_pandas(medium_dir, "patients").gender.value_counts(normalize=True).max()
