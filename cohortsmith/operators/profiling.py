@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortsmith.functions.numeric import finite
-from cohortsmith.functions.sql import aggregate, array, derive, quote, quoted, text
+from cohortsmith.functions.sql import aggregate, array, derive, inline, quote, quoted, text
 from cohortsmith.operators.columns import (
     CATEGORICAL,
     NUMERICAL,
@@ -66,9 +66,15 @@ def describe(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     numbers = join_on(moments, quartiles, keys, "left").select(
         *quoted(keys), "n_values", "mean", "std", "minimum", *picks, "maximum"
     )
+    counts = category_counts(df, kinds.categories, by)
+    if not by:
+        # Zero counts keep the columns of an empty table in the result.
+        entries = ((text(name), "0") for name in kinds.categories)
+        zeros = df.sparkSession.sql(f"SELECT {inline(entries, 'column_name STRING, n BIGINT')}")
+        counts = counts.unionByName(zeros, allowMissingColumns=True)
     present = "FILTER (WHERE category IS NOT NULL)"
     categories = aggregate(
-        category_counts(df, kinds.categories, by),
+        counts,
         keys,
         n_values=f"coalesce(sum(n) {present}, 0)",
         n_unique="count(category)",

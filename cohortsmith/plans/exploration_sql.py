@@ -92,8 +92,8 @@ UNION ALL {_summarized("(FROM datasets WHERE dataset != 'real')", CATEGORIES)}
 """
 
 REAL_PROFILE = f"""
-WITH {SIDES}
-SELECT * EXCLUDE (dataset) FROM ({_described(_REGISTER, "dataset", _REGISTER_CATEGORIES)})
+WITH {SIDES}, padded AS (FROM {_REGISTER} UNION ALL BY NAME SELECT 'real' AS dataset)
+SELECT * EXCLUDE (dataset) FROM ({_described("padded", "dataset", _REGISTER_CATEGORIES)})
 """
 
 DISTINCT_VALUES = f"""
