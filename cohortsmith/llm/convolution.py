@@ -1,7 +1,8 @@
 """A convolutional network over hashed word embeddings (Kim, 2014), in NumPy.
 
-A word is looked up in two hash tables, so that a collision in one does not pass for the word.
-Filters of several widths slide over the whole text, and each reports its strongest response.
+A word is looked up in two hash tables, so that a collision in one does not pass for the word, and
+its first letters in two more, so that its inflections share what is learnt. Filters of several
+widths slide over the whole text, and each reports its strongest response.
 
 Max pooling teaches only the few words at the maxima, so from random embeddings the network would
 take very many examples to come upon rare telling words. The first coordinate of each embedding is
@@ -14,25 +15,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cohortsmith.llm.learning import Adam, Weights, minibatches, sigmoid, training_order
 from cohortsmith.llm.words import ranges, run_starts, split_words, starts_of
 
 WIDTHS = (1, 2, 3)
 
-_TABLES = 2
-_COORDINATES = 4
+_STEM_LETTERS = (5, 7)
+_TABLES = 2 + len(_STEM_LETTERS)
+_COORDINATES = 2
 _FILTERS_PER_WIDTH = 4
 _BATCH_ROWS = 48
-_STEPS = 400
-_PRIOR_TEXTS = 5.0
+_STEPS = 200
+_PRIOR_TEXTS = 2.0
 _EMBEDDING_RATE = 1.0
 
 
 class Layout(NamedTuple):
     """Texts on one line, with blank places after each so that no filter spans two of them.
 
-    ``rows`` holds each word's row in both tables, and ``places`` its place on the line.
+    ``rows`` holds each word's row in every table, and ``places`` its place on the line.
     """
 
     rows: np.ndarray
@@ -44,8 +47,10 @@ class Layout(NamedTuple):
 def lay_out(texts: pa.Array, buckets: int) -> Layout:
     """Hash the words of some texts, whatever their case and punctuation, into ``buckets`` each."""
     words = split_words(texts).bare()
-    halves = words.hashes().view(np.uint32).reshape(-1, _TABLES)
-    rows = (halves % buckets).view(np.int32) + np.arange(_TABLES, dtype=np.int32) * buckets
+    stems = (pc.utf8_slice_codeunits(words.vocabulary, 0, letters) for letters in _STEM_LETTERS)
+    of_stems = (words._replace(vocabulary=stem).hashes().astype(np.uint32) for stem in stems)
+    hashes = np.column_stack([words.hashes().view(np.uint32).reshape(-1, 2), *of_stems])
+    rows = (hashes % buckets).view(np.int32) + np.arange(_TABLES, dtype=np.int32) * buckets
     starts = starts_of(words.counts + max(WIDTHS))
     return Layout(rows, ranges(starts[:-1], words.counts).astype(np.int32), starts, words.counts)
 
@@ -107,7 +112,7 @@ def train(texts: pa.Array, labels: np.ndarray, buckets: int, seed: int) -> Weigh
 
 def _initial_weights(evidence: np.ndarray, rate: float, rng: np.random.Generator) -> Weights:
     """Embeddings that hold only the counted coordinate, and filters that begin by averaging it."""
-    embeddings = np.zeros((len(evidence), _COORDINATES))
+    embeddings = np.zeros((len(evidence), _COORDINATES), np.float32)
     embeddings[:, 0] = evidence
     shapes = _filter_shapes()
     filters = rng.normal(0, 0.1, shapes.shape)
@@ -119,7 +124,7 @@ def _initial_weights(evidence: np.ndarray, rate: float, rng: np.random.Generator
         "output": np.full(len(shapes), 0.1),
         "bias": np.log([rate / (1 - rate)]),
     }
-    return {name: values.astype(np.float32) for name, values in weights.items()}
+    return {name: np.asarray(values, np.float32) for name, values in weights.items()}
 
 
 def _holder_counts(batches: list[tuple[Layout, np.ndarray]], size: int) -> np.ndarray:

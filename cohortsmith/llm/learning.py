@@ -79,7 +79,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 class Adam:
     """The Adam optimiser (Kingma and Ba, 2015) with decoupled weight decay by name."""
 
-    def __init__(self, weights: Weights, rate: float, decay: dict[str, float]) -> None:
+    def __init__(self, weights: Weights, rate: float, decay: dict[str, float | np.ndarray]) -> None:
         self.weights, self.rate, self.decay = weights, rate, decay
         self.moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         self.steps = 0

@@ -34,7 +34,7 @@ from cohortsmith.session import spread
 KEEP_FROM = 0.5
 
 _BATCH_ROWS = 64
-_STEPS = 300
+_STEPS = 200
 _OUTLIER = 6.0
 # The classes of characters whose shares of a text are statistics of its structure.
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".", ",", "!?", "\n", " ")
@@ -105,8 +105,8 @@ def featurize(texts: pa.Array, numbers: pa.Array, buckets: int) -> Features:
     words = split_words(texts).bare()
     hashes, n_words = words.hashes(), np.maximum(words.counts, 1)
     row, word, count = _distinct(words, hashes)
-    commonest = np.zeros(len(texts), np.int64)
-    np.maximum.at(commonest, row, count)
+    most_repeats = np.zeros(len(texts), np.int64)
+    np.maximum.at(most_repeats, row, count - 1)
     pairs = window_hashes(hashes, 2)
     pairs[words.bounds[1:][words.counts > 0] - 1] = 0
     characters = _character_counts(texts)
@@ -117,7 +117,7 @@ def featurize(texts: pa.Array, numbers: pa.Array, buckets: int) -> Features:
         np.log(n_bytes / n_words),
         np.bincount(row, minlength=len(texts)) / n_words,
         np.bincount(_distinct(words, pairs)[0], minlength=len(texts)) / n_words,
-        commonest / n_words,
+        most_repeats / n_words,
         np.sqrt(characters / n_bytes[:, None]),
         np.arcsinh(metadata),
     ]
@@ -172,7 +172,9 @@ def train(sample: pa.RecordBatch, n_metadata: int, buckets: int, rank: int, seed
         "dense": rng.normal(0, 0.03 if batches else 0, (rank + 1, seen.shape[1])),
         "words": np.zeros((rank + 1, buckets), np.float32),
     }
-    optimiser = Adam(weights, rate=0.02, decay={"dense": 0.05, "words": 0.5})
+    # Interactions grow with the square of an unusual text's features, so they are held back most.
+    decay = np.array([[0.02], *[[3.0]] * rank])
+    optimiser = Adam(weights, rate=0.03, decay={"dense": decay, "words": decay + 1})
     for index in training_order(len(batches), _STEPS, rng):
         optimiser.step(gradients(weights, batches[index], labels[parts[index]]))
     return weights
