@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import random
 import statistics
 from collections import Counter
 from itertools import batched
@@ -105,6 +106,32 @@ def test_files_in_a_folder_read_alike_whole_or_in_splits(spark, tmp_path, large_
     )
 
 
+def test_stray_quotes_and_long_fields_give_the_same_records_whole_or_in_splits(spark, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    heights = {50: "5'10\"", 940: "6'1\""}
+    texts = [
+        "AGE,HEIGHT\n" + "".join(f"{n},{heights.get(n, 170)}\n" for n in range(1000)),
+        'AGE,RACE\n1,"' + "a,line\n" * 10_500 + '"\n2,b\n',
+        'AGE,RACE\n1,"closed\nlater","never closed\n' + '2,""\n\n' * 3000,
+        *("".join(random.Random(n).choices([*'",a\n', "\r\n"], k=9000)) for n in range(4)),
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+
+    def records(large_file_bytes):
+        found = Exports.from_path(spark, str(tmp_path), large_file_bytes).records
+        return rows_of(found.selectExpr("right(file_path, 5)", "record_no", "record"))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "6000")
+    try:
+        whole, in_splits = records(10**6), records(0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert whole == in_splits
+    sizes = Counter(name for name, _, _ in whole)
+    assert (sizes["0.csv"], sizes["1.csv"], sizes["2.csv"]) == (1001, 3, 3002)
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_random_awkward_text_is_parsed_as_it_was_written(spark, quoting):
     rows, written = list(batched(random_texts(6000), 3)), io.StringIO()
