@@ -5,6 +5,7 @@ from __future__ import annotations
 import urllib.parse
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from cohortsmith.operators.grouping import measure
 from cohortsmith.session import concurrently
 from cohortsmith.sources.csv_files import read_release, release_writer
 from cohortsmith.sources.tables import RELEASE_SCHEMA
-from cohortsmith.storage import list_names, materialize, read_json, replacing, write_json
+from cohortsmith.storage import list_names, materialize, read_json, recover, replacing, write_json
+
+MODELS_AT_ONCE = 256
 
-MAX_MODELS = 1000
 _PREFIX = "model-"
 _MANIFEST = "_run.json"
 
@@ -38,13 +40,12 @@ class Shelf:
         delivered = runs.join(rows.select("run_id").distinct(), "run_id", "left_semi")
         newest = aggregate(delivered, ["model"], run="max(struct(started_at, run_id))")
         newest = measure(newest.select("model", "run.*")).frame
-        if newest.count() > MAX_MODELS:
-            raise ValueError(f"Offer the runs of at most {MAX_MODELS} models in one call")
-        newer = [run for run in newest.collect() if self._supersedes(run)]
-        if newer:
+        replaced = []
+        for newer in batched(filter(self._supersedes, newest.toLocalIterator()), MODELS_AT_ONCE):
             chosen = materialize(rows.where(F.col("run_id").isin([run.run_id for run in newer])))
             concurrently(self.spark, *(partial(self._replace, run, chosen) for run in newer))
-        return sorted(run.model for run in newer)
+            replaced += [run.model for run in newer]
+        return sorted(replaced)
 
     def read(self) -> DataFrame:
         """All published rows, with the ``model`` and ``run_id`` that they belong to."""
@@ -62,6 +63,7 @@ class Shelf:
         return f"{self.path}/{_PREFIX}{urllib.parse.quote(model, safe='')}"
 
     def _supersedes(self, run: Row) -> bool:
+        recover(self.spark, self._folder(run.model))
         held = read_json(self.spark, f"{self._folder(run.model)}/{_MANIFEST}")
         return held is None or _recency(_manifest(run)) > _recency(held)
 

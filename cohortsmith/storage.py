@@ -1,12 +1,13 @@
 """The shared work folder, and crash-safe replacement of output folders.
 
 Everything goes through Hadoop's file system layer, so a path may be local, HDFS or an object
-store. An output that is replaced is never deleted, but kept under ``_superseded``.
+store. An output that is replaced is never deleted, but moved out of the folder that it lay in.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import threading
 import uuid
@@ -16,6 +17,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+SUPERSEDED_DIR = "spark.cohortsmith.supersededDir"
+
 _SETUP_LOCK = threading.Lock()
 
 
@@ -80,6 +85,7 @@ def save_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
 
 def load_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` if none was ever saved there."""
+    recover(spark, path)
     return spark.read.parquet(path) if exists(spark, path) else None
 
 
@@ -88,17 +94,39 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a staging path that takes the place of ``path`` once the block has succeeded.
 
     Readers never see a half-written output, and a failed write leaves the earlier one in place.
-    The earlier output moves to the sibling folder ``_superseded``, which Spark's readers skip.
-    Only one job at a time may replace a path.
+    One rename marks the new output as ready; if the job stops after that, :func:`recover` finishes
+    the swap. Only one job at a time may replace a path.
     """
-    fs, target = _locate(spark, path)
-    target = fs.makeQualified(target)
-    parent, name = target.getParent().toString(), f"{target.getName()}-{uuid.uuid4().hex[:12]}"
-    staging = f"{parent}/_staging/{name}"
-    yield staging
-    if fs.exists(target):
-        _move(spark, path, f"{parent}/_superseded/{name}")
-    _move(spark, staging, path)
+    _swap_in(spark, path)
+    staging = _beside(path, uuid.uuid4().hex[:12])
+    try:
+        yield staging
+    except BaseException:
+        fs, location = _locate(spark, staging)
+        fs.delete(location, True)
+        raise
+    _move(spark, staging, _beside(path, "ready") if exists(spark, path) else path)
+    _swap_in(spark, path)
+
+
+@contextmanager
+def replacing_parts(spark: SparkSession, path: str, prefix: str) -> Iterator[str]:
+    """Like :func:`replacing` for each folder ``<prefix>...`` that the block writes; others stay."""
+    staging = f"{path}/_staging/parts-{uuid.uuid4().hex[:12]}"
+    try:
+        yield staging
+        for name in list_names(spark, staging, prefix):
+            with replacing(spark, f"{path}/{name}") as place:
+                _move(spark, f"{staging}/{name}", place)
+    finally:
+        fs, location = _locate(spark, staging)
+        fs.delete(location, True)
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Put the new output in place if a job stopped after moving the earlier one away."""
+    if not exists(spark, path):
+        _swap_in(spark, path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -151,6 +179,30 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _beside(path: str, suffix: str) -> str:
+    """A path on the same file system as ``path``, in a folder that Spark's readers skip."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_staging/{name}-{suffix}"
+
+
+def _swap_in(spark: SparkSession, path: str) -> None:
+    ready = _beside(path, "ready")
+    if exists(spark, ready):
+        if exists(spark, path):
+            _move(spark, path, _resting_place(spark, path))
+        _move(spark, ready, path)
+
+
+def _resting_place(spark: SparkSession, path: str) -> str:
+    """Where a replaced output goes. Beside the new one, two noised releases could be averaged."""
+    folder = spark.conf.get(SUPERSEDED_DIR, f"{shared_folder(spark)}/cohortsmith/superseded")
+    fs, target = _locate(spark, path)
+    if not fs.getUri().equals(_locate(spark, folder)[0].getUri()):
+        folder = f"{fs.makeQualified(target).getParent().toString()}/_superseded"
+        log.warning("Do not share %s; set %s to a path on its file system", folder, SUPERSEDED_DIR)
+    return f"{folder}/{target.getName()}-{uuid.uuid4().hex[:12]}"
+
+
 def _move(spark: SparkSession, source: str, destination: str) -> None:
     fs, target = _locate(spark, destination)
     fs.mkdirs(target.getParent())

@@ -4,17 +4,20 @@ import csv
 from collections import Counter
 from itertools import batched
 from math import inf, nan
+from pathlib import Path
 
 import pytest
 
+from cohortsmith import storage
 from cohortsmith.defaults import CATEGORIES, NUMBERS
-from cohortsmith.sources import mock
+from cohortsmith.plans import files
+from cohortsmith.sources import mock, publishing
 from cohortsmith.sources.csv_files import read_csv, read_release, write_release
 from cohortsmith.sources.publishing import Shelf
 from cohortsmith.sources.tables import read_table
 from cohortsmith.storage import load_table, replacing, save_table
 from tests.odd_tables import ODD_TEXTS, random_texts
-from tests.support import frame, to_pandas
+from tests.support import frame, read_pandas, to_pandas
 
 
 def test_a_standard_reader_gets_every_value_back(spark, tmp_path):
@@ -48,7 +51,26 @@ def test_a_release_replaces_the_earlier_one_without_deleting_it(spark, tmp_path)
     for model in ("old", "new"):
         write_release(frame(spark, "x INT, model STRING", [(1, model)]), path, "model", True)
     assert read_release(spark, path, "x INT", "model").collect() == [(1, "new")]
-    assert list((tmp_path / "new" / "_superseded").glob("*/model=old/*.csv.gz"))
+    assert not list(tmp_path.rglob("model=old"))
+    assert list(Path(storage.shared_folder(spark)).glob("*/superseded/*/model=old/*.csv.gz"))
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_stop_between_the_renames_is_recovered(spark, tmp_path, monkeypatch, renames):
+    def move_until_stopped(*arguments):
+        if len(done) == renames:
+            raise InterruptedError
+        done.append(move(*arguments))
+
+    path, move, done = f"{tmp_path}/release", storage._move, []
+    write_release(spark.range(1), path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "_move", move_until_stopped)
+        write_release(spark.range(2), path)
+    assert read_release(spark, path, "id INT").count() == renames
+    write_release(spark.range(3), path)
+    assert read_release(spark, path, "id INT").count() == 3
+    assert {part.parent for part in tmp_path.rglob("*.csv")} == {Path(path)}
 
 
 def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
@@ -61,7 +83,8 @@ def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
     assert load_table(spark, path).count() == 3
 
 
-def test_the_shelf_ends_alike_in_any_order(spark, odd_dir, tmp_path):
+def test_the_shelf_ends_alike_in_any_order(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "MODELS_AT_ONCE", 1)
     runs = read_table(spark, odd_dir, "synthesis_runs").where("model IN ('ctgan', 'tvae')")
     rows = read_table(spark, odd_dir, "synthetic_patients")
     shelf = Shelf(spark, str(tmp_path))
@@ -102,3 +125,9 @@ def test_mock_patients_are_uniform_independent_and_repeatable(spark):
         gaps = rows[name].rank(pct=True) - (rows[name] - lowest) / (highest - lowest)
         assert gaps.abs().max() < 3 / size**0.5
     assert (rows[list(NUMBERS)].corr().abs() > 5 / size**0.5).sum().sum() == len(NUMBERS)
+
+
+def test_the_mock_cohort_is_as_large_as_the_register(spark, medium_dir):
+    size = len(read_pandas(medium_dir, "patients"))
+    rows = to_pandas(files.mock_cohort(spark, medium_dir))
+    assert len(rows) == size and rows.equals(to_pandas(mock.mock_patients(spark, size, seed=42)))
