@@ -8,12 +8,13 @@ are trained without privacy.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith import defaults
@@ -21,15 +22,17 @@ from cohortsmith.functions.draws import laplace, uniform
 from cohortsmith.functions.sql import aggregate, array, derive, double, quote, quoted, text
 from cohortsmith.operators.columns import finite_numbers, number_values, require_columns
 from cohortsmith.operators.grouping import attach, join_on, measure
-from cohortsmith.session import NOISE_KEY_PREFIX
 
 MIN_SENSITIVITY = 1.0
-_USABLE_EPSILON = "epsilon > 0 AND epsilon < double('inf')"
+USABLE_EPSILON = "epsilon > 0 AND epsilon < double('inf')"
+
+_KEY_PREFIX = "noise-key-"
+_REDACTED = "spark.sql.redaction.string.regex"
 
 
 def new_secret() -> str:
     """A fresh key for the draws. Whoever learns it can subtract the noise."""
-    return NOISE_KEY_PREFIX + secrets.token_hex(16)
+    return secrets.token_hex(16)
 
 
 def check_epsilon(epsilon: float) -> None:
@@ -79,13 +82,13 @@ class LaplaceNoise:
 
     def refused(self) -> DataFrame:
         """The groups that have no usable budget. Their rows are never released."""
-        return self.groups.where(f"NOT ({_USABLE_EPSILON})").drop("sensitivities")
+        return self.groups.where(f"NOT ({USABLE_EPSILON})").drop("sensitivities")
 
     def budget(self) -> DataFrame:
         """The sensitivity, share of the budget and noise scale of each group and column."""
         share = f"(epsilon / {len(self.columns)})"
         spans = "posexplode(CAST(sensitivities AS ARRAY<DOUBLE>)) AS (slot, sensitivity)"
-        columns = self.groups.where(_USABLE_EPSILON).selectExpr("*", spans)
+        columns = self.groups.where(USABLE_EPSILON).selectExpr("*", spans)
         return columns.selectExpr(
             *quoted(self.by),
             f"string({array(map(text, self.columns))}[slot]) AS column_name",
@@ -100,20 +103,20 @@ class LaplaceNoise:
         df: DataFrame,
         key: Sequence[str],
         secret: str | None = None,
-        lowest: float | None = 0.0,
+        signed: Collection[str] = (),
     ) -> DataFrame:
         """Noise the rows of the accepted groups and add the ``epsilon`` that was spent on each.
 
-        ``key`` identifies a row. Results below ``lowest`` are raised to it; pass ``None`` for
-        signed columns. Without a ``secret``, a fresh one is drawn and forgotten.
+        ``key`` identifies a row. Negative results become 0, except in the ``signed`` columns.
+        Without a ``secret``, a fresh one is drawn and forgotten.
         """
-        accepted = self.groups.where(_USABLE_EPSILON)
+        accepted = self.groups.where(USABLE_EPSILON)
         rows = attach(finite_numbers(df, self.columns), accepted, self.by, "inner")
         scales = {
             name: f"sensitivities[{slot}] * {len(self.columns)} / epsilon"
             for slot, name in enumerate(self.columns)
         }
-        return _perturb(rows, key, scales, secret or new_secret(), lowest).drop("sensitivities")
+        return _perturb(rows, key, scales, secret or new_secret(), signed).drop("sensitivities")
 
 
 def add_bounded_noise(
@@ -122,7 +125,7 @@ def add_bounded_noise(
     bounds: Mapping[str, tuple[float, float]],
     epsilon: float = defaults.EPSILON,
     secret: str | None = None,
-    lowest: float | None = 0.0,
+    signed: Collection[str] = (),
 ) -> DataFrame:
     """Clamp each column to bounds declared in advance and add noise scaled to those bounds.
 
@@ -137,7 +140,7 @@ def add_bounded_noise(
         clamped[name] = f"nvl2({x}, least(greatest({x}, {double(lower)}), {double(upper)}), NULL)"
         scales[name] = double((upper - lower) * len(bounds) / epsilon)
     rows = derive(finite_numbers(df, bounds), **clamped)
-    return _perturb(rows, key, scales, secret or new_secret(), lowest)
+    return _perturb(rows, key, scales, secret or new_secret(), signed)
 
 
 def noise_impact(
@@ -158,7 +161,11 @@ def noise_impact(
 
 
 def _perturb(
-    df: DataFrame, key: Sequence[str], scales: Mapping[str, str], secret: str, lowest: float | None
+    df: DataFrame,
+    key: Sequence[str],
+    scales: Mapping[str, str],
+    secret: str,
+    signed: Collection[str],
 ) -> DataFrame:
     """Add the draws. They come from a keyed SHA-256 of the row key.
 
@@ -166,14 +173,24 @@ def _perturb(
     some true values does not reveal the noise on the others.
     """
     require_columns(df, key)
-    identity = F.concat_ws("\x1f", F.lit(secret), *(F.expr(f"string({k})") for k in quoted(key)))
+    hidden = _hidden_key(df.sparkSession, secret)
+    identity = F.concat_ws("\x1f", hidden, *(F.expr(f"string({k})") for k in quoted(key)))
     draws = {name: f"_draw_{slot}" for slot, name in enumerate(scales)}
     rows = df.withColumn("_digest", F.sha2(identity, 256))
     rows = derive(rows, **{draw: uniform(0, name, "_digest") for name, draw in draws.items()})
     noised = {}
     for name, scale in scales.items():
         moved = f"{quote(name)} + {scale} * {laplace(draws[name])}"
-        if lowest is not None:
-            moved = f"nvl2({quote(name)}, greatest({moved}, {double(lowest)}), NULL)"
+        if name not in signed:
+            moved = f"nvl2({quote(name)}, greatest({moved}, 0D), NULL)"
         noised[name] = moved
     return derive(rows, **noised).drop("_digest", *draws.values())
+
+
+def _hidden_key(spark: SparkSession, secret: str) -> Column:
+    """A key made from the secret, which the session blanks out of shown and logged plans."""
+    pattern = f"{_KEY_PREFIX}[0-9a-f]+"
+    others = spark.conf.get(_REDACTED, None) or spark.conf.get("spark.redaction.string.regex", None)
+    if pattern not in (others or ""):
+        spark.conf.set(_REDACTED, f"{pattern}|{others}" if others else pattern)
+    return F.lit(_KEY_PREFIX + hashlib.sha256(secret.encode()).hexdigest()[:32])

@@ -13,9 +13,6 @@ SMALL_BYTES = "spark.cohortsmith.smallBytes"
 TASK_ROWS = "spark.cohortsmith.taskRows"
 SHORT_LIST_ENTRIES = "spark.cohortsmith.shortListEntries"
 
-# Noise keys start with this, so that they can be blanked out of logged plans.
-NOISE_KEY_PREFIX = "noise-key-"
-
 _CONCURRENT_JOBS = 8
 _SPLIT_BYTES = 4 * 2**20
 _GENERATED_ROWS_PER_TASK = 4_000_000
@@ -26,7 +23,6 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.redaction.string.regex": f"{NOISE_KEY_PREFIX}[0-9a-f]+",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,6 +33,8 @@ _RECOMMENDED = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.explainMode": "simple",
+    # Only tables that were measured to be small lie in one partition, whatever Spark estimates.
+    "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
 }
 
 
@@ -69,8 +67,12 @@ def numbered_rows(spark: SparkSession, count: int, step: int = 1) -> DataFrame:
     """Every ``step``-th ``id`` from 1 to ``count``, in enough partitions to generate that many."""
     if count < 0:
         raise ValueError(f"Cannot make {count} rows")
-    partitions = max(spark.sparkContext.defaultParallelism, count // _GENERATED_ROWS_PER_TASK)
-    return spark.range(1, count + 1, step, partitions)
+    return spark.range(1, count + 1, step, generating_tasks(spark, count))
+
+
+def generating_tasks(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share the making of so many rows."""
+    return max(spark.sparkContext.defaultParallelism, rows // _GENERATED_ROWS_PER_TASK)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def test_an_unusable_budget_is_refused(spark, small_dir, epsilon):
 def test_equal_rows_get_independent_unbiased_draws(spark):
     table = spark.range(40_000).selectExpr("id", "500 AS x", "0 AS y")
     bounds = {"x": (-1, 0), "y": (0, 1)}
-    noised = to_pandas(add_bounded_noise(table, ["id"], bounds, 2, "fixed for the test", None))
+    noised = to_pandas(add_bounded_noise(table, ["id"], bounds, 2, "fixed for the test", bounds))
     assert noised[["x", "y"]].mean().abs().max() < 0.03
     assert np.allclose(noised[["x", "y"]].cov(), 2 * np.eye(2), atol=0.1)
     assert abs(noised.x.autocorr()) < 0.02
@@ -47,6 +47,16 @@ def test_draws_are_fresh_per_release_but_stable_within_one(spark):
     assert first.collect() == first.collect() != second.collect()
 
 
+@pytest.mark.parametrize("secret", [None, "made up for the test"])
+def test_the_key_is_hidden_on_any_session(spark, capsys, secret):
+    session, setting = spark.newSession(), "spark.sql.redaction.string.regex"
+    session.conf.set(setting, "private-[a-z]+")
+    table = session.range(5).selectExpr("id", "id AS x", "'private-word' AS note")
+    add_bounded_noise(table, ["id"], {"x": (0, 1)}, secret=secret).explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "sha2" in plan and not any(text in plan for text in ("noise-key", "made up", "private-"))
+
+
 def test_nothing_to_noise_changes_nothing(spark):
     table = frame(spark, "id INT, c STRING", [(1, "a")])
     mechanism = LaplaceNoise.calibrate(table, [])
@@ -95,6 +105,9 @@ def test_noise_moves_the_mean_as_clipping_predicts(spark, medium_dir):
         assert impact[2:6] == pytest.approx((len(x), b, x.mean(), x.std()))
         expected = (x.clip(lower=0) + b * np.exp(-x.abs() / b) / 2).mean()
         assert abs(impact.mean_after - expected) < 4 * b / len(x) ** 0.5
+        tail = b**2 * np.exp(-x.abs() / b)
+        mean_square = (x**2 + 2 * b**2 - tail).where(x > 0, tail).mean()
+        assert abs(impact.std_after - (mean_square - expected**2) ** 0.5) < 7 * b / len(x) ** 0.5
 
 
 def test_a_larger_budget_keeps_more_fidelity(spark, medium_dir):
@@ -108,3 +121,9 @@ def test_a_larger_budget_keeps_more_fidelity(spark, medium_dir):
         for trial in trials.itertuples():
             tail = np.exp(-x.abs() / trial.noise_scale) / 2
             assert abs(trial.zero_share - tail.where(x > 0, 1 - tail).mean()) < 2 / len(x) ** 0.5
+            steps = np.append(x.quantile(np.linspace(0, 1, 500), "nearest"), 0)
+            points = np.concatenate([steps, steps - 1e-6])[:, None]
+            moves = (points - x.to_numpy()) / trial.noise_scale
+            after = (0.5 + np.sign(moves) * (1 - np.exp(-np.abs(moves))) / 2) * (points >= 0)
+            expected = 1 - np.abs((after - (moves >= 0)).mean(1)).max()
+            assert abs(trial.shape_score - expected) < 3 / len(x) ** 0.5
