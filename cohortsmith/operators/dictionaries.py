@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.sql import literal_array, quote, quoted, text
-from cohortsmith.operators.grouping import first_rows, lookup
+from cohortsmith.operators.grouping import first_rows, join_skewed, measure
 from cohortsmith.session import short_list_entries
 
 
@@ -48,6 +48,7 @@ def translate(
         else:
             entries = dictionary.where(f"column_name = {text(name)}")
             entries = entries.selectExpr(f"category AS _key_{slot}", f"{value} AS _value_{slot}")
-            rows = rows.join(lookup(entries), category == F.col(f"_key_{slot}"), "left")
+            keyed = rows.withColumn(f"_key_{slot}", category)
+            rows = join_skewed(keyed, measure(entries), [f"_key_{slot}"], "left")
             found[name] = F.col(f"_value_{slot}")
     return rows.withColumns(found).selectExpr(*quoted(df.columns))

@@ -23,7 +23,7 @@ from cohortsmith.functions.sql import (
     quoted,
 )
 from cohortsmith.session import small_bytes, task_rows
-from cohortsmith.storage import checkpoint, checkpoint_bytes
+from cohortsmith.storage import checkpoint, checkpoint_bytes, materialize
 
 
 class Measured(NamedTuple):
@@ -32,20 +32,32 @@ class Measured(NamedTuple):
     frame: DataFrame
     is_small: bool
 
-    def as_lookup(self) -> DataFrame:
+    def as_lookup(self, left: Measured | None = None) -> DataFrame:
         """The table as the right side of a join, marked for broadcast only if it is small.
 
-        A large one is joined by shuffle, where adaptive execution splits the hot keys.
+        A large one is joined by shuffle, where adaptive execution splits the hot keys. If the
+        ``left`` side is small too, one task joins them, which spares the job of a broadcast.
         """
+        if self.is_small and left and left.is_small:
+            return left.beside(self.frame)
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def beside(self, reduced: DataFrame) -> DataFrame:
+        """A filter or aggregate of the table, as the right side of a join to the table itself."""
+        return reduced.hint("shuffle_hash") if self.is_small else lookup(reduced)
+
     def derived_lookup(self, reduced: DataFrame) -> DataFrame:
         """A filter or aggregate of the table as a lookup. A small table's needs no measuring."""
         return F.broadcast(reduced) if self.is_small else lookup(reduced)
 
     def summary(self, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
         """The table's aggregates by key, as a lookup."""
-        return self.derived_lookup(aggregate(self.frame, keys, **aggregates))
+        return self.reduced(keys, **aggregates).as_lookup()
+
+    def reduced(self, keys: Sequence[str], /, **aggregates: str) -> Measured:
+        """The table's aggregates by key. Those of a small table need no measuring."""
+        frame = aggregate(self.frame, keys, **aggregates)
+        return Measured(frame, True) if self.is_small else measure(frame)
 
     def chunking(self, keys: Sequence[str], chunk: str) -> str | None:
         """``chunk`` if any group of the table is too large for one task, else ``None``."""
@@ -68,15 +80,61 @@ def lookup(df: DataFrame) -> DataFrame:
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
 ) -> DataFrame:
     """An equi-join in which null matches null. The result has the left side's key columns."""
     aliases = {key: f"_right_{index}" for index, key in enumerate(keys)}
     condition = all_of(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(f"{condition} AND {also}"), how)
     return joined.drop(*aliases.values())
 
 
+def join_skewed(
+    rows: DataFrame, facts: Measured, keys: Sequence[str], how: str = "inner", also: str = "true"
+) -> DataFrame:
+    """Join rows, most of which may share a key, to the facts of their key that meet ``also``.
+
+    Small facts are broadcast. Otherwise the rows of a crowded key are dealt to as many tasks as
+    they need, by the partition that they come from, and each gets a copy of the key's facts.
+    """
+    right = facts.as_lookup()
+    if not facts.is_small:
+        loads = aggregate(rows, keys, _salts=f"ceil(count(*) / {task_rows(rows.sparkSession)})")
+        crowded = lookup(loads.where("_salts > 1"))
+        rows, right = (
+            derive(join_on(side, crowded, keys, "left"), _salt=salt).drop("_salts")
+            for side, salt in (
+                (rows, "nvl(spark_partition_id() % _salts, 0)"),
+                (right, "explode(sequence(0L, nvl(_salts, 1) - 1))"),
+            )
+        )
+        keys = [*keys, "_salt"]
+    return join_on(rows, right, keys, how, also).drop("_salt")
+
+
+class Bucketed(NamedTuple):
+    """A table stored in folders by a hash of its keys, so that a few keys cost a few folders."""
+
+    frame: DataFrame
+    keys: Sequence[str]
+    bucket: str
+
+    @classmethod
+    def store(cls, df: DataFrame, keys: Sequence[str]) -> Bucketed:
+        """Write ``df`` to the shared folder, about a task's worth of rows to a bucket."""
+        count = df.count() // task_rows(df.sparkSession) + 1
+        bucket = f"pmod(xxhash64({', '.join(quoted(keys))}), {count})"
+        placed = derive(df, _bucket=bucket).hint("rebalance", "_bucket")
+        return cls(materialize(placed, by=["_bucket"]), keys, bucket)
+
+    def rows_for(self, wanted: DataFrame) -> Measured:
+        """The rows whose keys occur in ``wanted``. Only the numbers of buckets are collected."""
+        asked = measure(wanted.select(*quoted(self.keys)).distinct())
+        buckets = [number for (number,) in asked.frame.selectExpr(self.bucket).distinct().collect()]
+        pruned = self.frame.where(f"_bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+        return measure(join_on(pruned.drop("_bucket"), asked.as_lookup(), self.keys, "left_semi"))
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each row the columns of its one row in ``facts``.
 
@@ -144,3 +202,19 @@ def sorted_totals(
 def first_rows(df: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """Each group's first ``count`` rows with their ``position``, cut down before the shuffle."""
     return derive(df, position=f"row_number() {over(keys, order)}").where(f"position <= {count}")
+
+
+def deal(df: DataFrame, count: int) -> DataFrame:
+    """Divide rows into ``count`` partitions by their content, and so alike on any cluster.
+
+    Equal rows go round the partitions; each keeps one of them with its number of ``copies``. The
+    column ``worker`` numbers the partitions.
+    """
+    names = quoted(df.columns)
+    counted = aggregate(df, df.columns, _n="count(*)")
+    turns = derive(counted, _turn=f"explode(sequence(0L, least(_n, {count}) - 1))")
+    return turns.selectExpr(
+        *names,
+        f"(_n - _turn - 1) DIV {count} + 1 AS copies",
+        f"int((pmod(xxhash64({', '.join(names)}), {count}) + _turn) % {count}) AS worker",
+    ).repartitionById(count, "worker")
