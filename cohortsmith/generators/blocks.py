@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortsmith.session import numbered_rows
+from cohortsmith.session import generating_tasks, numbered_rows
 
 BLOCK_ROWS = 4096
 
@@ -17,21 +17,39 @@ BlockMaker = Callable[[int, np.random.Generator], Sequence[pa.Array]]
 
 
 def sample_blocks(
-    spark: SparkSession, rows: int, seed: int, make: BlockMaker, schema: str
+    spark: SparkSession, rows: int | DataFrame, seed: int, make: BlockMaker, schema: str
 ) -> DataFrame:
-    """``sample_id`` from 1 to ``rows``, beside the columns that ``make(size, rng)`` returns.
+    """The :func:`sample_key` beside the columns that ``make(size, rng)`` returns.
 
-    Rows are made in blocks that are seeded by their place, so it does not matter which task makes
-    a block, or how often.
+    ``rows`` is a number of rows, or a table with the ``request_id`` and ``n_rows`` of several
+    independent samples. Rows are made in blocks that are seeded by their request and place, so it
+    does not matter which task makes a block, how often, or what else is requested.
     """
-    fields = StructType.fromDDL(f"sample_id BIGINT, {schema}")
+    key = sample_key(rows)
+    fields = StructType.fromDDL(", ".join([*(f"{name} BIGINT" for name in key), schema]))
     names = fields.names
 
-    def make_blocks(starts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in starts:
-            for start in batch["id"].to_pylist():
-                columns = make(BLOCK_ROWS, np.random.default_rng([seed, start]))
-                block = pa.record_batch([np.arange(start, start + BLOCK_ROWS), *columns], names)
-                yield block.slice(0, rows - start + 1)
+    def make_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks:
+            for *request, start, last in zip(*batch.to_pydict().values()):
+                size = min(BLOCK_ROWS, last - start + 1) if request else BLOCK_ROWS
+                rng = np.random.default_rng([seed, start, *(number % 2**64 for number in request)])
+                ids = [*(np.full(size, number) for number in request), start + np.arange(size)]
+                yield pa.record_batch([*ids, *make(size, rng)], names).slice(0, last - start + 1)
 
-    return numbered_rows(spark, rows, BLOCK_ROWS).mapInArrow(make_blocks, fields)
+    return _blocks(spark, rows).mapInArrow(make_blocks, fields)
+
+
+def sample_key(rows: int | DataFrame) -> list[str]:
+    """The columns that identify a sampled row. ``sample_id`` counts from 1 in every request."""
+    return ["request_id", "sample_id"] if isinstance(rows, DataFrame) else ["sample_id"]
+
+
+def _blocks(spark: SparkSession, rows: int | DataFrame) -> DataFrame:
+    """Each block's first row and its sample's last. The blocks of a large request are dealt out."""
+    if not isinstance(rows, DataFrame):
+        return numbered_rows(spark, rows, BLOCK_ROWS).selectExpr("id", f"{rows}L AS n_rows")
+    starts = f"explode(sequence(1L, n_rows, {BLOCK_ROWS})) AS id"
+    blocks = rows.where("n_rows > 0").selectExpr("request_id", starts, "n_rows")
+    total = rows.selectExpr("nvl(sum(n_rows), 0)").first()[0]
+    return blocks.repartition(generating_tasks(spark, total), "request_id", "id")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortsmith import defaults
-from cohortsmith.generators.blocks import sample_blocks
+from cohortsmith.generators.blocks import sample_blocks, sample_key
 from cohortsmith.generators.dependence import score_correlations
 from cohortsmith.generators.marginals import PERCENTS, category_intervals, pick_categories
 from cohortsmith.generators.metadata import ColumnSpec, column_specs
@@ -63,9 +63,12 @@ class GaussianCopula:
         correlations = checkpoint(score_correlations(df, kinds, statistics, intervals))
         return cls(detected, quantiles, intervals, correlations)
 
-    def sample(self, rows: int = defaults.SAMPLE_ROWS, seed: int = defaults.SEED) -> DataFrame:
+    def sample(
+        self, rows: int | DataFrame = defaults.SAMPLE_ROWS, seed: int = defaults.SEED
+    ) -> DataFrame:
         """``sample_id`` from 1 and the training columns; the same rows on any cluster.
 
+        ``rows`` may also be a table of requests, as :func:`sample_blocks` takes it.
         Short lists of categories travel with the tasks, and long ones are joined.
         """
         slots = {spec.name: f"_{slot}" for slot, spec in enumerate(self.specs)}
@@ -76,7 +79,7 @@ class GaussianCopula:
         drawn = sample_blocks(self.intervals.sparkSession, rows, seed, draw, ", ".join(types))
         unlisted = {name: slots[name] for name in categories if name not in listed}
         picked = pick_categories(drawn, self.intervals, unlisted)
-        return picked.selectExpr("sample_id", *(s.restore(slots[s.name]) for s in self.specs))
+        return picked.selectExpr(*sample_key(rows), *(s.restore(slots[s.name]) for s in self.specs))
 
     def save(self, path: str) -> None:
         """Write the parameter tables to a new folder."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortsmith.functions.sql import double, quote
 from cohortsmith.operators.columns import NUMERICAL
-from cohortsmith.operators.profiling import detect_metadata
+from cohortsmith.operators.profiling import MAX_DECIMAL_PLACES, detect_metadata
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,10 @@ class ColumnSpec:
 
     def restore(self, column: str) -> str:
         """An expression that gives a sampled column this one's precision, range, type and name."""
-        value = column
-        if self.decimal_places is not None:
-            value = f"rint({value} * 1e{self.decimal_places}) / 1e{self.decimal_places} + 0D"
+        value, places = column, self.decimal_places
+        if places is not None:
+            quickly = f"rint({value} * 1e{places}) / 1e{places} + 0D"
+            value = quickly if places <= MAX_DECIMAL_PLACES else f"round({value}, {places})"
         if self.minimum is not None:
             bounded = f"least(greatest({value}, {double(self.minimum)}), {double(self.maximum)})"
             value = f"nvl2({column}, {bounded}, NULL)"
@@ -36,7 +37,7 @@ class ColumnSpec:
 
 def column_specs(df: DataFrame) -> tuple[ColumnSpec, ...]:
     """Detect the specs of all columns in one pass."""
-    found = {row.column_name: row for row in detect_metadata(df).collect()}
+    found = {row.column_name: row for row in detect_metadata(df, any_precision=True).collect()}
     return tuple(
         ColumnSpec(
             name,

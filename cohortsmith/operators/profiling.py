@@ -152,36 +152,42 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sorted_totals(values, ["column_name"], ["category"], position="1")
 
 
-def detect_metadata(df: DataFrame) -> DataFrame:
-    """What a generator must know of each column: kind, null rate, bounds and decimal places."""
-    kinds = column_kinds(df)
+def detect_metadata(df: DataFrame, any_precision: bool = False) -> DataFrame:
+    """What a generator must know of each column: kind, null rate, bounds and decimal places.
+
+    More than six decimal places are reported as null, unless ``any_precision`` asks to count them.
+    """
+    kinds, unknown = column_kinds(df), "NULL" if any_precision else MAX_DECIMAL_PLACES + 1
     entries = []
     for position, name in enumerate(kinds.names, start=1):
         is_number = name in kinds.numbers
         x = quote(name) if is_number else "double(NULL)"
-        places = _decimal_places(x) if is_number else "int(NULL)"
+        places = _decimal_places(x, any_precision) if is_number else "int(NULL)"
         entries.append(
             f"struct({text(name)} AS column_name, {position} AS position, "
             f"{text(NUMERICAL if is_number else CATEGORICAL)} AS kind, "
             f"try_divide(count(*) - count({quote(name)}), count(*)) AS null_rate, "
             f"min({x}) AS minimum, max({x}) AS maximum, "
-            f"nullif(max({places}), {MAX_DECIMAL_PLACES + 1}) AS decimal_places)"
+            f"nullif(max({places}), {unknown}) AS decimal_places)"
         )
     measured = finite_numbers(df, kinds.numbers).selectExpr(f"{array(entries)} AS entries")
     return measured.selectExpr("inline(entries)")
 
 
-def _decimal_places(x: str) -> str:
-    """The decimals in the shortest form of ``x``, or one more than the most that are looked for.
+def _decimal_places(x: str, any_precision: bool) -> str:
+    """The decimals in the shortest form of ``x``. Without ``any_precision``, 7 stands for more.
 
     Below a billion, scaling by a power of ten is precise enough to tell. Larger numbers take
-    Spark's decimal rounding, which is exact but far slower.
+    Spark's decimal rounding, which is exact but far slower, and so is reading them off the text.
     """
     tests = (
         f"WHEN IF(abs({x}) < 1e9, rint({x} * 1e{k}) / 1e{k}, round({x}, {k})) = {x} THEN {k}"
         for k in range(MAX_DECIMAL_PLACES + 1)
     )
-    return f"CASE WHEN {x} IS NULL THEN NULL {' '.join(tests)} ELSE {MAX_DECIMAL_PLACES + 1} END"
+    fraction = f"regexp_extract(string({x}), '[.]([0-9]*[1-9])', 1)"
+    exponent = f"nvl(try_cast(regexp_extract(string({x}), 'E(.+)', 1) AS INT), 0)"
+    more = f"length({fraction}) - {exponent}" if any_precision else MAX_DECIMAL_PLACES + 1
+    return f"CASE WHEN {x} IS NULL THEN NULL {' '.join(tests)} ELSE {more} END"
 
 
 def _distinct_estimate(value: str) -> str:

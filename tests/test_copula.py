@@ -73,3 +73,12 @@ def test_a_saved_model_of_odd_columns_samples_the_same_rows(spark, tmp_path):
     assert set(sample.same) == {3} and sample[["none", "blank"]].isna().all().all()
     assert sample.name.nunique() > 280
     assert np.corrcoef(sample["a.b"].astype(float), sample.flag)[0, 1] > 0.5
+
+
+def test_many_decimal_places_are_kept_but_not_exceeded(spark):
+    table = spark.range(1, 500).selectExpr("round(sin(id), 7) AS x", "double(id || 'e-30') AS y")
+    sample = to_pandas(GaussianCopula.fit(table).sample(300))
+    for name, places in (("x", 7), ("y", 30)):
+        values = sample[name].tolist()
+        assert all(round(x, places) == x for x in values)
+        assert any(round(x, places - 1) != x for x in values)
