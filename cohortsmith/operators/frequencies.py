@@ -126,10 +126,9 @@ class Frequencies:
 
     def _matched(self) -> DataFrame:
         """Each synthetic count beside the real count ``real_n`` and the real share ``p``."""
-        counts = self.real.as_lookup().withColumnRenamed("n", "real_n")
-        totals = self.real.summary(
-            self.scope, real_total=_PRESENT_TOTAL, real_categories="count(category)"
-        )
+        counts = self.real.as_lookup(self.synthetic).withColumnRenamed("n", "real_n")
+        sums = {"real_total": _PRESENT_TOTAL, "real_categories": "count(category)"}
+        totals = self.real.reduced(self.scope, **sums).as_lookup(self.synthetic)
         present = counts.where("category IS NOT NULL")
         rows = join_on(self._synthetic_shares(), present, [*self.scope, "category"], "left")
         return derive(join_on(rows, totals, self.scope, "left"), p="try_divide(real_n, real_total)")

@@ -1,20 +1,18 @@
-"""Overall statistical quality, and fidelity by Jensen-Shannon distance.
-
-Both start from category counts. To count only once, pass the same ``frequencies`` to each.
-"""
+"""Overall statistical quality, and fidelity by Jensen-Shannon distance."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from cohortsmith.functions.sql import aggregate, derive, double, over, quote, quoted
-from cohortsmith.operators.columns import number_values
-from cohortsmith.operators.distributions import bin_counts, value_ranges
+from cohortsmith.functions.numeric import bin_index
+from cohortsmith.functions.sql import aggregate, array, derive, double, over, quote, quoted, text
 from cohortsmith.operators.frequencies import Frequencies
-from cohortsmith.operators.grouping import join_on, lookup
-from cohortsmith.operators.pair import TablePair
-from cohortsmith.operators.shapes import column_shapes
-from cohortsmith.operators.trends import pair_trends
+from cohortsmith.operators.grouping import Measured, join_on, measure
+from cohortsmith.operators.pair import IS_REAL, IS_SYNTHETIC, TablePair
+from cohortsmith.operators.shapes import Histogram, ks_complement
+from cohortsmith.operators.trends import correlation_similarity, joint_frequencies, mixed_pairs
 from cohortsmith.session import concurrently
 
 DENSITY_SMOOTHING = 1e-10
@@ -22,67 +20,93 @@ CLOSE_DISTANCE = 0.1
 ACCEPTABLE_DISTANCE = 0.2
 
 
-def quality_report(pair: TablePair, frequencies: Frequencies | None = None) -> DataFrame:
-    """Each part's mean column score ``shapes``, mean pair score ``trends`` and their mean.
+@dataclass(frozen=True)
+class QualityAudit:
+    """The counts from which both the quality scores and the fidelity of each column follow.
 
-    Undefined scores are skipped, and a mean of nothing is null.
+    The first groups of ``joint`` are the single category columns, and the others are pairs.
     """
-    shapes, trends = concurrently(
-        pair.real.sparkSession,
-        lambda: column_shapes(pair, frequencies=frequencies),
-        lambda: pair_trends(pair),
-    )
-    scores = shapes.selectExpr(quote(pair.by), "score AS shape").unionByName(
-        trends.selectExpr(quote(pair.by), "score AS trend"), allowMissingColumns=True
-    )
-    means = aggregate(scores, [pair.by], shapes="avg(shape)", trends="avg(trend)")
-    return derive(means, overall="coalesce((shapes + trends) / 2, shapes, trends)")
 
+    pair: TablePair
+    histogram: Histogram
+    number_shapes: DataFrame
+    joint: Frequencies
+
+    @classmethod
+    def of(cls, pair: TablePair) -> QualityAudit:
+        """Count the numbers, and then the categories together with all mixed pairs."""
+        histogram, singles = Histogram.of(pair), [[name] for name in pair.kinds.categories]
+        groups = [*singles, *mixed_pairs(pair)]
+        shapes, joint = concurrently(
+            pair.real.sparkSession,
+            lambda: ks_complement(pair, histogram=histogram),
+            lambda: joint_frequencies(pair, groups, histogram.ranges(IS_REAL)),
+        )
+        return cls(pair, histogram, shapes, joint)
+
+    def report(self) -> DataFrame:
+        """Each part's mean column score ``shapes``, mean pair score ``trends`` and their mean.
+
+        Undefined scores are skipped, and a mean of nothing is null.
+        """
+        by = quote(self.pair.by)
+        scores = derive(
+            self.joint.tv_complement()
+            .selectExpr(by, "score", f"{self._is_single} AS is_shape")
+            .union(self.number_shapes.selectExpr(by, "score", "true"))
+            .union(correlation_similarity(self.pair).selectExpr(by, "score", "false")),
+            shape="IF(is_shape, score, NULL)",
+            trend="IF(is_shape, NULL, score)",
+        )
+        means = aggregate(scores, [self.pair.by], shapes="avg(shape)", trends="avg(trend)")
+        return derive(means, overall="coalesce((shapes + trends) / 2, shapes, trends)")
+
+    def fidelity(self) -> DataFrame:
+        """The :func:`fidelity_ranking`, without counting again."""
+        names = f"string({array(map(text, self.pair.kinds.categories))}[column_name])"
+
+        def singles(counts: Measured) -> Measured:
+            named = derive(counts.frame.where(self._is_single), column_name=names)
+            return counts._replace(frame=named)
 
-def js_numeric(pair: TablePair, bins: int = 20) -> DataFrame:
+        counts = Frequencies(singles(self.joint.real), singles(self.joint.synthetic), self.pair.by)
+        return _ranked(_distances(js_numeric(self.pair, histogram=self.histogram), counts))
+
+    @property
+    def _is_single(self) -> str:
+        return f"column_name < {len(self.pair.kinds.categories)}"
+
+
+def quality_report(pair: TablePair) -> DataFrame:
+    """The :meth:`QualityAudit.report` of a pair."""
+    return QualityAudit.of(pair).report()
+
+
+def js_numeric(pair: TablePair, bins: int = 20, histogram: Histogram | None = None) -> DataFrame:
     """The Jensen-Shannon distance between the histograms of each number column, to 4 places.
 
-    The bins span both sides, so the real values are binned once for each different range. The
-    distance is null if a side has no values or the range is empty.
+    The bins span both sides. The distance is null if a side has no values or the range is empty.
     """
-    keys, numbers = [pair.by, "column_name"], pair.kinds.numbers
-    real = number_values(pair.real, numbers)
-    synthetic = number_values(pair.synthetic, numbers, [pair.by])
-    real_ranges = value_ranges(pair.real, numbers).toDF("column_name", "real_lo", "real_hi")
-    own_ranges = value_ranges(pair.synthetic, numbers, [pair.by])
-    ranges = lookup(
-        own_ranges.join(real_ranges, "column_name", "left").selectExpr(
-            *quoted(keys), "least(lo, real_lo) AS lo", "greatest(hi, real_hi) AS hi"
-        )
-    )
-    grid = ["column_name", "lo", "hi"]
-    real_grids = real.join(ranges.select(*grid).distinct(), "column_name")
-    p = _smoothed_shares(real_grids, ["column_name"], bins, "p")
-    q = _smoothed_shares(join_on(synthetic, ranges, keys), keys, bins, "q")
+    keys = [pair.by, "column_name"]
+    binned = _binned(histogram or Histogram.of(pair), pair.by, bins)
+    filled = aggregate(binned, [*keys, "side", "bin", "span"], n="sum(n)")
+    listed = "collect_list(struct(concat_ws(':', side, bin), n))"
+    counts = aggregate(filled, [*keys, "span"], counts=f"map_from_entries({listed})")
+    shares = _with_shares(_with_shares(counts, "real", bins, "p"), "synthetic", bins, "q")
     terms = "zip_with(p, q, (a, b) -> a * log2(2 * a / (a + b)) + b * log2(2 * b / (a + b)))"
     distance = f"round(sqrt(abs({_sum_of(terms)}) / 2), 4) AS js_distance"
-    return q.join(p, grid, "left").selectExpr(*quoted(keys), distance)
+    return shares.selectExpr(*quoted(keys), distance)
 
 
-def js_distances(pair: TablePair, frequencies: Frequencies | None = None) -> DataFrame:
+def js_distances(pair: TablePair) -> DataFrame:
     """``(part, column_name, js_distance)`` for every common column."""
-    numbers, categories = concurrently(
-        pair.real.sparkSession,
-        lambda: js_numeric(pair),
-        lambda: (frequencies or Frequencies.of(pair)).js_distance(),
-    )
-    return numbers.unionByName(categories.drop("n_categories"))
+    spark = pair.real.sparkSession
+    return _distances(*concurrently(spark, lambda: js_numeric(pair), lambda: Frequencies.of(pair)))
 
 
-def fidelity_ranking(pair: TablePair, frequencies: Frequencies | None = None) -> DataFrame:
+def fidelity_ranking(pair: TablePair) -> DataFrame:
     """Each part's columns from best to worst fidelity, flagged against the two quality lines."""
-    return derive(
-        js_distances(pair, frequencies),
-        fidelity="1 - js_distance",
-        is_close=f"coalesce(js_distance < {double(CLOSE_DISTANCE)}, false)",
-        meets_line=f"coalesce(js_distance <= {double(ACCEPTABLE_DISTANCE)}, false)",
-        position=f"row_number() {over([pair.by], 'js_distance NULLS LAST, column_name')}",
-    )
+    return _ranked(js_distances(pair))
 
 
 def js_quality(pair: TablePair) -> DataFrame:
@@ -95,13 +119,51 @@ def js_quality(pair: TablePair) -> DataFrame:
     )
 
 
-def _smoothed_shares(values: DataFrame, keys: list[str], bins: int, name: str) -> DataFrame:
+def _distances(of_numbers: DataFrame, frequencies: Frequencies) -> DataFrame:
+    return of_numbers.unionByName(frequencies.js_distance().drop("n_categories"))
+
+
+def _ranked(distances: DataFrame) -> DataFrame:
+    order = over(distances.columns[:1], "js_distance NULLS LAST, column_name")
+    return derive(
+        distances,
+        fidelity="1 - js_distance",
+        is_close=f"coalesce(js_distance < {double(CLOSE_DISTANCE)}, false)",
+        meets_line=f"coalesce(js_distance <= {double(ACCEPTABLE_DISTANCE)}, false)",
+        position=f"row_number() {order}",
+    )
+
+
+def _binned(histogram: Histogram, by: str, bins: int) -> DataFrame:
+    """Counts ``n`` that add up to both sides' values in each ``bin`` of each part and column.
+
+    A narrow bucket that lies inside one bin stands for its values. Only those of the few buckets
+    that an edge cuts are looked at, so the real table is not repeated for each part.
+    """
+    keys, (real, synthetic, buckets) = [by, "column_name"], histogram
+    real_ranges = buckets.beside(histogram.ranges(IS_REAL).toDF("column_name", "least", "most"))
+    grids = histogram.ranges(IS_SYNTHETIC, [by]).join(real_ranges, "column_name", "left")
+    ends = ["least(lo, least) AS first", "greatest(hi, most) AS last"]
+    grids = buckets.beside(grids.selectExpr(*quoted(keys), *ends))
+    of_real = buckets.frame.where(IS_REAL).drop(by).join(grids, "column_name")
+    placed = measure(of_real.unionByName(join_on(buckets.frame.where(IS_SYNTHETIC), grids, keys)))
+
+    is_whole = " <=> ".join(bin_index(end, "first", "last", bins) for end in ("lo", "hi"))
+    cut, rows = placed.frame.where(f"NOT ({is_whole})"), placed.frame.where(is_whole)
+    rows = rows.withColumnRenamed("lo", "value").drop("hi")
+    for values, side, on in ((real, IS_REAL, keys[1:]), (synthetic, IS_SYNTHETIC, keys)):
+        wanted = placed.derived_lookup(cut.where(side).drop("side", "n", "lo", "hi"))
+        rows = rows.unionByName(join_on(values, wanted, [*on, "bucket"]))
+    return derive(rows, bin=bin_index("value", "first", "last", bins), span="last - first")
+
+
+def _with_shares(counts: DataFrame, side: str, bins: int, name: str) -> DataFrame:
     """Bin densities plus a trace of smoothing, scaled to sum to 1; all null if undefined."""
-    counts = bin_counts(values, keys, bins)
-    counts = derive(counts, area=f"{_sum_of('counts')} * (hi - lo) / {bins}")
-    smoothed = f"transform(counts, n -> try_divide(n, area) + {double(DENSITY_SMOOTHING)})"
-    shares = f"transform(densities, d -> d / {_sum_of('densities')}) AS {name}"
-    return derive(counts, densities=smoothed).selectExpr(*quoted(keys), "lo", "hi", shares)
+    listed = f"transform(sequence(0, {bins - 1}), bin -> nvl(counts['{side}:' || bin], 0))"
+    counts = derive(derive(counts, own=listed), area=f"{_sum_of('own')} * span / {bins}")
+    smoothed = f"transform(own, n -> try_divide(n, area) + {double(DENSITY_SMOOTHING)})"
+    shares = f"transform(densities, d -> d / {_sum_of('densities')})"
+    return derive(derive(counts, densities=smoothed), **{name: shares})
 
 
 def _sum_of(values: str) -> str:

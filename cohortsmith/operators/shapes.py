@@ -8,6 +8,7 @@ of them. ``real_n``, ``real_through`` and ``real_total`` are the same counts of
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,7 @@ from cohortsmith.functions.numeric import value_bucket, value_slice
 from cohortsmith.functions.sql import aggregate, derive, double_array, over, quote, quoted
 from cohortsmith.operators.columns import column_statistics, number_values
 from cohortsmith.operators.frequencies import Frequencies
-from cohortsmith.operators.grouping import Measured, join_on, lookup, measure, running_totals
+from cohortsmith.operators.grouping import Measured, join_on, measure, running_totals
 from cohortsmith.operators.pair import IS_REAL, IS_SYNTHETIC, TablePair
 from cohortsmith.operators.quantiles import sketched_quantiles
 from cohortsmith.session import concurrently
@@ -23,24 +24,54 @@ from cohortsmith.session import concurrently
 _SKETCH_POINTS = 1000
 
 
-def column_shapes(
-    pair: TablePair, within: Sequence[str] = (), frequencies: Frequencies | None = None
-) -> DataFrame:
+class Histogram(NamedTuple):
+    """Each side's numbers in long form with their narrow ``bucket``, and a summary of those.
+
+    ``buckets`` has the count ``n`` and the extremes ``lo`` and ``hi`` by side, part and column.
+    """
+
+    real: DataFrame
+    synthetic: DataFrame
+    buckets: Measured
+
+    @classmethod
+    def of(cls, pair: TablePair, within: Sequence[str] = ()) -> Histogram:
+        """Count both sides in one pass, separately for each value of the ``within`` columns."""
+        numbers, parts = pair.kinds.numbers, [pair.by, *within]
+        real = _bucketed(number_values(pair.real, numbers, within), "real")
+        synthetic = _bucketed(number_values(pair.synthetic, numbers, parts), "synthetic")
+        buckets = aggregate(
+            synthetic.unionByName(real, allowMissingColumns=True),
+            ["side", *parts, "column_name", "bucket"],
+            n="count(value)",
+            lo="min(value)",
+            hi="max(value)",
+        )
+        return cls(real, synthetic, measure(buckets))
+
+    def ranges(self, side: str, by: Sequence[str] = ()) -> DataFrame:
+        """``(*by, column_name, lo, hi)`` of the rows that meet the condition ``side``."""
+        own = self.buckets.frame.where(side)
+        return aggregate(own, [*by, "column_name"], lo="min(lo)", hi="max(hi)")
+
+
+def column_shapes(pair: TablePair, within: Sequence[str] = ()) -> DataFrame:
     """``(part, *within, column_name, score)`` for every common column outside ``within``.
 
-    Numbers are scored by :func:`ks_complement` and categories by total variation. Pass the pair's
-    ``frequencies`` if they have been counted already.
+    Numbers are scored by :func:`ks_complement` and categories by total variation.
     """
     numbers, categories = concurrently(
         pair.real.sparkSession,
         lambda: ks_complement(pair, within),
-        lambda: (frequencies or Frequencies.of(pair, within)).tv_complement(),
+        lambda: Frequencies.of(pair, within).tv_complement(),
     )
     columns = quoted([pair.by, *within, "column_name", "score"])
     return numbers.select(*columns).unionByName(categories.select(*columns))
 
 
-def ks_complement(pair: TablePair, within: Sequence[str] = ()) -> DataFrame:
+def ks_complement(
+    pair: TablePair, within: Sequence[str] = (), histogram: Histogram | None = None
+) -> DataFrame:
     """One minus the largest gap between the two distribution functions, exactly.
 
     A histogram of narrow buckets gives the gap at every bucket edge, and a ceiling on the gap
@@ -49,16 +80,8 @@ def ks_complement(pair: TablePair, within: Sequence[str] = ()) -> DataFrame:
     """
     scope = [*within, "column_name"]
     keys = [pair.by, *scope]
-    real = _bucketed(number_values(pair.real, pair.kinds.numbers, within), "real")
-    synthetic = _bucketed(number_values(pair.synthetic, pair.kinds.numbers, keys[:-1]), "synthetic")
-    histogram = aggregate(
-        synthetic.unionByName(real, allowMissingColumns=True),
-        ["side", *keys, "bucket"],
-        n="count(value)",
-        lo="min(value)",
-        hi="max(value)",
-    )
-    edges = measure(_bucket_gaps(measure(histogram), pair.by, scope))
+    real, synthetic, buckets = histogram or Histogram.of(pair, within)
+    edges = measure(_bucket_gaps(buckets, pair.by, scope))
     values = measure(_values_of_unsure_buckets(edges, real, synthetic, pair.by, scope))
     inside = _gaps_inside(values, edges, pair.by, scope)
     return aggregate(
@@ -139,7 +162,7 @@ def _steps(
     axis = running_totals(axis, scope, quote(point), chunk, real_through="real_n")
     own = counts.frame.where(IS_SYNTHETIC)
     own = running_totals(own, [by, *scope], quote(point), chunk, through="n")
-    return join_on(own, axis if counts.is_small else lookup(axis), [*scope, point])
+    return join_on(own, counts.beside(axis), [*scope, point])
 
 
 def _bucket_gaps(histogram: Measured, by: str, scope: Sequence[str]) -> DataFrame:
@@ -148,8 +171,8 @@ def _bucket_gaps(histogram: Measured, by: str, scope: Sequence[str]) -> DataFram
     Each part and column also keeps its last bucket, so that none goes missing.
     """
     keys = [by, *scope]
-    real_totals = histogram.summary(scope, real_total=f"sum(IF({IS_REAL}, n, 0))")
-    steps = join_on(_steps(histogram, by, scope, "bucket", None), real_totals, scope)
+    totals = aggregate(histogram.frame, scope, real_total=f"sum(IF({IS_REAL}, n, 0))")
+    steps = join_on(_steps(histogram, by, scope, "bucket", None), histogram.beside(totals), scope)
     ahead, behind = _lead("through", "real_through - real_n"), _lead("through - n", "real_through")
     gaps = derive(
         derive(steps, total=f"sum(n) {over(keys)}"),
@@ -163,7 +186,7 @@ def _gaps_inside(values: Measured, edges: Measured, by: str, scope: Sequence[str
     """The ``gap`` at each synthetic value, from its rank in its bucket and the bucket's start."""
     real_keys, keys = [*scope, "bucket"], [by, *scope, "bucket"]
     steps = _steps(values, by, real_keys, "value", values.chunking(real_keys, value_slice("value")))
-    starts = edges.as_lookup().selectExpr(
+    starts = edges.as_lookup(values).selectExpr(
         *quoted(keys),
         "total",
         "real_total",

@@ -8,7 +8,7 @@ from cohortsmith.operators import audit, quality, shapes, trends
 from cohortsmith.operators.frequencies import Frequencies
 from cohortsmith.plans.inputs import patient_pair
 from cohortsmith.session import concurrently
-from cohortsmith.storage import new_folder, save_table
+from cohortsmith.storage import checkpoint, new_folder, save_table
 
 
 def quality_report(
@@ -16,11 +16,11 @@ def quality_report(
 ) -> DataFrame:
     """Score each model's column shapes and pair trends, and write the table ``fidelity``."""
     pair, output_dir = patient_pair(spark, data_dir), output_dir or new_folder(spark, "quality")
-    frequencies = Frequencies.of(pair)
+    counted = quality.QualityAudit.of(pair)
     report, _ = concurrently(
         spark,
-        lambda: quality.quality_report(pair, frequencies),
-        lambda: save_table(quality.fidelity_ranking(pair, frequencies), f"{output_dir}/fidelity"),
+        lambda: checkpoint(counted.report()),
+        lambda: save_table(counted.fidelity(), f"{output_dir}/fidelity"),
     )
     return report
 
