@@ -1,13 +1,15 @@
 """Forests trained on synthetic rows, judged on held-out real ones."""
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.operators.utility import ForestSettings, UtilityTest, utility_gap
-from cohortsmith.plans import utility
-from tests.support import by_key, frame, read_pandas, to_pandas
+from cohortsmith.plans import fairness_sql, privacy_sql, quality_sql, reports, utility
+from tests.support import by_key, frame, open_tables, read_pandas, to_pandas
 
 FEW_TREES = ForestSettings(trees=10, depth=4)
 
@@ -70,10 +72,56 @@ def test_verdicts_use_the_exact_gap(spark):
     }
 
 
-@pytest.mark.exhaustive
+def test_a_forest_can_tell_any_two_of_many_categories_apart(spark):
+    table = spark.range(6000).selectExpr("id", "string(100 + id % 100) AS c", "id % 100 = 41 AS y")
+    pair = TablePair.align(table, table, ignore=["id"])
+    assert UtilityTest.run(pair, ["id"], "y", FEW_TREES).summary().first().trtr_accuracy == 1
+
+
+@pytest.fixture(scope="module")
+def full_forests():
+    """Let the jobs share one set of forests, as they would all train the same."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(utility, "_forests", cache(utility._forests))
+        yield
+
+
+@pytest.mark.usefixtures("full_forests")
 def test_full_forests_tell_the_delivered_models_apart(spark, medium_dir):
     commonest = read_pandas(medium_dir, "patients").gender.value_counts(normalize=True).max()
     summary = to_pandas(utility.ml_utility_test(spark, medium_dir)).set_index("model")
     assert summary.trtr_accuracy.min() > commonest + 0.08
     assert summary.tstr_accuracy[["ctgan", "tvae"]].min() > commonest + 0.08
     assert summary.utility_gap.idxmax() == "gaussian"
+
+
+@pytest.mark.usefixtures("full_forests")
+def test_predictions_and_groups_cover_the_hold_out(spark, medium_dir):
+    real = read_pandas(medium_dir, "patients")[["patient_id", "gender", "race"]].fillna("Unknown")
+    rows = to_pandas(utility.holdout_predictions(spark, medium_dir)).merge(real)
+    tested = rows[rows.split == "test"].assign(right=lambda held: held.predicted == held.gender)
+    assert len(rows) == 4 * len(real) and len(tested) == 4 * -(-len(real) // 5)
+    assert rows.actual.equals(rows.gender) and rows.predicted.count() == len(tested)
+    accuracy = tested.groupby("dataset").right.mean().drop("synthetic:gaussian")
+    assert accuracy.between(real.gender.value_counts(normalize=True).max() + 0.08, 0.9).all()
+
+    groups = to_pandas(utility.utility_by_group(spark, medium_dir)).set_index(["dataset", "race"])
+    by_race = tested.groupby(["dataset", "race"]).right.mean()
+    assert dict(groups.n_patients["real"]) == dict(real.race.value_counts())
+    assert dict(groups.accuracy.dropna()) == pytest.approx(dict(by_race))
+    gaps = by_race.rsub(by_race["real"], level="race")
+    assert dict(groups.utility_gap.dropna()) == pytest.approx(dict(gaps))
+
+
+@pytest.mark.usefixtures("full_forests")
+def test_the_leaderboard_ranks_what_the_audits_find(spark, medium_dir):
+    def audit(statement):
+        return open_tables(medium_dir).sql(statement).df().set_index("model").loc[board.index]
+
+    board = to_pandas(reports.model_leaderboard(spark, medium_dir)).set_index("model")
+    accuracies = by_key(utility.ml_utility_test(spark, medium_dir), "model", "tstr_accuracy")
+    assert (board.quality_pct - 100 * audit(quality_sql.QUALITY_SCORES).overall).abs().max() < 0.006
+    assert board.privacy_risk.equals(audit(privacy_sql.COPY_RISK).privacy_risk)
+    assert board.bias_reduction_pct.equals(audit(fairness_sql.BIAS_SCORES).bias_reduction_pct)
+    assert dict(board.tstr_pct / 100) == pytest.approx(accuracies)
+    assert list(board.sort_values("quality_pct", ascending=False).position) == [1, 2, 3]
