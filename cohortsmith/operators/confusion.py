@@ -40,18 +40,24 @@ def decisions(
     score: str = "score",
     label: str = "label_value",
     threshold: float = THRESHOLD,
+    forget: bool = False,
 ) -> DataFrame:
     """The ``keep`` columns with booleans ``predicted`` and ``actual``, for batches or streams.
 
-    Rows without a finite score and a label of 0 or 1 are dropped. ``keep`` must include the id of
-    a scoring, so that one that was sent twice counts once.
+    Rows without a finite score and a label of 0 or 1 are dropped. ``keep`` starts with the id of
+    a scoring, and one that was sent twice counts once. A stream remembers just those ids: all of
+    them, or with ``forget`` only the ones within its watermark.
     """
     usable = scores.where(f"{finite(quote(score))} IS NOT NULL AND {quote(label)} IN (0, 1)")
-    return usable.selectExpr(
+    decided = usable.selectExpr(
         *quoted(keep),
         f"{quote(score)} >= {double(threshold)} AS predicted",
         f"{quote(label)} = 1 AS actual",
-    ).distinct()
+    )
+    if not decided.isStreaming:
+        return decided.distinct()
+    once = decided.dropDuplicatesWithinWatermark if forget else decided.dropDuplicates
+    return once([keep[0]])
 
 
 def group_confusion(

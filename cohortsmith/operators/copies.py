@@ -6,25 +6,27 @@ relative tolerance of the synthetic one. Null matches only null.
 Real rows are grouped into cells by their categories and by the logarithms of their numbers, and
 each cell is reduced to the box around its members. A synthetic row visits the few cells that its
 tolerance window touches, and meets one box per cell however many rows share it. A box inside the
-window proves a copy and a box outside rules the cell out. Members are compared one by one only
-when the window cuts through the box.
+window proves a copy and a box outside rules the cell out. A crowded cell is divided into smaller
+boxes, and those again if need be, so that members are compared one by one only in the boxes of
+bounded size that the window's border cuts through.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortsmith.functions.numeric import finite, log_cell, rounded_ratio
+from cohortsmith.functions.numeric import bin_index, finite, log_cell, rounded_ratio
 from cohortsmith.functions.sql import aggregate, all_of, derive, double, quote, quoted
 from cohortsmith.operators.columns import ColumnKinds
-from cohortsmith.operators.grouping import Measured, attach, join_on, lookup, measure
+from cohortsmith.operators.grouping import Bucketed, Measured, attach, join_skewed, lookup, measure
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.operators.splitting import sample_per_group
+from cohortsmith.operators.window_counts import count_windows
 from cohortsmith.session import task_rows
 from cohortsmith.storage import checkpoint
 
@@ -33,8 +35,11 @@ RISK_THRESHOLD = 70.0
 
 _GRID_DIMENSIONS = 3
 _WINDOWS_PER_CELL = 2
-_SHARDS_PER_TASK = 100
+_LEAVES_PER_TASK = 100
+_MIN_LEAF_ROWS = 16
+_PARTS_PER_BOX = 64
 _CELL = ["_cell", "_check"]
+_BOX = [*_CELL, "_box"]
 
 
 @dataclass(frozen=True)
@@ -54,7 +59,8 @@ class _Grid:
     def homes(self, df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Each row in its own cell, with its numbers as ``_r<i>``."""
         steps = [self._step(x) for x in self.names("_r")[:_GRID_DIMENSIONS]]
-        return self._locate(self._profiles(df, carry, "_r"), steps)
+        located = self._locate(self._profiles(df, carry, "_r"), steps)
+        return derive(located, _parent="0L", _box="1L")
 
     def visits(self, df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Each row in every cell that its window touches, with its numbers as ``_s<i>``."""
@@ -72,6 +78,26 @@ class _Grid:
             for axis in self.axes
         )
 
+    def boxes(self, points: DataFrame, leaf_rows: int) -> DataFrame:
+        """The bounds and ``_rows`` of each box, and whether it is crowded enough to be divided."""
+        is_point = all_of(f"min({x}) = max({x})" for x in self.names("_r"))
+        boxes = aggregate(
+            points,
+            [*_BOX, "_parent"],
+            _rows=f"IF({is_point}, 1, count(*))",
+            **{f"_lo{axis}": f"min(_r{axis})" for axis in self.axes},
+            **{f"_hi{axis}": f"max(_r{axis})" for axis in self.axes},
+        )
+        return derive(boxes, _divided=f"_rows > {leaf_rows}")
+
+    def descend(self, points: DataFrame, boxes: DataFrame) -> DataFrame:
+        """The points of the given boxes, each in its part of an even grid over its box."""
+        parts = max(2, round(_PARTS_PER_BOX ** (1 / len(self.axes))))
+        part = ", ".join(bin_index(f"_r{a}", f"_lo{a}", f"_hi{a}", parts) for a in self.axes)
+        inside = join_skewed(points, measure(boxes.drop("_parent")), _BOX)
+        moved = derive(inside, _parent="_box", _box=f"xxhash64(_box, {part})")
+        return moved.select(*quoted(points.columns))
+
     def _profiles(self, df: DataFrame, carry: Sequence[str], prefix: str) -> DataFrame:
         """Reduce the categories and the pattern of nulls to 128 bits; missing numbers become 0."""
         numbers = [finite(name) for name in quoted(self.kinds.numbers)]
@@ -95,12 +121,16 @@ class _Grid:
 
 @dataclass(frozen=True)
 class CopyIndex:
-    """The cells of a real table. Build it once and screen any number of tables or batches."""
+    """The boxes of a real table. Build it once and screen any number of tables or batches.
+
+    ``levels`` holds the boxes of whole cells, then their parts, and so on. ``points`` holds the
+    real rows that reach each level, with their box there.
+    """
 
     real: DataFrame
     grid: _Grid
-    boxes: Measured
-    has_crowded_cells: bool
+    levels: tuple[Measured, ...]
+    points: tuple[DataFrame, ...]
 
     @classmethod
     def build(
@@ -110,53 +140,47 @@ class CopyIndex:
         tolerance: float = TOLERANCE,
         only_for: DataFrame | None = None,
     ) -> CopyIndex:
-        """Index ``real``; with ``only_for``, just the cells that those rows will visit.
-
-        A crowded cell is divided into shards, so that no task has to hold all of its members.
-        """
+        """Index ``real``; with ``only_for``, just the cells that those rows will visit."""
         if not 0 <= tolerance < 1:
             raise ValueError(f"The tolerance must be at least 0 and below 1, not {tolerance}")
         grid = _Grid(kinds, tolerance)
         homes = grid.homes(real)
         if only_for is not None:
             homes = homes.join(lookup(grid.visits(only_for).select(*_CELL)), _CELL, "left_semi")
-        shard_rows = max(task_rows(real.sparkSession) // _SHARDS_PER_TASK, 1)
-        is_point = all_of(f"min({x}) = max({x})" for x in grid.names("_r"))
-        boxes = measure(
-            aggregate(
-                homes,
-                _CELL,
-                _shards=f"IF({is_point}, 1, ceil(count(*) / {shard_rows}))",
-                **{f"_lo{axis}": f"min(_r{axis})" for axis in grid.axes},
-                **{f"_hi{axis}": f"max(_r{axis})" for axis in grid.axes},
-            )
-        )
-        return cls(real, grid, boxes, not boxes.frame.where("_shards > 1").isEmpty())
-
-    def narrowed_to(self, synthetic: DataFrame) -> CopyIndex:
-        """The cells that a few rows visit, so that a large index is scanned but not shuffled."""
-        if self.boxes.is_small:
-            return self
-        visited = measure(self.grid.visits(synthetic).select(*_CELL))
-        if not visited.is_small:
-            return self
-        boxes = self.boxes.frame.join(visited.as_lookup(), _CELL, "left_semi")
-        return replace(self, boxes=measure(boxes))
+        points, levels = [homes], []
+        while True:
+            levels.append(measure(grid.boxes(points[-1], _leaf_rows(real))))
+            divided = levels[-1].frame.where("_divided")
+            if divided.isEmpty():
+                return cls(real, grid, tuple(levels), tuple(points))
+            points.append(checkpoint(grid.descend(points[-1], divided)))
+
+    def for_batches(self) -> Callable[[DataFrame], CopyIndex]:
+        """Store the index by cell. Returns a function that reads the part which a batch visits."""
+        if all(level.is_small for level in self.levels):
+            points = [measure(each.distinct()) for each in self.points]
+            if all(each.is_small for each in points):
+                return lambda _: replace(self, points=tuple(each.frame for each in points))
+        levels = [Bucketed.store(level.frame, _CELL) for level in self.levels]
+        stored = [Bucketed.store(each.distinct(), _BOX) for each in self.points]
+
+        def narrowed(batch: DataFrame) -> CopyIndex:
+            visits = self.grid.visits(batch)
+            index = replace(self, levels=tuple(level.rows_for(visits) for level in levels))
+            borders = (_on_border(hits) for hits in index._hits(visits, []))
+            points = (table.rows_for(border).frame for table, border in zip(stored, borders))
+            return replace(index, points=tuple(points))
+
+        return narrowed
 
     def copies(self, synthetic: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``key`` columns, which must identify a row, of the rows that are copies."""
-        hits = self._hits(synthetic, key)
-        unsure = hits.where("NOT _covered")
-        members = self._members(unsure)
-        own_shard = derive(unsure, _shard=f"pmod(xxhash64({', '.join(quoted(key))}), _shards)")
-        found = hits.where("_covered").select(*quoted(key))
-        found = found.union(self._compare(own_shard, members, "left_semi").select(*quoted(key)))
-        if self.has_crowded_cells:
-            # One shard is a fair sample of its cell, so few rows are left to try all the others.
-            found = checkpoint(found)
-            rest = _in_every_shard(join_on(unsure, found, key, "left_anti"))
-            found = found.union(self._compare(rest, members, "left_semi").select(*quoted(key)))
-        return found.distinct()
+        found, matches = [], self.grid.matches("_r{0}")
+        for hits, points in zip(self._hits(self.grid.visits(synthetic, key), key), self.points):
+            border = _on_border(hits)
+            compared = join_skewed(border, self._members(points, border), _BOX, "semi", matches)
+            found += [hits.where("_covered"), compared]
+        return reduce(DataFrame.union, (rows.select(*quoted(key)) for rows in found)).distinct()
 
     def flag(self, synthetic: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``is_copy`` to every row."""
@@ -176,58 +200,74 @@ class CopyIndex:
     def exposures(self, real_key: str, synthetic: DataFrame, by: str, run: str) -> DataFrame:
         """How often, how often exactly, and in how many runs each part copied each real row.
 
-        Rows that cover a whole box are counted once for the cell rather than per member, and equal
-        rows are merged on both sides. Only the rest is paired up, shard by shard.
+        Rows that cover a whole box are counted once for the box rather than per member, and equal
+        rows are merged on both sides. A run is counted at the first box that one of its rows
+        covers, and is marked as ``_counted`` in that box's parts.
         """
-        profile, run_keys = [*_CELL, *self.grid.names("_r")], [*_CELL, by, run]
-        hit_keys = [*run_keys, *self.grid.names("_s"), "_shards", "_covered"]
-        hits = checkpoint(aggregate(self._hits(synthetic, [by, run]), hit_keys, n="count(*)"))
-
-        covering = aggregate(hits.where("_covered"), run_keys, _cell_rows="sum(n)")
-        per_cell = aggregate(covering, [*_CELL, by], rows="sum(_cell_rows)", runs="count(*)")
-        cutting = join_on(hits.where("NOT _covered"), lookup(covering), run_keys, "left")
-        pairs = self._compare(_in_every_shard(cutting), self._members(cutting), "inner")
-        other_runs = f"count(DISTINCT IF(_cell_rows IS NULL, {quote(run)}, NULL))"
-        partial = aggregate(pairs, [*profile, by], rows="sum(n)", runs=other_runs)
-        as_real = hits.withColumnsRenamed(dict(zip(self.grid.names("_s"), self.grid.names("_r"))))
-        exact = aggregate(as_real, [*profile, by], exact="sum(n)")
-
-        people = self.grid.homes(self.real, [real_key])
-        per_profile = partial.unionByName(exact, allowMissingColumns=True)
-        credits = people.join(lookup(per_profile), profile).unionByName(
-            people.join(lookup(per_cell), _CELL), allowMissingColumns=True
-        )
+        numbers, carry = self.grid.names("_r"), ["_part", "_run", "_n", "_counted"]
+        named = derive(synthetic, _part=quote(by), _run=quote(run))
+        visits = self.grid.visits(named, carry[:2])
+        visits = derive(visits, _n="1L", _counted="false", _parent="0L")
+        people, credits = self.grid.homes(self.real, [real_key]), []
+        for level, points in zip(self.levels, self.points):
+            met = self._meeting(visits, level, carry)
+            hits = checkpoint(aggregate(met, met.drop("_n").columns, _n="sum(_n)"))
+            per_box, marked = _covering_runs(hits)
+            per_point = self._border_counts(_on_border(marked), points)
+            if level is self.levels[0]:
+                as_real = hits.withColumnsRenamed(dict(zip(self.grid.names("_s"), numbers)))
+                exact = aggregate(as_real, [*_BOX, *numbers, "_part"], exact="sum(_n)")
+                per_point = per_point.unionByName(exact, allowMissingColumns=True)
+            credits.append(join_skewed(people, measure(per_point), [*_BOX, *numbers]))
+            credits.append(join_skewed(people, measure(per_box), _BOX))
+            if level is not self.levels[-1]:
+                visits = _onward(marked)
+                people = checkpoint(self.grid.descend(people, level.frame.where("_divided")))
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), credits)
         return aggregate(
-            credits,
+            together.withColumnRenamed("_part", by),
             [real_key, by],
             matching_rows="sum(rows)",
             exact_rows="coalesce(sum(exact), 0)",
             n_runs="sum(runs)",
         ).where("matching_rows > 0")
 
-    def _hits(self, synthetic: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """The visits whose window meets the cell's box; ``_covered`` if it holds the whole box."""
-        visits = self.grid.visits(synthetic, carry).join(self.boxes.as_lookup(), _CELL)
+    def _hits(self, visits: DataFrame, carry: Sequence[str]) -> Iterator[DataFrame]:
+        """Level by level, the boxes that a window meets without having covered their parent."""
+        visits = derive(visits, _parent="0L")
+        for level in self.levels:
+            hits = checkpoint(self._meeting(visits, level, carry))
+            yield hits
+            visits = _onward(hits)
+
+    def _meeting(self, visits: DataFrame, level: Measured, carry: Sequence[str]) -> DataFrame:
+        """The visits with each box that the window meets; ``_covered`` if it holds all of it."""
         meets = self.grid.matches("least(greatest(_s{0}, _lo{0}), _hi{0})")
         covers = f"{self.grid.matches('_lo{0}')} AND {self.grid.matches('_hi{0}')} AS _covered"
-        kept = [*quoted(carry), *_CELL, *self.grid.names("_s"), "_shards", covers]
-        return checkpoint(visits.where(meets).selectExpr(*kept))
-
-    def _members(self, hits: DataFrame) -> DataFrame:
-        """The distinct real points of the cells that ``hits`` name, each in its shard."""
-        numbers = self.grid.names("_r")
-        cells = lookup(hits.select(*_CELL, "_shards").distinct())
-        points = self.grid.homes(self.real).join(cells, _CELL).distinct()
-        return points.selectExpr(
-            "_cell AS _real_cell",
-            "_check AS _real_check",
-            f"pmod(xxhash64({', '.join(['_cell', *numbers])}), _shards) AS _real_shard",
-            *numbers,
-        )
+        kept = [*quoted(carry), *_BOX, *self.grid.names("_s"), "_rows", "_divided", covers]
+        return join_skewed(visits, level, [*_CELL, "_parent"], also=meets).selectExpr(*kept)
+
+    def _members(self, points: DataFrame, hits: DataFrame) -> Measured:
+        """The distinct real points of the boxes that ``hits`` name."""
+        inside = join_skewed(points, measure(hits.select(*_BOX).distinct()), _BOX, "semi")
+        return measure(inside.select(*_BOX, *self.grid.names("_r")).distinct())
 
-    def _compare(self, hits: DataFrame, members: DataFrame, how: str) -> DataFrame:
-        same_shard = "_cell = _real_cell AND _check = _real_check AND _shard = _real_shard"
-        return hits.join(members, F.expr(f"{same_shard} AND {self.grid.matches('_r{0}')}"), how)
+    def _border_counts(self, border: DataFrame, points: DataFrame) -> DataFrame:
+        """The ``rows`` and further ``runs`` of each part that match each point of the cut boxes.
+
+        Tiny boxes are joined. In the others, a task counts matches without making rows of them.
+        """
+        members, keys = self._members(points, border), [*_BOX, *self.grid.names("_r"), "_part"]
+        is_tiny = f"_rows <= {math.isqrt(_leaf_rows(points))}"
+        pairs = join_skewed(border.where(is_tiny), members, _BOX, also=self.grid.matches("_r{0}"))
+        new_runs = "count(DISTINCT IF(_counted, NULL, _run))"
+        counts = aggregate(pairs, keys, rows="sum(_n)", runs=new_runs)
+        others = border.where(f"NOT ({is_tiny})")
+        if others.isEmpty():
+            return counts
+        axes = dict(zip(self.grid.names("_r"), self.grid.names("_s")))
+        counted = count_windows(members, checkpoint(others), _BOX, axes, self.grid.tolerance)
+        return counts.unionByName(counted)
 
 
 def privacy_risk(
@@ -269,5 +309,24 @@ def rate_risk(counts: DataFrame, risky: str, threshold: float = RISK_THRESHOLD)
     return derive(rated, status=f"IF(privacy_risk < {double(threshold)}, 'safe', 'at risk')")
 
 
-def _in_every_shard(hits: DataFrame) -> DataFrame:
-    return derive(hits, _shard="explode(sequence(0L, _shards - 1))")
+def _leaf_rows(df: DataFrame) -> int:
+    return max(task_rows(df.sparkSession) // _LEAVES_PER_TASK, _MIN_LEAF_ROWS)
+
+
+def _on_border(hits: DataFrame) -> DataFrame:
+    return hits.where("NOT _covered AND NOT _divided")
+
+
+def _onward(hits: DataFrame) -> DataFrame:
+    """The hits that cut through a divided box, as visits of its parts."""
+    cutting = hits.where("NOT _covered AND _divided").drop("_rows", "_divided", "_covered")
+    return cutting.withColumnRenamed("_box", "_parent")
+
+
+def _covering_runs(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` and new ``runs`` that cover each box, and the other hits with those marked."""
+    keys = [*_BOX, "_part", "_run"]
+    runs = measure(aggregate(hits.where("_covered"), keys, rows="sum(_n)", old="bool_or(_counted)"))
+    per_box = aggregate(runs.frame, keys[:-1], rows="sum(rows)", runs="count_if(NOT old)")
+    others = join_skewed(hits.where("NOT _covered"), runs, keys, "left")
+    return per_box, derive(others, _counted="_counted OR rows IS NOT NULL").drop("rows", "old")

@@ -107,9 +107,10 @@ class CopyScreen:
     ) -> StreamingQuery:
         """Follow a stream of synthetic rows. The real patients are indexed once, at the start."""
         index = CopyIndex.build(real, column_kinds(real.select(*defaults.PATIENT_COLUMNS)))
+        narrowed_to = index.for_batches()
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(index.narrowed_to(batch).flag(batch, ["row_id"])) as screened:
+            with cached(narrowed_to(batch).flag(batch, ["row_id"])) as screened:
                 append_once(screened.where("is_copy"), f"{self.folder}/quarantine", batch_id)
                 append_once(screened.where("NOT is_copy"), f"{self.folder}/release", batch_id)
 

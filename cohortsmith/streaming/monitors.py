@@ -17,7 +17,7 @@ from cohortsmith.operators.columns import category_counts
 from cohortsmith.operators.confusion import OUTCOMES, RATES, decisions
 from cohortsmith.operators.fairness import impact_ratios, label_counts
 from cohortsmith.operators.frequencies import Frequencies
-from cohortsmith.operators.grouping import Measured, lookup, measure
+from cohortsmith.operators.grouping import Bucketed, Measured, measure
 from cohortsmith.operators.losses import latest_lines, run_progress
 from cohortsmith.storage import checkpoint
 from cohortsmith.streaming.sinks import UpsertTable, start
@@ -102,7 +102,7 @@ class ImpactMonitor:
 class DailyConfusion:
     """Keeps each classifier's daily outcome counts and error rates by race.
 
-    To recognise a repeat at any later time, the state remembers every score. A ``horizon`` such as
+    To recognise a repeat at any later time, the state remembers every id. A ``horizon`` such as
     ``"7 days"`` bounds that state, at the price of ignoring scores that are later still.
     """
 
@@ -115,15 +115,19 @@ class DailyConfusion:
         """Follow a stream of scores of the patients in ``people``.
 
         A batch is counted per patient before the join, so one who is scored very often is no hot
-        key. Its counts are then added to those stored for the same days.
+        key, and it reads only its own patients' part of a large register. Its counts are then added
+        to those stored for the same days.
         """
         table, sums = self._table, {outcome: f"sum({outcome})" for outcome in OUTCOMES}
-        races = lookup(people.select("patient_id", "race").where("race IS NOT NULL"))
+        races = measure(people.select("patient_id", "race").where("race IS NOT NULL"))
+        by_patient = None if races.is_small else Bucketed.store(races.frame, ["patient_id"])
 
         def handle(fresh: DataFrame, batch_id: int) -> None:
             per_patient = aggregate(fresh, ["patient_id", "score_day", "trained_on"], **OUTCOMES)
             # The checkpoint runs the whole batch, and so advances the state, even if none is known.
-            known = checkpoint(per_patient).join(races, "patient_id")
+            per_patient = checkpoint(per_patient)
+            wanted = by_patient.rows_for(per_patient) if by_patient else races
+            known = per_patient.join(wanted.as_lookup(), "patient_id")
             added = measure(aggregate(known, table.keys, **sums))
             stored = table.read(fresh.sparkSession, only=added.as_lookup().select(*table.keys))
             both = stored.unionByName(added.frame, allowMissingColumns=True)
@@ -134,7 +138,8 @@ class DailyConfusion:
         if self.horizon:
             scores = scores.withWatermark("scored_at", self.horizon)
         identity = ["score_id", "scored_at", "score_day", "patient_id", "trained_on"]
-        return start(decisions(scores, identity), handle, self.folder, interval)
+        decided = decisions(scores, identity, forget=bool(self.horizon))
+        return start(decided, handle, self.folder, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current counts and rates of every day, classifier and race."""

@@ -19,7 +19,7 @@ from cohortsmith.functions.sql import aggregate, derive, quoted
 from cohortsmith.operators.grouping import join_on
 from cohortsmith.storage import exists, folder_bytes, list_names, replacing
 
-BATCHES_PER_SNAPSHOT = 16
+LIVE_FOLDERS = 16
 
 
 def start(
@@ -66,17 +66,18 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 class UpsertTable:
     """A stored table in which new rows for a key replace all of the key's earlier rows.
 
-    A batch writes only its own changes. Once these amount to half of the last snapshot, a new one
-    is written, so the cost per batch does not grow with the table. Reading starts from the latest
-    snapshot, and older folders can be expired. If ``version`` columns are given, the highest
-    version of a key wins whenever it arrives. Otherwise the latest batch does.
+    A batch writes only its own changes. If that would make more than ``live_folders``, it merges
+    the latest ones instead, and takes in an older one only once they amount to half of it. So a
+    large snapshot is seldom rewritten, and merged folders can be expired. If ``version`` columns
+    are given, the highest version of a key wins whenever it arrives. Otherwise the latest batch
+    does.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
     version: Sequence[str] = ()
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    live_folders: int = LIVE_FOLDERS
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows. Repeating a batch changes nothing."""
@@ -85,10 +86,11 @@ class UpsertTable:
         if live and live[-1] >= stem:
             return
         rows, kind = derive(rows, _batch=f"{batch_id}L"), "changes"
-        if self._is_due_for_snapshot(spark, live):
-            merged = self._newest(self._scan(spark, live).unionByName(rows))
-            salt = F.xxhash64(*quoted(merged.columns))
-            rows, kind = merged.orderBy(*quoted(self.keys), salt), "snapshot"
+        if len(live) >= self.live_folders:
+            kept = self._folders_to_keep(spark, live)
+            merged = self._newest(self._scan(spark, live[kept:]).unionByName(rows))
+            rows = merged.orderBy(*quoted(self.keys), F.xxhash64(*quoted(merged.columns)))
+            kind = f"after-{kept}" if kept else "snapshot"
         elif self.version:
             rows = self._newest(rows)
         with replacing(spark, f"{self.path}/{stem}-{kind}") as staging:
@@ -109,16 +111,21 @@ class UpsertTable:
             rows = join_on(rows, only, only.columns, "left_semi")
         return (self._newest(rows) if len(live) > 1 else rows).drop("_batch")
 
-    def _is_due_for_snapshot(self, spark: SparkSession, live: Sequence[str]) -> bool:
-        if not live or len(live) % self.batches_per_snapshot:
-            return False
-        oldest, *changes = (folder_bytes(spark, f"{self.path}/{name}") for name in live)
-        return 2 * sum(changes) >= oldest
+    def _folders_to_keep(self, spark: SparkSession, live: Sequence[str]) -> int:
+        *sizes, merged = (folder_bytes(spark, f"{self.path}/{name}") for name in live)
+        while sizes and 2 * merged >= sizes[-1]:
+            merged += sizes.pop()
+        return len(sizes)
 
     def _live_folders(self, spark: SparkSession) -> list[str]:
-        names = list_names(spark, self.path, "batch-")
-        snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
-        return names[max(snapshots, default=0) :]
+        """A snapshot replaces all folders before it, and ``after-<n>`` all but the first ``n``."""
+        live = []
+        for name in list_names(spark, self.path, "batch-"):
+            _, _, kind, *kept = name.split("-")
+            if kind != "changes":
+                del live[int(kept[0]) if kept else 0 :]
+            live.append(name)
+        return live
 
     def _scan(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         reader = spark.read.schema(f"{self.schema}, _batch BIGINT")

@@ -1,11 +1,13 @@
 """Streams end in the same state whatever the batches, also after a crash."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from cohortsmith.defaults import CATEGORIES
+from cohortsmith.operators.grouping import Bucketed
 from cohortsmith.plans import streams, streams_sql
 from cohortsmith.sources.tables import SCHEMAS, read_stream, read_table
 from cohortsmith.streaming.intake import PATIENT_BOUNDS
@@ -123,7 +125,7 @@ def test_a_horizon_bounds_the_memory_of_scores(spark, tmp_path):
 
 def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
     schema = "key STRING, version INT, value INT"
-    table = UpsertTable(str(tmp_path), schema, ["key"], ["version"], batches_per_snapshot=2)
+    table = UpsertTable(str(tmp_path), schema, ["key"], ["version"], live_folders=2)
     assert table.read(spark).isEmpty()
     batches = [
         [("a", 5, 1), ("a", 5, 2), ("a", 4, 0), (None, 1, 1)],
@@ -137,3 +139,24 @@ def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
     current = Counter(map(tuple, table.read(spark).collect()))
     assert current == Counter([("a", 5, 1), ("a", 5, 2), (None, 2, 7), ("b", 2, 9)])
     assert len(list(tmp_path.glob("*-snapshot"))) == 1
+
+
+def test_small_changes_to_a_large_table_are_merged_without_rewriting_it(spark, tmp_path):
+    table = UpsertTable(str(tmp_path), "key BIGINT, value BIGINT", ["key"], live_folders=3)
+    table.upsert(spark.range(100_000).selectExpr("id AS key", "abs(xxhash64(id)) AS value"), 0)
+    for batch_id in range(1, 7):
+        table.upsert(frame(spark, table.schema, [(batch_id % 4, -batch_id)]), batch_id)
+        assert len({path.rpartition("/")[0] for path in table.read(spark).inputFiles()}) <= 3
+    changed = dict(table.read(spark).where("value < 0").collect())
+    assert changed == {0: -4, 1: -5, 2: -6, 3: -3} and table.read(spark).count() == 100_000
+    assert not list(tmp_path.glob("*-snapshot"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_batch_reads_only_the_buckets_of_its_own_keys(spark):
+    table = Bucketed.store(spark.range(70).selectExpr("id", "-id AS fact"), ["id"])
+    [(bucket,)] = spark.range(5, 6).selectExpr(table.bucket).collect()
+    others = [path for path in table.frame.inputFiles() if f"_bucket={bucket}/" not in path]
+    for path in others:
+        Path(path.removeprefix("file://")).write_text("unreadable")
+    assert len(others) > 5 and table.rows_for(spark.range(5, 6)).frame.collect() == [(5, -5)]
