@@ -15,6 +15,26 @@ _QUERY_BATCH = 2048
 _SHEAR = 1e-7
 
 
+class Slack(NamedTuple):
+    """An answer may exceed the least distance ``d`` by ``min(share * d + constant, most)``."""
+
+    share: float = 0.0
+    constant: float = 0.0
+    most: float = 0.0
+
+    def reach(self, squared: np.ndarray) -> np.ndarray:
+        """Given squared distances found so far, those within which it pays to look further."""
+        if not self.most:
+            return squared
+        found = np.sqrt(squared)
+        needed = np.maximum((found - self.constant) / (1 + self.share), found - self.most)
+        return needed * np.abs(needed)
+
+
+EXACTLY = Slack()
+ROUGHLY = Slack(0.1, 0.005, 0.1)
+
+
 class Splits(NamedTuple):
     """The axis and threshold of every inner node. Node ``i`` has children ``2i`` and ``2i + 1``."""
 
@@ -53,7 +73,7 @@ class Boxes(NamedTuple):
         The bounds tighten on the way down, since no point of a box is beyond its far corner.
         """
         leaves, reach = self.lows.shape[1] // 2, reach.copy()
-        query = np.arange(len(reach))
+        query = np.flatnonzero(reach >= 0)
         node = np.ones_like(query)
         for _ in range(leaves.bit_length() - 1):
             query, node = query.repeat(2), (2 * node).repeat(2)
@@ -86,7 +106,7 @@ def partition(points: np.ndarray, depth: int) -> tuple[Splits, np.ndarray]:
 
 
 class KdTree:
-    """Exact nearest neighbours among a set of points."""
+    """Nearest neighbours among a set of points."""
 
     def __init__(self, points: np.ndarray) -> None:
         depth = (points.shape[1] // _LEAF_POINTS).bit_length()
@@ -94,16 +114,18 @@ class KdTree:
         self.leaves = points.take(self.members, 1)
         self.boxes = Boxes.above(self.leaves.min(2), self.leaves.max(2))
 
-    def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distance from each query to its nearest point, and that point's index."""
+    def nearest(self, queries: np.ndarray, slack: Slack = EXACTLY) -> tuple[np.ndarray, np.ndarray]:
+        """The distance from each query to its nearest point, up to the slack, and its index."""
         homes = self.splits.leaf_of(queries)
         distances, indexes, order = np.empty(len(homes)), np.empty_like(homes), np.argsort(homes)
         for start in range(0, len(homes), _QUERY_BATCH):
             part = order[start : start + _QUERY_BATCH]
             batch = queries.take(part, 1)
-            query, leaf = self.boxes.within_reach(batch, self._scan(batch, homes[part])[0])
-            squared, index = self._scan(batch.take(query, 1), leaf)
-            least = np.minimum.reduceat(squared, np.searchsorted(query, np.arange(len(part))))
+            least, indexes[part] = self._scan(batch, homes[part])
+            query, leaf = self.boxes.within_reach(batch, slack.reach(least))
+            away = leaf != homes[part][query]
+            query, (squared, index) = query[away], self._scan(batch[:, query[away]], leaf[away])
+            np.minimum.at(least, query, squared)
             best = squared == least[query]
             distances[part], indexes[part[query[best]]] = np.sqrt(least), index[best]
         return distances, indexes

@@ -21,7 +21,7 @@ from cohortsmith import defaults
 from cohortsmith.functions.sql import aggregate, derive, double, quote, quoted
 from cohortsmith.operators.copies import RISK_THRESHOLD, rate_risk
 from cohortsmith.operators.grouping import lookup, measure
-from cohortsmith.operators.kdtree import Boxes, KdTree, Splits, partition
+from cohortsmith.operators.kdtree import EXACTLY, Boxes, KdTree, Slack, Splits, partition
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.session import spread, task_rows
 from cohortsmith.storage import checkpoint
@@ -33,22 +33,16 @@ _SAMPLE_PER_REGION = 32
 
 
 def nearest_records(
-    pair: TablePair, real_key: str, synthetic_key: str, slack: float = 0.0
+    pair: TablePair, real_key: str, synthetic_key: str, slack: Slack = EXACTLY
 ) -> DataFrame:
     """``(synthetic_key, part, distance, nearest_id)``; the last two are null without real rows.
 
-    With a positive ``slack``, one real row stands in for all in its grid cell. The distance is
-    then the true distance to the row that is named, and at most ``slack`` above the least. The
-    number of rows to search among no longer grows with the real table.
+    With ``slack``, the search skips every leaf and region that could not improve an answer by more
+    than that. The distance is still the true distance to the row that is named.
     """
     real, synthetic, axes = _scaled(pair, real_key, synthetic_key)
-    if slack > 0:
-        point = f"min(struct(nearest_id, {', '.join(axes)}))"
-        cells = _grid_cells(axes, slack)
-        points = aggregate(derive(real, **cells), list(cells), point=point).select("point.*")
-    else:
-        points = aggregate(real, axes, nearest_id="min(nearest_id)")
-    return _search(points, spread(synthetic), axes)
+    points = aggregate(real, axes, nearest_id="min(nearest_id)")
+    return _search(points, spread(synthetic), axes, slack)
 
 
 def nearest_record_novelty(
@@ -74,7 +68,7 @@ def nearest_record_novelty(
     for block in blocks:
         around = derive(around, **{block: f"explode(sequence({block} - 1, {block} + 1))"})
     nearby = derive(real, **blocks).join(lookup(around.distinct()), list(blocks), "left_semi")
-    found = _search(aggregate(nearby, axes, nearest_id="min(nearest_id)"), strays, axes)
+    found = _search(aggregate(nearby, axes, nearest_id="min(nearest_id)"), strays, axes, EXACTLY)
 
     tagged = synthetic.selectExpr(quote(pair.by), "false AS novel").union(
         found.where(is_novel(radius)).selectExpr(quote(pair.by), "true")
@@ -115,7 +109,7 @@ def _floor(x: str, side: float) -> str:
     return f"floor(least(greatest({x} / {double(side)}, -1e15), 1e15))"
 
 
-def _search(points: DataFrame, queries: DataFrame, axes: list[str]) -> DataFrame:
+def _search(points: DataFrame, queries: DataFrame, axes: list[str], slack: Slack) -> DataFrame:
     """Replace the coordinates of each query by the ``distance`` and id of its nearest point."""
     points, is_small = measure(points)
     id_type = points.schema["nearest_id"].dataType.simpleString()
@@ -123,30 +117,34 @@ def _search(points: DataFrame, queries: DataFrame, axes: list[str]) -> DataFrame
     if points.isEmpty():
         return unanswered.drop(*axes)
     search = _search_broadcast if is_small else _search_regions
-    return search(points, unanswered, axes).drop(*axes)
+    return search(points, unanswered, axes, slack).drop(*axes)
 
 
-def _search_broadcast(points: DataFrame, queries: DataFrame, axes: list[str]) -> DataFrame:
+def _search_broadcast(
+    points: DataFrame, queries: DataFrame, axes: list[str], slack: Slack
+) -> DataFrame:
     shared = points.sparkSession.sparkContext.broadcast(points.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answer = _answerer(shared.value, axes)
+        answer = _answerer(shared.value, axes, slack)
         for batch in batches:
             yield from answer(pa.table(batch)).to_batches()
 
     return queries.mapInArrow(search, queries.schema)
 
 
-def _search_regions(points: DataFrame, queries: DataFrame, axes: list[str]) -> DataFrame:
+def _search_regions(
+    points: DataFrame, queries: DataFrame, axes: list[str], slack: Slack
+) -> DataFrame:
     splits = _region_splits(points, axes)
     placed = checkpoint(_with_region(points, splits, axes))
-    at_home = _search_by_region(placed, _with_region(queries, splits, axes), axes)
+    at_home = _search_by_region(placed, _with_region(queries, splits, axes), axes, slack)
     boxes = _region_boxes(placed, len(splits.axes), axes)
-    at_home = checkpoint(_with_rival_regions(at_home, boxes, axes))
+    at_home = checkpoint(_with_rival_regions(at_home, boxes, axes, slack))
 
     border = at_home.where("size(_rivals) > 0")
     visiting = derive(border, _region="explode(_rivals)").drop("_rivals")
-    answers = _search_by_region(placed, visiting, axes).unionByName(border.drop("_rivals"))
+    answers = _search_by_region(placed, visiting, axes, slack).unionByName(border.drop("_rivals"))
     identity = [name for name in queries.columns if name not in ("distance", "nearest_id")]
     best = aggregate(answers, identity, best="min(struct(distance, nearest_id))")
     settled = at_home.where("size(_rivals) = 0").drop("_region", "_rivals")
@@ -182,13 +180,15 @@ def _with_region(df: DataFrame, splits: Splits, axes: list[str]) -> DataFrame:
     return df.mapInArrow(place, derive(df, _region="bigint(NULL)").schema)
 
 
-def _with_rival_regions(answers: DataFrame, boxes: Boxes, axes: list[str]) -> DataFrame:
+def _with_rival_regions(
+    answers: DataFrame, boxes: Boxes, axes: list[str], slack: Slack
+) -> DataFrame:
     """Add ``_rivals``: the other regions that could hold a closer point than the one found."""
     shared = answers.sparkSession.sparkContext.broadcast(tuple(boxes))
 
     def add_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reach = np.square(batch["distance"].to_numpy()) * (1 + 1e-12)
+            reach = slack.reach(np.square(batch["distance"].to_numpy())) * (1 + 1e-12)
             query, region = Boxes(*shared.value).within_reach(_coordinates(batch, axes), reach)
             rival = (region != batch["_region"].to_numpy()[query]) & (reach[query] > 0)
             starts = np.searchsorted(query[rival], np.arange(len(batch) + 1))
@@ -197,7 +197,9 @@ def _with_rival_regions(answers: DataFrame, boxes: Boxes, axes: list[str]) -> Da
     return answers.mapInArrow(add_rivals, derive(answers, _rivals="array(bigint(NULL))").schema)
 
 
-def _search_by_region(points: DataFrame, queries: DataFrame, axes: list[str]) -> DataFrame:
+def _search_by_region(
+    points: DataFrame, queries: DataFrame, axes: list[str], slack: Slack
+) -> DataFrame:
     """Answer each query from the points of its ``_region``, salting the busy regions."""
     limit = task_rows(points.sparkSession)
     load = lookup(aggregate(queries, ["_region"], _tasks=f"ceil(count(*) / {limit})"))
@@ -206,14 +208,14 @@ def _search_by_region(points: DataFrame, queries: DataFrame, axes: list[str]) ->
     offered = derive(points.join(load, "_region"), _salt="explode(sequence(0L, _tasks - 1))")
 
     def search(questions: pa.Table, region: pa.Table) -> pa.Table:
-        return _answerer(region, axes)(questions)
+        return _answerer(region, axes, slack)(questions)
 
     offered = offered.selectExpr("_region AS _place", "_salt AS _copy", "nearest_id", *axes)
     groups = asked.groupBy("_region", "_salt").cogroup(offered.groupBy("_place", "_copy"))
     return groups.applyInArrow(search, asked.schema).drop("_salt")
 
 
-def _answerer(points: pa.Table, axes: list[str]) -> Callable[[pa.Table], pa.Table]:
+def _answerer(points: pa.Table, axes: list[str], slack: Slack) -> Callable[[pa.Table], pa.Table]:
     """A function that fills in ``distance`` and ``nearest_id`` from the given points."""
     tree = KdTree(_coordinates(points, axes)) if len(points) else None
 
@@ -221,7 +223,7 @@ def _answerer(points: pa.Table, axes: list[str]) -> Callable[[pa.Table], pa.Tabl
         columns = dict(zip(queries.column_names, queries.columns))
         if tree is None:
             return pa.table(columns | {"distance": np.full(len(queries), np.inf)})
-        distance, index = tree.nearest(_coordinates(queries, axes))
+        distance, index = tree.nearest(_coordinates(queries, axes), slack)
         found = {"distance": distance, "nearest_id": points["nearest_id"].take(index)}
         return pa.table(columns | found)
 

@@ -30,6 +30,7 @@ SCHEMAS = {
         "score_id BIGINT, patient_id BIGINT, trained_on STRING, scored_at TIMESTAMP_NTZ, "
         "score DOUBLE, label_value INT"
     ),
+    "training_members": "patient_id BIGINT, model STRING",
 }
 
 

@@ -1,7 +1,5 @@
 """The searches for copied and for nearest records, against brute force."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,8 +9,7 @@ from hypothesis.extra.numpy import arrays
 
 from cohortsmith.defaults import NUMBERS
 from cohortsmith.operators import copies, nearest
-from cohortsmith.operators.grouping import Measured
-from cohortsmith.operators.kdtree import KdTree, partition
+from cohortsmith.operators.kdtree import ROUGHLY, KdTree, partition
 from cohortsmith.operators.membership import membership_attack
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.plans import privacy
@@ -30,6 +27,7 @@ def least_distances(points, queries):
     return np.linalg.norm(np.asarray(queries)[:, None] - np.asarray(points), axis=2).min(1)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_the_tolerance_is_relative_to_the_synthetic_number(spark):
     real = frame(spark, "x DOUBLE, c STRING", [(101, "a"), (0, "a"), (-50, ""), (None, None)])
     cases = {
@@ -48,10 +46,8 @@ def test_the_tolerance_is_relative_to_the_synthetic_number(spark):
     rows = [(key, *case) for key, case in enumerate(cases)]
     pair = TablePair.align(real, frame(spark, "id INT, x DOUBLE, c STRING", rows))
     whole = copies.CopyIndex.build(pair.real, pair.kinds)
-    large = replace(whole, boxes=Measured(whole.boxes.frame, is_small=False))
-    for index in (whole, large.narrowed_to(pair.synthetic)):
+    for index in (whole, whole.for_batches()(pair.synthetic)):
         flagged = index.flag(pair.synthetic, ["id"])
-        assert index.boxes.is_small
         assert by_key(flagged, "id", "is_copy") == dict(enumerate(cases.values()))
 
 
@@ -66,13 +62,16 @@ def test_a_table_is_all_copies_of_itself(spark, names):
 
 
 @pytest.mark.usefixtures("either_size")
-def test_two_overlapping_clouds_of_near_copies(spark):
+@pytest.mark.parametrize("names", ["abcd", pytest.param("a", marks=pytest.mark.exhaustive)])
+def test_two_overlapping_clouds_of_near_copies(spark, names):
     rng = np.random.default_rng(3)
-    real = pd.DataFrame(rng.uniform(99, 101.5, (300, 4)), columns=list("abcd"))
-    synthetic = pd.DataFrame(rng.uniform(99, 103, (400, 4)), columns=list("abcd"))
+    real = pd.DataFrame(rng.uniform(99, 101.5, (300, len(names))), columns=list(names))
+    real[:60] = real[:60] / 5 + 79.25
+    synthetic = pd.DataFrame(rng.uniform(99, 103, (400, len(names))), columns=list(names))
+    synthetic[:100] = synthetic[:100] / 8 + 87.6
     gaps = np.abs(real.to_numpy()[:, None] - synthetic.to_numpy())
     matches = (gaps <= 0.01 * synthetic.to_numpy()).all(2)
-    runs = np.arange(400) % 90
+    runs = np.arange(400) % 90 * (np.arange(400) % 3 > 0)
     pair = TablePair.align(
         spark.createDataFrame(real.assign(person=range(300))),
         spark.createDataFrame(synthetic.assign(id=range(400), run=runs)),
@@ -126,14 +125,24 @@ def test_nearest_records_are_exact(spark, odd_dir):
     assert found.is_novel.equals(found.distance > 0.1)
 
 
-def test_approximate_records_are_within_the_slack(spark, small_dir):
-    real, synthetic = scaled_points(small_dir)
-    found = to_pandas(privacy.nearest_record_approx(spark, small_dir, slack=0.05))
+@pytest.mark.usefixtures("either_size")
+def test_approximate_records_are_within_the_slack(spark, odd_dir):
+    real, synthetic = scaled_points(odd_dir)
+    found = to_pandas(privacy.nearest_record_approx(spark, odd_dir))
     assert sorted(found.row_id) == sorted(synthetic.index)
     queries = synthetic.loc[found.row_id].to_numpy()
     named = real.loc[found.near_patient_id].to_numpy()
     assert np.allclose(found.distance, np.linalg.norm(queries - named, axis=1))
-    assert (found.distance <= least_distances(real, queries) + 0.05).all()
+    least = least_distances(real, queries)
+    assert (found.distance <= np.minimum(1.1 * least + 0.005, least + 0.1)).all()
+
+
+def test_the_slack_is_used_and_never_exceeded():
+    rng = np.random.default_rng(0)
+    points, queries = rng.random((3000, 3)), rng.normal(0.5, 1, (2000, 3))
+    found, least = KdTree(points.T).nearest(queries.T, ROUGHLY)[0], least_distances(points, queries)
+    assert (found <= np.minimum(1.1 * least + 0.005, least + 0.1)).all()
+    assert (found > least + 1e-9).mean() > 0.05
 
 
 def test_without_real_rows_everything_is_novel(spark, no_real_dir):
@@ -147,13 +156,30 @@ def test_distances_need_a_number(spark):
         nearest.nearest_records(TablePair.align(table, table), "c", "c")
 
 
-def test_the_membership_attack_exposes_copies_but_not_a_copula(spark, odd_dir):
-    rng = np.random.default_rng(5)
-    people = pd.DataFrame(rng.random((500, 2)), columns=["x", "y"]).reset_index()
+@pytest.mark.parametrize(
+    ("source", "copied", "clue"),
+    [("train", ["x", "y"], "numbers"), ("train", ["c"], "categories"), ("test", [*"xyc"], None)],
+)
+def test_the_attack_catches_copies_of_members_only(spark, source, copied, clue):
+    def population(seed):
+        rng = np.random.default_rng(seed)
+        columns = {"x": rng.random(500), "y": rng.random(500), "c": rng.integers(0, 10**5, 500)}
+        return pd.DataFrame(columns).astype({"c": str}).reset_index()
+
+    people, synthetic = population(5), population(6)
     people["split"] = np.where(people.index < 400, "train", "test")
-    table = spark.createDataFrame(people)
-    copied = membership_attack(table, "index", table.where("index < 200").drop("split"), "index")
-    [attack] = copied.collect()
-    assert (attack.members, attack.non_members, attack.is_leaking) == (400, 100, True)
-    assert attack.advantage == pytest.approx(0.5, abs=0.05)
+    taken = (people.split == source) & (people.index % 2 == 0)
+    synthetic.loc[taken, copied] = people.loc[taken, copied]
+    tables = [spark.createDataFrame(rows) for rows in (people, synthetic)]
+    [attack] = membership_attack(tables[0], "index", tables[1], "index").collect()
+    assert (attack.members, attack.non_members, attack.is_leaking) == (400, 100, bool(clue))
+    assert not clue or (attack.clue, attack.advantage) == (clue, pytest.approx(0.5, abs=0.05))
+
+
+def test_a_copula_gives_nobody_away(spark, odd_dir):
     assert not privacy.membership_inference(spark, odd_dir).first().is_leaking
+
+
+def test_the_delivered_model_that_copies_gives_its_members_away(spark, medium_dir):
+    verdicts = by_key(privacy.membership_by_model(spark, medium_dir), "model", "is_leaking")
+    assert len(verdicts) == 3 and verdicts["tvae"] and not verdicts["gaussian"]
