@@ -13,8 +13,12 @@ from tests.test_lost_executors import losing_shuffle_output
 
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, small_dir, tokenizer_dir, monkeypatch):
+    def remember(docs):
+        stored.append(settle(docs))
+        return stored[-1]
+
     stored = []
-    monkeypatch.setattr(corpus_pipeline, "settle", lambda df: stored.append(settle(df)) or stored[-1])
+    monkeypatch.setattr(corpus_pipeline, "settle", remember)
     with losing_shuffle_output(spark):
         pieces = to_pandas(corpus_pipeline.run(spark, small_dir))
     good, single, clean, masked = (by_key(docs, "doc_id", "text") for docs in stored[:4])

@@ -18,7 +18,7 @@ def vocabulary(tokenizer_dir):
 def count(vocabulary):
     fallback = [(f"<0x{byte:02X}>", min(vocabulary.values())) for byte in range(256)]
     tokenizer = Tokenizer(models.Unigram([("<unk>", 0), *fallback, *vocabulary.items()], 0, True))
-    return lambda text: sum(len(tokenizer.encode(SPACE + w)) for w in text.split(" ")) if text else 0
+    return lambda text: text and sum(len(tokenizer.encode(SPACE + w)) for w in text.split(" "))
 
 
 def test_the_stored_documents(spark, small_dir, count):
@@ -28,7 +28,8 @@ def test_the_stored_documents(spark, small_dir, count):
 
 def test_odd_rows(odd_docs, no_docs, vocabulary, count):
     rows = count_tokens(odd_docs, vocabulary).collect()
-    assert len(rows) == len(odd_rows()) and all(row.n_tokens == count(row.text) for row in rows)
+    assert len(rows) == len(odd_rows())
+    assert all(row.n_tokens == (count(row.text) or 0) for row in rows)
     assert count_tokens(no_docs, vocabulary).collect() == []
 
 

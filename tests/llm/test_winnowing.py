@@ -35,7 +35,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
 
 def test_likeness_and_the_written_form(spark, no_docs):
     text, unspaced = prose(0, 300), "".join(map(chr, range(0x4E00, 0x4E64)))
-    rows = [(text, text), (None, "?!"), (text, ""), (text, prose(1, 300)), (unspaced, unspaced[:50])]
+    rows = [(text, text), (None, "?!"), (text, ""), (text, prose(1, 300))]
+    rows.append((unspaced, unspaced[:50]))
     a, b = winnow("a"), winnow("b")
     pairs = frame(spark, "a STRING, b STRING", rows)
     alike, written = zip(*pairs.select(likeness(a, b), fingerprint_text(a)).collect())
