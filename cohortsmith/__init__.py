@@ -5,9 +5,11 @@ import sys
 from pyspark import cloudpickle
 
 from cohortsmith.generators.copula import GaussianCopula
+from cohortsmith.generators.layers import PUBLISHED_WIDTHS, Widths
 from cohortsmith.generators.neural import NeuralGenerator
 from cohortsmith.generators.store import GeneratorStore, load_model
 from cohortsmith.generators.training import TrainingSettings
+from cohortsmith.operators.audit import AuditMethods, ReleasePlan, audit_plans
 from cohortsmith.operators.cleaning import clean
 from cohortsmith.operators.copies import CopyIndex, privacy_risk
 from cohortsmith.operators.fairness import BiasAudit
@@ -15,13 +17,16 @@ from cohortsmith.operators.noise import LaplaceNoise
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.operators.quality import fidelity_ranking, quality_report
 from cohortsmith.operators.utility import ForestSettings, UtilityTest
+from cohortsmith.serving import serve_requests
 from cohortsmith.session import build_session
 from cohortsmith.sources.cohort import Cohort, load_cohort
 from cohortsmith.sources.csv_files import read_csv, write_release
-from cohortsmith.synthesis import Synthesis, SynthesisSettings
+from cohortsmith.synthesis import Synthesis, SynthesisSettings, synthesize_table
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 __all__ = [
+    "PUBLISHED_WIDTHS",
+    "AuditMethods",
     "BiasAudit",
     "Cohort",
     "CopyIndex",
@@ -30,11 +35,14 @@ __all__ = [
     "GeneratorStore",
     "LaplaceNoise",
     "NeuralGenerator",
+    "ReleasePlan",
     "Synthesis",
     "SynthesisSettings",
     "TablePair",
     "TrainingSettings",
     "UtilityTest",
+    "Widths",
+    "audit_plans",
     "build_session",
     "clean",
     "fidelity_ranking",
@@ -43,6 +51,8 @@ __all__ = [
     "privacy_risk",
     "quality_report",
     "read_csv",
+    "serve_requests",
+    "synthesize_table",
     "write_release",
 ]
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortsmith import defaults
 from cohortsmith.generators.store import MODELS
 from cohortsmith.generators.training import TrainingSettings
+from cohortsmith.operators.audit import PRIVACY_METHODS, QUALITY_METHODS, AuditMethods
 from cohortsmith.plans import (
     exploration,
     fairness,
@@ -77,6 +78,10 @@ def _synthesize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         rows=args.rows or None,
         epsilon=args.epsilon,
         columns=args.columns,
+        train_fraction=args.train_fraction,
+        noised=args.noised,
+        signed=args.signed,
+        methods=AuditMethods(args.quality_method, args.privacy_method),
         label=args.label,
         sensitive=args.sensitive,
         force_retrain=args.force_retrain,
@@ -112,6 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--rows", type=int, default=defaults.SAMPLE_ROWS, help="per model; 0 for cohort size")
     option("--epsilon", type=float, default=defaults.EPSILON, help="smaller means more noise")
     option("--columns", nargs="+", default=defaults.PATIENT_COLUMNS, help="patient columns to load")
+    option("--train-fraction", type=float, default=defaults.TRAIN_FRACTION)
+    option("--noised", nargs="*", help="columns to add noise to; all numbers if left out")
+    option("--signed", nargs="+", default=(), help="noised columns that may become negative")
+    option("--quality-method", choices=QUALITY_METHODS, default=QUALITY_METHODS[0])
+    option("--privacy-method", choices=PRIVACY_METHODS, default=PRIVACY_METHODS[0])
     option("--label", default=defaults.LABEL, help="the column that the audits predict")
     option("--sensitive", nargs="+", default=defaults.SENSITIVE, help="columns to audit for bias")
     option("--epochs", type=int, default=defaults.EPOCHS)

@@ -6,6 +6,7 @@ The operators work on any flat table; only the ready-made jobs assume these colu
 SEED = 42
 UNKNOWN = "Unknown"
 EPSILON = 1.0
+TRAIN_FRACTION = 0.8
 EPOCHS = 300
 BATCH_SIZE = 500
 SAMPLE_ROWS = 1000

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortsmith.functions.sql import aggregate, array, derive, quote, quoted, text
 from cohortsmith.operators.copies import RISK_THRESHOLD, CopyIndex, privacy_risk
 from cohortsmith.operators.fairness import BiasAudit
-from cohortsmith.operators.grouping import join_on, measure, sorted_totals
+from cohortsmith.operators.grouping import Measured, join_on, measure, sorted_totals
+from cohortsmith.operators.nearest import nearest_record_novelty
 from cohortsmith.operators.pair import TablePair
-from cohortsmith.operators.quality import quality_report
+from cohortsmith.operators.quality import js_quality, quality_report
 from cohortsmith.operators.shapes import column_shapes
 from cohortsmith.session import concurrently
 
+QUALITY_METHODS = ("quality_report", "js_quality")
+PRIVACY_METHODS = ("privacy_risk", "nearest_record_novelty")
+
 # The lines of a scorecard in order, each with a hint on how to read it.
 SCORECARD = {
     "overall": "Mean of shapes and trends; 1 is indistinguishable from the real table",
@@ -32,32 +37,110 @@ SCORECARD = {
 }
 
 
+@dataclass(frozen=True)
+class AuditMethods:
+    """How quality and privacy are scored.
+
+    ``quality_report`` looks at columns and their pairs, and ``js_quality`` at columns alone.
+    ``privacy_risk`` counts the rows that copy a real one, and ``nearest_record_novelty`` those
+    whose numbers lie near a real row's.
+    """
+
+    quality: str = QUALITY_METHODS[0]
+    privacy: str = PRIVACY_METHODS[0]
+
+    def __post_init__(self) -> None:
+        for chosen, known in ((self.quality, QUALITY_METHODS), (self.privacy, PRIVACY_METHODS)):
+            if chosen not in known:
+                raise ValueError(f"Unknown method {chosen!r}; choose one of {list(known)}")
+
+    def score_quality(self, pair: TablePair) -> DataFrame:
+        """Each part's ``shapes``, ``trends`` (null if not scored) and ``overall`` quality."""
+        if self.quality == "quality_report":
+            return quality_report(pair)
+        scores = ["overall AS shapes", "double(NULL) AS trends", "overall"]
+        return js_quality(pair).selectExpr(quote(pair.by), *scores)
+
+    def score_privacy(self, pair: TablePair, synthetic_key: Sequence[str]) -> DataFrame:
+        """Each part's ``synthetic_rows``, ``privacy_risk`` and ``status``."""
+        if self.privacy == "privacy_risk":
+            risk = privacy_risk(pair, synthetic_key)
+        else:
+            identity = f"struct({', '.join(quoted(synthetic_key))})"
+            real, synthetic = derive(pair.real, _id="0"), derive(pair.synthetic, _id=identity)
+            keyed = replace(pair, real=real, synthetic=synthetic)
+            risk = nearest_record_novelty(keyed, "_id", "_id")
+        return risk.select(quote(pair.by), "synthetic_rows", "privacy_risk", "status")
+
+
+@dataclass(frozen=True)
+class ReleasePlan:
+    """The columns that might be released, and the methods by which to audit that."""
+
+    columns: Sequence[str]
+    methods: AuditMethods = AuditMethods()
+
+
 def run_audits(
     pair: TablePair,
     synthetic_key: Sequence[str],
     label: str,
     sensitive: Sequence[str],
-    utility: Callable[[], DataFrame],
+    utility: Callable[[], DataFrame] | None = None,
+    methods: AuditMethods = AuditMethods(),
 ) -> DataFrame:
-    """Run the four audits side by side, into one row of all their figures per synthetic part.
+    """Run the audits side by side, into one row of all their figures per synthetic part.
 
     ``utility`` gives the accuracies and their gap per part, from new forests or existing scores.
+    Without it, that audit is left out.
     """
     accuracies = [quote(pair.by), "tstr_accuracy", "trtr_accuracy", "utility_gap"]
-    results = concurrently(
-        pair.real.sparkSession,
-        lambda: measure(privacy_risk(pair, synthetic_key)),
-        lambda: measure(quality_report(pair)),
+    audits: list[Callable[[], Measured]] = [
+        lambda: measure(methods.score_privacy(pair, synthetic_key)),
+        lambda: measure(methods.score_quality(pair)),
         lambda: measure(BiasAudit.of(pair, label, sensitive).summary()),
-        lambda: measure(utility().select(*accuracies)),
-    )
+    ]
+    if utility:
+        audits.append(lambda: measure(utility().select(*accuracies)))
+    first, *others = concurrently(pair.real.sparkSession, *audits)
+    names = {"quality_method": text(methods.quality), "privacy_method": text(methods.privacy)}
     return reduce(
         lambda figures, audit: join_on(figures, audit.as_lookup(), [pair.by], "left"),
-        results[1:],
-        results[0].frame,
+        others,
+        derive(first.frame, **names),
     )
 
 
+def audit_plans(
+    pair: TablePair,
+    synthetic_key: Sequence[str],
+    plans: Mapping[str, ReleasePlan],
+    label: str,
+    sensitive: Sequence[str],
+) -> DataFrame:
+    """The quality, privacy risk and bias of each part if only a plan's columns were released.
+
+    Withheld columns change nothing. A plan needs the label, but may lack sensitive columns.
+    """
+    if not plans:
+        raise ValueError("There is no plan to audit")
+
+    def audit(name: str, plan: ReleasePlan) -> DataFrame:
+        figures = run_audits(
+            pair.cut_to(plan.columns), synthetic_key, label, sensitive, methods=plan.methods
+        )
+        return figures.withColumn("plan", F.lit(name)).selectExpr(
+            *("plan", quote(pair.by), "synthetic_rows"),
+            *("quality_method", "overall AS quality"),
+            *("privacy_method", "privacy_risk", "status"),
+            f"{len(set(sensitive) & set(plan.columns))} AS sensitive_columns",
+            *("real_bias_score", "synthetic_bias_score", "bias_reduction_pct"),
+        )
+
+    steps = (partial(audit, name, plan) for name, plan in plans.items())
+    return reduce(DataFrame.union, concurrently(pair.real.sparkSession, *steps))
+
+
 def scorecard(audits: DataFrame, by: str) -> DataFrame:
     """The figures of :func:`run_audits` as ten explained lines per part."""
     lines = array(

@@ -14,8 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import rounded_ratio, wide
-from cohortsmith.functions.sql import aggregate, derive, double, quote, quoted
-from cohortsmith.operators.columns import category_values, require_columns
+from cohortsmith.functions.sql import (
+    aggregate,
+    all_of,
+    derive,
+    double,
+    literal_array,
+    quote,
+    quoted,
+)
+from cohortsmith.operators.columns import category_values, require_columns, select_present
 from cohortsmith.operators.grouping import Measured, attach, first_rows, join_on, lookup, measure
 from cohortsmith.operators.pair import IS_REAL, IS_SYNTHETIC, TablePair
 
@@ -81,9 +89,10 @@ class BiasAudit:
         """Compute the ratios of both sides in one pass.
 
         Unless ``positive`` is given, each side takes its own most frequent label as positive, so
-        the two may measure opposite outcomes.
+        the two may measure opposite outcomes. Sensitive columns that a side lacks are skipped.
         """
         tables = ["side", pair.by]
+        sensitive = select_present(pair.stacked(), sensitive).columns
         counts = measure(label_counts(pair.stacked(), label, sensitive, tables))
         ratios = measure(_ratios(counts, sensitive, tables, positive))
         return cls(ratios, _positive_classes(counts, tables, positive), tuple(sensitive), pair.by)
@@ -127,7 +136,7 @@ class BiasAudit:
         return rows.where("ratio IS NOT NULL")
 
     def _side_by_side(self) -> DataFrame:
-        attributes = F.explode(F.lit(list(self.sensitive))).alias("attribute")
+        attributes = F.explode(literal_array(self.sensitive)).alias("attribute")
         parts = lookup(self.parts.where(IS_SYNTHETIC).select(quote(self.by), attributes))
         real = self.ratios.frame.where(IS_REAL).drop(self.by).join(parts, "attribute")
         return aggregate(
@@ -150,7 +159,7 @@ def bias_scores(
 
 
 def _complete(sensitive: Sequence[str]) -> str:
-    return " AND ".join(f"{name} IS NOT NULL" for name in quoted(sensitive))
+    return all_of(f"{name} IS NOT NULL" for name in quoted(sensitive))
 
 
 def _commonest_labels(df: DataFrame, by: Sequence[str], weight: str) -> DataFrame:

@@ -56,6 +56,14 @@ class TablePair:
             by, synthetic = "model", derive(synthetic, model="'synthetic'")
         return cls(_typed(real, kinds), _typed(synthetic, kinds), kinds, by)
 
+    def cut_to(self, columns: Sequence[str]) -> TablePair:
+        """The pair without those of its common columns that are not listed."""
+        require_columns(self.real.select(*quoted(self.kinds.names)), columns, "pair")
+        withheld = [name for name in self.kinds.names if name not in columns]
+        real, synthetic = self.real.drop(*withheld), self.synthetic.drop(*withheld)
+        kinds = column_kinds(real, ignore=set(real.columns) - set(columns))
+        return TablePair(real, synthetic, kinds, self.by)
+
     def stacked(self, ids: tuple[str, str] | None = None) -> DataFrame:
         """Both sides in one table: ``side``, the part (null for real rows), the common columns.
 

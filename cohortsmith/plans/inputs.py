@@ -11,6 +11,7 @@ from cohortsmith.operators.confusion import decisions
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.sources.exports import Exports
 from cohortsmith.sources.tables import read_table
+from cohortsmith.storage import materialize
 
 IDS = ("patient_id", "row_id")
 
@@ -37,6 +38,15 @@ def patient_pair(spark: SparkSession, data_dir: str, by: str = "model") -> Table
     return TablePair.align(real, read_table(spark, data_dir, "synthetic_patients"), by)
 
 
+def customer_orders(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The ``keep`` columns and six facts of each order and its customer."""
+    orders, customer = (read_table(spark, data_dir, name) for name in ("orders", "customer"))
+    paired = orders.join(customer, orders.o_custkey == customer.c_custkey)
+    numbers = ("year(o_orderdate) AS order_year", "o_totalprice", "c_acctbal")
+    categories = ("o_orderstatus", "o_orderpriority", "c_mktsegment")
+    return materialize(paired.selectExpr(*keep, *numbers, *categories))
+
+
 def scored_decisions(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The usable classifier scores as yes-or-no decisions, each scoring once."""
     scores = read_table(spark, data_dir, "patient_scores")

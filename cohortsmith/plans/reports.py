@@ -2,16 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortsmith.defaults import LABEL, SENSITIVE
-from cohortsmith.generators.store import MODELS
+from cohortsmith.defaults import BATCH_SIZE, EPOCHS, LABEL, NUMBERS, PATIENT_COLUMNS, SENSITIVE
+from cohortsmith.generators.store import MODELS, GeneratorStore
+from cohortsmith.generators.training import TrainingSettings
 from cohortsmith.operators import audit
-from cohortsmith.plans.inputs import delivered_exports, patient_pair
+from cohortsmith.operators.audit import AuditMethods, ReleasePlan
+from cohortsmith.plans.inputs import customer_orders, delivered_exports, filled_rows, patient_pair
 from cohortsmith.plans.utility import ml_utility_test, utility_gap
-from cohortsmith.synthesis import Synthesis, SynthesisSettings
+from cohortsmith.serving import serve_requests
+from cohortsmith.sources.tables import read_table
+from cohortsmith.storage import new_folder
+from cohortsmith.synthesis import Synthesis, SynthesisSettings, synthesize_table
+
+RELEASE_PLANS = {
+    "no_origin": ReleasePlan(
+        [name for name in PATIENT_COLUMNS if name not in ("race", "ethnicity")],
+        AuditMethods("js_quality", "privacy_risk"),
+    ),
+    "billing": ReleasePlan(
+        ["gender", "race", "healthcare_expenses", "healthcare_coverage"],
+        AuditMethods("quality_report", "nearest_record_novelty"),
+    ),
+}
+ORDER_SETTINGS = SynthesisSettings(
+    rows=None,
+    train_fraction=0.7,
+    noised=("o_totalprice", "c_acctbal", "age"),
+    signed=("c_acctbal",),
+    methods=AuditMethods("js_quality", "nearest_record_novelty"),
+    label="o_orderstatus",
+    sensitive=("c_mktsegment", "race"),
+)
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +95,42 @@ def synthesis_report(
     """Study one synthesis from the real profile to the effect of noise, ending in a scorecard."""
     exports = delivered_exports(spark, data_dir)
     return Synthesis(spark, exports, settings, output_dir, store_dir).study()
+
+
+def audit_release_plans(
+    spark: SparkSession, data_dir: str, *, plans: Mapping[str, ReleasePlan] = RELEASE_PLANS
+) -> DataFrame:
+    """Audit what each model's rows would offer and reveal if only some columns were released."""
+    return audit.audit_plans(patient_pair(spark, data_dir), ["row_id"], plans, LABEL, SENSITIVE)
+
+
+def synthesize_own_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = "gaussian",
+    settings: SynthesisSettings = ORDER_SETTINGS,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Synthesize, noise, release and audit orders with their customers; return the release."""
+    orders = customer_orders(spark, data_dir, "o_orderkey")
+    return synthesize_table(orders, ["o_orderkey"], settings, model, output_dir, store_dir)
+
+
+def serve_sampling_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
+    force_retrain: bool = False,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Serve every listed run from the saved generators, each as a noised release of its own."""
+    store, settings = GeneratorStore(spark, store_dir), TrainingSettings(epochs, batch_size)
+    saved = store.fit_together(filled_rows(spark, data_dir), MODELS, settings, force_retrain)
+    generators = {model.name: model.generator for model in saved}
+    requests = read_table(spark, data_dir, "synthesis_runs")
+    return serve_requests(requests, generators, NUMBERS, output_dir or new_folder(spark, "served"))

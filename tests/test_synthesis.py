@@ -1,20 +1,26 @@
 """The end-to-end jobs, with short training."""
 
 from dataclasses import replace
+from functools import partial
 
+import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
 from cohortsmith.cli import main
 from cohortsmith.defaults import PATIENT_COLUMNS
+from cohortsmith.generators.copula import GaussianCopula
 from cohortsmith.generators.training import TrainingSettings
+from cohortsmith.operators.audit import AuditMethods
 from cohortsmith.operators.utility import ForestSettings
 from cohortsmith.plans import fairness_sql, generation, privacy_sql, quality_sql, reports
+from cohortsmith.serving import serve_requests
 from cohortsmith.sources.cohort import Cohort
 from cohortsmith.sources.csv_files import read_release
 from cohortsmith.sources.tables import RELEASE_SCHEMA
 from cohortsmith.synthesis import Synthesis, SynthesisSettings
-from tests.support import by_key, open_tables, to_pandas
+from tests.support import by_key, frame, ks_gap, open_tables, read_pandas, to_pandas, tv_gap
 
 QUICK = SynthesisSettings(
     training=TrainingSettings(epochs=12, batch_size=50), forest=ForestSettings(trees=5, depth=3)
@@ -125,3 +131,92 @@ def test_fitting_resumes_after_a_stop(spark, odd_dir):
 def test_a_bad_model_list_is_refused_before_any_work(spark, models):
     with pytest.raises(ValueError, match="Choose one or more"):
         Synthesis(spark, "a path that is never read").compare(models)
+
+
+def test_unusable_settings_are_refused():
+    for fraction in (0, 1, float("nan")):
+        with pytest.raises(ValueError, match="train fraction"):
+            SynthesisSettings(train_fraction=fraction)
+    with pytest.raises(ValueError, match="Unknown method"):
+        AuditMethods(privacy="js_quality")
+
+
+def test_an_own_table_is_released_by_its_own_settings(spark, small_dir, tmp_path):
+    settings = replace(reports.ORDER_SETTINGS, forest=QUICK.forest)
+    job = reports.synthesize_own_table(
+        spark, small_dir, settings=settings, output_dir=str(tmp_path)
+    )
+    rows, orders = to_pandas(job), read_pandas(small_dir, "orders")
+    real = orders.join(read_pandas(small_dir, "customer").set_index("c_custkey"), "o_custkey")
+    assert sorted(rows.sample_id) == list(range(1, 7 * len(real) // 10 + 1))
+    assert job.dtypes[1] == ("order_year", "int") and rows.notna().all().all()
+    assert ks_gap(rows.order_year, real.o_orderdate.dt.year) < 0.08
+    assert tv_gap(rows.c_mktsegment, real.c_mktsegment) < 0.08
+    for name, lowest in (("o_totalprice", 0), ("c_acctbal", None)):
+        noise = np.random.default_rng(0).laplace(0, 2 * np.ptp(real[name]), len(real))
+        assert ks_gap(rows[name], (real[name] + noise).clip(lowest)) < 0.11
+
+    written = to_pandas(read_release(spark, f"{tmp_path}/release-gaussian", job.schema[1:]))
+    assert sorted(written.c_acctbal) == sorted(rows.c_acctbal)
+    budget = pd.read_parquet(tmp_path / "reports" / "privacy_budget").set_index("column_name")
+    assert dict(budget.column_epsilon) == {"o_totalprice": 0.5, "c_acctbal": 0.5}
+    summary = pd.read_parquet(tmp_path / "reports" / "summary")
+    assert summary.quality_method[0] == "js_quality" and summary.trends.isna().all()
+    assert summary.privacy_method[0] == "nearest_record_novelty" and summary.real_bias_score[0] > 0
+
+
+def test_each_request_is_served_on_its_own_or_refused(spark, tmp_path):
+    def serve(rows):
+        requests = frame(spark, "run_id LONG, model STRING, n_samples LONG, epsilon DOUBLE", rows)
+        return to_pandas(serve_requests(requests, generators, ["x"], str(tmp_path)))
+
+    generators = {"m": GaussianCopula.fit(spark.range(500).selectExpr("id AS x", "-id AS y"))}
+    refused = [(5, "M", 1, 1), (6, "m", -1, 1), (7, "m", 1, 0), (8, "m", 1, float("nan"))]
+    first = serve([(-1, "m", None, None), (2, "m", 0, None), (3, "m", 9000, 1e6), *refused])
+    served = first.set_index(["run_id", "sample_id"]).sort_index()
+    sizes = {-1: 1000, 2: 1000, 3: 9000}
+    assert list(served.index) == [(run, n + 1) for run, size in sizes.items() for n in range(size)]
+    assert dict(served.epsilon[:, 1]) == {-1: 1, 2: 1, 3: 1e6}
+    assert (served.y[-1] == served.y[2]).mean() < 0.05
+    assert (served.x[2] == 0).mean() > 0.2 and (served.x[3] == 0).mean() < 0.01
+    reasons = pd.read_parquet(tmp_path / "refused_requests").sort_values("run_id").reason
+    assert list(reasons) == ["unknown_model", "negative_rows", *["unusable_epsilon"] * 2]
+
+    current = pd.concat([first[first.run_id != 2], serve([(2, "m", 7, 1)])])
+    written = to_pandas(read_release(spark, f"{tmp_path}/releases", "x DOUBLE, y BIGINT", "run_id"))
+    expected = sorted(zip(current.run_id.astype(str), current.x))
+    assert sorted(zip(written.run_id, written.x)) == expected
+
+
+def test_the_listed_runs_are_served_from_all_three_generators(spark, small_dir):
+    runs = read_pandas(small_dir, "synthesis_runs").fillna({"epsilon": 1, "n_samples": 0})
+    accepted = runs[runs.epsilon > 0].set_index(["run_id", "model", "epsilon"])
+    rows = to_pandas(reports.serve_sampling_requests(spark, small_dir, epochs=2))
+    sizes = rows.groupby(accepted.index.names).size()
+    assert dict(sizes) == dict(accepted.n_samples.replace(0, 1000))
+    assert list(rows.columns[4:]) == list(PATIENT_COLUMNS) and rows.notna().all().all()
+
+
+def audit_with_blanks(data_dir, kept, statement, unique=False):
+    """An audit by SQL, in which the columns that are not kept are null, or too varied to group."""
+    tables = duckdb.connect()
+    for table in ("patients", "synthetic_patients"):
+        rows = read_pandas(data_dir, table)
+        blank = rows.index.astype(str) if unique else None
+        for column in set(PATIENT_COLUMNS) - set(kept):
+            rows[column] = np.nan if column == "age" else pd.Series(blank, rows.index, "string")
+        tables.register(table, rows)
+    return tables.sql(statement).df().set_index("model").sort_index()
+
+
+def test_a_plan_is_audited_as_if_the_withheld_columns_were_not_there(spark, small_dir):
+    plans = to_pandas(reports.audit_release_plans(spark, small_dir)).set_index(["plan", "model"])
+    cases = [("billing", privacy_sql.PROXIMITY_RISK, 2), ("no_origin", privacy_sql.COPY_RISK, 1)]
+    for name, risk, sensitive_columns in cases:
+        own = plans.loc[name].sort_index()
+        audit = partial(audit_with_blanks, small_dir, reports.RELEASE_PLANS[name].columns)
+        assert own.privacy_risk.equals(audit(risk).privacy_risk)
+        bias = audit(fairness_sql.BIAS_SCORES, unique=True).iloc[:, -3:]
+        assert own[bias.columns].equals(bias)
+        assert set(own.sensitive_columns) == {sensitive_columns}
+    assert np.allclose(own.quality, audit(quality_sql.MEAN_FIDELITY).overall)
