@@ -65,7 +65,7 @@ class JaccardJoin:
 
     def representatives(self) -> DataFrame:
         """Each ``doc_id`` with its ``representative``: the smallest id with the same shingles."""
-        return self._members().selectExpr("doc_id", "node AS representative")
+        return self._members(self.nodes).selectExpr("doc_id", "node AS representative")
 
     def pairs(self) -> DataFrame:
         """Every link between representatives, as ``left_id < right_id`` and ``similarity``."""
@@ -82,16 +82,15 @@ class JaccardJoin:
         forests = settle(self.tiles.mapInArrow(partial(_forests, self.settings), schema))
         roots = component_roots(forests.where("root < node"))
         linked = aggregate(forests, ["node"], links="sum(links)").join(roots, "node", "left")
-        members = self._members().join(linked, "node", "left")
-        return members.selectExpr(
+        return self._members(self.nodes.join(linked, "node", "left")).selectExpr(
             "doc_id",
             "coalesce(root, node) AS class_id",
             "copies - 1 + coalesce(links, 0) AS n_links",
         )
 
-    def _members(self) -> DataFrame:
-        nodes = self.nodes.select("digest", "node", "copies").hint("shuffle_hash")
-        return self.signed.select("doc_id", "digest").join(nodes, "digest")
+    def _members(self, nodes: DataFrame) -> DataFrame:
+        """Each document with its node. As this is the last join, Spark can split its hot keys."""
+        return self.signed.select("doc_id", "digest").join(nodes.hint("shuffle_hash"), "digest")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
