@@ -114,7 +114,9 @@ def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
 
 def _ranked(stored: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """Number the pieces of each length from 0. A common length is sorted in several chunks."""
-    limit = task_rows(stored.sparkSession)
+    spark = stored.sparkSession
+    fair_share = sum(histogram.values()) // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(task_rows(spark), fair_share + 1)
     chunks = literal_array((histogram.get(n, 0) // limit + 1 for n in range(capacity + 1)), "long")
     share = F.col("draw") / 2.0**64 + 0.5
     chunked = stored.withColumn("chunk", F.floor(share * chunks[F.col("length").cast("int")]))
