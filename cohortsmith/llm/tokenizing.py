@@ -8,12 +8,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortsmith.llm.documents import text_of
-from cohortsmith.llm.words import as_binary, ranges, split_words, starts_of, text_slices
+from cohortsmith.llm.words import Words, as_binary, ranges, split_words, starts_of, text_slices
 from cohortsmith.session import spread
 
 SEQUENCE_LENGTH = 2048
@@ -24,8 +25,8 @@ _REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 256
 # A rare word that is put between words, to find their borders among the ids of one call.
 _SEPARATOR = "`"
-# Text on which a tokenizer shows whether white space has any effect beyond separating words.
-_PROBE = "A word,  a\tword\n\nand 12 words. "
+# Text on which a tokenizer shows whether it sees more than the words of :func:`_plain_words`.
+_PROBE = "A word,  a\tWord.\n\nAnd it's 12 words, etc. "
 
 
 def token_pieces(
@@ -69,15 +70,29 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
+def _plain_words(words: pa.Array) -> pa.Array:
+    """Words without the capital and the full stop or comma that their place in a sentence adds."""
+    is_capitalised = pc.match_substring_regex(words, "^[A-Z][a-z][^A-Z]*$")
+    lowered = pc.if_else(is_capitalised, pc.ascii_lower(words), words)
+    return pc.replace_substring_regex(lowered, "([a-z])([.,])$", r"\1 \2")
+
+
+def _spelled_out(words: Words, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ids and bounds of some texts, from those of the entries of their vocabulary."""
+    sizes = np.diff(bounds)[words.codes]
+    return ids[ranges(bounds[words.codes], sizes)], starts_of(sizes)[words.bounds]
+
+
 class _Encoder:
-    """A tokenizer that encodes each distinct word only once, if it treats words separately."""
+    """A tokenizer that encodes each distinct word only once, if it treats them separately."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
         self.separator = self._ids(_SEPARATOR)
-        apart = np.concatenate([self._ids(word) for word in _PROBE.split()])
+        plain = " ".join(_plain_words(pa.array(_PROBE.split())).to_pylist())
+        apart = np.concatenate([self._ids(word) for word in plain.split()])
         self.by_word = len(self.separator) == 1 and np.array_equal(apart, self._ids(_PROBE))
         self.known: dict[str, bytes] = {}
 
@@ -87,16 +102,16 @@ class _Encoder:
             each = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(each), starts_of([len(ids) for ids in each])
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        parts = split_words(_plain_words(words.vocabulary))
+        vocabulary = parts.vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
         for new in batched([w for w in vocabulary if w not in self.known], _WORDS_PER_CALL):
             self.known.update(zip(new, self._word_ids(new)))
         encoded = list(map(self.known.__getitem__, vocabulary))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        places = ranges(starts_of(sizes)[words.codes], sizes[words.codes])
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[places]
-        return ids, starts_of(sizes[words.codes])[words.bounds]
+        ids = np.frombuffer(b"".join(encoded), ID_TYPE)
+        return _spelled_out(words, *_spelled_out(parts, ids, starts_of(sizes)))
 
     def _word_ids(self, words: tuple[str, ...]) -> list[bytes]:
         ids = self._ids(f" {_SEPARATOR} ".join(words))
