@@ -70,12 +70,16 @@ class PiiDetector:
     def redact(self, docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
         """The same rows and columns, with each span of ``text`` replaced by a tag like ``[EMAIL]``.
 
-        Overlapping spans become one tag. A text without spans, also a null one, is unchanged.
+        Overlapping spans become one tag, and a column ``n_chars`` gets the new length. A row
+        without spans, also one with a null text, is unchanged.
         """
-        found = self._found(docs, whole_row(docs), confidence)
-        text = F.when(F.size("spans") > 0, _masked(F.col("text"), F.col("spans")))
-        row = F.col("row").withField("text", text.otherwise(F.col("row.text")))
-        return pin(found, redacted=row).select("redacted.*")
+        found, has_spans = self._found(docs, whole_row(docs), confidence), F.size("spans") > 0
+        masked = pin(found, masked=F.when(has_spans, _masked(F.col("text"), F.col("spans"))))
+        changed = F.col("row").withField("text", F.col("masked"))
+        if length_type := dict(docs.dtypes).get("n_chars"):
+            changed = changed.withField("n_chars", F.length("masked").cast(length_type))
+        rows = masked.select(F.when(has_spans, changed).otherwise(F.col("row")).alias("row"))
+        return rows.select("row.*")
 
     def _found(self, docs: DataFrame, row: Column, confidence: float) -> DataFrame:
         def is_likely(span: Column) -> Column:
