@@ -8,7 +8,6 @@ passes through every stage. A null text counts as an empty one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortsmith.llm import PiiDetector, drop_leaks, drop_near_duplicates, pack, token_pieces
 from cohortsmith.llm.documents import settle
@@ -35,9 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with tags in place of personal data and ``n_chars`` measured anew."""
-    masked = PiiDetector.fit(docs).redact(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with tags in place of personal data and ``n_chars`` to match."""
+    return PiiDetector.fit(docs).redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
