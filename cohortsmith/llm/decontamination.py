@@ -123,8 +123,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) ->
 
     rows = spread(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
     places = settle(_stretches(rows, shingles, lengths, settings))
-    stretches = places.select("stretch", "words", "hits", "n_starts").dropDuplicates(["stretch"])
-    candidates = _near_items(_windows(spread(stretches), lengths, settings), items, settings)
+    # Stretches are small but costly, so their partitions must not be merged by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = places.select("stretch", "words", "hits", "n_starts").repartition(tasks, "stretch")
+    stretches = stretches.dropDuplicates(["stretch"])
+    candidates = _near_items(_windows(stretches, lengths, settings), items, settings)
     verified = _verified(candidates, stretches, shingles, items.count(), settings)
 
     found = places.select(*_ROW, "stretch", "offset").join(lookup(verified), "stretch")
