@@ -9,7 +9,7 @@ from cohortsmith.llm.pii import PiiDetector
 from cohortsmith.llm.quality import QualityClassifier
 from cohortsmith.llm.sharding import Feistel, assign_shards, write_shards
 from cohortsmith.llm.substrings import RepeatGraph
-from cohortsmith.llm.token_counts import count_tokens, read_vocabulary
+from cohortsmith.llm.token_counts import count_tokens, pre_token_table, read_vocabulary
 from cohortsmith.llm.tokenizing import token_pieces
 from cohortsmith.llm.toxicity import ToxicityClassifier, calibrate, flag_toxic
 from cohortsmith.llm.winnowing import fingerprint_text, likeness, shared_positions, winnow
@@ -36,6 +36,7 @@ __all__ = [
     "likeness",
     "mark_leaks",
     "pack",
+    "pre_token_table",
     "read_vocabulary",
     "shared_positions",
     "token_pieces",

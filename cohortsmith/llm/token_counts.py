@@ -95,6 +95,29 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
     return spread(docs).select(*columns).select("row.*", "counts.*")
 
 
+def pre_token_table(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
+    """The terminals of the whole corpus's trie: each ``pre_token`` with its ``occurrences``.
+
+    A pre-token is given without its space, and has ``n_tokens`` and ``log_probability`` as in
+    :func:`count_tokens`. Every task takes a range of the sorted pre-tokens, and so a subtree.
+    """
+    filled = docs.where(text_of() != "")
+    words = filled.select(F.explode(F.split(text_of(), " ")).alias("pre_token"))
+    counted = words.groupBy("pre_token").agg(F.count("*").alias("occurrences"))
+    pieces = docs.sparkSession.sparkContext.broadcast(dict(vocabulary))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        advance = _piece_matcher(pieces.value)
+        for batch in batches:
+            trie = Trie.of(SPACE + word for word in batch["pre_token"].to_pylist())
+            columns = [*batch.columns, *_forward(trie, advance)]
+            yield pa.record_batch(columns, [*batch.column_names, *_FIELDS[1:]])
+
+    ordered = counted.repartitionByRange("pre_token").sortWithinPartitions("pre_token")
+    schema = "pre_token string, occurrences long, n_tokens long, log_probability double"
+    return ordered.mapInArrow(score, schema)
+
+
 def _count(texts: pa.Array, advance: Callable) -> pa.StructArray:
     parts = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
     coded = parts.flatten().dictionary_encode()

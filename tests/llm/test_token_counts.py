@@ -3,7 +3,7 @@
 import pytest
 from tokenizers import Tokenizer, models
 
-from cohortsmith.llm import count_tokens, jobs, read_vocabulary
+from cohortsmith.llm import count_tokens, jobs, pre_token_table, read_vocabulary
 from cohortsmith.llm.token_counts import SPACE, Trie
 from tests.llm.corpora import odd_rows, stored_texts, table
 from tests.support import by_key
@@ -33,6 +33,13 @@ def test_odd_rows(odd_docs, no_docs, vocabulary, count):
     assert count_tokens(no_docs, vocabulary).collect() == []
 
 
+def test_the_terminals_of_the_corpus_add_up_to_its_tokens(odd_docs, vocabulary, count):
+    terminals = pre_token_table(odd_docs, vocabulary).collect()
+    total = sum(count(text) or 0 for _, text in odd_rows())
+    assert sum(row.occurrences * row.n_tokens for row in terminals) == total
+    assert [row[1:3] for row in terminals if row.pre_token == "again"] == [(500, 1)]
+
+
 def test_the_likeliest_segmentation_wins_and_the_longer_piece_on_a_tie(spark):
     vocabulary = {SPACE: -1.0, "a": -1.0, "b": -1.0, "ab": -5.0, "bb": -2.0}
     counted = count_tokens(table(spark, enumerate(["ab", "bb", "é", "a  b"])), vocabulary)
