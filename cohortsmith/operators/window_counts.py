@@ -54,7 +54,7 @@ def _count(points: pa.Table, windows: pa.Table, axes: dict[str, str], tolerance:
     firsts = np.flatnonzero(np.diff(run, prepend=0))
     is_new = pc.and_not(pc.is_valid(windows["_run"]), windows["_counted"]).to_numpy()[firsts]
     copies = windows["_n"].to_numpy()
-    rows = sum(n * _bit_totals(inside[copies == n], len(points)) for n in np.unique(copies))
+    rows = sum(n * _bit_totals(inside[copies == n], len(points)) for n in np.union1d(copies, 1))
     runs = _bit_totals(np.bitwise_or.reduceat(inside, firsts)[is_new], len(points))
     return points.append_column("rows", pa.array(rows)).append_column("runs", pa.array(runs))
 
