@@ -41,7 +41,7 @@ class JoinSettings:
 
     width: int = 5
     threshold: float = 0.8
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
     block_rows: int = 1024
     block_bytes: int = 4 * 2**20
 
