@@ -15,7 +15,7 @@ from cohortsmith.operators.fairness import BiasAudit
 from cohortsmith.operators.grouping import Measured, join_on, measure, sorted_totals
 from cohortsmith.operators.nearest import nearest_record_novelty
 from cohortsmith.operators.pair import TablePair
-from cohortsmith.operators.quality import js_quality, quality_report
+from cohortsmith.operators.quality import QualityAudit, fidelity_ranking, js_quality
 from cohortsmith.operators.shapes import column_shapes
 from cohortsmith.session import concurrently
 
@@ -36,6 +36,9 @@ SCORECARD = {
     "bias_reduction_pct": "Percent by which the synthetic rows are closer to parity",
 }
 
+# Stores the table that a function builds, under a name.
+Reporter = Callable[[str, Callable[[], DataFrame]], object]
+
 
 @dataclass(frozen=True)
 class AuditMethods:
@@ -54,10 +57,13 @@ class AuditMethods:
             if chosen not in known:
                 raise ValueError(f"Unknown method {chosen!r}; choose one of {list(known)}")
 
-    def score_quality(self, pair: TablePair) -> DataFrame:
+    def score_quality(self, pair: TablePair, report: Reporter | None = None) -> DataFrame:
         """Each part's ``shapes``, ``trends`` (null if not scored) and ``overall`` quality."""
-        if self.quality == "quality_report":
-            return quality_report(pair)
+        counted = QualityAudit.of(pair) if self.quality == "quality_report" else None
+        if report:
+            report("fidelity", counted.fidelity if counted else partial(fidelity_ranking, pair))
+        if counted:
+            return counted.report()
         scores = ["overall AS shapes", "double(NULL) AS trends", "overall"]
         return js_quality(pair).selectExpr(quote(pair.by), *scores)
 
@@ -88,17 +94,26 @@ def run_audits(
     sensitive: Sequence[str],
     utility: Callable[[], DataFrame] | None = None,
     methods: AuditMethods = AuditMethods(),
+    report: Reporter | None = None,
 ) -> DataFrame:
     """Run the audits side by side, into one row of all their figures per synthetic part.
 
     ``utility`` gives the accuracies and their gap per part, from new forests or existing scores.
-    Without it, that audit is left out.
+    Without it, that audit is left out. ``report`` is handed the ``fidelity`` of each column and the
+    most ``biased_groups``, which follow from the same counts.
     """
+
+    def bias() -> Measured:
+        audit = BiasAudit.of(pair, label, sensitive)
+        if report:
+            report("biased_groups", audit.top_groups)
+        return measure(audit.summary())
+
     accuracies = [quote(pair.by), "tstr_accuracy", "trtr_accuracy", "utility_gap"]
-    audits: list[Callable[[], Measured]] = [
+    audits = [
         lambda: measure(methods.score_privacy(pair, synthetic_key)),
-        lambda: measure(methods.score_quality(pair)),
-        lambda: measure(BiasAudit.of(pair, label, sensitive).summary()),
+        lambda: measure(methods.score_quality(pair, report)),
+        bias,
     ]
     if utility:
         audits.append(lambda: measure(utility().select(*accuracies)))

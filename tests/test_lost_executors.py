@@ -33,17 +33,21 @@ def losing_shuffle_output(spark):
         saboteur.join()
 
 
-@pytest.mark.exhaustive
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "job",
     [
-        files.load_cohort,
         preparation.stratified_split,
         exploration.distinct_values,
-        generation.balanced_batches,
-        privacy.privacy_risk,
-        quality.ks_complement,
+        *(
+            pytest.param(job, marks=pytest.mark.exhaustive)
+            for job in (
+                files.load_cohort,
+                generation.balanced_batches,
+                privacy.privacy_risk,
+                quality.ks_complement,
+            )
+        ),
     ],
 )
 def test_the_result_is_the_same(spark, odd_dir, job):
