@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortsmith.llm.arrays import indices, let, scan, word_hashes
+from cohortsmith.llm.arrays import indices, let, word_hashes
 
 GRAM_WORDS = 4
 WINDOW_GRAMS = 8
 
+_GRAMS_PER_LANE = 16
+
 
 def winnow(text: Column | str, k: int = GRAM_WORDS, window: int = WINDOW_GRAMS) -> Column:
     """The fingerprint of a text: an array of ``(position, hash)``, in the order of the text.
@@ -28,17 +30,24 @@ def winnow(text: Column | str, k: int = GRAM_WORDS, window: int = WINDOW_GRAMS)
     if not 0 < k < 64 or window < 1:
         raise ValueError("k must be between 1 and 63, and the window at least 1")
 
-    def select(grams: Column) -> Column:
-        def rightmost_minimum(start: Column) -> Column:
-            return start + let(F.slice(grams, start + 1, window), _last_minimum)
+    def select(grams: Column, minima: Column) -> Column:
+        def picks_anew(start: Column) -> Column:
+            is_unchanged = minima[start].eqNullSafe(F.get(minima, start - 1))
+            return ~is_unchanged | (F.get(grams, start + (window - 1)) == minima[start])
+
+        def pick(start: Column) -> Column:
+            backwards = F.reverse(F.slice(grams, start + 1, window))
+            end = F.least(start + window, F.size(grams))
+            position = end - F.array_position(backwards, minima[start]).cast("int")
+            return F.struct(position.alias("position"), minima[start].alias("hash"))
 
         windows = indices(_at_least_one(F.size(grams), window))
-        positions = F.array_distinct(F.transform(windows, rightmost_minimum))
-        return F.transform(
-            positions, lambda at: F.struct(at.alias("position"), grams[at].alias("hash"))
-        )
+        return F.transform(F.filter(windows, picks_anew), pick)
 
-    return let(let(word_hashes(text), lambda words: _rolling_hashes(words, k)), select)
+    return let(
+        let(word_hashes(text), lambda words: _rolling_hashes(words, k)),
+        lambda grams: let(_window_minima(grams, window), lambda minima: select(grams, minima)),
+    )
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -81,25 +90,49 @@ def fingerprint_text(fingerprint: Column) -> Column:
 
 
 def _rolling_hashes(words: Column, k: int) -> Column:
-    """The cyclic-polynomial hash of each gram, each rolled on from the one before."""
+    """The cyclic-polynomial hash of each gram, rolled on from the one before.
+
+    The text is cut into short lanes that roll side by side, which spares an array per gram.
+    """
 
     def push(state: Column, word: Column) -> Column:
         return _rotated(state, 1).bitwiseXOR(word)
 
-    def roll(state: Column, leaving: Column) -> Column:
-        return push(state, words[leaving + k]).bitwiseXOR(_rotated(words[leaving], k))
+    def first(start: Column) -> Column:
+        return F.aggregate(F.slice(words, start + 1, k), F.lit(0).cast("long"), push)
+
+    def roll_all(steps: Column, step: Column) -> Column:
+        def roll(state: Column, lane: Column) -> Column:
+            at = lane * _GRAMS_PER_LANE + step
+            return push(state, F.get(words, at + k)).bitwiseXOR(_rotated(F.get(words, at), k))
 
-    first = F.aggregate(F.slice(words, 1, k), F.lit(0).cast("long"), push)
-    rolled = scan(indices(F.size(words) - k), first, roll)
-    return F.when(F.size(words) > 0, rolled).otherwise(words)
+        return F.concat(steps, F.array(F.transform(steps[step], roll)))
+
+    def in_order(steps: Column) -> Column:
+        def gram(at: Column) -> Column:
+            return steps[at % _GRAMS_PER_LANE][(at / _GRAMS_PER_LANE).cast("int")]
+
+        return F.transform(indices(_at_least_one(F.size(words), k)), gram)
+
+    starts = F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_GRAMS_PER_LANE)), first)
+    steps = F.aggregate(indices(F.lit(_GRAMS_PER_LANE - 1)), F.array(starts), roll_all)
+    return let(steps, in_order)
 
 
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
 
-def _last_minimum(values: Column) -> Column:
-    return F.size(values) - F.array_position(F.reverse(values), F.array_min(values)).cast("int")
+def _window_minima(values: Column, width: int) -> Column:
+    """At each place, the least of up to ``width`` values from there on, from two half windows."""
+    if width == 1:
+        return values
+
+    def joined(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda a, b: F.when(b < a, b).otherwise(a))
+
+    return let(_window_minima(values, width - width // 2), joined)
 
 
 def _at_least_one(size: Column, width: int) -> Column:
