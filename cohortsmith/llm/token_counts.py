@@ -119,13 +119,14 @@ def pre_token_table(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFra
 
 
 def _count(texts: pa.Array, advance: Callable) -> pa.StructArray:
-    parts = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+    filled = np.flatnonzero(pc.binary_length(texts).to_numpy())
+    parts = pc.split_pattern(texts.take(filled), " ")
     coded = parts.flatten().dictionary_encode()
     order = pc.sort_indices(coded.dictionary).to_numpy()
     distinct = coded.dictionary.take(order).to_numpy(zero_copy_only=False)
     terminals = np.empty((2, len(order)))
     terminals[:, order] = _forward(Trie.of(SPACE + word for word in distinct), advance)
-    owner, codes = pc.list_parent_indices(parts).to_numpy(), coded.indices.to_numpy()
+    owner, codes = filled[pc.list_parent_indices(parts).to_numpy()], coded.indices.to_numpy()
     tokens, score = (np.bincount(owner, values[codes], len(texts)) for values in terminals)
     totals = [np.bincount(owner, minlength=len(texts)), tokens.astype(int), score.astype(float)]
     return pa.StructArray.from_arrays(totals, _FIELDS)

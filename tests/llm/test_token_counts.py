@@ -3,7 +3,7 @@
 import pytest
 from tokenizers import Tokenizer, models
 
-from cohortsmith.llm import count_tokens, jobs, pre_token_table, read_vocabulary
+from cohortsmith.llm import count_tokens, jobs, pre_token_table, read_vocabulary, token_counts
 from cohortsmith.llm.token_counts import SPACE, Trie
 from tests.llm.corpora import odd_rows, stored_texts, table
 from tests.support import by_key
@@ -21,7 +21,9 @@ def count(vocabulary):
     return lambda text: text and sum(len(tokenizer.encode(SPACE + w)) for w in text.split(" "))
 
 
-def test_the_stored_documents(spark, small_dir, count):
+@pytest.mark.parametrize("bytes_per_trie", [2**24, 5000])
+def test_the_stored_documents(spark, small_dir, count, monkeypatch, bytes_per_trie):
+    monkeypatch.setattr(token_counts, "_BYTES_PER_TRIE", bytes_per_trie)
     expected = {doc_id: count(text) for doc_id, text in stored_texts(small_dir).items()}
     assert by_key(jobs.token_counts(spark, small_dir), "doc_id", "n_tokens") == expected
 
