@@ -25,6 +25,8 @@ from cohortsmith.functions.sql import (
 from cohortsmith.session import small_bytes, task_rows
 from cohortsmith.storage import checkpoint, checkpoint_bytes, materialize
 
+_SAMPLED_ROWS_PER_TASK = 100
+
 
 class Measured(NamedTuple):
     """A table that has been computed once, and whether it turned out to be small."""
@@ -97,10 +99,8 @@ def join_skewed(
     Small facts are broadcast. Otherwise the rows of a crowded key are dealt to as many tasks as
     they need, by the partition that they come from, and each gets a copy of the key's facts.
     """
-    right = facts.as_lookup()
-    if not facts.is_small:
-        loads = aggregate(rows, keys, _salts=f"ceil(count(*) / {task_rows(rows.sparkSession)})")
-        crowded = lookup(loads.where("_salts > 1"))
+    right, crowded = facts.as_lookup(), None if facts.is_small else _crowded_keys(rows, keys)
+    if crowded is not None:
         rows, right = (
             derive(join_on(side, crowded, keys, "left"), _salt=salt).drop("_salts")
             for side, salt in (
@@ -112,6 +112,15 @@ def join_skewed(
     return join_on(rows, right, keys, how, also).drop("_salt")
 
 
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A lookup of the keys that need several ``_salts``, if any. A sample is enough to tell."""
+    limit = task_rows(rows.sparkSession)
+    seen = min(limit, _SAMPLED_ROWS_PER_TASK)
+    loads = aggregate(rows.sample(seen / limit, 0), keys, _salts=f"ceil(count(*) / {seen})")
+    crowded = measure(loads.where("_salts > 1"))
+    return None if crowded.frame.isEmpty() else crowded.as_lookup()
+
+
 class Bucketed(NamedTuple):
     """A table stored in folders by a hash of its keys, so that a few keys cost a few folders."""
 

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortsmith import storage
-from cohortsmith.operators.grouping import lookup
+from cohortsmith.operators.grouping import join_skewed, lookup, measure
 from cohortsmith.plans import exploration, fairness, files, preparation, privacy, quality
 
 
@@ -57,6 +57,15 @@ def test_only_measured_small_tables_are_broadcast(spark, capsys):
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_crowded_key_is_joined_under_several_salts(spark, capsys):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    joined = join_skewed(rows, measure(spark.range(400).selectExpr("id key", "-id fact")), ["key"])
+    assert sorted(joined.collect()) == [(i, i % 2 * i, -(i % 2) * i) for i in range(400)]
+    joined.explain()
+    assert "_salt" in capsys.readouterr().out
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert storage.shared_folder(spark) == shared
