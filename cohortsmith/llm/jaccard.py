@@ -9,6 +9,11 @@
 
 Candidate pairs never become rows. For classes, neither do links: a task hands on only link counts
 and a spanning forest.
+
+A crowd of near copies is not compared pair by pair. Each node of a crowded bucket is first
+verified against one centre, and those close to it form its *circle*. Jaccard distance is a metric,
+so all nodes within half the allowed distance of a centre are linked to each other, and their links
+are counted in bulk. Only pairs that no circle holds go through the tiles.
 """
 
 from __future__ import annotations
@@ -25,12 +30,20 @@ from pyspark.sql import DataFrame
 from cohortsmith.functions.sql import aggregate, derive
 from cohortsmith.llm.components import component_roots
 from cohortsmith.llm.documents import identified_texts, one_row_per_id, settle
-from cohortsmith.llm.minhash import BAND_BYTES, JoinSettings, likely_pairs, sign, verified_pairs
+from cohortsmith.llm.minhash import (
+    BAND_BYTES,
+    JoinSettings,
+    likely_pairs,
+    sign,
+    similarities_to_first,
+    verified_pairs,
+)
 from cohortsmith.llm.words import text_slices
-from cohortsmith.operators.grouping import join_on, lookup
+from cohortsmith.operators.grouping import join_on, lookup, measure
 
-_TILE = ["band", "key", "low", "high"]
-_MEMBER = ["on_right", "node", "copies", "signature"]
+_BUCKET = ["band", "key"]
+_TILE = [*_BUCKET, "low", "high"]
+_MEMBER = ["on_right", "node", "centre", "copies", "signature"]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -45,23 +58,25 @@ class JaccardJoin:
     their greatest text, and other columns are ignored. An empty table gives empty results.
     """
 
+    texts: DataFrame
     signed: DataFrame
     nodes: DataFrame
-    tiles: DataFrame
+    buckets: DataFrame
     settings: JoinSettings
 
     @classmethod
     def of(cls, docs: DataFrame, settings: JoinSettings = JoinSettings()) -> JaccardJoin:
-        """Sign all documents and lay out the tiles."""
+        """Sign all documents and find the buckets that several nodes share."""
         texts = identified_texts(docs)
         schema = "doc_id long, bytes long, digest binary, signature binary"
         signed = settle(texts.mapInArrow(partial(_signed, settings), schema))
-        facts = {"node": "min(doc_id)", "copies": "count(*)", "bytes": "max(bytes)"}
+        load = f"greatest(max(bytes), {-(-settings.block_bytes // settings.block_rows)})"
+        facts = {"node": "min(doc_id)", "copies": "count(*)", "load": load}
         nodes = settle(aggregate(signed, ["digest", "signature"], **facts))
-        seats = _seats(nodes, settings)
-        likely = _tiles(seats).mapInArrow(partial(_likely_seats, settings), seats.schema)
-        with_texts = texts.toDF("node", "text").join(likely.hint("shuffle_hash"), "node")
-        return cls(signed, nodes, _tiles(with_texts, "text"), settings)
+        is_crowded = f"sum(load) > {settings.block_bytes}"
+        facts = {"size": "count(*)", "leader": "min(node)", "is_crowded": is_crowded}
+        buckets = settle(aggregate(_keyed(nodes, settings), _BUCKET, **facts).where("size > 1"))
+        return cls(texts.toDF("node", "text"), signed, nodes, buckets, settings)
 
     def representatives(self) -> DataFrame:
         """Each ``doc_id`` with its ``representative``: the smallest id with the same shingles."""
@@ -69,8 +84,9 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives, as ``left_id < right_id`` and ``similarity``."""
+        no_circles = self.nodes.selectExpr("node", "node AS centre").where("false")
         schema = "left_id long, right_id long, similarity double"
-        return self.tiles.mapInArrow(partial(_pairs, self.settings), schema)
+        return self.tiles(no_circles).mapInArrow(partial(_pairs, self.settings), schema)
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with its ``class_id`` and ``n_links``.
@@ -78,15 +94,92 @@ class JaccardJoin:
         The class is named by the smallest id that links lead to. ``n_links`` counts the other
         documents that reach the threshold with this one, its exact copies included.
         """
-        schema = "node long, root long, links long"
-        forests = settle(self.tiles.mapInArrow(partial(_forests, self.settings), schema))
-        roots = component_roots(forests.where("root < node"))
-        linked = aggregate(forests, ["node"], links="sum(links)").join(roots, "node", "left")
-        return self._members(self.nodes.join(linked, "node", "left")).selectExpr(
-            "doc_id",
-            "coalesce(root, node) AS class_id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
+        circles = self.circles((1 + self.settings.threshold) / 2)
+        sizes = lookup(aggregate(circles, ["centre"], in_circle="sum(copies)"))
+        circled = circles.join(sizes, "centre").select("node", "in_circle")
+        forests = self._forests(circles)
+        linked = aggregate(forests, ["node"], links="sum(links)")
+        nodes = self._with_class(circles, forests).join(linked, "node", "left")
+        return self._members(nodes.join(circled, "node", "left")).selectExpr(
+            "doc_id", "class_id", "coalesce(in_circle, copies) - 1 + coalesce(links, 0) AS n_links"
+        )
+
+    def class_ids(self) -> DataFrame:
+        """The :meth:`classes` without link counts, for which circles may be twice as wide."""
+        circles = self.circles(self.settings.threshold)
+        nodes = self._with_class(circles, self._forests(circles))
+        return self._members(nodes).select("doc_id", "class_id")
+
+    def circles(self, similarity: float) -> DataFrame:
+        """Each ``node`` of a crowded bucket with its ``copies`` and the ``centre`` of its circle.
+
+        That is the smallest node of its crowded buckets if the two are more alike than
+        ``similarity``, and otherwise the node itself. A centre's text visits each block of nodes.
+        """
+        crowded = self._in_crowds(self.nodes)
+        led = settle(aggregate(crowded, ["node", "copies", "load"], centre="min(leader)"))
+        sizes = measure(aggregate(led, ["centre"], blocks=self._blocks("sum(load)")))
+        members = led.join(sizes.as_lookup(), "centre").selectExpr(
+            "centre", "pmod(xxhash64(node), blocks) AS block", "true AS follows", "node", "copies"
+        )
+        visits = ["centre", "explode(sequence(0, blocks - 1))", "false", "centre AS node", "0L"]
+        seats = self.texts.join(lookup(members.union(sizes.frame.selectExpr(*visits))), "node")
+        blocks = _listed(seats, ["centre", "block"], ["follows", "node", "copies", "text"])
+        schema = "node long, centre long, copies long"
+        return settle(blocks.mapInArrow(partial(_circled, self.settings, similarity), schema))
+
+    def tiles(self, circles: DataFrame) -> DataFrame:
+        """Each tile's ``members`` that have a likely pair outside the circles, with their texts.
+
+        A tile has at most two blocks of members, listed left before right.
+        """
+        seats = self._seats(circles)
+        unpruned = _listed(seats, _TILE, _MEMBER)
+        likely = unpruned.mapInArrow(partial(_likely_seats, self.settings), seats.schema)
+        with_texts = self.texts.join(likely.hint("shuffle_hash"), "node")
+        return _listed(with_texts, _TILE, [*_MEMBER, "text"])
+
+    def _seats(self, circles: DataFrame) -> DataFrame:
+        """One row for each node and tile in which it has candidates.
+
+        The ``main`` circle of a crowded bucket fills the last blocks, which never face each other.
+        """
+        circled = self.nodes.join(lookup(circles.select("node", "centre")), "node", "left")
+        nodes = derive(circled, centre="coalesce(centre, node)")
+        crowded = aggregate(
+            aggregate(self._in_crowds(nodes), [*_BUCKET, "centre"], load="sum(load)"),
+            _BUCKET,
+            main="max_by(centre, struct(load, centre))",
+            inside=self._blocks("max(load)"),
+            outside=self._blocks("sum(load) - max(load)"),
         )
+        roomy = self.buckets.where("NOT is_crowded").selectExpr(*_BUCKET, "NULL", "0L", "1L")
+        layouts = settle(crowded.where("outside > 0")).union(roomy).hint("shuffle_hash")
+        placed = _keyed(self.nodes, self.settings).select("node", *_BUCKET).join(layouts, _BUCKET)
+        block = "pmod(xxhash64(node), if(centre = main, inside, outside))"
+        facing = placed.join(nodes.hint("shuffle_hash"), "node").selectExpr(
+            "*",
+            f"if(centre = main, outside, 0) + {block} AS own",
+            "explode(sequence(0, outside + if(centre = main, 0, inside) - 1)) AS other",
+        )
+        sides = {"low": "least(own, other)", "high": "greatest(own, other)"}
+        return derive(facing, **sides, on_right="own > other").select(*_TILE, *_MEMBER)
+
+    def _in_crowds(self, nodes: DataFrame) -> DataFrame:
+        crowded = lookup(self.buckets.where("is_crowded"))
+        return _keyed(nodes, self.settings).join(crowded, _BUCKET)
+
+    def _blocks(self, load: str) -> str:
+        return f"ceil(({load}) / {self.settings.block_bytes})"
+
+    def _forests(self, circles: DataFrame) -> DataFrame:
+        schema = "node long, root long, links long"
+        return settle(self.tiles(circles).mapInArrow(partial(_forests, self.settings), schema))
+
+    def _with_class(self, circles: DataFrame, forests: DataFrame) -> DataFrame:
+        edges = forests.select("node", "root").union(circles.select("node", "centre"))
+        rooted = self.nodes.join(component_roots(edges.where("root < node")), "node", "left")
+        return derive(rooted, class_id="coalesce(root, node)")
 
     def _members(self, nodes: DataFrame) -> DataFrame:
         """Each document with its node. As this is the last join, Spark can split its hot keys."""
@@ -95,32 +188,20 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The row with the smallest id of each class of :class:`JaccardJoin`, with all its columns."""
-    surplus = JaccardJoin.of(docs, settings).classes().where("doc_id != class_id")
+    surplus = JaccardJoin.of(docs, settings).class_ids().where("doc_id != class_id")
     return join_on(one_row_per_id(docs), lookup(surplus.select("doc_id")), ["doc_id"], "left_anti")
 
 
-def _seats(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row for each node and tile in which it has candidates."""
-    bands = f"explode(sequence(0, {settings.bands - 1})) AS band"
-    key = f"substring(signature, band * {BAND_BYTES} + 1, {BAND_BYTES}) AS key"
-    keyed = nodes.selectExpr("*", bands).selectExpr("node", "bytes", "band", key)
-    buckets = aggregate(keyed, ["band", "key"], size="count(*)", bytes="sum(bytes)")
-    load = f"greatest(size / {settings.block_rows}, bytes / {settings.block_bytes})"
-    shared = buckets.where("size > 1").selectExpr("band", "key", f"ceil({load}) AS blocks")
-    placed = keyed.join(settle(shared).hint("shuffle_hash"), ["band", "key"])
-    signed = placed.join(nodes.select("node", "copies", "signature").hint("shuffle_hash"), "node")
-    facing = signed.selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
-    )
-    sides = {"low": "least(own, other)", "high": "greatest(own, other)", "on_right": "own > other"}
-    return derive(facing, **sides).select(*_TILE, *_MEMBER)
+def _keyed(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """One row for each node and ``band``, with the ``key`` of its bucket there."""
+    banded = derive(nodes, band=f"explode(sequence(0, {settings.bands - 1}))")
+    return derive(banded, key=f"substring(signature, band * {BAND_BYTES} + 1, {BAND_BYTES})")
 
 
-def _tiles(seats: DataFrame, *carried: str) -> DataFrame:
-    """One row per tile, whose at most two blocks of members are listed left before right."""
-    member = ", ".join([*_MEMBER, *carried])
-    dealt = seats.repartition(*_TILE)
-    return aggregate(dealt, _TILE, members=f"sort_array(collect_list(struct({member})))")
+def _listed(seats: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """One row per key, with its ``members`` sorted by their fields."""
+    members = f"sort_array(collect_list(struct({', '.join(fields)})))"
+    return aggregate(seats.repartition(*keys), keys, members=members)
 
 
 def _signed(settings: JoinSettings, batches: Batches) -> Batches:
@@ -132,6 +213,15 @@ def _signed(settings: JoinSettings, batches: Batches) -> Batches:
             yield pa.record_batch([*columns, *sign(texts, settings)], names)
 
 
+def _circled(settings: JoinSettings, similarity: float, batches: Batches) -> Batches:
+    for blocks in batches:
+        for block in blocks["members"]:
+            _, nodes, copies, texts = block.values.flatten()
+            is_close = similarities_to_first(texts, settings.width) > similarity
+            centres = pc.if_else(is_close, nodes[0], nodes[1:])
+            yield pa.record_batch([nodes[1:], centres, copies[1:]], ["node", "centre", "copies"])
+
+
 def _likely_seats(settings: JoinSettings, batches: Batches) -> Batches:
     for tiles in batches:
         members = tiles["members"].flatten()

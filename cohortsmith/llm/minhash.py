@@ -106,7 +106,8 @@ def likely_pairs(
     """The tile and the two members of each pair that survives pruning, a bounded number at a time.
 
     A tile pairs its left block with its right one, or a single block with itself. A pair that
-    shares several bands is left to the first of them, so no pair is found twice.
+    shares several bands is left to the first of them, so no pair is found twice. Members with the
+    same ``centre`` are known to belong together, and are not paired.
     """
     members, bounds = tiles["members"].flatten(), list_bounds(tiles["members"])
     tile = np.repeat(np.arange(len(tiles)), np.diff(bounds))
@@ -120,9 +121,12 @@ def likely_pairs(
     signatures = b"".join(members.field("signature").to_numpy(zero_copy_only=False))
     values = np.frombuffer(signatures, np.uint16).reshape(-1, settings.bands * BAND_VALUES)
     keys, needed = values.view(np.uint64).T.copy(), settings.matches_needed()
+    centre = members.field("centre").to_numpy()
     for rows in weighted_slices(partners, _PAIRS_AT_ONCE):
         a = np.repeat(place[rows], partners[rows])
         b = ranges(end[rows] - partners[rows], partners[rows])
+        apart = centre[a] != centre[b]
+        a, b = a[apart], b[apart]
         for earlier in range(band[rows].max()):
             keep = (band[a] <= earlier) | (keys[earlier][a] != keys[earlier][b])
             a, b = a[keep], b[keep]
@@ -149,6 +153,13 @@ def verified_pairs(
             yield *pairs[:, linked], similarity[linked]
 
 
+def similarities_to_first(texts: pa.Array, width: int) -> np.ndarray:
+    """The exact similarity of each later text to the first one."""
+    first, *others = shingle_sets(texts, width)
+    common = np.array([(first.take(first.searchsorted(s), mode="clip") == s).sum() for s in others])
+    return common / (len(first) + np.array([len(shingles) for shingles in others]) - common)
+
+
 def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact similarities, from bit sets over the shingles that at least two of the texts hold."""
     sizes = np.array([len(shingles) for shingles in sets])

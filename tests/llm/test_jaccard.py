@@ -28,13 +28,30 @@ def test_odd_rows_and_a_crowd_of_near_copies_in_many_tiles(spark):
     join = JaccardJoin.of(table(spark, rows), JoinSettings(block_rows=16))
     texts = identified(rows)
     assert classes_of(join.classes()) == plain.classes(texts)
-    assert join.tiles.selectExpr("max(size(members))").first()[0] < 60
+    assert join.tiles(join.circles(0.9)).selectExpr("max(size(members))").first()[0] < 60
 
     chosen = set(by_key(join.representatives(), "doc_id", "representative").values())
     links = [(*pair, alike) for pair, alike in plain.links(texts).items() if set(pair) <= chosen]
     assert sorted(map(tuple, join.pairs().collect())) == links and (50, 51, 0.8) in links
 
 
+def test_circles_that_touch_and_overlap_keep_classes_and_counts_exact(spark):
+    words = prose("drift", 260).split()
+    rows = [((7 * i) % 90, " ".join(words[i : i + 150])) for i in range(90)]
+    rows += [(200 + i, edited(prose("apart", 200), i % 30, i % 3 * 3)) for i in range(60)]
+    join = JaccardJoin.of(table(spark, rows), JoinSettings(block_rows=4))
+    expected = plain.classes(dict(rows))
+    assert classes_of(join.classes()) == expected
+    assert by_key(join.class_ids(), "doc_id", "class_id") == {i: expected[i][0] for i in expected}
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    rows = [(i, f"{prose('tight', 60)} copy{i}") for i in range(400)]
+    join = JaccardJoin.of(table(spark, rows), JoinSettings(block_rows=16))
+    assert join.tiles(join.circles(0.9)).isEmpty()
+    assert classes_of(join.classes()) == dict.fromkeys(range(400), (0, 399))
+
+
 def test_an_empty_table_has_no_classes(no_docs):
     assert JaccardJoin.of(no_docs).classes().collect() == []
 
@@ -51,7 +68,7 @@ def test_pruning_drops_distant_candidates_and_keeps_close_ones():
     base = prose("pruned", 400)
     texts = [base, edited(base, 1, 8), edited(base, 2, 70), prose("other", 400)]
     signatures = sign(pa.array(texts), JoinSettings())[1].to_pylist()
-    members = [{"on_right": False, "signature": signature} for signature in signatures]
+    members = [{"on_right": False, "centre": i, "signature": s} for i, s in enumerate(signatures)]
     tile = pa.record_batch({"band": [0], "low": [0], "high": [0], "members": [members]})
     [(_, left, right)] = likely_pairs(tile, JoinSettings())
     assert list(zip(left, right)) == [(0, 1)]
