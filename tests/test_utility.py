@@ -5,7 +5,9 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
+from cohortsmith.operators.features import MAX_LEVELS, NarrowFeatures
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.operators.utility import ForestSettings, UtilityTest, utility_gap
 from cohortsmith.plans import fairness_sql, privacy_sql, quality_sql, reports, utility
@@ -78,6 +80,32 @@ def test_a_forest_can_tell_any_two_of_many_categories_apart(spark):
     assert UtilityTest.run(pair, ["id"], "y", FEW_TREES).summary().first().trtr_accuracy == 1
 
 
+@pytest.mark.parametrize("size", [1, 64, 65, 4097, 100_000])
+def test_narrow_features_keep_all_categories_apart(spark, size):
+    layout = NarrowFeatures.of([None, size])
+    codes = spark.range(size).selectExpr("array(0.5D, double(id)) AS features")
+    features = np.stack(to_pandas(layout.apply(codes)).features)
+    assert len(np.unique(features, axis=0)) == size and (features[:, 0] == 0.5).all()
+    assert features.max() < layout.most_levels <= MAX_LEVELS and features.shape[1] <= 4
+
+
+def test_a_hundred_thousand_categories_train_with_few_bins(spark, monkeypatch):
+    def fit(learner, rows):
+        bins.append(learner.getMaxBins())
+        return original(learner, rows)
+
+    bins, original = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit)
+    # Every value occurs, and two neighbours in sorted order are common and have opposite labels.
+    value = "IF(id < 100000, id, 54320 + id % 2)"
+    table = spark.range(120_000).selectExpr("id", f"string({value}) AS c", f"{value} = 54321 AS y")
+    few = table.where("id % 9001 = 0").selectExpr("*", "'fewer rows than bins' AS model")
+    pair = TablePair.align(table, few, "model", ignore=["id"])
+    summary = UtilityTest.run(pair, ["id"], "y", ForestSettings(trees=10)).summary().first()
+    assert summary.trtr_accuracy > 0.999 and summary.tstr_accuracy is not None
+    assert len(bins) == 2 and max(bins) <= MAX_LEVELS
+
+
 @pytest.fixture(scope="module")
 def full_forests():
     """Let the jobs share one set of forests, as they would all train the same."""
