@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.sql import aggregate, array, derive, quote, quoted, text
-from cohortsmith.operators.copies import RISK_THRESHOLD, CopyIndex, privacy_risk
-from cohortsmith.operators.fairness import BiasAudit
+from cohortsmith.operators.copies import RISK_THRESHOLD, CopyIndex, privacy_risk, rate_risk
+from cohortsmith.operators.fairness import BiasAudit, bias_by_group
 from cohortsmith.operators.grouping import Measured, join_on, measure, sorted_totals
 from cohortsmith.operators.nearest import nearest_record_novelty
 from cohortsmith.operators.pair import TablePair
-from cohortsmith.operators.quality import QualityAudit, fidelity_ranking, js_quality
+from cohortsmith.operators.quality import (
+    QualityAudit,
+    fidelity_ranking,
+    js_quality,
+    js_quality_by_group,
+)
 from cohortsmith.operators.shapes import column_shapes
 from cohortsmith.session import concurrently
 
@@ -36,6 +41,9 @@ SCORECARD = {
     "bias_reduction_pct": "Percent by which the synthetic rows are closer to parity",
 }
 
+_BIAS_FIGURES = ("real_bias_score", "synthetic_bias_score", "bias_reduction_pct")
+_UTILITY_FIGURES = ("tstr_accuracy", "trtr_accuracy", "utility_gap")
+
 # Stores the table that a function builds, under a name.
 Reporter = Callable[[str, Callable[[], DataFrame]], object]
 
@@ -90,7 +98,7 @@ class ReleasePlan:
 def run_audits(
     pair: TablePair,
     synthetic_key: Sequence[str],
-    label: str,
+    label: str | None,
     sensitive: Sequence[str],
     utility: Callable[[], DataFrame] | None = None,
     methods: AuditMethods = AuditMethods(),
@@ -99,9 +107,14 @@ def run_audits(
     """Run the audits side by side, into one row of all their figures per synthetic part.
 
     ``utility`` gives the accuracies and their gap per part, from new forests or existing scores.
-    Without it, that audit is left out. ``report`` is handed the ``fidelity`` of each column and the
-    most ``biased_groups``, which follow from the same counts.
+    ``report`` is handed the ``fidelity`` of each column and the most ``biased_groups``, which
+    follow from the same counts.
+
+    An audit that lacks its input gives nulls and stops no other: the accuracies without
+    ``utility``, the bias without the label or without any sensitive column, and the risk by
+    nearest records without number columns.
     """
+    sensitive = [name for name in sensitive if name in pair.kinds.names]
 
     def bias() -> Measured:
         audit = BiasAudit.of(pair, label, sensitive)
@@ -109,21 +122,45 @@ def run_audits(
             report("biased_groups", audit.top_groups)
         return measure(audit.summary())
 
-    accuracies = [quote(pair.by), "tstr_accuracy", "trtr_accuracy", "utility_gap"]
     audits = [
         lambda: measure(methods.score_privacy(pair, synthetic_key)),
         lambda: measure(methods.score_quality(pair, report)),
-        bias,
     ]
+    if sensitive and label in pair.kinds.names:
+        audits.append(bias)
     if utility:
-        audits.append(lambda: measure(utility().select(*accuracies)))
-    first, *others = concurrently(pair.real.sparkSession, *audits)
+        audits.append(lambda: measure(utility().select(quote(pair.by), *_UTILITY_FIGURES)))
+    figures = _side_by_side(pair, pair.by, audits, _BIAS_FIGURES + _UTILITY_FIGURES)
     names = {"quality_method": text(methods.quality), "privacy_method": text(methods.privacy)}
-    return reduce(
-        lambda figures, audit: join_on(figures, audit.as_lookup(), [pair.by], "left"),
-        others,
-        derive(first.frame, **names),
-    )
+    return derive(figures, **names)
+
+
+def audit_groups(
+    pair: TablePair,
+    synthetic_key: Sequence[str],
+    group: str,
+    label: str | None,
+    sensitive: Sequence[str],
+) -> DataFrame:
+    """The quality, copy risk and bias of each group's synthetic rows against its own real rows.
+
+    ``group`` is a column of both sides. Within a group, any other column is filled or wholly null,
+    and then ignored. The bias figures are null where that leaves no label or no sensitive column.
+    """
+    sensitive = [name for name in sensitive if name in pair.kinds.names]
+
+    def copies() -> Measured:
+        index = CopyIndex.build(pair.real, pair.kinds)
+        counts = index.count(pair.synthetic, synthetic_key, [group])
+        return measure(rate_risk(counts, "matched_rows"))
+
+    def quality() -> Measured:
+        return measure(js_quality_by_group(pair, group).withColumnRenamed("overall", "quality"))
+
+    audits = [copies, quality]
+    if sensitive and label in pair.kinds.names:
+        audits.append(lambda: measure(bias_by_group(pair, group, label, sensitive)))
+    return _side_by_side(pair, group, audits, _BIAS_FIGURES)
 
 
 def audit_plans(
@@ -135,7 +172,7 @@ def audit_plans(
 ) -> DataFrame:
     """The quality, privacy risk and bias of each part if only a plan's columns were released.
 
-    Withheld columns change nothing. A plan needs the label, but may lack sensitive columns.
+    Withheld columns change nothing. A figure that a plan's columns cannot give is null.
     """
     if not plans:
         raise ValueError("There is no plan to audit")
@@ -209,3 +246,14 @@ def subgroup_audit(pair: TablePair, synthetic_key: Sequence[str], attribute: str
     return join_on(join_on(shapes, copies, keys), real_sizes, [attribute]).select(
         *quoted(keys), "real_rows", "synthetic_rows", "shapes", "matched_rows"
     )
+
+
+def _side_by_side(
+    pair: TablePair, by: str, audits: Sequence[Callable[[], Measured]], expected: Sequence[str]
+) -> DataFrame:
+    """Run audits at once and join their figures. The ``expected`` ones that none gives are null."""
+    first, *others = concurrently(pair.real.sparkSession, *audits)
+    figures = first.frame
+    for audit in others:
+        figures = join_on(figures, audit.as_lookup(), [by], "left")
+    return derive(figures, **{x: "double(NULL)" for x in expected if x not in figures.columns})

@@ -306,7 +306,8 @@ def rate_risk(counts: DataFrame, risky: str, threshold: float = RISK_THRESHOLD)
         novelty=f"(synthetic_rows - ({risky})) / synthetic_rows",
         privacy_risk=rounded_ratio(f"100 * ({risky})", "synthetic_rows", 2),
     )
-    return derive(rated, status=f"IF(privacy_risk < {double(threshold)}, 'safe', 'at risk')")
+    status = f"IF(privacy_risk < {double(threshold)}, 'safe', 'at risk')"
+    return derive(rated, status=f"nvl2(privacy_risk, {status}, NULL)")
 
 
 def _leaf_rows(df: DataFrame) -> int:

@@ -40,7 +40,7 @@ def label_counts(
     require_columns(df, [label, *sensitive])
     if label in sensitive:
         warnings.warn(
-            f"The label {label!r} is also a sensitive attribute, so its own ratios are extreme "
+            "The label column is also a sensitive attribute, so its own ratios are extreme "
             "by construction and dominate the bias score",
             stacklevel=2,
         )
@@ -101,21 +101,7 @@ class BiasAudit:
         """Both bias scores of each part, and by how many percent the synthetic one is lower."""
         scores = _deviations(self.parts, self.ratios.frame, ["side", self.by])
         real = scores.where(IS_REAL).selectExpr("struct(positive_class, units, divisor)").scalar()
-        both = derive(
-            scores.where(IS_SYNTHETIC).withColumn("real", real),
-            real_units="coalesce(real.units, 0)",
-            real_divisor="coalesce(real.divisor, 1)",
-        )
-        before, after = f"{wide('real_units')} * divisor", f"{wide('units')} * real_divisor"
-        reduction = rounded_ratio(f"100 * ({before} - {after})", before, 2)
-        return both.selectExpr(
-            quote(self.by),
-            "real.positive_class AS real_positive",
-            "positive_class AS synthetic_positive",
-            f"{rounded_ratio('real_units', 'real_divisor', 4)} AS real_bias_score",
-            f"{rounded_ratio('units', 'divisor', 4)} AS synthetic_bias_score",
-            f"coalesce({reduction}, 0) AS bias_reduction_pct",
-        )
+        return _compared(scores.where(IS_SYNTHETIC).withColumn("real", real), self.by)
 
     def shifts(self) -> DataFrame:
         """Each group's ratio on both sides. A negative ``deviation_change`` means fairer."""
@@ -158,6 +144,41 @@ def bias_scores(
     )
 
 
+def bias_by_group(pair: TablePair, group: str, label: str, sensitive: Sequence[str]) -> DataFrame:
+    """The :meth:`BiasAudit.summary` of each group's synthetic rows against its own real rows.
+
+    Within a group, a column is filled or wholly null. A null sensitive column is skipped there, and
+    a group that has no label or no sensitive column at all gets no row.
+    """
+    tables, has_any = [group, "side"], " OR ".join(f"{x} IS NOT NULL" for x in quoted(sensitive))
+    rows = pair.stacked().where(f"{quote(label)} IS NOT NULL AND ({has_any})")
+    counts = measure(label_counts(rows, label, sensitive, tables))
+    ratios = _ratios(counts, sensitive, tables, required=[]).where("group_value IS NOT NULL")
+    score = "max(struct(positive_class, units, divisor))"
+    sides = aggregate(
+        _deviations(_positive_classes(counts, tables), ratios, tables),
+        [group],
+        real=f"{score} FILTER (WHERE {IS_REAL})",
+        synthetic=f"{score} FILTER (WHERE {IS_SYNTHETIC})",
+    )
+    return _compared(sides.select(quote(group), "real", "synthetic.*"), group)
+
+
+def _compared(scores: DataFrame, by: str) -> DataFrame:
+    """Each synthetic score of :func:`_deviations` beside the one in its struct ``real``."""
+    both = derive(scores, real_units="nvl(real.units, 0)", real_divisor="nvl(real.divisor, 1)")
+    before, after = f"{wide('real_units')} * divisor", f"{wide('units')} * real_divisor"
+    reduction = rounded_ratio(f"100 * ({before} - {after})", before, 2)
+    return both.selectExpr(
+        quote(by),
+        "real.positive_class AS real_positive",
+        "positive_class AS synthetic_positive",
+        f"{rounded_ratio('real_units', 'real_divisor', 4)} AS real_bias_score",
+        f"{rounded_ratio('units', 'divisor', 4)} AS synthetic_bias_score",
+        f"coalesce({reduction}, 0) AS bias_reduction_pct",
+    )
+
+
 def _complete(sensitive: Sequence[str]) -> str:
     return all_of(f"{name} IS NOT NULL" for name in quoted(sensitive))
 
@@ -176,11 +197,17 @@ def _positive_classes(
 
 
 def _ratios(
-    counts: Measured, sensitive: Sequence[str], by: Sequence[str], positive: str | None = None
+    counts: Measured,
+    sensitive: Sequence[str],
+    by: Sequence[str],
+    positive: str | None = None,
+    required: Sequence[str] | None = None,
 ) -> DataFrame:
+    """The ratios among the rows that have all ``required`` attributes, by default all of them."""
     classes = counts.derived_lookup(_positive_classes(counts, by, positive))
+    complete = counts.frame.where(_complete(sensitive if required is None else required))
     kept = derive(
-        join_on(counts.frame.where(_complete(sensitive)), classes, by),
+        join_on(complete, classes, by),
         positives="IF(label_class = positive_class, n, 0)",
     )
     overall = aggregate(kept, by, all_rows="sum(n)", all_positives="sum(positives)")

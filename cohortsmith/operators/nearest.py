@@ -56,7 +56,12 @@ def nearest_record_novelty(
 
     A row that shares a grid cell of that diameter with a real row is settled without computing any
     distance. Only the few others are searched for, among the real rows that lie near any of them.
+
+    Without number columns there are no distances, and all but ``synthetic_rows`` is null.
     """
+    if not pair.kinds.numbers:
+        unknown = {"synthetic_rows": "count(*)", "novel_rows": "bigint(NULL)"}
+        return rate_risk(aggregate(pair.synthetic, [pair.by], **unknown), "novel_rows", threshold)
     real, synthetic, axes = _scaled(pair, real_key, synthetic_key)
     cells = _grid_cells(axes, radius)
     occupied = lookup(derive(real, **cells).select(*cells).distinct())

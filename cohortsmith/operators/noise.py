@@ -60,18 +60,22 @@ class LaplaceNoise:
         epsilon: float = defaults.EPSILON,
         by: Sequence[str] = (),
         budgets: DataFrame | None = None,
+        skip_empty: bool = False,
     ) -> LaplaceNoise:
         """Measure all ranges in one pass.
 
         ``budgets``, with one row ``(*by, epsilon)`` per group, overrides ``epsilon`` where it gives
-        a value. Groups whose value is not positive and finite are refused.
+        a value. Groups whose value is not positive and finite are refused. With ``skip_empty``, a
+        group spends nothing on a column in which it has no value.
         """
         check_epsilon(epsilon)
         require_columns(df, [*by, *columns])
         if budgets is not None and not by:
             raise ValueError("Separate budgets need the columns that identify a group")
         floor = double(MIN_SENSITIVITY)
-        spans = array(f"greatest(max({x}) - min({x}), {floor})" for x in quoted(columns))
+        span = f"greatest(max({{x}}) - min({{x}}), {floor})"
+        span = f"IF(count({{x}}) > 0, {span}, NULL)" if skip_empty else span
+        spans = array(span.format(x=x) for x in quoted(columns))
         groups = aggregate(finite_numbers(df, columns), by, _rows="count(*)", sensitivities=spans)
         chosen = double(epsilon)
         if budgets is not None:
@@ -86,10 +90,10 @@ class LaplaceNoise:
 
     def budget(self) -> DataFrame:
         """The sensitivity, share of the budget and noise scale of each group and column."""
-        share = f"(epsilon / {len(self.columns)})"
+        share = f"(epsilon / ({self._n_noised}))"
         spans = "posexplode(CAST(sensitivities AS ARRAY<DOUBLE>)) AS (slot, sensitivity)"
         columns = self.groups.where(USABLE_EPSILON).selectExpr("*", spans)
-        return columns.selectExpr(
+        return columns.where("sensitivity IS NOT NULL").selectExpr(
             *quoted(self.by),
             f"string({array(map(text, self.columns))}[slot]) AS column_name",
             "sensitivity",
@@ -113,11 +117,17 @@ class LaplaceNoise:
         accepted = self.groups.where(USABLE_EPSILON)
         rows = attach(finite_numbers(df, self.columns), accepted, self.by, "inner")
         scales = {
-            name: f"sensitivities[{slot}] * {len(self.columns)} / epsilon"
+            name: f"sensitivities[{slot}] * ({self._n_noised}) / epsilon"
             for slot, name in enumerate(self.columns)
         }
         return _perturb(rows, key, scales, secret or new_secret(), signed).drop("sensitivities")
 
+    @property
+    def _n_noised(self) -> str:
+        """An expression for the number of columns that share a group's budget."""
+        slots = range(len(self.columns))
+        return " + ".join(["0", *(f"int(sensitivities[{slot}] IS NOT NULL)" for slot in slots)])
+
 
 def add_bounded_noise(
     df: DataFrame,

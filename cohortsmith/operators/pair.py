@@ -50,11 +50,11 @@ class TablePair:
             raise ValueError("The real and synthetic tables have no column in common")
         reserved = shared & {*_RESERVED, by or "model"}
         if reserved:
-            raise ValueError(f"Rename or ignore the column(s) {sorted(reserved)}: audits add them")
+            raise ValueError(f"Audits add {sorted(reserved)}; hide such columns in a Namespace")
         kinds = column_kinds(real, ignore=set(real.columns) - shared)
         if by is None:
             by, synthetic = "model", derive(synthetic, model="'synthetic'")
-        return cls(_typed(real, kinds), _typed(synthetic, kinds), kinds, by)
+        return cls(typed(real, kinds), typed(synthetic, kinds), kinds, by)
 
     def cut_to(self, columns: Sequence[str]) -> TablePair:
         """The pair without those of its common columns that are not listed."""
@@ -87,7 +87,8 @@ class TablePair:
         return stacked.selectExpr(f"concat_ws(':', side, {quote(self.by)}) AS dataset", *rest)
 
 
-def _typed(df: DataFrame, kinds: ColumnKinds) -> DataFrame:
+def typed(df: DataFrame, kinds: ColumnKinds) -> DataFrame:
+    """The table with its numbers as finite doubles or null, and its categories as strings."""
     types = dict(df.dtypes)
     numbers = {name: finite(quote(name)) for name in kinds.numbers}
     texts = {name: f"string({quote(name)})" for name in kinds.categories if types[name] != "string"}

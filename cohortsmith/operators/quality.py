@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from cohortsmith.functions.numeric import bin_index
 from cohortsmith.functions.sql import aggregate, array, derive, double, over, quote, quoted, text
+from cohortsmith.operators.columns import number_values
 from cohortsmith.operators.frequencies import Frequencies
-from cohortsmith.operators.grouping import Measured, join_on, measure
+from cohortsmith.operators.grouping import Measured, join_on, join_skewed, measure
 from cohortsmith.operators.pair import IS_REAL, IS_SYNTHETIC, TablePair
 from cohortsmith.operators.shapes import Histogram, ks_complement
 from cohortsmith.operators.trends import correlation_similarity, joint_frequencies, mixed_pairs
 from cohortsmith.session import concurrently
 
+JS_BINS = 20
 DENSITY_SMOOTHING = 1e-10
 CLOSE_DISTANCE = 0.1
 ACCEPTABLE_DISTANCE = 0.2
@@ -82,20 +84,15 @@ def quality_report(pair: TablePair) -> DataFrame:
     return QualityAudit.of(pair).report()
 
 
-def js_numeric(pair: TablePair, bins: int = 20, histogram: Histogram | None = None) -> DataFrame:
+def js_numeric(
+    pair: TablePair, bins: int = JS_BINS, histogram: Histogram | None = None
+) -> DataFrame:
     """The Jensen-Shannon distance between the histograms of each number column, to 4 places.
 
     The bins span both sides. The distance is null if a side has no values or the range is empty.
     """
-    keys = [pair.by, "column_name"]
     binned = _binned(histogram or Histogram.of(pair), pair.by, bins)
-    filled = aggregate(binned, [*keys, "side", "bin", "span"], n="sum(n)")
-    listed = "collect_list(struct(concat_ws(':', side, bin), n))"
-    counts = aggregate(filled, [*keys, "span"], counts=f"map_from_entries({listed})")
-    shares = _with_shares(_with_shares(counts, "real", bins, "p"), "synthetic", bins, "q")
-    terms = "zip_with(p, q, (a, b) -> a * log2(2 * a / (a + b)) + b * log2(2 * b / (a + b)))"
-    distance = f"round(sqrt(abs({_sum_of(terms)}) / 2), 4) AS js_distance"
-    return shares.selectExpr(*quoted(keys), distance)
+    return _binned_distances(binned, [pair.by, "column_name"], bins)
 
 
 def js_distances(pair: TablePair) -> DataFrame:
@@ -111,12 +108,24 @@ def fidelity_ranking(pair: TablePair) -> DataFrame:
 
 def js_quality(pair: TablePair) -> DataFrame:
     """An overall score from single columns alone: the mean fidelity, or 0 if none is defined."""
-    return aggregate(
-        js_distances(pair),
-        [pair.by],
-        scored_columns="int(count(js_distance))",
-        overall="coalesce(avg(1 - js_distance), 0)",
-    )
+    return _mean_fidelity(js_distances(pair), pair.by)
+
+
+def js_quality_by_group(pair: TablePair, group: str) -> DataFrame:
+    """The :func:`js_quality` of each group's synthetic rows against its own real rows."""
+    keys, numbers = [group, "column_name"], [x for x in pair.kinds.numbers if x != group]
+    values = number_values(pair.stacked(), numbers, [group, "side"])
+    ranges = measure(aggregate(values, keys, first="min(value)", last="max(value)"))
+    place = bin_index("value", "first", "last", JS_BINS)
+    binned = derive(join_skewed(values, ranges, keys), bin=place, span="last - first", n="1L")
+    of_numbers = _binned_distances(binned, keys, JS_BINS)
+    of_categories = Frequencies.of(pair, [group]).js_distance().select(*quoted(of_numbers.columns))
+    return _mean_fidelity(of_numbers.union(of_categories), group)
+
+
+def _mean_fidelity(distances: DataFrame, by: str) -> DataFrame:
+    mean = "coalesce(avg(1 - js_distance), 0)"
+    return aggregate(distances, [by], scored_columns="int(count(js_distance))", overall=mean)
 
 
 def _distances(of_numbers: DataFrame, frequencies: Frequencies) -> DataFrame:
@@ -157,6 +166,17 @@ def _binned(histogram: Histogram, by: str, bins: int) -> DataFrame:
     return derive(rows, bin=bin_index("value", "first", "last", bins), span="last - first")
 
 
+def _binned_distances(binned: DataFrame, keys: list[str], bins: int) -> DataFrame:
+    """The ``js_distance`` of each key, from counts ``n`` by ``side`` and ``bin`` of a ``span``."""
+    filled = aggregate(binned, [*keys, "side", "bin", "span"], n="sum(n)")
+    listed = "collect_list(struct(concat_ws(':', side, bin), n))"
+    counts = aggregate(filled, [*keys, "span"], counts=f"map_from_entries({listed})")
+    shares = _with_shares(_with_shares(counts, "real", bins, "p"), "synthetic", bins, "q")
+    terms = "zip_with(p, q, (a, b) -> a * log2(2 * a / (a + b)) + b * log2(2 * b / (a + b)))"
+    distance = f"round(sqrt(abs({_sum_of(terms)}) / 2), 4) AS js_distance"
+    return shares.selectExpr(*quoted(keys), distance)
+
+
 def _with_shares(counts: DataFrame, side: str, bins: int, name: str) -> DataFrame:
     """Bin densities plus a trace of smoothing, scaled to sum to 1; all null if undefined."""
     listed = f"transform(sequence(0, {bins - 1}), bin -> nvl(counts['{side}:' || bin], 0))"
