@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 SUPERSEDED_DIR = "spark.cohortsmith.supersededDir"
+STAGING = "_staging"
 
 _SETUP_LOCK = threading.Lock()
 
@@ -89,6 +90,12 @@ def load_table(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if exists(spark, path) else None
 
 
+def load_for_update(spark: SparkSession, path: str) -> DataFrame | None:
+    """:func:`load_table` for the job that will replace it. It first ends an interrupted swap."""
+    _swap_in(spark, path)
+    return load_table(spark, path)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a staging path that takes the place of ``path`` once the block has succeeded.
@@ -109,20 +116,10 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     _swap_in(spark, path)
 
 
-@contextmanager
-def replacing_parts(spark: SparkSession, path: str, prefix: str) -> Iterator[str]:
-    """Like :func:`replacing` for each folder ``<prefix>...`` that the block writes; others stay."""
-    staging = _beside(path, uuid.uuid4().hex[:12])
-    try:
-        yield staging
-        if not exists(spark, path):
-            _move(spark, staging, path)
-        for name in list_names(spark, staging, prefix):
-            with replacing(spark, f"{path}/{name}") as place:
-                _move(spark, f"{staging}/{name}", place)
-    finally:
-        fs, location = _locate(spark, staging)
-        fs.delete(location, True)
+def retire(spark: SparkSession, path: str) -> None:
+    """Move an output that is no longer current to the superseded ones, if it is still there."""
+    if exists(spark, path):
+        _move(spark, path, _resting_place(spark, path))
 
 
 def recover(spark: SparkSession, path: str) -> None:
@@ -184,14 +181,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 def _beside(path: str, suffix: str) -> str:
     """A path on the same file system as ``path``, in a folder that Spark's readers skip."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_staging/{name}-{suffix}"
+    return f"{parent}{slash}{STAGING}/{name}-{suffix}"
 
 
 def _swap_in(spark: SparkSession, path: str) -> None:
     ready = _beside(path, "ready")
     if exists(spark, ready):
-        if exists(spark, path):
-            _move(spark, path, _resting_place(spark, path))
+        retire(spark, path)
         _move(spark, ready, path)
 
 

@@ -9,10 +9,10 @@ import pandas as pd
 import pytest
 
 from cohortsmith.cli import main
-from cohortsmith.defaults import PATIENT_COLUMNS
+from cohortsmith.defaults import CATEGORIES, NUMBERS, PATIENT_COLUMNS
 from cohortsmith.generators.copula import GaussianCopula
 from cohortsmith.generators.training import TrainingSettings
-from cohortsmith.operators.audit import AuditMethods
+from cohortsmith.operators.audit import AuditMethods, ReleasePlan
 from cohortsmith.operators.utility import ForestSettings
 from cohortsmith.plans import fairness_sql, generation, privacy_sql, quality_sql, reports
 from cohortsmith.serving import serve_requests
@@ -20,6 +20,7 @@ from cohortsmith.sources.cohort import Cohort
 from cohortsmith.sources.csv_files import read_release
 from cohortsmith.sources.tables import RELEASE_SCHEMA
 from cohortsmith.synthesis import Synthesis, SynthesisSettings
+from tests import plain_audits
 from tests.support import by_key, frame, ks_gap, open_tables, read_pandas, to_pandas, tv_gap
 
 QUICK = SynthesisSettings(
@@ -197,6 +198,26 @@ def test_the_listed_runs_are_served_from_all_three_generators(spark, small_dir):
     assert list(rows.columns[4:]) == list(PATIENT_COLUMNS) and rows.notna().all().all()
 
 
+def test_served_columns_may_be_named_like_those_of_a_request(spark, tmp_path):
+    table = spark.range(200).selectExpr("id AS epsilon", "hex(id % 3 + 10) AS model", "-id run_id")
+    requests = frame(spark, "run_id LONG, model STRING, n_samples LONG, epsilon DOUBLE", [(7, "m")])
+    served = serve_requests(requests, {"m": GaussianCopula.fit(table)}, ["epsilon"], str(tmp_path))
+    assert served.columns == ["run_id_", "sample_id", "model_", "epsilon_", *table.columns]
+    written = plain_audits.read_csv_folder(*tmp_path.glob("releases/batch=*/run_id_=7"))
+    assert list(written.columns) == table.columns and set(written.model) == {"A", "B", "C"}
+
+
+def test_served_rows_keep_the_shares_and_carry_the_noise_of_their_budget(spark, medium_dir):
+    rows = to_pandas(reports.serve_sampling_requests(spark, medium_dir, epochs=30))
+    real = read_pandas(medium_dir, "patients")[list(CATEGORIES)].fillna("Unknown")
+    assert np.isfinite(rows[list(NUMBERS)]).all().all() and (rows[list(NUMBERS)] >= 0).all().all()
+    assert all(set(rows[name]) <= set(real[name]) for name in CATEGORIES)
+    for _, own in rows.groupby("model"):
+        assert np.mean([1 - tv_gap(own[name], real[name]) for name in CATEGORIES]) >= 0.7
+    assert 0.33 <= (rows.age[rows.epsilon <= 1] == 0).mean() <= 0.53
+    assert 0.03 <= (rows.age[rows.epsilon >= 5] == 0).mean() <= 0.33
+
+
 def audit_with_blanks(data_dir, kept, statement, unique=False):
     """An audit by SQL, in which the columns that are not kept are null, or too varied to group."""
     tables = duckdb.connect()
@@ -220,3 +241,25 @@ def test_a_plan_is_audited_as_if_the_withheld_columns_were_not_there(spark, smal
         assert own[bias.columns].equals(bias)
         assert set(own.sensitive_columns) == {sensitive_columns}
     assert np.allclose(own.quality, audit(quality_sql.MEAN_FIDELITY).overall)
+
+
+def test_a_plan_without_the_label_or_numbers_keeps_its_other_figures(spark, small_dir):
+    by_distance = AuditMethods("js_quality", "nearest_record_novelty")
+    plans = {
+        "no_label": ReleasePlan(["race", "age"], by_distance),
+        "no_numbers": ReleasePlan(["gender", "race", "marital"], by_distance),
+        "billing": reports.RELEASE_PLANS["billing"],
+    }
+    real, synthetic = (read_pandas(small_dir, name) for name in ("patients", "synthetic_patients"))
+    audits = reports.audit_release_plans(spark, small_dir, plans=plans).collect()
+    assert len(audits) == 3 * len(plans)
+    for row in audits:
+        columns = list(plans[row.plan].columns)
+        sides = real[columns], synthetic[synthetic.model == row.model][columns]
+        quality = plain_audits.quality_report if row.plan == "billing" else plain_audits.js_quality
+        assert row.quality == pytest.approx(quality(*sides), abs=1e-4)
+        assert row.privacy_risk == pytest.approx(plain_audits.proximity_risk(*sides), abs=0.006)
+        assert (row.status is None) == (row.plan == "no_numbers")
+        scores = [plain_audits.bias_score(side, "gender", ["race", "gender"]) for side in sides]
+        assert [row.real_bias_score, row.synthetic_bias_score] == pytest.approx(scores, abs=1e-4)
+        assert (row.bias_reduction_pct is None) == (row.plan == "no_label")
