@@ -4,7 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
+from cohortsmith.catalog import CatalogReport, synthesize_catalog
 from cohortsmith.generators.copula import GaussianCopula
+from cohortsmith.generators.grouped import GroupedCopulas
 from cohortsmith.generators.layers import PUBLISHED_WIDTHS, Widths
 from cohortsmith.generators.neural import NeuralGenerator
 from cohortsmith.generators.store import GeneratorStore, load_model
@@ -13,29 +15,39 @@ from cohortsmith.operators.audit import AuditMethods, ReleasePlan, audit_plans
 from cohortsmith.operators.cleaning import clean
 from cohortsmith.operators.copies import CopyIndex, privacy_risk
 from cohortsmith.operators.fairness import BiasAudit
+from cohortsmith.operators.namespace import Namespace
 from cohortsmith.operators.noise import LaplaceNoise
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.operators.quality import fidelity_ranking, quality_report
 from cohortsmith.operators.utility import ForestSettings, UtilityTest
 from cohortsmith.serving import serve_requests
 from cohortsmith.session import build_session
+from cohortsmith.sites import SiteSettings, synthesize_exports, synthesize_sites
 from cohortsmith.sources.cohort import Cohort, load_cohort
 from cohortsmith.sources.csv_files import read_csv, write_release
+from cohortsmith.sources.exports import Exports
+from cohortsmith.sources.releases import ReleaseSet
 from cohortsmith.synthesis import Synthesis, SynthesisSettings, synthesize_table
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 __all__ = [
     "PUBLISHED_WIDTHS",
     "AuditMethods",
     "BiasAudit",
+    "CatalogReport",
     "Cohort",
     "CopyIndex",
+    "Exports",
     "ForestSettings",
     "GaussianCopula",
     "GeneratorStore",
+    "GroupedCopulas",
     "LaplaceNoise",
+    "Namespace",
     "NeuralGenerator",
     "ReleasePlan",
+    "ReleaseSet",
+    "SiteSettings",
     "Synthesis",
     "SynthesisSettings",
     "TablePair",
@@ -52,6 +64,9 @@ __all__ = [
     "quality_report",
     "read_csv",
     "serve_requests",
+    "synthesize_catalog",
+    "synthesize_exports",
+    "synthesize_sites",
     "synthesize_table",
     "write_release",
 ]

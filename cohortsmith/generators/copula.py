@@ -29,6 +29,7 @@ from cohortsmith.storage import checkpoint, read_json, write_json
 
 # Extra grid points in the tails. Without them, one outlier would stretch a whole percent of rows.
 _TAIL_PERCENTS = (0.01, 0.1, 0.2, 0.5, 99.5, 99.8, 99.9, 99.99)
+GRID_PERCENTS = tuple(sorted(PERCENTS + _TAIL_PERCENTS))
 
 _SCORES = np.linspace(-8, 8, 4001)
 _LEVELS = np.array([NormalDist().cdf(score) for score in _SCORES])
@@ -54,7 +55,7 @@ class GaussianCopula:
         detected, statistics, intervals = concurrently(
             df.sparkSession,
             lambda: tuple(specs or column_specs(df)),
-            lambda: measure(order_statistics(df, kinds.numbers, PERCENTS + _TAIL_PERCENTS)).frame,
+            lambda: measure(order_statistics(df, kinds.numbers, GRID_PERCENTS)).frame,
             lambda: measure(category_intervals(df, kinds.categories)).frame,
         )
         quantiles = {}
@@ -100,18 +101,32 @@ class GaussianCopula:
         )
 
     def _factor(self) -> np.ndarray:
-        """The Cholesky factor. Pairwise estimates need not fit together, so they are repaired.
-
-        Rounding removes the last digits, which depend on the order in which sums were added.
-        """
         slot = {spec.name: index for index, spec in enumerate(self.specs)}
         matrix = np.eye(len(slot))
         for pair in self.correlations.collect():
             a, b = slot[pair.column_a], slot[pair.column_b]
-            matrix[a, b] = matrix[b, a] = round(pair.correlation or 0.0, 6)
-        values, vectors = np.linalg.eigh(matrix)
-        factor = np.linalg.cholesky((vectors * np.maximum(values, 1e-9)) @ vectors.T)
-        return factor / np.linalg.norm(factor, axis=1, keepdims=True)
+            matrix[a, b] = matrix[b, a] = pair.correlation or 0.0
+        return correlation_factor(matrix)
+
+
+def correlation_factor(matrix: np.ndarray) -> np.ndarray:
+    """The Cholesky factor. Estimated correlations need not fit together, so they are repaired.
+
+    Rounding removes the last digits, which depend on the order in which sums were added.
+    """
+    values, vectors = np.linalg.eigh(matrix.round(6))
+    factor = np.linalg.cholesky((vectors * np.maximum(values, 1e-9)) @ vectors.T)
+    return factor / np.linalg.norm(factor, axis=1, keepdims=True)
+
+
+def normal_scores(levels: np.ndarray) -> np.ndarray:
+    """The standard normal quantiles at some levels between 0 and 1."""
+    return np.interp(levels, _LEVELS, _SCORES)
+
+
+def correlated_levels(factor: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
+    """For each column, ``size`` uniform draws whose normal scores have the given correlations."""
+    return np.interp(factor @ rng.standard_normal((len(factor), size)), _SCORES, _LEVELS)
 
 
 def _draw_block(
@@ -123,9 +138,8 @@ def _draw_block(
     rng: np.random.Generator,
 ) -> list[pa.Array]:
     """Correlated draws through each marginal. An unlisted category stays a uniform draw."""
-    levels = np.interp(factor @ rng.standard_normal((len(specs), size)), _SCORES, _LEVELS)
     columns = []
-    for spec, level in zip(specs, levels):
+    for spec, level in zip(specs, correlated_levels(factor, size, rng)):
         missing = rng.random(size) < spec.null_rate
         if spec.name in listed:
             categories, edges = listed[spec.name]

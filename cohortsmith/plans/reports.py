@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortsmith import catalog
 from cohortsmith.defaults import BATCH_SIZE, EPOCHS, LABEL, NUMBERS, PATIENT_COLUMNS, SENSITIVE
 from cohortsmith.generators.store import MODELS, GeneratorStore
 from cohortsmith.generators.training import TrainingSettings
@@ -14,6 +15,7 @@ from cohortsmith.operators.audit import AuditMethods, ReleasePlan
 from cohortsmith.plans.inputs import customer_orders, delivered_exports, filled_rows, patient_pair
 from cohortsmith.plans.utility import ml_utility_test, utility_gap
 from cohortsmith.serving import serve_requests
+from cohortsmith.sites import SiteSettings, synthesize_exports
 from cohortsmith.sources.tables import read_table
 from cohortsmith.storage import new_folder
 from cohortsmith.synthesis import Synthesis, SynthesisSettings, synthesize_table
@@ -37,6 +39,21 @@ ORDER_SETTINGS = SynthesisSettings(
     label="o_orderstatus",
     sensitive=("c_mktsegment", "race"),
 )
+# Each table of the ready-made catalog: the table that it is cut from, and its columns' sources.
+CATALOG = {
+    "people": (
+        "patients",
+        {"label": "gender", "side": "race", "dataset": "marital", "age.years": "age"},
+    ),
+    "runs": ("synthesis_runs", {"model": "model", "epsilon": "epsilon", "sample_id": "n_samples"}),
+    "flags": ("lineitem", {"split": "l_returnflag", "side": "l_linestatus"}),
+}
+CATALOG_SETTINGS = SynthesisSettings(
+    rows=None,
+    methods=AuditMethods("js_quality", "nearest_record_novelty"),
+    label="label",
+    sensitive=("side",),
+)
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +135,39 @@ def synthesize_own_table(
     return synthesize_table(orders, ["o_orderkey"], settings, model, output_dir, store_dir)
 
 
+def synthesize_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Mapping[str, tuple[str, Mapping[str, str]]] = CATALOG,
+    settings: SynthesisSettings = CATALOG_SETTINGS,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Release and audit several unrelated tables, and give control totals for all their columns."""
+    cut = {
+        name: read_table(spark, data_dir, source).select(*columns.values()).toDF(*columns)
+        for name, (source, columns) in tables.items()
+    }
+    report = catalog.synthesize_catalog(spark, cut, settings, "gaussian", output_dir, store_dir)
+    figures = ("quality", "privacy_risk", "real_bias_score", "synthetic_bias_score")
+    return report.columns.join(report.summary.select("table_name", *figures), "table_name")
+
+
+def synthesize_by_site(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: SiteSettings = SiteSettings(),
+    csv_path: str | None = None,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Give each site its own generator, noised release and audit, from its current export alone."""
+    exports = delivered_exports(spark, data_dir, csv_path)
+    return synthesize_exports(exports, settings, output_dir, store_dir)
+
+
 def serve_sampling_requests(
     spark: SparkSession,
     data_dir: str,
