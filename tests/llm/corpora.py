@@ -8,6 +8,7 @@ from tests.support import frame
 
 # Extra columns with names that the operators also use, for results or on the way to them.
 CLASHING = ("row", "words", "score", "spans", "shard", "n_tokens", "similarity", "length", "count")
+CLASHING += ("_right_0", "kept", "verdict", "runs", "found", "original")
 SCHEMA = ", ".join(
     ["doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"]
     + [f"`{name}` STRING" for name in CLASHING]

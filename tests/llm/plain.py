@@ -1,5 +1,6 @@
 """Slow and obvious versions of the corpus operators, to compare them with."""
 
+import heapq
 import math
 import re
 import unicodedata
@@ -137,3 +138,81 @@ def leaks(texts, items, threshold=0.8, radius=11):
                 if (similarity := weight(a & b) / max(weight(a), weight(b))) >= threshold:
                     found[doc_id, item_id].append((int(start), similarity))
     return {pair: max(each, key=lambda w: (w[1], -w[0])) for pair, each in found.items()}
+
+
+def text_statistics(text):
+    """The numbers of words, their characters, symbols, repeated lines and repeated words."""
+    own = words(text)
+    lines = [line for line in (text or "").split("\n") if words(line)]
+    counts = Counter(windows := grams(own, 3))
+    covered = {at + j for at, gram in enumerate(windows) if counts[gram] > 1 for j in range(3)}
+    symbols = sum(c in "#*$%&|<>" for c in text or "")
+    return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(covered)
+
+
+def runs(items, min_exponent=4, min_length=6):
+    """``(start, length, period)`` of every run, from comparing the items at every distance."""
+    codes, found = np.unique(np.array(items, object), return_inverse=True)[1], {}
+    for period in range(len(items) // min_exponent, 0, -1):
+        equal = np.concatenate([[False], codes[period:] == codes[:-period], [False]])
+        start, stop = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2).T
+        length = stop - start + period
+        is_run = length >= max(min_length, min_exponent * period)
+        found |= dict.fromkeys(zip(start[is_run].tolist(), length[is_run].tolist()), period)
+    return sorted(((*span, period) for span, period in found.items()), key=lambda run: run[::2])
+
+
+def collapsed(items, found):
+    gone = {at for start, length, period in found for at in range(start + period, start + length)}
+    return " ".join(item for at, item in enumerate(items) if at not in gone)
+
+
+def faults(turns):
+    """The fault of each ``(role, text)``, if it has one."""
+
+    def fault(at, text):
+        if not words(text):
+            return "blank"
+        if turns[at] in turns[:at]:
+            return "duplicate"
+        return None if words(text)[-1][-1] in ".!?" else "truncated"
+
+    return [fault(at, text) for at, (_, text) in enumerate(turns)]
+
+
+def repair(turns):
+    """``(cost, audit, repaired turns)``, from a search of single edits in the order of cost."""
+    found, queue, seen = faults(turns), [(0, "", 0, ())], set()
+    while True:
+        cost, audit, at, done = heapq.heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in done)
+        if not re.fullmatch("s?(ua)*u?", initials) or (at, initials[-1:]) in seen:
+            continue
+        if at == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, list(done)
+        seen.add((at, initials[-1:]))
+        edits = [(3, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        if at < len(turns):
+            edits.append((4, "D", 1, []))
+            if found[at] in (None, "truncated"):
+                extra, text = 3 * bool(found[at]), turns[at][1]
+                edits.append((extra, "K", 1, [turns[at]]))
+                edits += [(3 + extra, "R", 1, [(role, text)]) for role in ("user", "assistant")]
+        for price, edit, step, added in edits:
+            heapq.heappush(queue, (cost + price, audit + edit, at + step, (*done, *added)))
+
+
+def conversations(rows):
+    """Each id's line of the report and its repaired turns, from ``(id, turn, role, text)``."""
+    grouped, results = defaultdict(list), {}
+    for conv_id, turn, role, text in rows:
+        grouped[conv_id].append((-math.inf if turn is None else turn, role or "", text or ""))
+    grouped.pop(None, None)
+    for conv_id, own in grouped.items():
+        turns, numbers = [row[1:] for row in sorted(own)], {row[0] for row in own} - {-math.inf}
+        gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+        counts = [faults(turns).count(fault) for fault in ("blank", "duplicate", "truncated")]
+        illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in grams(turns, 2))
+        cost, audit, repaired = repair(turns)
+        results[conv_id] = (gaps, *counts, illegal, cost, audit), repaired
+    return results
