@@ -1,19 +1,27 @@
-"""Ready-made corpus jobs over ``documents``, ``labels`` and ``benchmark`` in a data folder.
+"""Ready-made jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``conversations``.
 
 They report on every document, and give checksums in place of texts and token ids.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortsmith.llm.conversations import FAULTS, ConversationRepair
 from cohortsmith.llm.decontamination import mark_leaks
 from cohortsmith.llm.documents import settle, text_of
 from cohortsmith.llm.jaccard import JaccardJoin
+from cohortsmith.llm.line_rules import DEFAULT_RULES, apply_line_rules
 from cohortsmith.llm.packing import pack
+from cohortsmith.llm.periodic import longest_run, periodic_runs
 from cohortsmith.llm.pii import KINDS, PiiDetector
 from cohortsmith.llm.pii_rules import BASE_PATTERNS
 from cohortsmith.llm.quality import KEEP_FROM, QualityClassifier
@@ -29,6 +37,7 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 
 # The third of the documents whose labels no classifier sees, so that it can be judged on them.
 _HELD_OUT = "crc32(binary(string(doc_id))) % 3 = 1"
+_DIGESTS_AT_ONCE = 10_000
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +93,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS),
         F.sha2(listed(tuple(BASE_PATTERNS)), 256).alias("base_sha256"),
         listed(KINDS).alias("spans"),
+        F.size(found["spans"]).cast("long").alias("n_spans"),
     )
 
 
@@ -118,6 +128,53 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(docs, vocabulary).drop("text")
 
 
+def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, what the line rules remove from it, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = (f"removed_lines['{rule}'] AS {rule}_lines" for rule in DEFAULT_RULES)
+    return apply_line_rules(docs).selectExpr(
+        "* EXCEPT (text, removed_lines, cleaned_text)",
+        *removed,
+        "sha2(cleaned_text, 256) AS cleaned_sha256",
+    )
+
+
+def repeating_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`run_digests` of the folder's documents."""
+    return run_digests(read_table(spark, data_dir, "documents"))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`repair_digests` of the folder's conversations."""
+    turns = read_table(spark, data_dir, "conversations")
+    return repair_digests(turns, turns.select("conv_id"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and the longest, with checksums of the results."""
+    line = "concat(run.start, ',', run.length, ',', run.period, '\\n')"
+    return longest_run(periodic_runs(docs.select("doc_id", "text"))).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join(transform(runs, run -> {line}), ''), 256) AS runs_sha256",
+        "sha2(collapsed_text, 256) AS collapsed_sha256",
+    )
+
+
+def repair_digests(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults and the repair of each ``conv_id`` in ``expected``, with a checksum of the result.
+
+    A conversation that has no turns has nothing to repair.
+    """
+    repair = ConversationRepair.of(turns)
+    listed = expected.distinct().join(repair.report(), "conv_id", "left")
+    nothing = dict.fromkeys(["gaps", *FAULTS, "illegal", "cost"], 0)
+    nothing |= {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return listed.join(_transcript_digests(repair.repaired()), "conv_id", "left").fillna(nothing)
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """The classifier of the folder's labels. Its metadata is the recorded length alone.
 
@@ -132,6 +189,27 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def _transcript_digests(turns: DataFrame) -> DataFrame:
+    """The SHA-256 of each conversation's lines ``role:text``, which are never gathered."""
+
+    def digest(lines: Iterator[tuple]) -> str:
+        running = hashlib.sha256()
+        for _, line in lines:
+            running.update(line)
+        return running.hexdigest()
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        done = ((conv_id, digest(lines)) for conv_id, lines in groupby(rows, itemgetter(0)))
+        for some in batched(done, _DIGESTS_AT_ONCE):
+            yield pa.record_batch(list(map(list, zip(*some))), ["conv_id", "repaired_sha256"])
+
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn")
+    line = "binary(concat(IF(turn > 0, '\\n', ''), role, ':', text))"
+    lines = ordered.selectExpr("bigint(conv_id)", f"{line} AS line")
+    return lines.mapInArrow(digests, "conv_id long, repaired_sha256 string")
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({_HELD_OUT})")
     return labels.selectExpr("doc_id", f"{column} AS label")
