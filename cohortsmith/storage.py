@@ -72,11 +72,29 @@ def materialize(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     path = new_folder(df.sparkSession, "scratch/table")
     df.write.partitionBy(*by).parquet(path)
-    fs, location = _locate(df.sparkSession, path)
-    fs.deleteOnExit(location)
+    _remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, but a later join on ``key`` shuffles only its other side.
+
+    Writing shuffles nothing either, so each task should hold few values of the key. Spark needs a
+    catalog entry to learn of the buckets; it is external, and is dropped again at once.
+    """
+    spark, name = df.sparkSession, f"cohortsmith_{uuid.uuid4().hex}"
+    path, tasks = new_folder(spark, "scratch/table"), spark.conf.get("spark.sql.shuffle.partitions")
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    fs, location = _locate(spark, path)
+    writer = df.write.bucketBy(min(int(tasks), most), key)
+    writer.saveAsTable(name, "parquet", path=fs.makeQualified(location).toString())
+    _remove_at_exit(spark, path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def save_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     with replacing(df.sparkSession, path) as staging:
@@ -178,6 +196,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _remove_at_exit(spark: SparkSession, scratch: str) -> None:
+    fs, location = _locate(spark, scratch)
+    fs.deleteOnExit(location)
+
+
 def _beside(path: str, suffix: str) -> str:
     """A path on the same file system as ``path``, in a folder that Spark's readers skip."""
     parent, slash, name = path.rstrip("/").rpartition("/")
