@@ -7,7 +7,11 @@ column is replaced by it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.sql import quote
@@ -15,6 +19,9 @@ from cohortsmith.session import spread
 from cohortsmith.storage import materialize
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTLING_LOCK = threading.Lock()
+# By session: the number of steps that are being stored, and the setting as it was before them.
+_settling: dict[SparkSession, tuple[int, str]] = {}
 
 
 def text_of(text: Column | str = "text") -> Column:
@@ -53,10 +60,23 @@ def settle(df: DataFrame) -> DataFrame:
     Later steps then start from the table when an executor is lost, and a job needs disk for its
     largest step rather than for all of them.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLE_FILES)
-    conf.set(_RELEASE_SHUFFLE_FILES, "true")
-    try:
+    with _releasing_shuffle_files(df.sparkSession):
         return materialize(df)
+
+
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Keep a setting of the session on. Of concurrent steps, only the last to end restores it."""
+    with _SETTLING_LOCK:
+        steps, before = _settling.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLE_FILES))
+        _settling[spark] = steps + 1, before
+        spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLE_FILES, before)
+        with _SETTLING_LOCK:
+            steps, before = _settling.pop(spark)
+            if steps > 1:
+                _settling[spark] = steps - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLE_FILES, before)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import re
 import string
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,6 +19,7 @@ import xxhash
 SLICE_BYTES = 2 * 2**20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 class Words(NamedTuple):
@@ -69,11 +74,49 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return combined
 
 
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each integer, which spreads even regular ones."""
+    return (numbers.astype(np.uint64) * _ODD_MULTIPLIER >> 32).astype(np.int64)
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which bound a task's working memory."""
     return weighted_slices(pc.binary_length(texts).to_numpy(), size)
 
 
+def stretches(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut at white space into stretches of about ``size`` bytes, without copying them.
+
+    Also returns the number of each text's first stretch, and that of all stretches.
+    """
+    wide = texts.cast(pa.large_string())
+    _, borders, data = wide.buffers()
+    offsets, cuts = np.frombuffer(borders, np.int64, len(wide) + 1, 8 * wide.offset), []
+    for text in np.flatnonzero(np.diff(offsets) > size):
+        at, end = offsets[text : text + 2]
+        while space := _SPACE.search(data, at + size, end):
+            cuts.append(at := space.start())
+    merged = np.sort(np.concatenate([offsets, np.array(cuts, np.int64)]))
+    parts = pa.Array.from_buffers(wide.type, len(merged) - 1, [None, pa.py_buffer(merged), data])
+    return parts, np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+
+
+def frugal(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a function over a task's batches hand its freed memory back to the system at the end.
+
+    Python workers outlive their tasks, and would otherwise idle at the size of their busiest one.
+    """
+
+    @wraps(task)
+    def run(*arguments: object) -> Iterator:
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run
+
+
 def weighted_slices(weights: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive non-empty slices that weigh under ``size`` without their last element."""
     cuts = run_starts(starts_of(weights)[:-1] // size).tolist()
