@@ -1,0 +1,43 @@
+"""A Bloom filter as a table of bounded size, to keep rows out of a join that cannot match them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortsmith.functions.sql import aggregate, derive
+from cohortsmith.operators.grouping import join_on
+
+# The filter has at most 2**20 rows of 64 bits, whatever it holds, so it may always be broadcast.
+_SLOT_BITS = 20
+_BITS_PER_KEY = 3
+
+
+def screen(rows: DataFrame, known: DataFrame, digest: str) -> DataFrame:
+    """Add ``might_match``, which is true at least where ``known`` has a row of equal ``digest``.
+
+    That is an expression for a 64-bit hash on either side. Under one other row in a hundred passes
+    too as long as there are fewer than four million known digests; beyond that, more and more do.
+    """
+    shifts = range(0, 6 * _BITS_PER_KEY, 6)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {by}) & 63))" for by in shifts)
+    slot = f"shiftrightunsigned({digest}, {64 - _SLOT_BITS})"
+    slots = aggregate(derive(known, _slot=slot), ["_slot"], _bits=f"bit_or({bits})")
+    probed = derive(rows, _slot=slot).join(F.broadcast(slots), "_slot", "left")
+    return derive(probed, might_match=f"(({bits}) & ~nvl(_bits, 0)) = 0").drop("_slot", "_bits")
+
+
+def join_few(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], digest: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of wide rows to stored facts about a few of them.
+
+    Only the rows that pass :func:`screen` are shuffled, and the others stay where they lie.
+    """
+    screened = screen(rows, facts, digest)
+    met = join_on(screened.where("might_match"), facts.hint("shuffle_hash"), keys, how)
+    if how == "left":
+        met = met.unionByName(screened.where("NOT might_match"), allowMissingColumns=True)
+    return met.drop("might_match")

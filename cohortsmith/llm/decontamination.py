@@ -1,16 +1,19 @@
 """Find benchmark items inside documents, with built-in functions alone.
 
-A window of a document that has as many words as an item matches it if
+A window has as many words as an item, or is a whole document that has fewer. It matches the item if
 
-1. their 64-bit SimHash fingerprints (Charikar, 2002) differ in at most ``radius`` bits, and
-2. their weighted shingles have at least the ``threshold`` similarity.
+1. their 64-bit SimHash fingerprints (Charikar, 2002) lie within a radius that suits the item's
+   length, and
+2. their weighted shingles have at least the ``threshold`` similarity. An item that is shorter than
+   a shingle is one shingle.
 
 Fingerprints are cut into blocks. Two within the radius differ in at most ``radius // blocks`` bits
 of some block, so an index of every such variant of the items' blocks finds them all (Norouzi,
 Punjani and Fleet, 2012).
 
 Windows of every item length start at every word. Fingerprinting skips only those that hold too few
-shingles of the whole benchmark to pass the second test, which cannot change the result.
+shingles of all items of their length to pass the second test, which cannot change the result. Only
+the texts that have such a window are ever shuffled.
 """
 
 from __future__ import annotations
@@ -18,53 +21,66 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.sql import aggregate, derive, literal_array
+from cohortsmith.functions.sql import aggregate, derive, double, literal_array
 from cohortsmith.llm.arrays import indices, let, pin, scan, word_hashes
+from cohortsmith.llm.bloom import join_few, screen
 from cohortsmith.llm.documents import settle, whole_row
-from cohortsmith.operators.grouping import join_on, lookup
+from cohortsmith.operators.grouping import join_skewed, lookup, measure
 from cohortsmith.session import spread
 
 _ROW = ["doc_id", "text_hash"]
-_WINDOW = ["stretch", "start", "item"]
-_FILTER_SLOT_BITS = 20
+_WINDOW = ["stretch", "start", "item", "n_words"]
 _MIN_STRETCH_WORDS = 256
 
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """When a window matches an item. ``blocks`` trades index size for fewer false candidates."""
+    """When a window matches an item. ``blocks`` trades index size for fewer false candidates.
+
+    Unless one ``radius`` is set for all items, each gets the smallest radius that even its most
+    changed match exceeds with no more than the probability ``miss``.
+    """
 
     width: int = 5
     threshold: float = 0.8
-    radius: int = 11
+    radius: int | None = None
     blocks: int = 6
+    miss: float = 0.02
 
     def __post_init__(self) -> None:
-        if not (self.width > 0 and 0 < self.threshold <= 1):
-            raise ValueError("Need a positive width and a threshold above 0 and up to 1")
-        if not (0 <= self.radius <= 64 and 0 < self.blocks <= 64):
+        if not (self.width > 0 and 0 < self.threshold <= 1 and 0 < self.miss < 1):
+            raise ValueError("Need a positive width, a threshold in (0, 1] and a miss in (0, 1)")
+        if not (0 <= (self.radius or 0) <= 64 and 0 < self.blocks <= 64):
             raise ValueError("The radius and the blocks must fit a fingerprint of 64 bits")
 
-    def shingles(self, length: int) -> int:
-        """The number of shingles in so many words."""
-        return length - self.width + 1
+    def radius_for(self, length: int) -> int:
+        """The radius for items of so many words.
+
+        Each changed word spoils a shingle at least, which bounds their number. A bit of the
+        fingerprint then flips as often as a random plane passes between the two bags of words.
+        """
+        if self.radius is not None:
+            return self.radius
+        changed = math.floor((1 - self.threshold) * (max(length - self.width, 0) + 1) + 1e-9)
+        flip = math.acos(1 - changed / length) / math.pi
+        chances = (math.comb(64, n) * flip**n * (1 - flip) ** (64 - n) for n in range(64))
+        return sum(within < 1 - self.miss for within in accumulate(chances))
 
-    def shingles_needed(self, length: int) -> int:
-        """How many shingles of a matching window the benchmark must know, as others weigh most."""
-        return math.ceil(self.threshold * self.shingles(length) - 1e-9)
+    def block_variants(self, radius: int) -> list[dict[str, int]]:
+        """Each block's bit ``mask`` with each set of ``flips`` that the index must allow in it.
 
-    def block_variants(self) -> list[dict[str, int]]:
-        """Each block's bit ``mask`` with each set of ``flips`` that the index must allow in it."""
+        A smaller radius needs only the variants whose ``from_radius`` it reaches.
+        """
         blocks = [range(first, 64, self.blocks) for first in range(self.blocks)]
         return [
-            {"mask": _bits(block), "flips": _bits(flipped)}
-            for block in blocks
-            for count in range(self.radius // self.blocks + 1)
+            {"mask": _bits(block), "flips": _bits(flipped), "from_radius": from_radius}
+            for first, block in enumerate(blocks)
+            for count, from_radius in enumerate(range(first, radius + 1, self.blocks))
             for flipped in combinations(block, count)
         ]
 
@@ -77,7 +93,10 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. The result has ``doc_id``, ``item_id``, ``start``
     and ``length`` in words, and ``similarity``: the weight of the shared shingles over that of
     the heavier side, where a shingle weighs less the more items hold it. Case and punctuation are
-    ignored. An item shorter than a shingle, such as a null one, matches nothing.
+    ignored. An item shorter than a shingle matches wherever its words stand in a row, so leave out
+    those that are everyday phrases. An item without words, such as a null one, matches nothing.
+
+    A very long text is searched whole, in stretches of bounded size. Empty tables give no rows.
     """
     return _matches(docs, benchmark, settings).drop("text_hash")
 
@@ -89,13 +108,13 @@ def mark_leaks(
 
     Every row is judged by its own text, also a repeated one or one without an id, and keeps its
     columns. A null or empty text is clean, with similarity 0, and so is any text if the benchmark
-    is empty.
+    is empty. A very long text is searched whole, and an empty table stays empty.
     """
     facts = {"n_items": "count(*)", "similarity": "max(similarity)"}
-    leaks = lookup(aggregate(_matches(docs, benchmark, settings), _ROW, **facts))
+    leaks = settle(aggregate(_matches(docs, benchmark, settings), _ROW, **facts))
     row = whole_row(docs, "contaminated", *facts).alias("row")
     rows = docs.select(row, "doc_id", F.xxhash64("text").alias("text_hash"))
-    return join_on(rows, leaks, _ROW, "left").selectExpr(
+    return join_few(rows, leaks, _ROW, "text_hash", "left").selectExpr(
         "row.*",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -111,106 +130,131 @@ def drop_leaks(
     return mark_leaks(boxed, benchmark, settings).where("NOT contaminated").select("original.*")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    worded = pin(benchmark.select("item_id", "text"), words=word_hashes("text"))
-    sized = worded.selectExpr("item_id", "words", "xxhash64(words) item", "size(words) length")
-    named = settle(sized.where(f"length >= {settings.width}"))
-    items = named.dropDuplicates(["item"]).drop("item_id")
-    # There are at most sqrt(2 * words in the benchmark) different lengths.
-    lengths = sorted(n for (n,) in named.select("length").distinct().collect()) or [settings.width]
-    shingled = _with_shingles(items, F.lit(0), F.col("length"), settings)
-    shingles = settle(aggregate(shingled, ["item", "shingle"], in_item="count(*)"))
-
+@dataclass(frozen=True)
+class _Benchmark:
+    """A benchmark's stored tables. Items with the same words are one ``item`` of several ids."""
+
+    named: DataFrame
+    shingles: DataFrame
+    unknown_weight: str
+    lengths: list[int]
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, settings: MatchSettings) -> _Benchmark:
+        def weight(holders: str) -> str:
+            return f"bigint(round(1000 * ln(1 + {n_items} / {holders})))"
+
+        worded = pin(benchmark.select("item_id", "text"), words=word_hashes("text"))
+        sized = worded.selectExpr("item_id", "words", "xxhash64(words) item", "size(words) length")
+        named = settle(sized.where("length > 0"))
+        items = named.dropDuplicates(["item"])
+        # There are at most sqrt(2 * words in the benchmark) different lengths.
+        by_length = dict(items.groupBy("length").count().collect())
+        n_items = sum(by_length.values())
+        each = _with_shingles(items, F.lit(0), F.col("length"), settings)
+        counted = aggregate(each, ["item", "length", "shingle"], in_item="count(*)")
+        weights = aggregate(counted, ["shingle"], weight=weight("count(*)"))
+        shingles = settle(counted.join(weights, "shingle"))
+        return cls(named, shingles, weight("1"), sorted(by_length) or [settings.width])
+
+    def totals(self) -> DataFrame:
+        """The ``total`` weight of each item's shingles, and that of the ``heaviest``."""
+        sums = {"total": "sum(weight * in_item)", "heaviest": "max(weight)"}
+        return aggregate(self.shingles, ["item", "length"], **sums)
+
+    def clues(self, threshold: float) -> DataFrame:
+        """The shingles of the items of each length, and how many are ``needed`` for any match."""
+        needed = f"int(greatest(min(ceil({double(threshold)} * total / heaviest - 1e-9)), 1))"
+        by_length = aggregate(self.totals(), ["length"], needed=needed)
+        return self.shingles.select("shingle", "length").distinct().join(by_length, "length")
+
+
+def _matches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+    benchmark = _Benchmark.of(items, settings)
     rows = spread(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
-    places = settle(_stretches(rows, shingles, lengths, settings))
+    places = settle(_stretches(rows, settle(_promising_starts(rows, benchmark, settings))))
     # Stretches are small but costly, so their partitions must not be merged by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stretches = places.select("stretch", "words", "hits", "n_starts").repartition(tasks, "stretch")
+    stretches = places.select("stretch", "length", "starts", "words").repartition(tasks, "stretch")
     stretches = stretches.dropDuplicates(["stretch"])
-    candidates = _near_items(_windows(stretches, lengths, settings), items, settings)
-    verified = _verified(candidates, stretches, shingles, items.count(), settings)
+    candidates = _near_items(_windows(stretches), benchmark, settings)
+    verified = _verified(candidates, stretches, benchmark, settings)
 
-    found = places.select(*_ROW, "stretch", "offset").join(lookup(verified), "stretch")
-    found = found.join(lookup(named.select("item", "item_id")), "item")
-    best = "min(struct(-similarity AS distance, offset + start AS start, length))"
+    found = join_skewed(places.select(*_ROW, "stretch", "offset"), measure(verified), ["stretch"])
+    found = found.join(lookup(benchmark.named.select("item", "item_id")), "item")
+    best = "min(struct(-similarity AS distance, offset + start AS start, n_words AS length))"
     return aggregate(found, [*_ROW, "item_id"], best=best).selectExpr(
         *_ROW, "item_id", "best.start", "best.length", "-best.distance AS similarity"
     )
 
 
 def _with_shingles(
-    df: DataFrame, start: Column, length: Column, settings: MatchSettings
+    df: DataFrame, start: Column, n_words: Column, settings: MatchSettings
 ) -> DataFrame:
-    """One row for each ``shingle`` in a range of ``words``, which starts ``at`` a place of it."""
-    each = df.select("*", F.explode(indices(length - (settings.width - 1))).alias("at"))
-    words = (F.col("words")[start + F.col("at") + i] for i in range(settings.width))
+    """One row for each ``shingle`` in a range of ``words``, which starts ``at`` a place of it.
+
+    Shingles are no wider than the ``length`` of the items that they are meant for.
+    """
+    width = F.least("length", F.lit(settings.width))
+    each = df.select("*", F.explode(indices(n_words - width + 1)).alias("at"))
+    first = start + F.col("at")
+    words = (F.when(width > i, F.col("words")[first + i]) for i in range(settings.width))
     return each.withColumn("shingle", F.xxhash64(*words))
 
 
-def _stretches(
-    rows: DataFrame, shingles: DataFrame, lengths: list[int], settings: MatchSettings
-) -> DataFrame:
-    """The parts of documents, of bounded size, in which a window could match.
+def _promising_starts(rows: DataFrame, benchmark: _Benchmark, settings: MatchSettings) -> DataFrame:
+    """For each row that has any, the ``starts`` of the windows of a ``length`` that could match.
 
-    ``hits`` are the places of the shingles that pass a Bloom filter of the benchmark, which has at
-    most 2**20 rows however large that is. Equal parts of many copies get one ``stretch`` key.
+    They are listed in ``parts`` of bounded size. A window must hold enough of the benchmark's
+    clues, which a Bloom filter finds without a shuffle however large the benchmark is.
     """
-    slot = f"shiftrightunsigned(shingle, {64 - _FILTER_SLOT_BITS}) AS slot"
-    bits = "shiftleft(1L, int(shingle & 63)) | shiftleft(1L, int(shiftright(shingle, 6) & 63))"
-    bloom = aggregate(shingles.selectExpr("shingle", slot), ["slot"], known=f"bit_or({bits})")
-    worded = pin(rows, words=word_hashes("text"))
-    probes = _with_shingles(worded, F.lit(0), F.size("words"), settings).selectExpr("*", slot)
-    hits = probes.join(F.broadcast(bloom), "slot").where(f"(({bits}) & ~known) = 0")
-
-    step, reach = max(_MIN_STRETCH_WORDS, lengths[-1]), settings.shingles(lengths[-1]) - 1
-    slack = max(settings.shingles(n) - settings.shingles_needed(n) for n in lengths)
-    parts = f"explode(sequence(greatest(at - {reach}, 0) DIV {step}, at DIV {step})) AS part"
-    grouped = aggregate(hits.selectExpr(*_ROW, "at", parts), [*_ROW, "part"], at="collect_set(at)")
-    promising = derive(
-        grouped.where(f"size(at) >= {settings.shingles_needed(lengths[0])}"),
-        offset=f"int(greatest(part * {step}, array_min(at) - {slack}))",
-        last_start=f"int(least((part + 1) * {step} - 1, array_max(at)))",
-        stop=f"array_max(at) + {slack + settings.width}",
-    )
-    by_row = aggregate(promising, _ROW, parts="collect_list(struct(offset, last_start, stop, at))")
-    suspects = pin(join_on(rows, lookup(by_row), _ROW), all_words=word_hashes("text"))
-    cut = """transform(parts, p -> struct(
-        p.offset AS offset,
-        p.last_start - p.offset + 1 AS n_starts,
-        slice(all_words, p.offset + 1, p.stop - p.offset) AS words,
-        transform(p.at, at -> at - p.offset) AS hits))"""
-    key = "unhex(md5(to_json(struct(n_starts, words))))"
+    widths = literal_array(sorted({min(n, settings.width) for n in benchmark.lengths}), "int")
+    worded = pin(rows, words=word_hashes("text")).withColumn("length", F.explode(widths))
+    probes = _with_shingles(worded, F.lit(0), F.size("words"), settings)
+    likely = screen(probes.select(*_ROW, "at", "shingle"), benchmark.shingles, "shingle")
+    hits = likely.where("might_match").join(lookup(benchmark.clues(settings.threshold)), "shingle")
+
+    step = f"greatest({_MIN_STRETCH_WORDS}, length)"
+    reach = f"greatest(length - {settings.width}, 0)"
+    part = f"explode(sequence(greatest(at - {reach}, 0) DIV {step}, at DIV {step}))"
+    keys = [*_ROW, "length", "needed", "part"]
+    grouped = aggregate(derive(hits, part=part), keys, at="sort_array(collect_set(at))")
+    # The windows whose first hit is the i-th start between these two places.
+    first = f"int(greatest(at[i + needed - 1] - {reach}, get(at, i - 1) + 1, part * {step}))"
+    last = f"int(least(hit, (part + 1) * {step} - 1))"
+    starts = f"""flatten(transform(slice(at, 1, size(at) - needed + 1),
+        (hit, i) -> IF({first} <= {last}, sequence({first}, {last}), array())))"""
+    listed = f"collect_list(struct(length, {starts} AS starts))"
+    return aggregate(grouped.where("size(at) >= needed"), _ROW, parts=listed)
+
+
+def _stretches(rows: DataFrame, promising: DataFrame) -> DataFrame:
+    """The ``words`` under each part's windows. Equal parts of many copies are one ``stretch``."""
+    suspects = pin(join_few(rows, promising, _ROW, "text_hash"), all_words=word_hashes("text"))
+    fitting = """filter(transform(parts, p -> struct(p.length,
+        filter(p.starts, start -> start <= greatest(size(all_words) - p.length, 0)) AS starts)),
+        p -> size(p.starts) > 0)"""
+    cut = f"""transform({fitting}, p -> struct(
+        p.length AS length,
+        p.starts[0] AS offset,
+        transform(p.starts, start -> start - p.starts[0]) AS starts,
+        slice(all_words, p.starts[0] + 1, array_max(p.starts) - p.starts[0] + p.length) words))"""
+    key = "unhex(md5(to_json(struct(length, starts, words))))"
     return derive(suspects.selectExpr(*_ROW, f"inline({cut})"), stretch=key)
 
 
-def _windows(stretches: DataFrame, lengths: list[int], settings: MatchSettings) -> DataFrame:
-    """The ``start``, ``length`` and ``simhash`` of every item-sized window with enough hits."""
-    sizes = literal_array(
-        ({"length": n, "needed": settings.shingles_needed(n)} for n in lengths),
-        "struct<length: int, needed: int>",
-    )
-
-    def count_hit(total: Column, at: Column) -> Column:
-        return total + F.array_contains("hits", at).cast("int")
-
-    def of_size(size: Column, simhash: Callable[[Column, Column], Column]) -> Column:
-        length, before = size["length"], F.col("hits_before")
-
-        def has_hits(start: Column) -> Column:
-            return before[start + length - (settings.width - 1)] - before[start] >= size["needed"]
+def _windows(stretches: DataFrame) -> DataFrame:
+    """The ``start``, ``n_words`` and ``simhash`` of every window of the stretches."""
 
+    def windows(simhash: Callable[[Column, Column], Column]) -> Column:
         def window(start: Column) -> Column:
-            fingerprint = simhash(start, length).alias("simhash")
-            return F.struct(start.alias("start"), length.alias("length"), fingerprint)
+            return F.struct(start.alias("start"), simhash(start, F.col("n_words")).alias("simhash"))
 
-        starts = indices(F.least(F.col("n_starts"), F.size("words") - length + 1))
-        return F.transform(F.filter(starts, has_hits), window)
+        return F.transform("starts", window)
 
-    def of_all_sizes(simhash: Callable[[Column, Column], Column]) -> Column:
-        return F.flatten(F.transform(sizes, lambda size: of_size(size, simhash)))
-
-    counted = pin(stretches, hits_before=scan(indices(F.size("words")), F.lit(0), count_hit))
-    return counted.select("stretch", F.inline(_with_simhash(F.col("words"), of_all_sizes)))
+    sized = pin(stretches, n_words=F.least("length", F.size("words")))
+    fingerprinted = F.inline(_with_simhash(F.col("words"), windows))
+    return sized.select("stretch", "length", "n_words", fingerprinted)
 
 
 def _with_simhash(words: Column, body: Callable[[Callable], Column]) -> Column:
@@ -237,51 +281,45 @@ def _with_simhash(words: Column, body: Callable[[Callable], Column]) -> Column:
     return let(scan(words, F.array_repeat(F.lit(0), 64), count_bits), using)
 
 
-def _near_items(windows: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+def _near_items(windows: DataFrame, benchmark: _Benchmark, settings: MatchSettings) -> DataFrame:
     """Every window with every item of its length whose fingerprint lies within the radius."""
-    variants = settings.block_variants()
+    radii = [settings.radius_for(length) for length in benchmark.lengths]
+    variants = settings.block_variants(max(radii))
+    of_length = F.map_from_arrays(*(literal_array(x, "int") for x in (benchmark.lengths, radii)))
     whole = _with_simhash(F.col("words"), lambda simhash: simhash(F.lit(0), F.col("length")))
-    varied = pin(items, item_simhash=whole).select(
-        "*", F.inline(literal_array(variants, "struct<mask: long, flips: long>"))
-    )
-    index = varied.selectExpr(
-        "item", "item_simhash", "xxhash64(length, mask, (item_simhash ^ flips) & mask) AS block"
+    items = benchmark.named.dropDuplicates(["item"])
+    varied = pin(items, item_simhash=whole, radius=of_length[F.col("length")]).select(
+        "*", F.inline(literal_array(variants, "struct<mask: long, flips: long, from_radius: int>"))
     )
+    block = "xxhash64(length, mask, (item_simhash ^ flips) & mask) AS block"
+    needed = varied.where("radius >= from_radius")
+    index = needed.selectExpr("item", "item_simhash", "radius", block)
     masks = literal_array(sorted({variant["mask"] for variant in variants}), "long")
     masked = windows.select("*", F.explode(masks).alias("mask"))
     probes = derive(masked, block="xxhash64(length, mask, simhash & mask)")
-    near = f"bit_count(simhash ^ item_simhash) <= {settings.radius}"
-    return probes.join(lookup(index), "block").where(near).select(*_WINDOW, "length").distinct()
+    near = probes.join(lookup(index), "block").where("bit_count(simhash ^ item_simhash) <= radius")
+    return near.select(*_WINDOW).distinct()
 
 
 def _verified(
-    candidates: DataFrame,
-    stretches: DataFrame,
-    shingles: DataFrame,
-    n_items: int,
-    settings: MatchSettings,
+    candidates: DataFrame, stretches: DataFrame, benchmark: _Benchmark, settings: MatchSettings
 ) -> DataFrame:
     """The candidates that reach the threshold, with their exact ``similarity``."""
-
-    def weight(holders: str) -> str:
-        return f"bigint(round(1000 * ln(1 + {n_items} / {holders})))"
-
-    weights = lookup(aggregate(shingles, ["shingle"], weight=weight("count(*)")))
-    totals = aggregate(shingles.join(weights, "shingle"), ["item"], total="sum(weight * in_item)")
-    located = candidates.join(stretches.select("stretch", "words"), "stretch")
-    shingled = _with_shingles(located, F.col("start"), F.col("length"), settings)
-    counted = aggregate(shingled, [*_WINDOW, "length", "shingle"], in_window="count(*)")
-    compared = counted.join(lookup(shingles), ["item", "shingle"], "left")
-    weighed = derive(compared.join(weights, "shingle", "left"), weight=f"nvl(weight, {weight(1)})")
+    weights = lookup(benchmark.shingles.select("shingle", "weight").distinct())
+    in_items = lookup(benchmark.shingles.select("item", "shingle", "in_item"))
+    located = candidates.join(stretches.drop("starts"), "stretch")
+    shingled = _with_shingles(located, F.col("start"), F.col("n_words"), settings)
+    counted = aggregate(shingled, [*_WINDOW, "shingle"], in_window="count(*)")
+    compared = counted.join(in_items, ["item", "shingle"], "left").join(weights, "shingle", "left")
     sums = aggregate(
-        weighed,
-        [*_WINDOW, "length"],
+        derive(compared, weight=f"nvl(weight, {benchmark.unknown_weight})"),
+        _WINDOW,
         shared="sum(weight * least(in_window, nvl(in_item, 0)))",
         own="sum(weight * in_window)",
     )
-    scored = derive(sums.join(lookup(totals), "item"), similarity="shared / greatest(own, total)")
-    matching = scored.where(F.col("similarity") >= settings.threshold)
-    return matching.select(*_WINDOW, "length", "similarity")
+    totalled = sums.join(lookup(benchmark.totals()), "item")
+    scored = totalled.selectExpr(*_WINDOW, "shared / greatest(own, total) AS similarity")
+    return scored.where(F.col("similarity") >= settings.threshold)
 
 
 def _bits(positions: tuple[int, ...] | range) -> int:

@@ -109,34 +109,38 @@ def winnow(text, k, window):
     return sorted({min(each, key=lambda entry: (entry[1], -entry[0])) for each in windows})
 
 
-def leaks(texts, items, threshold=0.8, radius=11):
-    """The best ``(start, similarity)`` by document and item, from all windows of all documents."""
+def leaks(texts, items, radius_for=lambda length: 64, threshold=0.8):
+    """The best ``(start, similarity)`` by document and item; by default at any radius."""
 
-    def simhashes(hashes, length):
+    def simhash(hashes):
         bits = np.unpackbits(np.array(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
-        windows = np.lib.stride_tricks.sliding_window_view(bits, length, axis=0)
-        return 2 * windows.sum(axis=2, dtype=int) > length
+        return 2 * bits.sum(axis=0, dtype=int) > len(hashes)
 
-    def weight(shingles):
-        return sum(n * weights.get(shingle, weight_of(1)) for shingle, n in shingles.items())
+    def shingles(hashes, item):
+        return Counter(grams(hashes, min(5, len(item))))
+
+    def weight(counted):
+        return sum(n * weights.get(shingle, weight_of(1)) for shingle, n in counted.items())
 
     def weight_of(holders):
         return round(1000 * math.log(1 + len(distinct) / holders))
 
-    items = {i: hashes for i, text in items.items() if len(hashes := word_hashes(text)) >= 5}
+    items = {i: hashes for i, text in items.items() if (hashes := word_hashes(text))}
     distinct = set(map(tuple, items.values()))
-    holders = Counter(shingle for item in distinct for shingle in set(grams(item, 5)))
+    holders = Counter(shingle for item in distinct for shingle in shingles(item, item))
     weights, found = {s: weight_of(n) for s, n in holders.items()}, defaultdict(list)
     for doc_id, text in texts.items():
         own = word_hashes(text)
+        anywhere = {gram for k in range(1, 6) for gram in grams(own, k)}
         for item_id, item in items.items():
-            if len(item) > len(own):
+            if anywhere.isdisjoint(b := shingles(item, item)):
                 continue
-            distances = (simhashes(own, len(item)) != simhashes(item, len(item))).sum(axis=1)
-            for start in np.flatnonzero(distances <= radius):
-                a, b = Counter(grams(own[start : start + len(item)], 5)), Counter(grams(item, 5))
-                if (similarity := weight(a & b) / max(weight(a), weight(b))) >= threshold:
-                    found[doc_id, item_id].append((int(start), similarity))
+            for start, window in enumerate(grams(own, len(item)) or [own]):
+                a = shingles(window, item)
+                if (similarity := weight(a & b) / max(weight(a), weight(b))) < threshold:
+                    continue
+                if (simhash(window) != simhash(item)).sum() <= radius_for(len(item)):
+                    found[doc_id, item_id].append((start, similarity))
     return {pair: max(each, key=lambda w: (w[1], -w[0])) for pair, each in found.items()}
 
 

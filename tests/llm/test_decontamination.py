@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from cohortsmith.llm import MatchSettings, drop_leaks, find_leaks, jobs, mark_leaks
+from cohortsmith.llm.bloom import join_few, screen
 from tests.llm import plain
 from tests.llm.corpora import edited, prose, stored_texts, table
 from tests.support import by_key, frame
@@ -34,11 +35,48 @@ def test_edited_and_cut_items_anywhere_in_a_document(spark):
     texts[90] = "!! ".join(f"{items[14]} {items[60]} {items[14]}".upper().split())
 
     found = find_leaks(table(spark, texts.items()), frame(spark, BENCHMARK, items.items()))
-    expected = plain.leaks(texts, items)
+    expected = plain.leaks(texts, items, MatchSettings().radius_for)
     assert {row[:2]: (row.start, row.similarity) for row in found.collect()} == expected
     assert sum(similarity < 1 for _, similarity in expected.values()) > 10
 
 
+def test_short_items_and_short_documents_are_caught(spark, small_dir):
+    items = stored_texts(small_dir, "benchmark")
+    texts = {item_id: text.rsplit(maxsplit=1)[0] for item_id, text in items.items()}
+    items |= {-1: "Name the fourth planet.", -2: "Xylograph", -3: "one two three four five six"}
+    texts |= {-1: "name the fourth planet", -2: f"{prose(0, 300)} xylograph", -3: "one two three"}
+    texts[-4] = "name the fourth large planet"
+    found = find_leaks(table(spark, texts.items()), frame(spark, BENCHMARK, items.items()))
+    assert {row[:2] for row in found.collect()} == {(i, i) for i in items if i != -3}
+
+
+def test_recall_is_high_for_items_of_every_length(spark):
+    """Each leak has as many changed words as can still match, or is cut short by as many."""
+    bands = [range(1, 9), range(9, 14), range(14, 26), range(26, 60), range(60, 200)]
+    rng, items, texts = random.Random(0), {}, {}
+    for i in range(100 * len(bands)):
+        words = prose(f"item{i}", rng.choice(bands[i % len(bands)])).replace(" ", f"{i} ").split()
+        lost = max(len(words) - 4, 0) // 5
+        kept = " ".join(words[lost:] if i % 2 else words[: len(words) - lost])
+        items[i] = " ".join(words)
+        texts[i] = kept if i % 7 == 0 else f"{prose(f'a{i}', 40)} {kept} {prose(f'b{i}', 40)}"
+    found = find_leaks(table(spark, texts.items()), frame(spark, BENCHMARK, items.items()))
+    found, true = {row[:2] for row in found.collect()}, set(plain.leaks(texts, items))
+    assert found <= true
+    for band in range(len(bands)):
+        planted = {(i, i) for i in range(band, len(items), len(bands))}
+        assert planted <= true and len(found & planted) >= 0.95 * len(planted)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_cannot_match_stay_out_of_the_shuffle(spark):
+    rows, facts = spark.range(20_000), spark.range(0, 40_000, 100).selectExpr("id", "-id AS fact")
+    assert screen(rows, facts, "xxhash64(id)").where("might_match").count() < 210
+    joined = join_few(rows, facts, ["id"], "xxhash64(id)", "left")
+    assert sorted(joined.collect()) == [(i, None if i % 100 else -i) for i in range(20_000)]
+
+
+@pytest.mark.usefixtures("either_size")
 def test_odd_rows_are_judged_by_their_own_text(spark, odd_docs):
     leaked = [prose("nameless", 40), prose("first", 30), prose("long", 30_000)[-300:]]
     benchmark = frame(spark, BENCHMARK, [(None, leaked[0]), *enumerate(leaked * 2), (9, None)])
@@ -52,9 +90,10 @@ def test_an_empty_benchmark_contaminates_nothing(spark, odd_docs):
     assert [row[-3:] for row in marked.collect()] == [(False, 0, 0)] * odd_docs.count()
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(11, 6), (11, 4), (3, 4), (0, 1)])
+@pytest.mark.parametrize(("radius", "blocks"), [(20, 6), (13, 6), (11, 6), (11, 4), (3, 4), (0, 1)])
 def test_some_block_variant_covers_any_difference_within_the_radius(radius, blocks):
-    rng, variants = random.Random(0), MatchSettings(radius=radius, blocks=blocks).block_variants()
+    rng, listed = random.Random(0), MatchSettings(blocks=blocks).block_variants(radius + 1)
+    variants = [variant for variant in listed if variant["from_radius"] <= radius]
     for bits in [range(radius), *(rng.sample(range(64), radius) for _ in range(500))]:
         difference = sum(1 << bit for bit in bits)
         assert any((difference ^ v["flips"]) & v["mask"] % 2**64 == 0 for v in variants)
