@@ -1,12 +1,12 @@
 """A convolutional network over hashed word embeddings (Kim, 2014), in NumPy.
 
 A word is looked up in two hash tables, so that a collision in one does not pass for the word, and
-its first letters in two more, so that its inflections share what is learnt. Filters of several
-widths slide over the whole text, and each reports its strongest response.
+its first letters in two more, so that its inflections share what is learnt. Its embedding is the
+sum. Filters of several widths slide over the whole text, and each reports its strongest response.
 
-Max pooling teaches only the few words at the maxima, so from random embeddings the network would
-take very many examples to come upon rare telling words. The first coordinate of each embedding is
-therefore counted rather than learnt: it says how much likelier the label is where the word occurs.
+All embeddings start at zero and are learnt by gradient steps on just the rows that a batch uses.
+Max pooling would teach only the few words at the maxima, and rarely come upon a telling one. So
+training begins with a smooth maximum, which lets every word learn, and sharpens it to the true one.
 """
 
 from __future__ import annotations
@@ -18,73 +18,92 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cohortsmith.llm.learning import Adam, Weights, minibatches, sigmoid, training_order
-from cohortsmith.llm.words import ranges, run_starts, split_words, starts_of
+from cohortsmith.llm.words import ranges, split_words, starts_of
 
 WIDTHS = (1, 2, 3)
+COORDINATES = 8
 
 _STEM_LETTERS = (5, 7)
 _TABLES = 2 + len(_STEM_LETTERS)
-_COORDINATES = 2
 _FILTERS_PER_WIDTH = 4
+_PLACES_AT_ONCE = 2**14
+
 _BATCH_ROWS = 48
-_STEPS = 200
-_PRIOR_TEXTS = 2.0
-_EMBEDDING_RATE = 1.0
+_STEPS = 300
+_SMOOTH_SHARE = 0.8
+_LAST_SHARPNESS = 8.0
+_LAYER_RATE = 0.01
+_EMBEDDING_RATE = 0.1
+_EMBEDDING_FLOOR = 1e-3
 
 
 class Layout(NamedTuple):
-    """Texts on one line, with blank places after each so that no filter spans two of them.
+    """Texts on one line, with blank places around each so that no filter spans two of them.
 
-    ``rows`` holds each word's row in every table, and ``places`` its place on the line.
+    ``rows`` holds each distinct word's row in every table, and ``line`` the number of the word at
+    each place, or -1. The windows of text ``i`` begin at the places from ``starts[i]`` on.
     """
 
     rows: np.ndarray
-    places: np.ndarray
+    line: np.ndarray
     starts: np.ndarray
-    counts: np.ndarray
 
 
 def lay_out(texts: pa.Array, buckets: int) -> Layout:
     """Hash the words of some texts, whatever their case and punctuation, into ``buckets`` each."""
-    words = split_words(texts).bare()
+    words, margin = split_words(texts).bare(), max(WIDTHS) - 1
+    distinct = words._replace(codes=np.arange(len(words.vocabulary)))
     stems = (pc.utf8_slice_codeunits(words.vocabulary, 0, letters) for letters in _STEM_LETTERS)
-    of_stems = (words._replace(vocabulary=stem).hashes().astype(np.uint32) for stem in stems)
-    hashes = np.column_stack([words.hashes().view(np.uint32).reshape(-1, 2), *of_stems])
+    of_stems = (distinct._replace(vocabulary=stem).hashes().astype(np.uint32) for stem in stems)
+    hashes = np.column_stack([distinct.hashes().view(np.uint32).reshape(-1, 2), *of_stems])
     rows = (hashes % buckets).view(np.int32) + np.arange(_TABLES, dtype=np.int32) * buckets
-    starts = starts_of(words.counts + max(WIDTHS))
-    return Layout(rows, ranges(starts[:-1], words.counts).astype(np.int32), starts, words.counts)
+    starts = starts_of(words.counts + margin)
+    line = np.full(starts[-1] + margin, -1, np.int32)
+    line[ranges(starts[:-1] + margin, words.counts)] = words.codes
+    return Layout(rows, line, starts)
 
 
 def predict(weights: Weights, texts: pa.Array) -> np.ndarray:
-    """The probability of label 1 for each text."""
-    layout = lay_out(texts, len(weights["embeddings"]) // _TABLES)
-    windows = _windows(weights["embeddings"].take(layout.rows, axis=0), layout)
-    pooled = _pooled(weights["filters"] @ windows.T, layout)
+    """The probability of label 1 for each text. The filters see a bounded stretch at a time."""
+    rows, line, starts = lay_out(texts, len(weights["embeddings"]) // _TABLES)
+    vectors = _vectors(weights, rows)
+    pooled = np.full((len(weights["filters"]), len(texts)), -np.inf, vectors.dtype)
+    for first in range(0, starts[-1], _PLACES_AT_ONCE):
+        windows = _windows(vectors, line[first : first + _PLACES_AT_ONCE + max(WIDTHS) - 1])
+        met = slice(starts.searchsorted(first + 1) - 1, starts.searchsorted(first + len(windows)))
+        borders = np.maximum(starts[met] - first, 0)
+        peaks = np.maximum.reduceat(weights["filters"] @ windows.T, borders, axis=1)
+        pooled[:, met] = np.maximum(pooled[:, met], peaks)
     return sigmoid(_log_odds(weights, _activated(weights, pooled)))
 
 
 def gradients(
-    weights: Weights, vectors: np.ndarray, layout: Layout, labels: np.ndarray
-) -> tuple[Weights, np.ndarray]:
-    """The gradients of the mean logistic loss, for the layers and for each word's ``vectors``."""
-    windows = _windows(vectors, layout)
-    responses = weights["filters"] @ windows.T
-    spans = zip(layout.starts, layout.starts[:-1] + layout.counts + 1)
-    peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in spans])
-    hidden = _activated(weights, responses[np.arange(len(responses)), peaks])
-    error = (sigmoid(_log_odds(weights, hidden)) - labels) / len(labels)
-    of_pooled = error[:, None] * weights["output"] * (hidden > 0)
-    of_line = np.zeros((layout.starts[-1], _TABLES, _COORDINATES), vectors.dtype)
-    of_windows = of_pooled[:, :, None] * weights["filters"]
-    covered = peaks[:, :, None] + np.arange(max(WIDTHS))
-    np.add.at(of_line, covered, of_windows.reshape(*covered.shape, _TABLES, _COORDINATES))
+    weights: Weights, layout: Layout, labels: np.ndarray, sharpness: float = np.inf
+) -> tuple[Weights, np.ndarray, np.ndarray]:
+    """The gradients of the mean logistic loss: for the layers, and for the used rows of the tables.
+
+    Those rows are returned in between. A finite ``sharpness`` pools by the smooth maximum.
+    """
+    rows, line, starts = layout
+    windows = _windows(_vectors(weights, rows), line)
+    pooled, shares = _pooled(weights["filters"] @ windows.T, starts, sharpness)
+    hidden = _activated(weights, pooled)
+    error = ((sigmoid(_log_odds(weights, hidden)) - labels) / len(labels)).astype(hidden.dtype)
+    of_pooled = error * weights["output"][:, None] * (hidden > 0)
+    of_responses = shares * np.repeat(of_pooled, np.diff(starts), axis=1)
     layers = {
-        "filters": np.einsum("tf,tfx->fx", of_pooled, windows[peaks]) * _filter_shapes(),
-        "offsets": of_pooled.sum(axis=0),
-        "output": error @ hidden,
+        "filters": of_responses @ windows * _filter_shapes(),
+        "offsets": of_pooled.sum(axis=1),
+        "output": hidden @ error,
         "bias": error.sum(keepdims=True),
     }
-    return layers, of_line[layout.places]
+    of_line = np.zeros((COORDINATES, len(line)), hidden.dtype)
+    for shift, part in enumerate(np.split(weights["filters"].T @ of_responses, max(WIDTHS))):
+        of_line[:, shift : shift + len(windows)] += part
+    used, entry = np.unique(rows.ravel(), return_inverse=True)
+    of_words = (np.bincount(line + 1, part, len(rows) + 1)[1:] for part in of_line)
+    of_rows = [np.bincount(entry, part.repeat(_TABLES), len(used)) for part in of_words]
+    return layers, used, np.transpose(of_rows)
 
 
 def train(texts: pa.Array, labels: np.ndarray, buckets: int, seed: int) -> Weights:
@@ -92,82 +111,71 @@ def train(texts: pa.Array, labels: np.ndarray, buckets: int, seed: int) -> Weigh
     rng = np.random.default_rng(seed)
     parts = minibatches(len(labels), _BATCH_ROWS)
     batches = [(lay_out(texts[rows], buckets), labels[rows]) for rows in parts]
-    holders, positive = _holder_counts(batches, _TABLES * buckets)
-    rate = (labels.sum() + 1) / (len(labels) + 2)
-    weights = _initial_weights(_evidence(holders, positive, rate), rate, rng)
-    optimiser = Adam(weights, rate=0.02, decay={"filters": 0.1})
-    for index in training_order(len(batches), _STEPS, rng):
-        layout, truth = batches[index]
-        vectors = weights["embeddings"].take(layout.rows, axis=0)
-        # A text must not see its own label in the counts, as a new text will not.
-        own = np.repeat(truth, layout.counts)[:, None].astype(np.float32)
-        vectors[:, :, 0] = _evidence(holders[layout.rows] - 1, positive[layout.rows] - own, rate)
-        layers, of_vectors = gradients(weights, vectors, layout, truth)
+    weights = _initial_weights(buckets, (labels.sum() + 1) / (len(labels) + 2), rng)
+    optimiser, embeddings = Adam(weights, _LAYER_RATE, {"filters": 0.1}), weights["embeddings"]
+    order, squares = list(training_order(len(batches), _STEPS, rng)), np.zeros(len(embeddings))
+    for step, index in enumerate(order):
+        progress = step / (_SMOOTH_SHARE * len(order))
+        sharpness = _LAST_SHARPNESS**progress if progress < 1 else np.inf
+        layers, used, of_rows = gradients(weights, *batches[index], sharpness)
         optimiser.step(layers)
-        taught = np.flatnonzero(of_vectors[:, 0, 0])
-        step = _EMBEDDING_RATE * of_vectors[taught, :, 1:]
-        np.subtract.at(weights["embeddings"][:, 1:], layout.rows[taught], step)
+        # Adagrad by row, so that common words do not swamp the rare ones.
+        squares[used] += np.square(of_rows).sum(axis=1)
+        rates = _EMBEDDING_RATE / (np.sqrt(squares[used]) + _EMBEDDING_FLOOR)
+        embeddings[used] -= rates[:, None] * of_rows
     return weights
 
 
-def _initial_weights(evidence: np.ndarray, rate: float, rng: np.random.Generator) -> Weights:
-    """Embeddings that hold only the counted coordinate, and filters that begin by averaging it."""
-    embeddings = np.zeros((len(evidence), _COORDINATES), np.float32)
-    embeddings[:, 0] = evidence
+def _initial_weights(buckets: int, rate: float, rng: np.random.Generator) -> Weights:
+    """Blank embeddings and random filters, with which every text gets the probability ``rate``."""
     shapes = _filter_shapes()
-    filters = rng.normal(0, 0.1, shapes.shape)
-    filters[:, ::_COORDINATES] += _COORDINATES / shapes.sum(axis=1, keepdims=True)
+    filters = rng.normal(1, 1, shapes.shape) * shapes
+    output = np.full(len(shapes), 0.25)
     weights = {
-        "embeddings": embeddings,
-        "filters": filters * shapes,
-        "offsets": -rng.uniform(0, 1.5, len(shapes)),
-        "output": np.full(len(shapes), 0.1),
-        "bias": np.log([rate / (1 - rate)]),
+        "embeddings": np.zeros((_TABLES * buckets, COORDINATES), np.float32),
+        "filters": filters / np.linalg.norm(filters, axis=1, keepdims=True),
+        "offsets": np.ones(len(shapes)),
+        "output": output,
+        "bias": np.log([rate / (1 - rate)]) - output.sum(),
     }
     return {name: np.asarray(values, np.float32) for name, values in weights.items()}
 
 
-def _holder_counts(batches: list[tuple[Layout, np.ndarray]], size: int) -> np.ndarray:
-    """For each table row, the number of texts that use it, and the sum of their labels."""
-    counts = np.zeros((2, size), np.float32)
-    for layout, labels in batches:
-        owner = np.repeat(np.arange(len(labels)), layout.counts)
-        keys = np.sort(owner[:, None] * size + layout.rows, axis=None)
-        text, row = np.divmod(keys[run_starts(keys)], size)
-        np.add.at(counts[0], row, np.float32(1))
-        np.add.at(counts[1], row, labels[text].astype(np.float32))
-    return counts
-
-
-def _evidence(holders: np.ndarray, positive: np.ndarray, rate: float) -> np.ndarray:
-    """By how much a word raises the log odds of the label; little if few texts hold it."""
-    in_favour = positive / np.float32(_PRIOR_TEXTS * rate) + 1
-    against = (holders - positive) / np.float32(_PRIOR_TEXTS * (1 - rate)) + 1
-    return np.log(np.maximum(in_favour / against, 1))
-
-
 def _filter_shapes() -> np.ndarray:
     """For each filter, which inputs of the widest window it reads."""
     widths = np.repeat(WIDTHS, _FILTERS_PER_WIDTH)
-    return np.repeat(np.arange(max(WIDTHS)) < widths[:, None], _TABLES * _COORDINATES, axis=1)
+    return np.repeat(np.arange(max(WIDTHS)) < widths[:, None], COORDINATES, axis=1)
+
+
+def _vectors(weights: Weights, rows: np.ndarray) -> np.ndarray:
+    """The embedding of each distinct word, and last that of a blank."""
+    vectors = np.zeros((len(rows) + 1, COORDINATES), weights["embeddings"].dtype)
+    for in_table in rows.T:
+        vectors[:-1] += weights["embeddings"].take(in_table, axis=0)
+    return vectors
 
 
-def _windows(vectors: np.ndarray, layout: Layout) -> np.ndarray:
-    size = _TABLES * _COORDINATES
-    line = np.zeros((layout.starts[-1] + max(WIDTHS), size), vectors.dtype)
-    line[layout.places] = vectors.reshape(-1, size)
-    return np.lib.stride_tricks.sliding_window_view(line.ravel(), max(WIDTHS) * size)[::size].copy()
+def _windows(vectors: np.ndarray, line: np.ndarray) -> np.ndarray:
+    flat, size = vectors.take(line, axis=0).ravel(), max(WIDTHS) * COORDINATES
+    return np.lib.stride_tricks.sliding_window_view(flat, size)[::COORDINATES].copy()
 
 
-def _pooled(responses: np.ndarray, layout: Layout) -> np.ndarray:
-    """Each filter's maximum over a text and the blank after it, which an empty text also has."""
-    spans = np.column_stack([layout.starts[:-1], layout.starts[:-1] + layout.counts + 1])
-    return np.maximum.reduceat(responses, spans.ravel(), axis=1)[:, ::2].T
+def _pooled(responses: np.ndarray, starts: np.ndarray, sharpness: float) -> tuple[np.ndarray, ...]:
+    """Each filter's maximum over each text, and the share that each window has in it."""
+    counts, peaks = np.diff(starts), np.maximum.reduceat(responses, starts[:-1], axis=1)
+    below = responses - np.repeat(peaks, counts, axis=1)
+    if np.isinf(sharpness):
+        shares = (below == 0).astype(below.dtype)
+    else:
+        shares = np.exp(np.maximum(sharpness * below, -30))
+    totals = np.add.reduceat(shares, starts[:-1], axis=1)
+    pooled = peaks + (np.log(totals / counts) / sharpness).astype(peaks.dtype)
+    return pooled, shares / np.repeat(totals, counts, axis=1)
 
 
 def _activated(weights: Weights, pooled: np.ndarray) -> np.ndarray:
-    return np.maximum(pooled + weights["offsets"], 0)
+    return np.maximum(pooled + weights["offsets"][:, None], 0)
 
 
 def _log_odds(weights: Weights, hidden: np.ndarray) -> np.ndarray:
-    return (hidden * weights["output"]).sum(axis=1, dtype=float) + weights["bias"]
+    return weights["output"].astype(float) @ hidden + weights["bias"]

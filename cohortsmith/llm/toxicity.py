@@ -13,7 +13,7 @@ from cohortsmith.functions.sql import UP_TO_HERE, aggregate, derive, double, ove
 from cohortsmith.llm.convolution import predict, train
 from cohortsmith.llm.documents import text_of, whole_row
 from cohortsmith.llm.learning import SampleLimits, Weights, known_labels, labelled_sample
-from cohortsmith.llm.words import text_slices
+from cohortsmith.llm.words import frugal, text_slices
 from cohortsmith.operators.grouping import attach
 from cohortsmith.session import spread
 
@@ -35,7 +35,7 @@ class ToxicityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         limits: SampleLimits = SampleLimits(),
-        buckets: int = 2**19,
+        buckets: int = 2**17,
         seed: int = 0,
     ) -> ToxicityClassifier:
         """Learn ``labels`` (``doc_id``, ``label``; 1 is toxic) from a sample within ``limits``.
@@ -49,11 +49,13 @@ class ToxicityClassifier:
         """Add ``score``, from 0 to 1: the probability that the text is toxic anywhere.
 
         Every row is scored on its own, whatever its id, and keeps its columns. A null text is
-        scored as an empty one.
+        scored as an empty one. The filters pass over all of a very long text, a stretch at a time.
+        An empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")
+        @frugal
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 for rows in text_slices(texts, _SLICE_BYTES):
