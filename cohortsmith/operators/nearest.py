@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from cohortsmith import defaults
 from cohortsmith.functions.sql import aggregate, derive, double, quote, quoted
 from cohortsmith.operators.copies import RISK_THRESHOLD, rate_risk
-from cohortsmith.operators.grouping import lookup, measure
+from cohortsmith.operators.grouping import join_skewed, lookup, measure, sorted_totals
 from cohortsmith.operators.kdtree import EXACTLY, Boxes, KdTree, Slack, Splits, partition
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.session import spread, task_rows
@@ -30,6 +30,7 @@ NOVELTY_RADIUS = 0.1
 
 _MAX_REGION_DEPTH = 18
 _SAMPLE_PER_REGION = 32
+_GROUP_SPACING = 1000.0
 
 
 def nearest_records(
@@ -45,6 +46,27 @@ def nearest_records(
     return _search(points, spread(synthetic), axes, slack)
 
 
+def nearest_within(pair: TablePair, synthetic_key: str, group: str) -> DataFrame:
+    """``(synthetic_key, part, group, distance)`` to the closest real row of the same ``group``.
+
+    Each group is scaled by its own real rows, and one without any gives no rows. The groups lie far
+    apart on one more axis, so that a single search serves them all.
+    """
+    values = [f"coalesce({quote(name)}, 0D)" for name in pair.kinds.numbers if name != group]
+    extremes = {f"_{end}{i}": f"{end}({x})" for i, x in enumerate(values) for end in ("min", "max")}
+    bounds = aggregate(pair.real, [group], _all="true", **extremes)
+    ranked = measure(sorted_totals(bounds, ["_all"], [group], _rank="1"))
+    scale = "({x} - _min{i}) / nvl(nullif(_max{i} - _min{i}, 0), 1)"
+    scaled = (scale.format(x=x, i=i) for i, x in enumerate(values))
+    axes = {f"_x{i}": x for i, x in enumerate([*scaled, f"_rank * {double(_GROUP_SPACING)}"])}
+    real, synthetic = (
+        derive(join_skewed(side, ranked, [group]), **axes) for side in (pair.real, pair.synthetic)
+    )
+    points = aggregate(real, list(axes), nearest_id="count(*)")
+    queries = spread(synthetic.select(*quoted([synthetic_key, pair.by, group]), *axes))
+    return _search(points, queries, list(axes), EXACTLY).drop("nearest_id")
+
+
 def nearest_record_novelty(
     pair: TablePair,
     real_key: str,

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortsmith.defaults import EPSILON, NUMBERS, PATIENT_COLUMNS, SEED
+from cohortsmith.functions.sql import aggregate, derive
 from cohortsmith.generators.store import GeneratorStore
 from cohortsmith.operators import copies, nearest, noise
 from cohortsmith.operators.copies import CopyIndex
+from cohortsmith.operators.grouping import attach
 from cohortsmith.operators.kdtree import ROUGHLY
 from cohortsmith.operators.membership import membership_attack
 from cohortsmith.operators.noise import LaplaceNoise
@@ -180,18 +180,11 @@ def membership_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each model's delivered rows give away the patients that it was trained on."""
     real = real_rows(spark, data_dir, "patient_id")
     rows = synthetic_rows(spark, data_dir, "row_id", "model")
-    listed = read_table(spark, data_dir, "training_members").distinct()
-
-    def attack(model: str | None) -> DataFrame:
-        is_own = F.col("model") == F.lit(model)
-        marked = real.join(listed.where(is_own), "patient_id", "left")
-        people = marked.selectExpr("* EXCEPT (model)", "nvl2(model, 'train', 'test') AS split")
-        result = membership_attack(people, "patient_id", rows.where(is_own).drop("model"), "row_id")
-        return result.select(F.lit(model).cast("string").alias("model"), "*")
-
-    models = [model for (model,) in rows.select("model").distinct().toLocalIterator()] or [None]
-    results = concurrently(spark, *(partial(attack, model) for model in models))
-    return reduce(DataFrame.union, results).where("model IS NOT NULL")
+    listed = derive(read_table(spark, data_dir, "training_members").distinct(), split="'train'")
+    models = aggregate(rows, [], models="collect_set(model)")
+    targets = derive(attach(real, models, []), model="explode(models)").drop("models")
+    people = targets.join(listed, ["patient_id", "model"], "left").fillna({"split": "test"})
+    return membership_attack(materialize(people), "patient_id", rows, "row_id", "model")
 
 
 def _noise_by_run(spark: SparkSession, data_dir: str) -> LaplaceNoise:

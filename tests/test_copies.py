@@ -176,6 +176,22 @@ def test_the_attack_catches_copies_of_members_only(spark, source, copied, clue):
     assert not clue or (attack.clue, attack.advantage) == (clue, pytest.approx(0.5, abs=0.05))
 
 
+@pytest.mark.usefixtures("either_size")
+def test_attacking_all_models_at_once_equals_attacking_each(spark):
+    def population(seed, size):
+        rng = np.random.default_rng(seed)
+        rows = pd.DataFrame({"m": rng.integers(0, 3, size), "c": rng.choice(list("abcdef"), size)})
+        return rows.assign(x=rng.normal(rows.m, 10.0**rows.m), y=rng.random(size)).reset_index()
+
+    people = population(1, 150).assign(split=["train", "train", "test"] * 50)
+    real, synthetic = spark.createDataFrame(people), spark.createDataFrame(population(2, 90))
+    together = membership_attack(real, "index", synthetic, "index", "m").collect()
+    assert len(together) == 3
+    for model, *figures in together[:2]:
+        own = [table.where(f"m = {model}").drop("m") for table in (real, synthetic)]
+        assert figures == list(membership_attack(own[0], "index", own[1], "index").first())
+
+
 def test_a_copula_gives_nobody_away(spark, odd_dir):
     assert not privacy.membership_inference(spark, odd_dir).first().is_leaking
 
