@@ -19,8 +19,8 @@ from cohortsmith.operators.columns import category_counts, column_kinds
 from cohortsmith.operators.namespace import Namespace
 from cohortsmith.session import concurrently
 from cohortsmith.sources.cohort import Cohort
-from cohortsmith.sources.csv_files import read_release
-from cohortsmith.storage import load_table, new_folder, save_table
+from cohortsmith.sources.csv_files import read_csv, read_release
+from cohortsmith.storage import list_names, load_table, new_folder, save_table
 from cohortsmith.synthesis import Synthesis, SynthesisSettings
 
 MIN_ROWS = 2
@@ -58,6 +58,18 @@ class _Released(NamedTuple):
     columns: DataFrame
 
 
+def read_catalog(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables ``<name>.parquet`` and ``<name>.csv`` in a folder, each a file or a folder."""
+    tables, readers = {}, {"parquet": spark.read.parquet, "csv": partial(read_csv, spark)}
+    for entry in list_names(spark, path, ""):
+        name, _, kind = entry.rpartition(".")
+        if name and kind in readers:
+            tables[entry if name in tables else name] = readers[kind](f"{path}/{entry}")
+    if not tables:
+        raise FileNotFoundError(f"There is no Parquet or CSV table in {path}")
+    return tables
+
+
 def synthesize_catalog(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],

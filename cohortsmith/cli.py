@@ -7,10 +7,12 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortsmith import defaults
+from cohortsmith.catalog import read_catalog, synthesize_catalog
 from cohortsmith.generators.store import MODELS
 from cohortsmith.generators.training import TrainingSettings
 from cohortsmith.operators.audit import PRIVACY_METHODS, QUALITY_METHODS, AuditMethods
@@ -27,7 +29,9 @@ from cohortsmith.plans import (
     utility,
 )
 from cohortsmith.session import build_session
-from cohortsmith.storage import save_table
+from cohortsmith.sites import SiteSettings, synthesize_exports
+from cohortsmith.sources.exports import Exports
+from cohortsmith.storage import load_table, save_table
 from cohortsmith.synthesis import Synthesis, SynthesisSettings
 
 _JOB_MODULES = (
@@ -66,6 +70,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(args.master)
     if args.command == "run":
         result = jobs()[args.job](spark, args.data_dir, **dict(args.set))
+    elif args.command == "sites":
+        result = _synthesize_sites(spark, args)
+    elif args.command == "catalog":
+        result = _synthesize_catalog(spark, args)
     else:
         result = _synthesize(spark, args)
     if args.save:
@@ -74,20 +82,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _synthesize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    settings = SynthesisSettings(
-        rows=args.rows or None,
-        epsilon=args.epsilon,
-        columns=args.columns,
-        train_fraction=args.train_fraction,
-        noised=args.noised,
-        signed=args.signed,
-        methods=AuditMethods(args.quality_method, args.privacy_method),
-        label=args.label,
-        sensitive=args.sensitive,
-        force_retrain=args.force_retrain,
-        unseen_holdout=args.unseen_holdout,
-        training=TrainingSettings(args.epochs, args.batch_size),
-    )
+    settings = replace(_synthesis_settings(args), rows=args.rows or None, columns=args.columns)
     synthesis = Synthesis(spark, args.input, settings, args.output, f"{args.output}/generators")
     if args.command == "compare":
         return synthesis.compare(args.models)
@@ -96,6 +91,35 @@ def _synthesize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return synthesis.release(args.model)
 
 
+def _synthesize_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    tables, settings = read_catalog(spark, args.input), _synthesis_settings(args)
+    store_dir = f"{args.output}/generators"
+    report = synthesize_catalog(spark, tables, settings, args.model, args.output, store_dir)
+    return report.summary.unionByName(report.skipped, allowMissingColumns=True)
+
+
+def _synthesize_sites(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    settings = SiteSettings(**_release_settings(args))
+    synthesize_exports(Exports.from_path(spark, args.input), settings, args.output)
+    return load_table(spark, f"{args.output}/reports/audits")
+
+
+def _release_settings(args: argparse.Namespace) -> dict[str, object]:
+    shared = ("epsilon", "train_fraction", "signed", "label", "sensitive", "force_retrain")
+    return {name: getattr(args, name) for name in shared}
+
+
+def _synthesis_settings(args: argparse.Namespace) -> SynthesisSettings:
+    return SynthesisSettings(
+        rows=None,
+        noised=args.noised,
+        methods=AuditMethods(args.quality_method, args.privacy_method),
+        unseen_holdout=args.unseen_holdout,
+        training=TrainingSettings(args.epochs, args.batch_size),
+        **_release_settings(args),
+    )
+
+
 def _setting(assignment: str) -> tuple[str, object]:
     name, value = assignment.split("=", 1)
     try:
@@ -110,25 +134,31 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--save", metavar="PATH", help="also store the result as a Parquet table")
     common.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
 
-    synthesis = argparse.ArgumentParser(add_help=False, parents=[common])
-    option = synthesis.add_argument
-    option("--input", help="a CSV file or a folder of them; mock patients if left out")
+    releasing = argparse.ArgumentParser(add_help=False, parents=[common])
+    option = releasing.add_argument
     option("--output", required=True, help="folder for releases, reports and generators")
-    option("--rows", type=int, default=defaults.SAMPLE_ROWS, help="per model; 0 for cohort size")
     option("--epsilon", type=float, default=defaults.EPSILON, help="smaller means more noise")
-    option("--columns", nargs="+", default=defaults.PATIENT_COLUMNS, help="patient columns to load")
     option("--train-fraction", type=float, default=defaults.TRAIN_FRACTION)
-    option("--noised", nargs="*", help="columns to add noise to; all numbers if left out")
     option("--signed", nargs="+", default=(), help="noised columns that may become negative")
-    option("--quality-method", choices=QUALITY_METHODS, default=QUALITY_METHODS[0])
-    option("--privacy-method", choices=PRIVACY_METHODS, default=PRIVACY_METHODS[0])
     option("--label", default=defaults.LABEL, help="the column that the audits predict")
     option("--sensitive", nargs="+", default=defaults.SENSITIVE, help="columns to audit for bias")
+    option("--force-retrain", action="store_true", help="ignore saved generators")
+
+    any_table = argparse.ArgumentParser(add_help=False, parents=[releasing])
+    option = any_table.add_argument
+    option("--noised", nargs="*", help="columns to add noise to; all numbers if left out")
+    option("--quality-method", choices=QUALITY_METHODS, default=QUALITY_METHODS[0])
+    option("--privacy-method", choices=PRIVACY_METHODS, default=PRIVACY_METHODS[0])
     option("--epochs", type=int, default=defaults.EPOCHS)
     option("--batch-size", type=int, default=defaults.BATCH_SIZE)
-    option("--force-retrain", action="store_true", help="ignore saved generators")
     option("--unseen-holdout", action="store_true", help="test on rows that no generator saw")
 
+    synthesis = argparse.ArgumentParser(add_help=False, parents=[any_table])
+    option = synthesis.add_argument
+    option("--input", help="a CSV file or a folder of them; mock patients if left out")
+    option("--rows", type=int, default=defaults.SAMPLE_ROWS, help="per model; 0 for cohort size")
+    option("--columns", nargs="+", default=defaults.PATIENT_COLUMNS, help="patient columns to load")
+
     parser = argparse.ArgumentParser(prog="cohortsmith", description=__doc__)
     command = parser.add_subparsers(dest="command", required=True).add_parser
     release = command("release", parents=[synthesis], help="write and audit one noised release")
@@ -137,6 +167,11 @@ def _parser() -> argparse.ArgumentParser:
         one_model.add_argument("--model", choices=MODELS, default=MODELS[0])
     compare = command("compare", parents=[synthesis], help="release, audit and rank generators")
     compare.add_argument("--models", nargs="+", choices=MODELS, default=MODELS)
+    catalog = command("catalog", parents=[any_table], help="release and audit unrelated tables")
+    catalog.add_argument("--input", required=True, help="a folder of Parquet and CSV tables")
+    catalog.add_argument("--model", choices=MODELS, default="gaussian")
+    sites = command("sites", parents=[releasing], help="release and audit each site on its own")
+    sites.add_argument("--input", required=True, help="a folder with one CSV export per site")
 
     command("list", help="list the ready-made jobs")
     run = command("run", parents=[common], help="run a ready-made job")

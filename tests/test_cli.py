@@ -22,6 +22,18 @@ def test_a_job_takes_settings_and_saves_its_result(spark, small_dir, tmp_path):
     assert set(pd.read_parquet(tmp_path / "men").gender) == {"M"}
 
 
+@pytest.mark.parametrize(("command", "report"), [("sites", "audits"), ("catalog", "summary")])
+def test_each_file_of_a_folder_gets_its_own_release(spark, tmp_path, command, report):
+    (tmp_path / "in").mkdir()
+    for name, header in (("north", "AGE,RACE"), ("south", "AGE,MARITAL")):
+        lines = (f"{n},{'ab'[n % 2]}\n" for n in range(30))
+        (tmp_path / "in" / f"{name}.csv").write_text(f"{header}\n{''.join(lines)}")
+    main([command, "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"], spark)
+    headers = {part.read_text().split()[0].lower() for part in tmp_path.glob("out/**/*.csv")}
+    assert headers == {"age,race", "age,marital"}
+    assert list(pd.read_parquet(tmp_path / "out" / "reports" / report).quality > 0) == [True] * 2
+
+
 @pytest.mark.exhaustive
 def test_the_example_in_the_readme_runs(spark, tmp_path):
     people = spark.range(600).selectExpr(
