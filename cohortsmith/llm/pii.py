@@ -63,7 +63,7 @@ class PiiDetector:
         Spans of the base kinds always stay, and may overlap if their kinds differ. A proposed span
         is added if its probability reaches ``confidence`` and it overlaps none of them. Every row
         is read on its own, whatever its id, and keeps its columns. A null or empty text has no
-        spans.
+        spans. A very long text is searched whole, in linear time. An empty table stays empty.
         """
         return self._found(docs, whole_row(docs, "spans"), confidence).select("row.*", "spans")
 

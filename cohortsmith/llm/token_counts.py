@@ -80,7 +80,8 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
     ``vocabulary`` maps pieces to log probabilities. A pre-token starts at the beginning of the
     text and at every space. A character outside the vocabulary is one token per UTF-8 byte, and
     of equally likely segmentations that with the longer last piece wins. A null or empty text has
-    no tokens. Every row is counted on its own, whatever its id, and keeps its columns.
+    no tokens. Every row is counted on its own, whatever its id, and keeps its columns. A very long
+    text is counted whole, in a trie of its own. An empty table stays empty.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(dict(vocabulary))
 

@@ -25,7 +25,8 @@ def winnow(text: Column | str, k: int = GRAM_WORDS, window: int = WINDOW_GRAMS)
     and its positions, counted in words from 0, say where. Case and punctuation are ignored.
 
     A text of fewer than ``k`` words is one gram, and one of fewer than ``window`` grams is one
-    window. A null text or one without words has an empty fingerprint. No other column matters.
+    window. A null text or one without words has an empty fingerprint, and a very long text is
+    fingerprinted whole. No other column or row matters, so an empty table stays empty.
     """
     if not 0 < k < 64 or window < 1:
         raise ValueError("k must be between 1 and 63, and the window at least 1")

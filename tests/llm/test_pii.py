@@ -9,8 +9,9 @@ import pytest
 
 from cohortsmith.llm import PiiDetector, jobs
 from cohortsmith.llm.label_model import PRIOR_ACCURACY, estimate_accuracies
+from cohortsmith.llm.pii import KINDS
 from cohortsmith.llm.pii_rules import BASE_PATTERNS
-from tests.llm import plain
+from tests.llm import plain, plain_models
 from tests.llm.corpora import stored_texts, table
 from tests.support import by_key
 
@@ -49,6 +50,7 @@ def test_the_stored_documents(spark, medium_dir):
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in BASE_PATTERNS)
         assert row.spans.startswith(listed) and ("secret" in row.spans or 'token = "' not in text)
         assert any(map(str.isdigit, text)) or not row.spans
+        assert row.n_spans == row.spans.count(":") // 2
     assert not texts
 
 
@@ -72,6 +74,20 @@ def test_votes_add_spans_and_spare_harmless_text(spark):
     assert detector.accuracies["person"]["gazetteer: family name"] > PRIOR_ACCURACY
 
 
+def test_voted_spans_equal_those_of_plain_loops(spark):
+    rng, parts = random.Random(0), " ".join([*MASKED, *HARMLESS]).split()
+
+    def snippet():
+        return " ".join(parts[(start := rng.randrange(len(parts))) : start + rng.randint(1, 7)])
+
+    texts = {i: " ".join(snippet() for _ in range(12)) for i in range(300)}
+    docs = table(spark, texts.items())
+    detector = PiiDetector.fit(docs)
+    expected = {i: plain_models.personal_spans(detector.weights, text) for i, text in texts.items()}
+    assert by_key(detector.find(docs), "doc_id", "spans") == expected
+    assert {kind for spans in expected.values() for *_, kind in spans} == set(KINDS)
+
+
 def test_odd_rows_without_personal_data_are_unchanged(odd_docs, no_docs, untaught):
     assert Counter(untaught.redact(odd_docs).collect()) == Counter(odd_docs.collect())
     assert untaught.redact(no_docs).collect() == []

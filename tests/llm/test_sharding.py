@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from cohortsmith.llm import Feistel, assign_shards, jobs, write_shards
+from tests.llm import plain_models
 from tests.llm.corpora import stored_texts
 from tests.support import to_pandas
 
@@ -35,7 +36,8 @@ def test_the_stored_documents(spark, medium_dir):
     rows = to_pandas(jobs.shard_assignment(spark, medium_dir)).sort_values("doc_id")
     raw = [texts[doc_id].encode() for doc_id in sorted(texts)]
     assert list(zip(rows["size"], rows.text_crc32)) == [(len(b) + 1, zlib.crc32(b)) for b in raw]
-    assert list(rows.slot * 8 + rows.shard) == list(Feistel(len(raw), 0).forward(range(len(raw))))
+    places = [divmod(plain_models.shuffled(number, len(raw), 0), 8) for number in range(len(raw))]
+    assert list(zip(rows.slot, rows.shard)) == places
     assert set(rows.law) == {"rows"} and rows.grown_shard.isna().all()
 
 
