@@ -3,6 +3,9 @@
 Pieces of one length are interchangeable, so the plan for a whole corpus follows from its histogram
 of lengths, which has at most ``capacity`` entries. Spark then numbers the pieces of each length,
 and a piece's number says which place of the plan it takes.
+
+Only lengths and places travel. The token ids are stored once, in blocks as the tasks made them, and
+each block is sent the list of its places.
 """
 
 from __future__ import annotations
@@ -15,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.sql import BEFORE_HERE, aggregate, derive, literal_array, over
-from cohortsmith.llm.documents import settle, whole_row
+from cohortsmith.llm.documents import whole_row
 from cohortsmith.llm.tokenizing import SEQUENCE_LENGTH
 from cohortsmith.operators.grouping import lookup
 from cohortsmith.session import task_rows
+from cohortsmith.storage import materialize_bucketed
 
+_BLOCK_PIECES = 2**14
 _PLACES = ("planned", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -29,22 +34,29 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; all its columns
     are kept. Sequences are numbered from 0 and filled without gaps. Every row gets a place of its
     own, also a repeated one or one without an id. Pieces of equal length take their places in the
-    order of a hash of their id, whatever the partitioning. An empty table stays empty.
+    order of a hash of their id, whatever the partitioning. The pieces of a very long text are
+    placed like any others, and an empty table stays empty.
     """
     row = whole_row(pieces, "sequence_id", "offset").alias("row")
-    stored = settle(pieces.select(row, "length", F.xxhash64("doc_id", "piece").alias("draw")))
+    boxed = pieces.select(row, "length", F.xxhash64("doc_id", "piece").alias("draw"))
+    numbered = derive(boxed, content="xxhash64(row)", number="monotonically_increasing_id()")
+    stored = materialize_bucketed(derive(numbered, block=f"number DIV {_BLOCK_PIECES}"), "block")
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     places = pieces.sparkSession.createDataFrame(_places(histogram, capacity))
     taken = F.expr("length = planned AND rank >= first_rank AND rank < end_rank")
-    placed = _ranked(stored, histogram, capacity).join(F.broadcast(places), taken)
-    return placed.selectExpr(
-        "row.*",
-        "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
-        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
+    placed = derive(
+        _ranked(stored.drop("row"), histogram, capacity).join(F.broadcast(places), taken),
+        sequence_id="first_sequence + (rank - first_rank) DIV per_sequence",
+        offset="first_offset + (rank - first_rank) % per_sequence * length",
     )
+    # A block's pieces have consecutive numbers, so each finds its place in the list by its own.
+    listed = f"sort_array(collect_list(struct(number, sequence_id * {capacity} + offset AS at))).at"
+    by_block = aggregate(placed, ["block"], places=listed).hint("shuffle_hash")
+    found = derive(stored.join(by_block, "block"), at=f"places[int(number % {_BLOCK_PIECES})]")
+    return found.selectExpr("row.*", f"at DIV {capacity} sequence_id", f"at % {capacity} AS offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -123,5 +135,5 @@ def _ranked(stored: DataFrame, histogram: Mapping[int, int], capacity: int) -> D
     sizes = aggregate(chunked, ["length", "chunk"], size="count(*)")
     before = f"coalesce(sum(size) {over(['length'], 'chunk', BEFORE_HERE)}, 0) AS before"
     shifted = chunked.join(lookup(sizes.selectExpr("length", "chunk", before)), ["length", "chunk"])
-    order = over(["length", "chunk"], "draw, xxhash64(row)")
+    order = over(["length", "chunk"], "draw, content, number")
     return derive(shifted, rank=f"before + row_number() {order} - 1")

@@ -28,7 +28,7 @@ from cohortsmith.llm.learning import (
     sigmoid,
     training_order,
 )
-from cohortsmith.llm.words import Words, run_starts, split_words, text_slices, window_hashes
+from cohortsmith.llm.words import Words, frugal, run_starts, split_words, text_slices, window_hashes
 from cohortsmith.session import spread
 
 KEEP_FROM = 0.5
@@ -78,7 +78,9 @@ class QualityClassifier:
         """Add ``score``, from 0 to 1: the probability that the whole text is good.
 
         Every row is scored on its own, whatever its id, and keeps its columns. A null text is
-        scored as an empty one, and metadata that is null or not finite as the sample's mean.
+        scored as an empty one, and metadata that is null or not finite as the sample's mean. A very
+        long text is scored whole, in memory of about twenty times its size. An empty table stays
+        empty.
         """
         return spread(docs).withColumn("score", self._score(docs))
 
@@ -90,6 +92,7 @@ class QualityClassifier:
         shared = docs.sparkSession.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")
+        @frugal
         def quality(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             weights = shared.value
             for texts, numbers in batches:

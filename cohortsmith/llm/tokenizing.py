@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched, pairwise
+import json
+import re
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -14,39 +16,75 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortsmith.llm.documents import text_of
-from cohortsmith.llm.words import Words, as_binary, ranges, split_words, starts_of, text_slices
+from cohortsmith.llm.words import (
+    Words,
+    as_binary,
+    frugal,
+    list_bounds,
+    ranges,
+    split_words,
+    starts_of,
+    stretches,
+    text_slices,
+)
 from cohortsmith.session import spread
 
 SEQUENCE_LENGTH = 2048
 ID_TYPE = np.dtype("<u4")
+WORKER_BYTES = 96 * 2**20
 
-_SLICE_BYTES = 4 * 2**20
-_REMEMBERED_WORDS = 750_000
+# Half of a worker's memory is for encoding, which takes so many bytes for each byte of text. The
+# other half is for the known words, which are there twice while more are added.
+_BYTES_PER_TEXT_BYTE = 24
 _WORDS_PER_CALL = 256
 # A rare word that is put between words, to find their borders among the ids of one call.
 _SEPARATOR = "`"
-# Text on which a tokenizer shows whether it sees more than the words of :func:`_plain_words`.
-_PROBE = "A word,  a\tWord.\n\nAnd it's 12 words, etc. "
+
+# Steps of a tokenizer's file under which it sees no more than the words of :func:`_plain_words`.
+_LOWERCASE = {"type": "Lowercase"}
+_HARMLESS_NORMALIZERS = (
+    _LOWERCASE,
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_HARMLESS_TOKEN = re.compile(r"<\|[a-z]+\|>")
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = SEQUENCE_LENGTH,
+    end_id: int = 0,
+    worker_bytes: int = WORKER_BYTES,
 ) -> DataFrame:
     """Tokenize each text, append ``end_id`` and cut the result after every ``capacity`` ids.
 
     ``tokenizer_path`` names a file of the ``tokenizers`` library; executors need not see it. The
     result has ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, which holds
     little-endian unsigned 32-bit integers. Every row is cut on its own, also a repeated one or one
-    without an id, and a null or empty text is just ``end_id``. Other columns are ignored.
+    without an id, and a null or empty text is just ``end_id``. Other columns are ignored, and an
+    empty table stays empty.
+
+    Beside the tokenizer and the batch that Spark hands it, a Python worker uses about
+    ``worker_bytes``; less memory only means fewer remembered words. A very long text is encoded a
+    stretch at a time if the tokenizer :func:`sees_only_words`, and else whole.
     """
     if capacity < 1:
         raise ValueError(f"A sequence cannot hold {capacity} tokens")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    by_word = sees_only_words(json.loads(definition.value))
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition.value))
+        encoder = _Encoder(definition.value, by_word, worker_bytes)
         for batch in batches:
-            for rows in text_slices(batch["text"], _SLICE_BYTES):
+            for rows in text_slices(batch["text"], encoder.slice_bytes):
                 ids, bounds = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
@@ -55,6 +93,24 @@ def token_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def sees_only_words(definition: dict) -> bool:
+    """Whether a tokenizer's file proves that it ignores case and treats every word on its own."""
+
+    def steps(part: dict | None, members: str) -> list[dict]:
+        return part.get(members, [part]) if part else []
+
+    normalizers = steps(definition["normalizer"], "normalizers")
+    splitters = steps(definition["pre_tokenizer"], "pretokenizers")
+    return (
+        _LOWERCASE in normalizers
+        and all(step in _HARMLESS_NORMALIZERS for step in normalizers)
+        and splitters[:1] == [_WORD_SPLITTER]
+        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and all(_HARMLESS_TOKEN.fullmatch(token["content"]) for token in definition["added_tokens"])
+        and not definition["model"].get("dropout")
+    )
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     owner, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
@@ -77,50 +133,72 @@ def _plain_words(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(lowered, "([a-z])([.,])$", r"\1 \2")
 
 
-def _spelled_out(words: Words, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The ids and bounds of some texts, from those of the entries of their vocabulary."""
-    sizes = np.diff(bounds)[words.codes]
-    return ids[ranges(bounds[words.codes], sizes)], starts_of(sizes)[words.bounds]
+def _regrouped(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The lists from each bound to the next, joined into one."""
+    return pa.LargeListArray.from_arrays(list_bounds(lists)[bounds], lists.flatten())
+
+
+def _spelled_out(words: Words, ids: pa.Array) -> pa.Array:
+    """The ids of some texts, from those of the entries of their vocabulary."""
+    return _regrouped(ids.take(words.codes), words.bounds)
 
 
 class _Encoder:
     """A tokenizer that encodes each distinct word only once, if it treats them separately."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.tokenizer = tokenizer
+    def __init__(self, definition: str, by_word: bool, worker_bytes: int) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.separator = self._ids(_SEPARATOR)
-        plain = " ".join(_plain_words(pa.array(_PROBE.split())).to_pylist())
-        apart = np.concatenate([self._ids(word) for word in plain.split()])
-        self.by_word = len(self.separator) == 1 and np.array_equal(apart, self._ids(_PROBE))
-        self.known: dict[str, bytes] = {}
+        self.by_word = by_word and len(self.separator) == 1
+        self.slice_bytes = worker_bytes // 2 // _BYTES_PER_TEXT_BYTE + 1
+        self.known_bytes = worker_bytes // 4
+        self.words, self.word_ids = pa.array([], pa.large_string()), self._each([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts and the last ends."""
-        if not self.by_word:
-            each = [self._ids(text) for text in texts.to_pylist()]
-            return np.concatenate(each), starts_of([len(ids) for ids in each])
+        if self.by_word:
+            parts, bounds = stretches(texts, self.slice_bytes)
+            slices = [self._by_word(parts[rows]) for rows in text_slices(parts, self.slice_bytes)]
+            ids = _regrouped(pa.concat_arrays(slices), bounds)
+        else:
+            ids = self._each(texts.to_pylist())
+        return ids.flatten().to_numpy().astype(ID_TYPE, copy=False), list_bounds(ids)
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         parts = split_words(_plain_words(words.vocabulary))
-        vocabulary = parts.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        for new in batched([w for w in vocabulary if w not in self.known], _WORDS_PER_CALL):
-            self.known.update(zip(new, self._word_ids(new)))
-        encoded = list(map(self.known.__getitem__, vocabulary))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)
-        return _spelled_out(words, *_spelled_out(parts, ids, starts_of(sizes)))
-
-    def _word_ids(self, words: tuple[str, ...]) -> list[bytes]:
+        return _spelled_out(words, _spelled_out(parts, self._looked_up(parts.vocabulary)))
+
+    def _looked_up(self, wanted: pa.Array) -> pa.Array:
+        """The ids of distinct words. Once memory is full, the words met first stay known.
+
+        Those are mostly the common ones.
+        """
+        met = pc.index_in(self.words, wanted).fill_null(-1).to_numpy()
+        entry = np.full(len(wanted), -1)
+        entry[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = wanted.filter(entry < 0)
+        entry[entry < 0] = len(self.words) + np.arange(len(new))
+        spelled = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self.word_ids, *map(self._together, spelled)])
+        if self.words.nbytes + new.nbytes + ids.nbytes <= self.known_bytes:
+            self.words, self.word_ids = pa.concat_arrays([self.words, new]), ids
+        return ids.take(entry)
+
+    def _together(self, words: Sequence[str]) -> pa.Array:
+        """The ids of each word, from a single call unless one of them holds the separator."""
         ids = self._ids(f" {_SEPARATOR} ".join(words))
-        borders = np.flatnonzero(ids == self.separator).tolist()
+        borders = np.flatnonzero(ids == self.separator)
         if len(borders) != len(words) - 1:
-            return [self._ids(word).tobytes() for word in words]
-        raw, size = ids.tobytes(), ID_TYPE.itemsize
-        return [raw[(a + 1) * size : b * size] for a, b in pairwise([-1, *borders, len(ids)])]
+            return self._each(words)
+        ends = np.append(borders, len(ids)) - np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.append(0, ends), np.delete(ids, borders))
+
+    def _each(self, texts: Sequence[str]) -> pa.Array:
+        return pa.array(list(map(self._ids, texts)), pa.large_list(pa.uint32()))
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+        return np.array(encoding.ids, np.uint32)

@@ -1,10 +1,13 @@
 """Cutting documents into pieces and packing them, by round trip and against brute force."""
 
+import json
 import zlib
 from collections import Counter
 from itertools import batched, product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +15,7 @@ from tokenizers import Tokenizer
 
 from cohortsmith.llm import assemble, jobs, pack, token_pieces
 from cohortsmith.llm.packing import fullest_combination, plan_bins
+from cohortsmith.llm.tokenizing import _Encoder, sees_only_words
 from tests.llm import plain
 from tests.llm.corpora import odd_rows, stored_texts, table
 from tests.support import to_pandas
@@ -58,6 +62,38 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, tokenizer_dir, tokeniz
     )
 
 
+def test_little_memory_gives_the_same_ids_and_is_kept_to(tokenizer_dir):
+    path, texts = f"{tokenizer_dir}/word_bpe_49k.json", [text or "" for _, text in odd_rows()]
+    encoder = _Encoder(Path(path).read_text("utf-8"), by_word=True, worker_bytes=200_000)
+    ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [list(own) for own in np.split(ids, bounds[1:-1])] == [each.ids for each in expected]
+    assert 0 < encoder.words.nbytes + encoder.word_ids.nbytes <= 50_000
+
+
+def test_words_are_encoded_apart_only_if_the_file_allows_it(tokenizer_dir):
+    by_word, by_byte = (
+        json.loads(Path(tokenizer_dir, name).read_text("utf-8"))
+        for name in ("word_bpe_49k.json", "byte_bpe_50k.json")
+    )
+    assert sees_only_words(by_word) and not sees_only_words(by_byte)
+    assert not sees_only_words(by_word | {"normalizer": {"type": "NFC"}})
+    assert not sees_only_words(by_word | {"added_tokens": [{"content": "New York"}]})
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_token_ids_are_never_shuffled(spark, capsys):
+    pieces = spark.range(40_000, numPartitions=2).selectExpr(
+        "id AS doc_id", "0 AS piece", "1 + id % 9 AS length", "binary(string(id)) AS ids"
+    )
+    placed = pack(pieces, 10)
+    assert_gapless(to_pandas(placed), 10)
+    placed.explain("formatted")
+    exchanges = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in node]
+    assert exchanges and not any("row#" in node for node in exchanges)
+    assert spark.catalog.listTables(pattern="cohortsmith*") == []
+
+
 def test_a_crowded_length_is_placed_alike_in_one_task_or_many(spark, request):
     length = "IF(id % 3 = 0, 7, 1 + id * id % 30) AS length"
     pieces = spark.range(900).selectExpr("id AS doc_id", "0 AS piece", length, "'x' AS offset")
