@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortsmith.functions.sql import aggregate
 from cohortsmith.llm.documents import settle
+from cohortsmith.operators.grouping import join_skewed, measure
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,6 +22,21 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def find(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The roots of some nodes in a task's own forest, whose paths it shortens on the way."""
+    while ((above := parent[parent[nodes]]) != parent[nodes]).any():
+        parent[nodes] = above
+    return above
+
+
+def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the trees of ``a`` and ``b``, pair by pair, under the smaller root."""
+    while len(a):
+        a, b = find(parent, a), find(parent, b)
+        a, b = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
+        np.minimum.at(parent, a, b)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (centre, other)")
 
@@ -32,7 +49,8 @@ def _is_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to the smallest node of its neighbourhood."""
     least = aggregate(edges, ["node"], least="min(root)").toDF("root", "least")
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    joined = join_skewed(edges, measure(least), ["root"], "left")
+    return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@
 Candidate pairs never become rows. For classes, neither do links: a task hands on only link counts
 and a spanning forest.
 
-A crowd of near copies is not compared pair by pair. Each node of a crowded bucket is first
-verified against one centre, and those close to it form its *circle*. Jaccard distance is a metric,
-so all nodes within half the allowed distance of a centre are linked to each other, and their links
-are counted in bulk. Only pairs that no circle holds go through the tiles.
+A crowd of near copies, in which pruning could drop nothing, is not compared pair by pair. The
+nodes of crowded buckets are stored as :class:`Crowds`, which count the links among their members
+exactly. Only pairs that no crowd holds go through the tiles.
 """
 
 from __future__ import annotations
@@ -28,18 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortsmith.functions.sql import aggregate, derive
-from cohortsmith.llm.components import component_roots
-from cohortsmith.llm.documents import identified_texts, one_row_per_id, settle
-from cohortsmith.llm.minhash import (
-    BAND_BYTES,
-    JoinSettings,
-    likely_pairs,
-    sign,
-    similarities_to_first,
-    verified_pairs,
-)
-from cohortsmith.llm.words import text_slices
-from cohortsmith.operators.grouping import join_on, lookup, measure
+from cohortsmith.llm.bloom import join_few
+from cohortsmith.llm.components import component_roots, find, unite
+from cohortsmith.llm.crowds import Crowds
+from cohortsmith.llm.documents import identified_texts, one_row_per_id, settle, whole_row
+from cohortsmith.llm.minhash import BAND_BYTES, JoinSettings, likely_pairs, sign, verified_pairs
+from cohortsmith.llm.tiling import listed, seated
+from cohortsmith.llm.words import frugal, text_slices
+from cohortsmith.operators.grouping import Measured, join_skewed, lookup
 
 _BUCKET = ["band", "key"]
 _TILE = [*_BUCKET, "low", "high"]
@@ -55,7 +50,8 @@ class JaccardJoin:
     Words are split at white space and compared in lower case. A text shorter than a shingle is a
     single shingle, so null, empty and blank texts are copies of each other. A similarity equal to
     the threshold is a link. Rows without an id are left out, rows that share an id count once, by
-    their greatest text, and other columns are ignored. An empty table gives empty results.
+    their greatest text, and other columns are ignored. A very long text is compared whole, in
+    memory of about twenty times its size. An empty table gives empty results.
     """
 
     texts: DataFrame
@@ -70,11 +66,9 @@ class JaccardJoin:
         texts = identified_texts(docs)
         schema = "doc_id long, bytes long, digest binary, signature binary"
         signed = settle(texts.mapInArrow(partial(_signed, settings), schema))
-        load = f"greatest(max(bytes), {-(-settings.block_bytes // settings.block_rows)})"
-        facts = {"node": "min(doc_id)", "copies": "count(*)", "load": load}
+        facts = {"node": "min(doc_id)", "copies": "count(*)", "load": settings.load("max(bytes)")}
         nodes = settle(aggregate(signed, ["digest", "signature"], **facts))
-        is_crowded = f"sum(load) > {settings.block_bytes}"
-        facts = {"size": "count(*)", "leader": "min(node)", "is_crowded": is_crowded}
+        facts = {"size": "count(*)", "leader": "min(node)", "load": "sum(load)"}
         buckets = settle(aggregate(_keyed(nodes, settings), _BUCKET, **facts).where("size > 1"))
         return cls(texts.toDF("node", "text"), signed, nodes, buckets, settings)
 
@@ -84,9 +78,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives, as ``left_id < right_id`` and ``similarity``."""
-        no_circles = self.nodes.selectExpr("node", "node AS centre").where("false")
         schema = "left_id long, right_id long, similarity double"
-        return self.tiles(no_circles).mapInArrow(partial(_pairs, self.settings), schema)
+        return self.tiles(None).mapInArrow(partial(_pairs, self.settings), schema)
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with its ``class_id`` and ``n_links``.
@@ -94,102 +87,80 @@ class JaccardJoin:
         The class is named by the smallest id that links lead to. ``n_links`` counts the other
         documents that reach the threshold with this one, its exact copies included.
         """
-        circles = self.circles((1 + self.settings.threshold) / 2)
-        sizes = lookup(aggregate(circles, ["centre"], in_circle="sum(copies)"))
-        circled = circles.join(sizes, "centre").select("node", "in_circle")
-        forests = self._forests(circles)
+        forests = self._forests()
         linked = aggregate(forests, ["node"], links="sum(links)")
-        nodes = self._with_class(circles, forests).join(linked, "node", "left")
-        return self._members(nodes.join(circled, "node", "left")).selectExpr(
-            "doc_id", "class_id", "coalesce(in_circle, copies) - 1 + coalesce(links, 0) AS n_links"
-        )
+        members = self._members(self._with_class(forests).join(linked, "node", "left"))
+        return members.selectExpr("doc_id", "class_id", "copies - 1 + nvl(links, 0) AS n_links")
 
     def class_ids(self) -> DataFrame:
-        """The :meth:`classes` without link counts, for which circles may be twice as wide."""
-        circles = self.circles(self.settings.threshold)
-        nodes = self._with_class(circles, self._forests(circles))
-        return self._members(nodes).select("doc_id", "class_id")
+        """The :meth:`classes` without link counts."""
+        return self._members(self._with_class(self._forests())).select("doc_id", "class_id")
 
-    def circles(self, similarity: float) -> DataFrame:
-        """Each ``node`` of a crowded bucket with its ``copies`` and the ``centre`` of its circle.
+    def crowds(self) -> Crowds | None:
+        """The nodes of crowded buckets, if any, each under the smallest node of those buckets."""
+        crowded = self.buckets.where(f"load > {self.settings.block_bytes}").drop("load")
+        if crowded.isEmpty():
+            return None
+        keyed = _keyed(self.nodes, self.settings).join(lookup(crowded), _BUCKET)
+        led = aggregate(keyed, ["node", "copies", "load"], centre="min(leader)")
+        return Crowds.of(settle(self._with_texts(led)), self.settings)
 
-        That is the smallest node of its crowded buckets if the two are more alike than
-        ``similarity``, and otherwise the node itself. A centre's text visits each block of nodes.
-        """
-        crowded = self._in_crowds(self.nodes)
-        led = settle(aggregate(crowded, ["node", "copies", "load"], centre="min(leader)"))
-        sizes = measure(aggregate(led, ["centre"], blocks=self._blocks("sum(load)")))
-        members = led.join(sizes.as_lookup(), "centre").selectExpr(
-            "centre", "pmod(xxhash64(node), blocks) AS block", "true AS follows", "node", "copies"
-        )
-        visits = ["centre", "explode(sequence(0, blocks - 1))", "false", "centre AS node", "0L"]
-        seats = self.texts.join(lookup(members.union(sizes.frame.selectExpr(*visits))), "node")
-        blocks = _listed(seats, ["centre", "block"], ["follows", "node", "copies", "text"])
-        schema = "node long, centre long, copies long"
-        return settle(blocks.mapInArrow(partial(_circled, self.settings, similarity), schema))
-
-    def tiles(self, circles: DataFrame) -> DataFrame:
-        """Each tile's ``members`` that have a likely pair outside the circles, with their texts.
+    def tiles(self, crowds: Crowds | None) -> DataFrame:
+        """Each tile's ``members`` that have a likely pair outside the crowds, with their texts.
 
         A tile has at most two blocks of members, listed left before right.
         """
-        seats = self._seats(circles)
-        unpruned = _listed(seats, _TILE, _MEMBER)
+        seats = self._seats(crowds)
+        unpruned = listed(seats, _TILE, _MEMBER)
         likely = unpruned.mapInArrow(partial(_likely_seats, self.settings), seats.schema)
-        with_texts = self.texts.join(likely.hint("shuffle_hash"), "node")
-        return _listed(with_texts, _TILE, [*_MEMBER, "text"])
+        return listed(self._with_texts(likely), _TILE, [*_MEMBER, "text"])
 
-    def _seats(self, circles: DataFrame) -> DataFrame:
+    def _seats(self, crowds: Crowds | None) -> DataFrame:
         """One row for each node and tile in which it has candidates.
 
-        The ``main`` circle of a crowded bucket fills the last blocks, which never face each other.
+        The ``main`` crowd of a bucket sits inside, so a bucket that holds nothing else has no tile.
         """
-        circled = self.nodes.join(lookup(circles.select("node", "centre")), "node", "left")
-        nodes = derive(circled, centre="coalesce(centre, node)")
-        crowded = aggregate(
-            aggregate(self._in_crowds(nodes), [*_BUCKET, "centre"], load="sum(load)"),
-            _BUCKET,
-            main="max_by(centre, struct(load, centre))",
-            inside=self._blocks("max(load)"),
-            outside=self._blocks("sum(load) - max(load)"),
-        )
-        roomy = self.buckets.where("NOT is_crowded").selectExpr(*_BUCKET, "NULL", "0L", "1L")
-        layouts = settle(crowded.where("outside > 0")).union(roomy).hint("shuffle_hash")
-        placed = _keyed(self.nodes, self.settings).select("node", *_BUCKET).join(layouts, _BUCKET)
-        block = "pmod(xxhash64(node), if(centre = main, inside, outside))"
-        facing = placed.join(nodes.hint("shuffle_hash"), "node").selectExpr(
-            "*",
-            f"if(centre = main, outside, 0) + {block} AS own",
-            "explode(sequence(0, outside + if(centre = main, 0, inside) - 1)) AS other",
-        )
-        sides = {"low": "least(own, other)", "high": "greatest(own, other)"}
-        return derive(facing, **sides, on_right="own > other").select(*_TILE, *_MEMBER)
-
-    def _in_crowds(self, nodes: DataFrame) -> DataFrame:
-        crowded = lookup(self.buckets.where("is_crowded"))
-        return _keyed(nodes, self.settings).join(crowded, _BUCKET)
-
-    def _blocks(self, load: str) -> str:
-        return f"ceil(({load}) / {self.settings.block_bytes})"
-
-    def _forests(self, circles: DataFrame) -> DataFrame:
-        schema = "node long, root long, links long"
-        return settle(self.tiles(circles).mapInArrow(partial(_forests, self.settings), schema))
-
-    def _with_class(self, circles: DataFrame, forests: DataFrame) -> DataFrame:
-        edges = forests.select("node", "root").union(circles.select("node", "centre"))
-        rooted = self.nodes.join(component_roots(edges.where("root < node")), "node", "left")
+        nodes = derive(self.nodes, centre="node")
+        buckets = derive(self.buckets, main="bigint(NULL)", main_load="0L")
+        if crowds:
+            nodes = self.nodes.join(lookup(crowds.members.select("node", "centre")), "node", "left")
+            members = _keyed(nodes.where("centre IS NOT NULL"), self.settings)
+            loads = aggregate(members, [*_BUCKET, "centre"], load="sum(load)")
+            largest = {"main": "max_by(centre, struct(load, centre))", "main_load": "max(load)"}
+            mains = self.buckets.join(aggregate(loads, _BUCKET, **largest), _BUCKET, "left")
+            buckets = settle(derive(mains, main_load="nvl(main_load, 0)").where("load > main_load"))
+            nodes = derive(nodes, centre="nvl(centre, node)")
+        inside, outside = map(self.settings.blocks, ["main_load", "load - main_load"])
+        layouts = buckets.selectExpr(*_BUCKET, "main", f"{inside} inside", f"{outside} outside")
+        keyed = _keyed(self.nodes, self.settings).select("node", *_BUCKET)
+        placed = keyed.join(layouts.hint("shuffle_hash"), _BUCKET)
+        known = placed.join(nodes.hint("shuffle_hash"), "node")
+        return seated(known, "node", "centre <=> main").select(*_TILE, *_MEMBER)
+
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        return join_few(self.texts, settle(nodes), ["node"], "xxhash64(node)")
+
+    def _forests(self) -> DataFrame:
+        """Edges ``node, root`` that span the classes, with ``links`` that add up by node."""
+        crowds, schema = self.crowds(), "node long, root long, links long"
+        forests = settle(self.tiles(crowds).mapInArrow(partial(_forests, self.settings), schema))
+        return forests.union(settle(crowds.links())) if crowds else forests
+
+    def _with_class(self, forests: DataFrame) -> DataFrame:
+        rooted = self.nodes.join(component_roots(forests.where("root < node")), "node", "left")
         return derive(rooted, class_id="coalesce(root, node)")
 
     def _members(self, nodes: DataFrame) -> DataFrame:
-        """Each document with its node. As this is the last join, Spark can split its hot keys."""
-        return self.signed.select("doc_id", "digest").join(nodes.hint("shuffle_hash"), "digest")
+        """Each document with its node. A large group of exact copies is divided among tasks."""
+        large = Measured(nodes.hint("shuffle_hash"), is_small=False)
+        return join_skewed(self.signed.select("doc_id", "digest"), large, ["digest"])
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The row with the smallest id of each class of :class:`JaccardJoin`, with all its columns."""
     surplus = JaccardJoin.of(docs, settings).class_ids().where("doc_id != class_id")
-    return join_on(one_row_per_id(docs), lookup(surplus.select("doc_id")), ["doc_id"], "left_anti")
+    boxed = one_row_per_id(docs).select("doc_id", whole_row(docs).alias("row"))
+    return boxed.join(lookup(surplus.select("doc_id")), "doc_id", "left_anti").select("row.*")
 
 
 def _keyed(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -198,12 +169,7 @@ def _keyed(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     return derive(banded, key=f"substring(signature, band * {BAND_BYTES} + 1, {BAND_BYTES})")
 
 
-def _listed(seats: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """One row per key, with its ``members`` sorted by their fields."""
-    members = f"sort_array(collect_list(struct({', '.join(fields)})))"
-    return aggregate(seats.repartition(*keys), keys, members=members)
-
-
+@frugal
 def _signed(settings: JoinSettings, batches: Batches) -> Batches:
     for batch in batches:
         for rows in text_slices(batch["text"]):
@@ -213,15 +179,7 @@ def _signed(settings: JoinSettings, batches: Batches) -> Batches:
             yield pa.record_batch([*columns, *sign(texts, settings)], names)
 
 
-def _circled(settings: JoinSettings, similarity: float, batches: Batches) -> Batches:
-    for blocks in batches:
-        for block in blocks["members"]:
-            _, nodes, copies, texts = block.values.flatten()
-            is_close = similarities_to_first(texts, settings.width) > similarity
-            centres = pc.if_else(is_close, nodes[0], nodes[1:])
-            yield pa.record_batch([nodes[1:], centres, copies[1:]], ["node", "centre", "copies"])
-
-
+@frugal
 def _likely_seats(settings: JoinSettings, batches: Batches) -> Batches:
     for tiles in batches:
         members = tiles["members"].flatten()
@@ -232,6 +190,7 @@ def _likely_seats(settings: JoinSettings, batches: Batches) -> Batches:
         yield pa.record_batch(tile.columns + members.filter(wanted).flatten(), _TILE + _MEMBER)
 
 
+@frugal
 def _pairs(settings: JoinSettings, batches: Batches) -> Batches:
     for tiles in batches:
         node = tiles["members"].flatten().field("node").to_numpy()
@@ -240,6 +199,7 @@ def _pairs(settings: JoinSettings, batches: Batches) -> Batches:
             yield pa.record_batch([*ends, similarity], ["left_id", "right_id", "similarity"])
 
 
+@frugal
 def _forests(settings: JoinSettings, batches: Batches) -> Batches:
     """Per batch of tiles, each linked node's number of links and the smallest node it reaches."""
     for tiles in batches:
@@ -250,20 +210,7 @@ def _forests(settings: JoinSettings, batches: Batches) -> Batches:
         for a, b, _ in verified_pairs(tiles, settings):
             np.add.at(links, index[a], copies[b])
             np.add.at(links, index[b], copies[a])
-            _unite(root, index[a], index[b])
+            unite(root, index[a], index[b])
         linked = np.flatnonzero(links)
-        columns = [nodes[linked], nodes[_find(root, linked)], links[linked]]
+        columns = [nodes[linked], nodes[find(root, linked)], links[linked]]
         yield pa.record_batch(columns, ["node", "root", "links"])
-
-
-def _find(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    while ((above := parent[parent[nodes]]) != parent[nodes]).any():
-        parent[nodes] = above
-    return above
-
-
-def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    while len(a):
-        a, b = _find(parent, a), _find(parent, b)
-        a, b = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
-        np.minimum.at(parent, a, b)

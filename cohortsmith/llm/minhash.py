@@ -56,6 +56,14 @@ class JoinSettings:
         per_step = VALUES_PER_STEP // BAND_VALUES
         return per_step * math.ceil(needed / per_step)
 
+    def load(self, size: str) -> str:
+        """An expression for what a member of so many bytes counts toward a block."""
+        return f"greatest({size}, {-(-self.block_bytes // self.block_rows)})"
+
+    def blocks(self, load: str) -> str:
+        """An expression for the number of blocks that hold this load."""
+        return f"ceil(({load}) / {self.block_bytes})"
+
     def matches_needed(self) -> list[int]:
         """After each step, the fewest equal values at which a pair is still worth following."""
         steps = range(VALUES_PER_STEP, self.bands * BAND_VALUES + 1, VALUES_PER_STEP)
@@ -153,13 +161,6 @@ def verified_pairs(
             yield *pairs[:, linked], similarity[linked]
 
 
-def similarities_to_first(texts: pa.Array, width: int) -> np.ndarray:
-    """The exact similarity of each later text to the first one."""
-    first, *others = shingle_sets(texts, width)
-    common = np.array([(first.take(first.searchsorted(s), mode="clip") == s).sum() for s in others])
-    return common / (len(first) + np.array([len(shingles) for shingles in others]) - common)
-
-
 def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact similarities, from bit sets over the shingles that at least two of the texts hold."""
     sizes = np.array([len(shingles) for shingles in sets])

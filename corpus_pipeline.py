@@ -2,7 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given, whatever those are called, and an empty table
-passes through every stage. A null text counts as an empty one.
+passes through every stage. A null text counts as an empty one. Every stage reads all of a very
+long text, so executors need memory of about twenty times the longest one for each core.
 """
 
 from __future__ import annotations

@@ -28,14 +28,14 @@ def test_odd_rows_and_a_crowd_of_near_copies_in_many_tiles(spark):
     join = JaccardJoin.of(table(spark, rows), JoinSettings(block_rows=16))
     texts = identified(rows)
     assert classes_of(join.classes()) == plain.classes(texts)
-    assert join.tiles(join.circles(0.9)).selectExpr("max(size(members))").first()[0] < 60
+    assert join.tiles(None).selectExpr("max(size(members))").first()[0] < 60
 
     chosen = set(by_key(join.representatives(), "doc_id", "representative").values())
     links = [(*pair, alike) for pair, alike in plain.links(texts).items() if set(pair) <= chosen]
     assert sorted(map(tuple, join.pairs().collect())) == links and (50, 51, 0.8) in links
 
 
-def test_circles_that_touch_and_overlap_keep_classes_and_counts_exact(spark):
+def test_crowds_that_touch_and_overlap_keep_classes_and_counts_exact(spark):
     words = prose("drift", 260).split()
     rows = [((7 * i) % 90, " ".join(words[i : i + 150])) for i in range(90)]
     rows += [(200 + i, edited(prose("apart", 200), i % 30, i % 3 * 3)) for i in range(60)]
@@ -48,10 +48,23 @@ def test_circles_that_touch_and_overlap_keep_classes_and_counts_exact(spark):
 def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
     rows = [(i, f"{prose('tight', 60)} copy{i}") for i in range(400)]
     join = JaccardJoin.of(table(spark, rows), JoinSettings(block_rows=16))
-    assert join.tiles(join.circles(0.9)).isEmpty()
+    crowds = join.crowds()
+    assert join.tiles(crowds).isEmpty() and crowds.tiles(crowds.shapes()).isEmpty()
     assert classes_of(join.classes()) == dict.fromkeys(range(400), (0, 399))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_loose_crowds_are_counted_exactly_from_a_few_shapes(spark):
+    """One changed word leaves the long texts all linked, and the short ones only if it is near."""
+    bases = [prose("short", 50), prose("long", 150)]
+    rows = [(i, edited(bases[i % 2], i, 1)) for i in range(900)]
+    rows += [(-i, text) for i, text in rows[1:40]]
+    join = JaccardJoin.of(table(spark, rows), JoinSettings(block_rows=16))
+    crowds, expected = join.crowds(), plain.classes(dict(rows))
+    assert join.tiles(crowds).isEmpty() and crowds.shapes().count() <= 150 + 50
+    assert classes_of(join.classes()) == expected and len(set(expected.values())) > 20
+
+
 def test_an_empty_table_has_no_classes(no_docs):
     assert JaccardJoin.of(no_docs).classes().collect() == []
 
