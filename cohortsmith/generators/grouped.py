@@ -91,17 +91,15 @@ class GroupedCopulas:
         Draws depend on the seed and the group alone, not on the cluster or on the other groups.
         """
         by, total = quote(self.by), sizes.selectExpr("nvl(sum(n_samples), 0)").first()[0]
-        shards = join_on(self.parameters, sizes.select(by, "n_samples"), [self.by])
+        weights = self.parameters.select(by, "shard", "n_rows")
         through = wide(f"sum(n_rows) {over([self.by], 'shard', UP_TO_HERE)}")
         share = f"n_samples DIV sum(n_rows) {over([self.by])}"
-        orders = shards.selectExpr(
-            by,
-            f"xxhash64({by}, shard) AS stream",
+        shares = join_on(weights, sizes.select(by, "n_samples"), [self.by]).selectExpr(
+            *(by, "shard", f"xxhash64({by}, shard) AS stream"),
             f"({through} - n_rows) * {share} + 1 AS first_id",
             f"{through} * {share} AS last_id",
-            "marginals",
-            "factor",
         )
+        orders = join_on(shares, self.parameters, [self.by, "shard"])
         schema = StructType([orders.schema[0]]).add("sample_id", "long")
         for name in self.kinds.names:
             schema.add(name, "double" if name in self.kinds.numbers else "string")

@@ -11,6 +11,7 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,8 +134,8 @@ class _Sites:
         numbers, epsilon = self.kinds.numbers, self.settings.epsilon
         noise = LaplaceNoise.calibrate(raw, numbers, epsilon, [self.site], skip_empty=True)
         noised = noise.apply(raw, [self.site, "sample_id"], signed=self.settings.signed)
-        layout = ", ".join(f"nvl2({name}, 'x', 'o')" for name in self.kinds.names)
-        stored = materialize(derive(noised.drop("epsilon"), layout=f"concat({layout})"), ["layout"])
+        layout = _layout(array(f"{name} IS NOT NULL" for name in self.kinds.names))
+        stored = materialize(derive(noised.drop("epsilon"), layout=layout), ["layout"])
         released = stored.drop("layout")
 
         action = "IF(is_saved, 'reused', 'fitted') AS action"
@@ -148,7 +149,7 @@ class _Sites:
         def report(name: str) -> None:
             save_table(self.namespace.reveal(reports[name]()), f"{self.output_dir}/reports/{name}")
 
-        publish = partial(self._publish, stored, skipped)
+        publish = partial(self._publish, stored, usable, skipped)
         concurrently(records.sparkSession, publish, *(partial(report, name) for name in reports))
         return self.namespace.reveal(released)
 
@@ -199,12 +200,12 @@ class _Sites:
         fitted = GroupedCopulas.fit(training, self.kinds, self.site, self.key, settings.shard_rows)
         return shelf.update(fitted, changed)
 
-    def _publish(self, stored: DataFrame, skipped: DataFrame) -> None:
+    def _publish(self, stored: DataFrame, usable: DataFrame, skipped: DataFrame) -> None:
         """Write the sites of each ``layout`` of columns in one pass, and commit all together."""
         tables = []
-        for (layout,) in stored.select("layout").distinct().collect():
-            kept = [name for name, mark in zip(self.kinds.names, layout) if mark == "x"]
-            own = stored.where(F.col("layout") == layout).select(self.site, *kept)
+        for layout, kept in usable.selectExpr(_layout("kept"), "kept").distinct().collect():
+            columns = compress(self.kinds.names, kept)
+            own = stored.where(F.col("layout") == layout).select(self.site, *columns)
             tables.append(self.namespace.reveal(own))
         releases = ReleaseSet(stored.sparkSession, f"{self.output_dir}/releases", "site")
         releases.publish(*tables, withdrawn=skipped.select(self.site).toDF("site"))
@@ -213,3 +214,8 @@ class _Sites:
         label, sensitive = self.settings.label, self.namespace.present(self.settings.sensitive)
         pair, key = TablePair.align(filled, released), [self.site, "sample_id"]
         return audit_groups(pair, key, self.site, self.namespace.aliases.get(label), sensitive)
+
+
+def _layout(kept: str) -> str:
+    """An expression that names a combination of columns, given a flag for each column."""
+    return f"xxhash64({kept})"
