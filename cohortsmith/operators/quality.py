@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from cohortsmith.functions.numeric import bin_index
 from cohortsmith.functions.sql import aggregate, array, derive, double, over, quote, quoted, text
 from cohortsmith.operators.columns import number_values
+from cohortsmith.operators.distributions import value_ranges
 from cohortsmith.operators.frequencies import Frequencies
 from cohortsmith.operators.grouping import Measured, join_on, join_skewed, measure
 from cohortsmith.operators.pair import IS_REAL, IS_SYNTHETIC, TablePair
@@ -21,6 +22,8 @@ DENSITY_SMOOTHING = 1e-10
 CLOSE_DISTANCE = 0.1
 ACCEPTABLE_DISTANCE = 0.2
 
+_FEW_PARTS = 8
+
 
 @dataclass(frozen=True)
 class QualityAudit:
@@ -90,8 +93,12 @@ def js_numeric(
     """The Jensen-Shannon distance between the histograms of each number column, to 4 places.
 
     The bins span both sides. The distance is null if a side has no values or the range is empty.
+
+    Each part has bins of its own. With few parts, every real value is simply placed in all of them.
+    With more, or if it is there already, a ``histogram`` stands in for most of the values.
     """
-    binned = _binned(histogram or Histogram.of(pair), pair.by, bins)
+    binned = None if histogram else _binned_if_few(pair, bins)
+    binned = binned or _binned(histogram or Histogram.of(pair), pair.by, bins)
     return _binned_distances(binned, [pair.by, "column_name"], bins)
 
 
@@ -116,8 +123,7 @@ def js_quality_by_group(pair: TablePair, group: str) -> DataFrame:
     keys, numbers = [group, "column_name"], [x for x in pair.kinds.numbers if x != group]
     values = number_values(pair.stacked(), numbers, [group, "side"])
     ranges = measure(aggregate(values, keys, first="min(value)", last="max(value)"))
-    place = bin_index("value", "first", "last", JS_BINS)
-    binned = derive(join_skewed(values, ranges, keys), bin=place, span="last - first", n="1L")
+    binned = _placed(join_skewed(derive(values, n="1L"), ranges, keys), JS_BINS)
     of_numbers = _binned_distances(binned, keys, JS_BINS)
     of_categories = Frequencies.of(pair, [group]).js_distance().select(*quoted(of_numbers.columns))
     return _mean_fidelity(of_numbers.union(of_categories), group)
@@ -143,6 +149,30 @@ def _ranked(distances: DataFrame) -> DataFrame:
     )
 
 
+def _binned_if_few(pair: TablePair, bins: int) -> DataFrame | None:
+    """Like :func:`_binned`, from the values themselves; ``None`` if there are too many parts."""
+    numbers, keys = pair.kinds.numbers, [pair.by, "column_name"]
+    ranges = measure(value_ranges(pair.stacked(), numbers, ["side", pair.by]))
+    if not ranges.is_small or ranges.frame.count() > (_FEW_PARTS + 1) * len(numbers):
+        return None
+    whole = over(["column_name"])
+    grids = derive(
+        ranges.frame,
+        first=f"least(lo, min(IF({IS_REAL}, lo, NULL)) {whole})",
+        last=f"greatest(hi, max(IF({IS_REAL}, hi, NULL)) {whole})",
+    )
+    sides = f"stack(2, 'real', NULL, side, {quote(pair.by)}) AS (side, _source)"
+    of_sources = grids.where(IS_SYNTHETIC).selectExpr(*quoted(keys), "first", "last", sides)
+    values = number_values(pair.stacked(), numbers, ["side", pair.by])
+    sourced = derive(values.withColumnRenamed(pair.by, "_source"), n="1L")
+    source = ["side", "_source", "column_name"]
+    return _placed(join_on(sourced, ranges.derived_lookup(of_sources), source), bins)
+
+
+def _placed(values: DataFrame, bins: int) -> DataFrame:
+    return derive(values, bin=bin_index("value", "first", "last", bins), span="last - first")
+
+
 def _binned(histogram: Histogram, by: str, bins: int) -> DataFrame:
     """Counts ``n`` that add up to both sides' values in each ``bin`` of each part and column.
 
@@ -163,7 +193,7 @@ def _binned(histogram: Histogram, by: str, bins: int) -> DataFrame:
     for values, side, on in ((real, IS_REAL, keys[1:]), (synthetic, IS_SYNTHETIC, keys)):
         wanted = placed.derived_lookup(cut.where(side).drop("side", "n", "lo", "hi"))
         rows = rows.unionByName(join_on(values, wanted, [*on, "bucket"]))
-    return derive(rows, bin=bin_index("value", "first", "last", bins), span="last - first")
+    return _placed(rows, bins)
 
 
 def _binned_distances(binned: DataFrame, keys: list[str], bins: int) -> DataFrame:
