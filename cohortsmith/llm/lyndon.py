@@ -67,7 +67,11 @@ def lyndon_groups(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_runs(words: Words, min_exponent: int, min_length: int) -> Runs:
-    """All maximal runs of at least ``min_exponent`` periods and ``min_length`` words."""
+    """All maximal runs of at least ``min_length`` words and ``min_exponent`` periods, 3 or more.
+
+    Such a run holds its root twice in a row, and the groups show where that happens. Only those
+    places are extended, so the comparisons add up to no more than the lengths of all runs.
+    """
     owners = words.owners
     # Later texts get smaller letters, so that no Lyndon word reaches past the end of its text.
     orders = (sign * words.codes - (owners << 32) for sign in (1, -1))
@@ -75,9 +79,6 @@ def find_runs(words: Words, min_exponent: int, min_length: int) -> Runs:
     root, period = roots
     first, end = words.bounds[:-1][owners[root]], words.bounds[1:][owners[root]]
     ahead = common_extensions(words.codes, root, root + period, end - root - period, 1)
-    # Less than a period can lie before the first root.
-    is_long = ahead > (min_exponent - 2) * period
-    root, period, first, ahead = root[is_long], period[is_long], first[is_long], ahead[is_long]
     behind = common_extensions(words.codes, root - 1, root + period - 1, root - first, -1)
     length = behind + period + ahead
     found = np.stack([root - behind, period, length])
@@ -94,7 +95,6 @@ def common_extensions(
     Stretches of doubling width are compared, so the work is in proportion to the answer.
     """
     common, walking, width = np.zeros(len(a), np.int64), np.flatnonzero(limit > 0), 1
-    walking = walking[letters[a[walking]] == letters[b[walking]]]
     while len(walking):
         counts = np.minimum(width, limit[walking] - common[walking])
         walk, offset = np.repeat(walking, counts), ranges(common[walking], counts)
@@ -122,9 +122,8 @@ def _append_group(
 
 
 def _first_roots(length: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """The place and length of each longest Lyndon word that does not follow an equal one."""
+    """The place and length of the first of every two or more equal Lyndon words in a row."""
     following = np.arange(len(length)) + length
-    is_first = np.ones(len(length) + 1, bool)
-    is_first[following[np.append(group, -1)[following] == group]] = False
-    places = np.flatnonzero(is_first[:-1])
+    repeated = np.flatnonzero(np.append(group, -1)[following] == group)
+    places = np.setdiff1d(repeated, following[repeated], assume_unique=True)
     return np.stack([places, length[places]])

@@ -43,8 +43,8 @@ def periodic_runs(
     empty string. A very long text is searched whole, in about 300 bytes of memory a word. An empty
     table stays empty.
     """
-    if min_exponent < 2:
-        raise ValueError(f"A run has at least two periods, not {min_exponent}")
+    if min_exponent < 3:
+        raise ValueError(f"A run has at least three periods, not {min_exponent}")
 
     @F.arrow_udf(_FOUND)
     def runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

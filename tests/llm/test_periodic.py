@@ -45,7 +45,7 @@ def test_grouping_finds_the_longest_lyndon_word_at_every_place(text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(loops, min_size=1, max_size=3), st.integers(2, 4), st.integers(1, 7))
+@given(st.lists(loops, min_size=1, max_size=3), st.integers(3, 5), st.integers(1, 7))
 def test_runs_are_all_found_and_never_cross_into_another_text(texts, min_exponent, min_length):
     words = split_words(pa.array([" ".join(text) for text in texts * 2]))
     assert list(zip(*find_runs(words, min_exponent, min_length))) == [
@@ -78,6 +78,11 @@ def test_the_first_of_equally_long_runs_is_the_longest(spark):
     assert sorted(found.collect()) == [(1, (6, 8, 2), "x a b y"), (2, None, "a b a b a b a")]
 
 
-def test_a_single_period_is_no_run(no_docs):
-    with pytest.raises(ValueError, match="two periods"):
-        periodic_runs(no_docs, min_exponent=1)
+def test_long_runs_of_one_word_do_not_take_quadratic_work():
+    words = split_words(pa.array(["a " * 100_000 + "b " + "a " * 100_000]))
+    assert list(zip(*find_runs(words, 4, 6))) == [(0, 100_000, 1), (100_001, 100_000, 1)]
+
+
+def test_saying_a_thing_twice_is_no_run(no_docs):
+    with pytest.raises(ValueError, match="three periods"):
+        periodic_runs(no_docs, min_exponent=2)
