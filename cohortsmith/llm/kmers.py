@@ -4,108 +4,181 @@ Every ``k`` consecutive words are an edge from their first ``k - 1`` words to th
 named by its source coordinate: the smallest document and word position at which it occurs.
 
 There is an edge per word of the corpus, so edges travel packed, about nine bytes each, rather than
-as rows. A chunk of documents sends each of its distinct edges only once, which keeps a passage
-that fills a third of the corpus from crowding any bucket.
+as rows. They go from chunks of documents to buckets of hashes, through a level of relays once there
+are too many buckets to write to each. Every sender merges equal edges first and keeps a *step* from
+each later one to the first. So a passage that fills a third of the corpus crowds no bucket. The
+steps travel back the same way, and each stop points its own on to what the next one found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from cohortsmith.llm.words import ranges, run_starts, split_words, text_slices, window_hashes
+from cohortsmith.functions.sql import derive
+from cohortsmith.llm.words import (
+    frugal,
+    ranges,
+    run_starts,
+    scrambled,
+    split_words,
+    text_slices,
+    window_hashes,
+)
 
 CHUNK_BYTES = 8 * 2**20
+MAX_FAN_OUT = 4096
 
-_PARCEL = "within_chunk boolean, address long, chunk long, packed binary"
-_PARCEL_ARROW = pa.schema(
-    {"within_chunk": pa.bool_(), "address": pa.int64(), "chunk": pa.int64(), "packed": pa.binary()}
-)
+_MAX_TASKS = 2**17
+_PARCEL = "level int, address long, packed binary"
+_PARCEL_ARROW = pa.schema({"level": pa.int32(), "address": pa.int64(), "packed": pa.binary()})
+_EDGE = ("edge", "doc", "position", "chunk")
+_STEP = ("doc", "position", "source", "node", "chunk")
 _WALK = ("doc_id", "start", "source", "first_node", "last_node")
 
 
-def repeated_walks(texts: DataFrame, k: int, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+class Network(NamedTuple):
+    """The stops of the edges: chunks at level 0, buckets at level ``hops``, and relays between.
+
+    Addresses have ``hops`` digits of base ``fan_out``. An edge starts from a hash of its chunk, and
+    each hop replaces one more digit by that of its bucket. No stop has over ``fan_out`` next ones,
+    and all stops carry about one chunk's worth of edges.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def reaching(cls, buckets: int, max_fan_out: int = MAX_FAN_OUT) -> Network:
+        """The network of the fewest hops that has at least so many buckets."""
+        hops = next(n for n in count(1) if max_fan_out**n >= buckets)
+        return cls(next(base for base in count(1) if base**hops >= buckets), hops)
+
+    def send(self, level: int, records: np.ndarray, bucket: np.ndarray | int) -> pa.Table:
+        """Parcels that take edges or steps to their stops at a level of the way to ``bucket``."""
+        chunk, known = records[-1], self.fan_out**level
+        origin = scrambled(chunk) % self.fan_out ** (self.hops - level)
+        address = origin * known + bucket % known if level else chunk
+        stop = pa.array(address).dictionary_encode().indices.to_numpy().astype(np.int64)
+        order = np.sort(stop << 32 | np.arange(len(stop))) % 2**32
+        groups = (order[a:b] for a, b in pairwise([*run_starts(stop[order]), len(order)]))
+        return _parcels(level, ((address[sent[0]], records.take(sent, 1)) for sent in groups))
+
+
+def repeated_walks(
+    texts: DataFrame, k: int, chunk_bytes: int = CHUNK_BYTES, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """The longest runs of edges in which a document follows one document with a smaller id.
 
     From word ``start`` on, ``doc_id`` walks from ``first_node`` to ``last_node``, which are word
     positions in ``source``. ``texts`` has unique ids and no nulls.
     """
-    spark = texts.sparkSession
     total = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
-    buckets = max(total // chunk_bytes + 1, 4 * spark.sparkContext.defaultParallelism)
+    buckets = max(total // chunk_bytes + 1, 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    network, tasks = Network.reaching(buckets, max_fan_out), min(buckets, _MAX_TASKS)
+
+    def hop(parcels: DataFrame, level: int, handle: Callable) -> DataFrame:
+        def at_stop(arrived: pa.Table) -> pa.Table:
+            is_due = arrived["level"][0].as_py() == level
+            return handle(network, level, arrived) if is_due else arrived.drop_columns("task")
+
+        task = f"int(pmod(IF(level = 0, xxhash64(address), address), {tasks}))"
+        dealt = derive(parcels, task=task).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "level", "address").applyInArrow(at_stop, _PARCEL)
+
     ordered = texts.sortWithinPartitions("doc_id")
-    edges = ordered.mapInArrow(partial(_send_edges, k, buckets, chunk_bytes), _PARCEL)
-    repeats = edges.groupBy("within_chunk", "address").applyInArrow(_name_sources, _PARCEL)
+    parcels = ordered.mapInArrow(partial(send_edges, k, network, chunk_bytes), _PARCEL)
+    for level in range(1, network.hops + 1):
+        parcels = hop(parcels, level, _merge_edges)
+    for level in range(network.hops - 1, 0, -1):
+        parcels = hop(parcels, level, _return_steps)
     schema = ", ".join(f"{name} long" for name in _WALK)
-    return repeats.groupBy("chunk").applyInArrow(_join_steps, schema)
+    return parcels.groupBy("address").applyInArrow(_join_steps, schema)
 
 
-def _send_edges(
-    k: int, buckets: int, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
+@frugal
+def send_edges(
+    k: int, network: Network, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per chunk, a parcel of distinct edges for each bucket, and one of the repeats within it."""
-    for batch in batches:
-        for rows in text_slices(batch["text"], chunk_bytes):
-            ids, words = batch["doc_id"][rows].to_numpy(), split_words(batch["text"][rows])
-            counts, chunk = np.maximum(words.counts - k + 1, 0), ids[0]
-            edge = window_hashes(words.hashes(), k)[ranges(words.bounds[:-1], counts)].view(int)
-            doc, position = np.repeat(ids, counts), ranges(np.zeros_like(counts), counts)
-            first = _first_equal(edge)
-            is_first = first == np.arange(len(edge))
-            later, distinct = np.flatnonzero(~is_first), np.flatnonzero(is_first)
-            steps = _pack(doc[later], position[later], doc[first[later]], position[first[later]])
-            parcels = [(True, chunk, chunk, steps)]
-            bucket = (edge[distinct] >> 16) % buckets
-            by_bucket = np.sort(bucket << 32 | distinct)
-            for address, sent in _runs(by_bucket >> 32, by_bucket % 2**32):
-                packed = _pack(edge[sent], doc[sent], position[sent])
-                parcels.append((False, address, chunk, packed))
-            yield from _parcels(parcels).to_batches()
-
-
-def _name_sources(parcels: pa.Table) -> pa.Table:
-    """Tell each chunk which of its edges in this bucket occur earlier elsewhere, and where."""
-    if parcels["within_chunk"][0].as_py():
-        return parcels
-    received = [_unpack(packed.as_py(), 3) for packed in parcels["packed"]]
-    chunk = np.repeat(parcels["chunk"].to_numpy(), [edges.shape[1] for edges in received])
-    edge, doc, position = np.concatenate(received, axis=1)
+    """Per chunk, parcels of its distinct edges, and one to itself of the repeats within it."""
+    for chunk in _chunks(batches, chunk_bytes):
+        ids, words = chunk["doc_id"].to_numpy(), split_words(chunk["text"])
+        counts = np.maximum(words.counts - k + 1, 0)
+        edges = np.full((len(_EDGE), counts.sum()), ids[0])
+        edges[0] = window_hashes(words.hashes(), k)[ranges(words.bounds[:-1], counts)].view(int)
+        edges[1], edges[2] = np.repeat(ids, counts), ranges(np.zeros_like(counts), counts)
+        edges, steps = _merged(edges, _first_equal(edges[0]))
+        yield from _parcels(0, [(ids[0], steps)]).to_batches()
+        yield from network.send(1, edges, edges[0] >> 16).to_batches()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in chunks of about ``size`` bytes of text, however Spark batched them."""
+    rest = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*rest, batch])
+        *full, last = text_slices(rows["text"], size)
+        yield from (rows[chunk] for chunk in full)
+        rest = [rows[last]]
+    yield from rest
+
+
+def _merge_edges(network: Network, level: int, parcels: pa.Table) -> pa.Table:
+    """A relay keeps the steps and sends the distinct edges on. A bucket sends the steps back."""
+    address, edges = parcels["address"][0].as_py(), _unpacked(parcels, _EDGE)
+    edge, doc = edges[:2]
     first = _first_equal(edge)
     shared = np.flatnonzero(np.bincount(first)[first] > 1)
-    shared = shared[np.lexsort((position[shared], doc[shared]))]
-    source = np.arange(len(edge))
-    source[shared] = shared[_first_equal(edge[shared])]
-    later = np.flatnonzero(doc[source] < doc)
-    return _parcels(
-        [
-            (False, to, to, _pack(doc[at], position[at], doc[source[at]], position[source[at]]))
-            for to, at in _runs(chunk[later], later)
-        ]
-    )
+    shared = shared[np.argsort(doc[shared])]
+    first[shared] = shared[_first_equal(edge[shared])]
+    edges, steps = _merged(edges, first)
+    if level == network.hops:
+        return network.send(level - 1, steps, address)
+    edges = edges.take(np.argsort(edges[1], kind="stable"), 1)
+    onward = network.send(level + 1, edges, edges[0] >> 16)
+    return pa.concat_tables([_parcels(level, [(address, steps)]), onward])
+
+
+def _return_steps(network: Network, level: int, parcels: pa.Table) -> pa.Table:
+    return network.send(level - 1, _followed(parcels), parcels["address"][0].as_py())
 
 
 def _join_steps(parcels: pa.Table) -> pa.Table:
     """Chain a chunk's steps along repeated edges into walks."""
-    steps = np.concatenate([_unpack(packed.as_py(), 4) for packed in parcels["packed"]], axis=1)
-    doc, position, source, node = steps[:, np.lexsort((steps[1], steps[0]))]
-    # A repeat within the chunk points to the chunk's first occurrence, which may point further.
-    _, (doc_rank, source_rank) = np.unique([doc, source], return_inverse=True)
-    here, there = doc_rank << 32 | position, source_rank << 32 | node
-    onward = np.searchsorted(here, there)
-    onward = np.where(here[onward] == there, onward, np.arange(len(doc)))
-    steps = np.stack([doc, position, source[onward], node[onward]])
-    doc, position, source, node = steps[:, steps[2] < doc]
+    steps = _followed(parcels)
+    doc, position, source, node, _ = steps[:, steps[2] < steps[0]]
     heads = run_starts(doc, source, position - node, position - np.arange(len(doc)))
     last_node = node[heads] + np.diff(heads, append=len(doc))
     return pa.table([doc[heads], position[heads], source[heads], node[heads], last_node], _WALK)
 
 
+def _merged(edges: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The edges that are their own ``first``, and a step there from each of the others."""
+    is_first = first == np.arange(len(first))
+    later = np.flatnonzero(~is_first)
+    steps = np.concatenate([edges[1:3, later], edges[1:3, first[later]], edges[3:, later]])
+    return edges.compress(is_first, 1), steps
+
+
+def _followed(parcels: pa.Table) -> np.ndarray:
+    """A stop's steps in order. One that leads to where another starts now leads on with it."""
+    steps = _unpacked(parcels, _STEP)
+    steps = steps[:, np.lexsort((steps[1], steps[0]))]
+    doc, position, source, node, _ = steps
+    _, (doc_rank, source_rank) = np.unique([doc, source], return_inverse=True)
+    here, there = doc_rank << 32 | position, source_rank << 32 | node
+    onward = np.searchsorted(here, there)
+    steps[2:4] = steps[2:4, np.where(here[onward] == there, onward, np.arange(len(doc)))]
+    return steps
+
+
 def _first_equal(values: np.ndarray) -> np.ndarray:
     """For each value, the first place that holds an equal one."""
     order = np.argsort(values)
@@ -115,24 +188,22 @@ def _first_equal(values: np.ndarray) -> np.ndarray:
     return first
 
 
-def _runs(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    for start, end in pairwise([*run_starts(keys), len(keys)]):
-        yield keys[start], values[start:end]
-
+def _parcels(level: int, contents: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
+    rows = [{"level": level, "address": to, "packed": _pack(records)} for to, records in contents]
+    return pa.Table.from_pylist(rows, _PARCEL_ARROW)
 
-def _parcels(rows: list[tuple]) -> pa.Table:
-    records = [dict(zip(_PARCEL_ARROW.names, row)) for row in rows]
-    return pa.Table.from_pylist(records, _PARCEL_ARROW)
 
-
-def _pack(*columns: np.ndarray) -> bytes:
+def _pack(records: np.ndarray) -> bytes:
     """Compress integer columns. Their differences, byte plane by byte plane, are mostly zeros."""
-    differences = np.diff(np.stack(columns), prepend=0)
-    planes = differences.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    differences = np.ascontiguousarray(np.diff(records, prepend=0))
+    planes = differences.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
     return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
-def _unpack(packed: bytes, n_columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(n_columns, 8, -1)
-    differences = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)
-    return differences[:, :, 0].cumsum(axis=1)
+def _unpacked(parcels: pa.Table, columns: tuple[str, ...]) -> np.ndarray:
+    def unpack(packed: bytes) -> np.ndarray:
+        planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(len(columns), 8, -1)
+        differences = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)
+        return differences[:, :, 0].cumsum(axis=1)
+
+    return np.concatenate([unpack(packed.as_py()) for packed in parcels["packed"]], axis=1)

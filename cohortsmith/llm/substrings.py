@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.sql import UP_TO_HERE, aggregate, derive, over
 from cohortsmith.llm.arrays import pin
 from cohortsmith.llm.documents import identified_texts, settle
-from cohortsmith.llm.kmers import CHUNK_BYTES, repeated_walks
+from cohortsmith.llm.kmers import CHUNK_BYTES, MAX_FAN_OUT, repeated_walks
+from cohortsmith.operators.grouping import lookup
+from cohortsmith.session import task_rows
 
 WINDOW_WORDS = 13
 
@@ -28,7 +30,8 @@ class RepeatGraph:
     """The part of a corpus's De Bruijn graph that more than one document walks.
 
     Words are split at white space and compared exactly. Rows without an id are left out, rows
-    that share an id count once, by their greatest text, and other columns are ignored.
+    that share an id count once, by their greatest text, and other columns are ignored. A very long
+    text is a chunk of its own, which takes memory of about twenty times its size.
     """
 
     texts: DataFrame
@@ -37,13 +40,17 @@ class RepeatGraph:
 
     @classmethod
     def of(
-        cls, docs: DataFrame, k: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES
+        cls,
+        docs: DataFrame,
+        k: int = WINDOW_WORDS,
+        chunk_bytes: int = CHUNK_BYTES,
+        max_fan_out: int = MAX_FAN_OUT,
     ) -> RepeatGraph:
-        """Build the graph whose edges have ``k`` words. ``chunk_bytes`` only divides the work."""
-        if k < 1:
-            raise ValueError(f"An edge cannot have {k} words")
+        """Build the graph whose edges have ``k`` words. The other numbers only divide the work."""
+        if k < 1 or max_fan_out < 2:
+            raise ValueError("An edge needs a word, and a relay two ways on")
         texts = identified_texts(docs)
-        walks = settle(repeated_walks(texts, k, chunk_bytes))
+        walks = settle(repeated_walks(texts, k, chunk_bytes, max_fan_out))
         ends = walks.selectExpr("source", "stack(2, first_node, 1, last_node, -1) AS (node, joins)")
         along = over(["source"], "node")
         junctions = derive(
@@ -68,16 +75,26 @@ class RepeatGraph:
         return sources.selectExpr("doc_id AS source", f"inline({spelled})")
 
     def visits(self) -> DataFrame:
-        """Each repeat of a path: ``doc_id``, ``start``, ``n_words`` and the passage's hash."""
-        walks = self.walks
+        """Each repeat of a path: ``doc_id``, ``start``, ``n_words`` and the passage's hash.
+
+        The walks of a source that very many documents repeat are salted, and its paths copied.
+        """
+        salts = f"ceil(count(*) / {task_rows(self.walks.sparkSession)})"
+        hot = lookup(aggregate(self.walks, ["source"], salts=salts).where("salts > 1"))
+
+        def salted(df: DataFrame, salt: str = "explode(sequence(0, salts - 1))") -> DataFrame:
+            joined = derive(df.join(hot, "source", "left"), salts="nvl(salts, 1)")
+            return derive(joined, salt=salt).drop("salts")
+
+        walks = salted(self.walks, "pmod(xxhash64(doc_id), salts)")
         for end in ("first", "last"):
             names = ["source", f"{end}_node", f"{end}_path"]
-            numbers = self.junctions.select("source", "node", "path").toDF(*names)
-            walks = walks.join(numbers.hint("shuffle_hash"), names[:2])
+            numbers = salted(self.junctions.select("source", "node", "path").toDF(*names))
+            walks = walks.join(numbers.hint("shuffle_hash"), [*names[:2], "salt"])
         visited = "explode(sequence(first_path, last_path - 1)) AS path"
-        visits = walks.selectExpr("doc_id", "start - first_node AS shift", "source", visited)
-        paths = derive(self.paths(), digest="xxhash64(passage)").hint("shuffle_hash")
-        return visits.join(paths, ["source", "path"]).selectExpr(
+        visits = walks.selectExpr("doc_id", "start - first_node shift", "source", "salt", visited)
+        paths = salted(derive(self.paths(), digest="xxhash64(passage)")).hint("shuffle_hash")
+        return visits.join(paths, ["source", "path", "salt"]).selectExpr(
             "doc_id", "int(node + shift) AS start", "n_words", "digest"
         )
 

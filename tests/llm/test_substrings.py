@@ -4,11 +4,13 @@ import hashlib
 import random
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from cohortsmith.llm import RepeatGraph, jobs
+from cohortsmith.llm.kmers import CHUNK_BYTES, MAX_FAN_OUT, Network, send_edges
 from tests.llm import plain
-from tests.llm.corpora import identified, odd_rows, stored_texts, table
+from tests.llm.corpora import identified, odd_rows, prose, stored_texts, table
 
 
 def by_id(result):
@@ -27,15 +29,24 @@ def test_odd_rows(odd_docs):
     assert by_id(RepeatGraph.of(odd_docs).deduplicated()) == expected
 
 
-@pytest.mark.parametrize("chunk_bytes", [100, 10**6])
-def test_a_graph_full_of_branches_and_cycles(spark, chunk_bytes):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("chunk_bytes", "fan_out"), [(100, 99), (10**6, 99), (100, 9), (100, 3)])
+def test_a_graph_full_of_branches_and_cycles(spark, chunk_bytes, fan_out):
     rng = random.Random(0)
     ids = rng.sample(range(-500, 500), 150)
     rows = [(doc_id, " ".join(rng.choices("abc", k=rng.randrange(40)))) for doc_id in ids]
-    kept = RepeatGraph.of(table(spark, rows), 8, chunk_bytes).deduplicated()
+    kept = RepeatGraph.of(table(spark, rows), 8, chunk_bytes, fan_out).deduplicated()
     assert by_id(kept) == plain.without_repeats(dict(rows), 8)
 
 
+@pytest.mark.parametrize(("corpus_bytes", "hops"), [(3 * 10**10, 1), (10**14, 2), (10**17, 3)])
+def test_a_chunk_sends_a_bounded_number_of_parcels(corpus_bytes, hops):
+    network = Network.reaching(corpus_bytes // CHUNK_BYTES)
+    chunk = pa.record_batch({"doc_id": [1], "text": [prose("chunk", 40_000)]})
+    parcels = sum(map(len, send_edges(13, network, CHUNK_BYTES, [chunk])))
+    assert network.hops == hops and parcels <= MAX_FAN_OUT + 1
+
+
 def test_paths_end_at_branches_and_are_verified_at_their_source(spark):
     rows = [(1, "x a b c d e f y"), (2, "a b c d e f"), (3, "z c d e f")]
     graph = RepeatGraph.of(table(spark, rows), k=3)
