@@ -18,6 +18,9 @@ from cohortsmith.functions.sql import quote
 from cohortsmith.session import spread
 from cohortsmith.storage import materialize
 
+BATCH_BYTES = 3 * 2**20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTLING_LOCK = threading.Lock()
 # By session: the number of steps that are being stored, and the setting as it was before them.
@@ -51,7 +54,19 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text`` of :func:`one_row_per_id`, neither of them null."""
     rows = one_row_per_id(docs)
-    return spread(rows.select(F.col("doc_id").cast("long"), text_of().alias("text")))
+    return for_workers(rows.select(F.col("doc_id").cast("long"), text_of().alias("text")))
+
+
+def for_workers(docs: DataFrame) -> DataFrame:
+    """Make texts ready for Python workers: spread over all cores, and sent in small batches.
+
+    Batches lie outside the executor's heap, once there and again in the worker, and Spark's own
+    limit of 64 MiB is meant for narrow rows. A session that has set no limit gets ``BATCH_BYTES``.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(_BATCH_LIMIT, None) is None:
+        conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    return spread(docs)
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.sql import quote
-from cohortsmith.llm.documents import text_of, whole_row
+from cohortsmith.llm.documents import for_workers, text_of, whole_row
 from cohortsmith.llm.words import Words, list_bounds, split_words, starts_of, text_slices
-from cohortsmith.session import spread
 
 REPEAT_WINDOW = 3
 
@@ -168,7 +167,7 @@ def apply_line_rules(docs: DataFrame, settings: CleaningRules = CleaningRules())
     twenty times its size. An empty table stays empty.
     """
     row, verdict = whole_row(docs, *_VERDICT).alias("row"), _verdict(settings).alias("verdict")
-    return spread(docs).select(row, verdict).select("row.*", "verdict.*")
+    return for_workers(docs).select(row, verdict).select("row.*", "verdict.*")
 
 
 def clean_lines(

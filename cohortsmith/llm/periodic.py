@@ -15,10 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.llm.documents import text_of, whole_row
+from cohortsmith.llm.documents import for_workers, text_of, whole_row
 from cohortsmith.llm.lyndon import find_runs
 from cohortsmith.llm.words import split_words, starts_of, text_slices
-from cohortsmith.session import spread
 
 MIN_EXPONENT = 4
 MIN_LENGTH = 6
@@ -53,7 +52,7 @@ def periodic_runs(
                 yield _searched(texts[rows], min_exponent, min_length)
 
     row = whole_row(docs, "runs", "collapsed_text").alias("row")
-    return spread(docs).select(row, runs(text_of()).alias("found")).select("row.*", "found.*")
+    return for_workers(docs).select(row, runs(text_of()).alias("found")).select("row.*", "found.*")
 
 
 def longest_run(searched: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.llm.documents import text_of
+from cohortsmith.llm.documents import for_workers, text_of
 from cohortsmith.llm.learning import (
     Adam,
     SampleLimits,
@@ -29,7 +29,6 @@ from cohortsmith.llm.learning import (
     training_order,
 )
 from cohortsmith.llm.words import Words, frugal, run_starts, split_words, text_slices, window_hashes
-from cohortsmith.session import spread
 
 KEEP_FROM = 0.5
 
@@ -82,11 +81,11 @@ class QualityClassifier:
         long text is scored whole, in memory of about twenty times its size. An empty table stays
         empty.
         """
-        return spread(docs).withColumn("score", self._score(docs))
+        return for_workers(docs).withColumn("score", self._score(docs))
 
     def keep_good(self, docs: DataFrame, threshold: float = KEEP_FROM) -> DataFrame:
         """The rows whose score is at least ``threshold``, with just their own columns."""
-        return spread(docs).where(self._score(docs) >= threshold)
+        return for_workers(docs).where(self._score(docs) >= threshold)
 
     def _score(self, docs: DataFrame) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(self.weights)

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cohortsmith.llm.documents import text_of, whole_row
+from cohortsmith.llm.documents import for_workers, text_of, whole_row
 from cohortsmith.llm.words import ranges, text_slices
-from cohortsmith.session import spread
 
 # What a space is written as in a SentencePiece vocabulary.
 SPACE = "▁"
@@ -93,7 +92,7 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
                 yield _count(texts[rows], advance)
 
     columns = whole_row(docs, *_FIELDS).alias("row"), counted(text_of()).alias("counts")
-    return spread(docs).select(*columns).select("row.*", "counts.*")
+    return for_workers(docs).select(*columns).select("row.*", "counts.*")
 
 
 def pre_token_table(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:

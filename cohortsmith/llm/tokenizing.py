@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortsmith.llm.documents import text_of
+from cohortsmith.llm.documents import for_workers, text_of
 from cohortsmith.llm.words import (
     Words,
     as_binary,
@@ -27,7 +27,6 @@ from cohortsmith.llm.words import (
     stretches,
     text_slices,
 )
-from cohortsmith.session import spread
 
 SEQUENCE_LENGTH = 2048
 ID_TYPE = np.dtype("<u4")
@@ -89,7 +88,7 @@ def token_pieces(
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), text_of().alias("text")))
+    texts = for_workers(docs.select(F.col("doc_id").cast("long"), text_of().alias("text")))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

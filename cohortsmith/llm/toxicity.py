@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from cohortsmith.functions.sql import UP_TO_HERE, aggregate, derive, double, over
 from cohortsmith.llm.convolution import predict, train
-from cohortsmith.llm.documents import text_of, whole_row
+from cohortsmith.llm.documents import for_workers, text_of, whole_row
 from cohortsmith.llm.learning import SampleLimits, Weights, known_labels, labelled_sample
 from cohortsmith.llm.words import frugal, text_slices
 from cohortsmith.operators.grouping import attach
-from cohortsmith.session import spread
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -61,7 +60,7 @@ class ToxicityClassifier:
                 for rows in text_slices(texts, _SLICE_BYTES):
                     yield pa.array(predict(shared.value, texts[rows]))
 
-        return spread(docs).withColumn("score", toxicity(text_of()))
+        return for_workers(docs).withColumn("score", toxicity(text_of()))
 
 
 def calibrate(scored: DataFrame, labels: DataFrame, min_examples: int = 5) -> DataFrame:
