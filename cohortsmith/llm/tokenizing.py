@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortsmith.llm.documents import for_workers, text_of
 from cohortsmith.llm.words import (
@@ -38,6 +38,7 @@ _BYTES_PER_TEXT_BYTE = 24
 _WORDS_PER_CALL = 256
 # A rare word that is put between words, to find their borders among the ids of one call.
 _SEPARATOR = "`"
+_WORD_END = "</w>"
 
 # Steps of a tokenizer's file under which it sees no more than the words of :func:`_plain_words`.
 _LOWERCASE = {"type": "Lowercase"}
@@ -52,6 +53,9 @@ _WORD_SPLITTER = {
     "behavior": "Removed",
     "invert": True,
 }
+_BYTE_LEVEL = {"add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+# Words of small Latin letters, which those steps neither change nor split.
+_SIMPLE_WORD = "^[a-zß-öø-ÿ]+$"
 _HARMLESS_TOKEN = re.compile(r"<\|[a-z]+\|>")
 
 
@@ -103,9 +107,9 @@ def sees_only_words(definition: dict) -> bool:
     return (
         _LOWERCASE in normalizers
         and all(step in _HARMLESS_NORMALIZERS for step in normalizers)
-        and splitters[:1] == [_WORD_SPLITTER]
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and splitters == [_WORD_SPLITTER, {"type": "ByteLevel"} | _BYTE_LEVEL]
         and all(_HARMLESS_TOKEN.fullmatch(token["content"]) for token in definition["added_tokens"])
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
         and not definition["model"].get("dropout")
     )
 
@@ -154,6 +158,11 @@ class _Encoder:
         self.slice_bytes = worker_bytes // 2 // _BYTES_PER_TEXT_BYTE + 1
         self.known_bytes = worker_bytes // 4
         self.words, self.word_ids = pa.array([], pa.large_string()), self._each([])
+        self.bare = Tokenizer(self.tokenizer.model)
+        steps = [pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(**_BYTE_LEVEL)]
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([(token or "").endswith(_WORD_END) for token in tokens])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts and the last ends."""
@@ -178,14 +187,26 @@ class _Encoder:
         met = pc.index_in(self.words, wanted).fill_null(-1).to_numpy()
         entry = np.full(len(wanted), -1)
         entry[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = wanted.filter(entry < 0)
-        entry[entry < 0] = len(self.words) + np.arange(len(new))
-        spelled = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        ids = pa.concat_arrays([self.word_ids, *map(self._together, spelled)])
+        unknown = np.flatnonzero(entry < 0)
+        is_simple = np.asarray(pc.match_substring_regex(wanted.take(unknown), _SIMPLE_WORD))
+        unknown = np.concatenate([unknown[is_simple], unknown[~is_simple]])
+        new, entry[unknown] = wanted.take(unknown), len(self.words) + np.arange(len(unknown))
+        kinds = np.split(new.to_numpy(zero_copy_only=False), [is_simple.sum()])
+        simple, others = (batched(words, _WORDS_PER_CALL) for words in kinds)
+        found = [*map(self._simple, simple), *map(self._together, others)]
+        ids = pa.concat_arrays([self.word_ids, *found])
         if self.words.nbytes + new.nbytes + ids.nbytes <= self.known_bytes:
             self.words, self.word_ids = pa.concat_arrays([self.words, new]), ids
         return ids.take(entry)
 
+    def _simple(self, words: Sequence[str]) -> pa.Array:
+        """The ids of each word that needs no normalising, from a single call of the bare model."""
+        ids = self._ids(" ".join(words), self.bare)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._each(words)
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+
     def _together(self, words: Sequence[str]) -> pa.Array:
         """The ids of each word, from a single call unless one of them holds the separator."""
         ids = self._ids(f" {_SEPARATOR} ".join(words))
@@ -198,6 +219,7 @@ class _Encoder:
     def _each(self, texts: Sequence[str]) -> pa.Array:
         return pa.array(list(map(self._ids, texts)), pa.large_list(pa.uint32()))
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _ids(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        encode = (tokenizer or self.tokenizer).encode_batch_fast
+        (encoding,) = encode([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)

@@ -1,6 +1,7 @@
 """Cutting documents into pieces and packing them, by round trip and against brute force."""
 
 import json
+import random
 import zlib
 from collections import Counter
 from itertools import batched, product
@@ -71,6 +72,16 @@ def test_little_memory_gives_the_same_ids_and_is_kept_to(tokenizer_dir):
     assert 0 < encoder.words.nbytes + encoder.word_ids.nbytes <= 50_000
 
 
+def test_awkward_words_get_the_ids_of_the_tokenizer_itself(tokenizer_dir):
+    rng, path = random.Random(0), f"{tokenizer_dir}/word_bpe_49k.json"
+    parts = [*map(chr, range(0x180)), *"the and ion 's Σ ς \u0301 <|endoftext|> </w>".split()]
+    parts += " .," * 40
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5000)]
+    ids, bounds = _Encoder(Path(path).read_text("utf-8"), True, 10**6).encode(pa.array(texts))
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [list(own) for own in np.split(ids, bounds[1:-1])] == [each.ids for each in expected]
+
+
 def test_words_are_encoded_apart_only_if_the_file_allows_it(tokenizer_dir):
     by_word, by_byte = (
         json.loads(Path(tokenizer_dir, name).read_text("utf-8"))
