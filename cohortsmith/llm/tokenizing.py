@@ -30,11 +30,11 @@ from cohortsmith.llm.words import (
 
 SEQUENCE_LENGTH = 2048
 ID_TYPE = np.dtype("<u4")
-WORKER_BYTES = 96 * 2**20
+WORKER_BYTES = 72 * 2**20
 
-# Half of a worker's memory is for encoding, which takes so many bytes for each byte of text. The
-# other half is for the known words, which are there twice while more are added.
-_BYTES_PER_TEXT_BYTE = 24
+# Two thirds of a worker's memory are for encoding, which takes so many bytes for each byte of text.
+# The rest is for the known words, which are there twice while more are added.
+_BYTES_PER_TEXT_BYTE = 16
 _WORDS_PER_CALL = 256
 # A rare word that is put between words, to find their borders among the ids of one call.
 _SEPARATOR = "`"
@@ -80,12 +80,18 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError(f"A sequence cannot hold {capacity} tokens")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    by_word = sees_only_words(json.loads(definition.value))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    by_word = sees_only_words(json.loads(definition))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value, by_word, worker_bytes)
+        # A worker keeps its copy of a broadcast for as long as its tasks use it, and so the words
+        # that the encoder knows.
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = _Encoder(kept["definition"], by_word, worker_bytes)
+        encoder = kept["encoder"]
         for batch in batches:
             for rows in text_slices(batch["text"], encoder.slice_bytes):
                 ids, bounds = encoder.encode(batch["text"][rows])
@@ -133,7 +139,9 @@ def _plain_words(words: pa.Array) -> pa.Array:
     """Words without the capital and the full stop or comma that their place in a sentence adds."""
     is_capitalised = pc.match_substring_regex(words, "^[A-Z][a-z][^A-Z]*$")
     lowered = pc.if_else(is_capitalised, pc.ascii_lower(words), words)
-    return pc.replace_substring_regex(lowered, "([a-z])([.,])$", r"\1 \2")
+    is_closed = pc.match_substring_regex(words, "[a-z][.,]$")
+    raw = lowered.cast(pa.large_binary())
+    return pc.if_else(is_closed, pc.binary_replace_slice(raw, -1, -1, " "), raw).cast(words.type)
 
 
 def _regrouped(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -155,8 +163,8 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.separator = self._ids(_SEPARATOR)
         self.by_word = by_word and len(self.separator) == 1
-        self.slice_bytes = worker_bytes // 2 // _BYTES_PER_TEXT_BYTE + 1
-        self.known_bytes = worker_bytes // 4
+        self.slice_bytes = 2 * worker_bytes // 3 // _BYTES_PER_TEXT_BYTE + 1
+        self.known_bytes = worker_bytes // 6
         self.words, self.word_ids = pa.array([], pa.large_string()), self._each([])
         self.bare = Tokenizer(self.tokenizer.model)
         steps = [pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(**_BYTE_LEVEL)]
@@ -184,20 +192,21 @@ class _Encoder:
 
         Those are mostly the common ones.
         """
-        met = pc.index_in(self.words, wanted).fill_null(-1).to_numpy()
-        entry = np.full(len(wanted), -1)
-        entry[met[met >= 0]] = np.flatnonzero(met >= 0)
-        unknown = np.flatnonzero(entry < 0)
+        met = pc.index_in(self.words, wanted)
+        known, is_new = met.drop_null().to_numpy(), np.ones(len(wanted), bool)
+        is_new[known] = False
+        unknown = np.flatnonzero(is_new)
         is_simple = np.asarray(pc.match_substring_regex(wanted.take(unknown), _SIMPLE_WORD))
         unknown = np.concatenate([unknown[is_simple], unknown[~is_simple]])
-        new, entry[unknown] = wanted.take(unknown), len(self.words) + np.arange(len(unknown))
+        new = wanted.take(unknown)
         kinds = np.split(new.to_numpy(zero_copy_only=False), [is_simple.sum()])
         simple, others = (batched(words, _WORDS_PER_CALL) for words in kinds)
         found = [*map(self._simple, simple), *map(self._together, others)]
-        ids = pa.concat_arrays([self.word_ids, *found])
-        if self.words.nbytes + new.nbytes + ids.nbytes <= self.known_bytes:
-            self.words, self.word_ids = pa.concat_arrays([self.words, new]), ids
-        return ids.take(entry)
+        ids = pa.concat_arrays([self.word_ids.filter(met.is_valid()), *found])
+        if sum(x.nbytes for x in (self.words, new, self.word_ids, *found)) <= self.known_bytes:
+            self.words = pa.concat_arrays([self.words, new])
+            self.word_ids = pa.concat_arrays([self.word_ids, *found])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
 
     def _simple(self, words: Sequence[str]) -> pa.Array:
         """The ids of each word that needs no normalising, from a single call of the bare model."""
