@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cohortsmith.llm.documents import for_workers, text_of, whole_row
+from cohortsmith.llm.documents import text_of, whole_row
 from cohortsmith.llm.words import ranges, text_slices
+from cohortsmith.session import spread
 
 # What a space is written as in a SentencePiece vocabulary.
 SPACE = "▁"
@@ -80,7 +81,7 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
     text and at every space. A character outside the vocabulary is one token per UTF-8 byte, and
     of equally likely segmentations that with the longer last piece wins. A null or empty text has
     no tokens. Every row is counted on its own, whatever its id, and keeps its columns. A very long
-    text is counted whole, in a trie of its own. An empty table stays empty.
+    text is counted whole, in one trie. An empty table stays empty.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(dict(vocabulary))
 
@@ -92,7 +93,7 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
                 yield _count(texts[rows], advance)
 
     columns = whole_row(docs, *_FIELDS).alias("row"), counted(text_of()).alias("counts")
-    return for_workers(docs).select(*columns).select("row.*", "counts.*")
+    return spread(docs).select(*columns).select("row.*", "counts.*")
 
 
 def pre_token_table(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
