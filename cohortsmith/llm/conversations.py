@@ -24,6 +24,7 @@ from cohortsmith.llm.edit_search import (
     AFTER_USER,
     EditCosts,
     Move,
+    Step,
     best_routes,
     closing_moves,
     turn_moves,
@@ -35,7 +36,8 @@ FAULTS = ("blank", "duplicate", "truncated")
 
 _ORDER = ["turn", "role", "text"]
 _SPAN = ["conv_id", "span", "n_spans"]
-_REMEMBERED_SPANS = 4096
+_REMEMBERED_SHAPES = 4096
+_FAULT_BY_INITIAL = {fault[0]: fault for fault in FAULTS}
 # Above the lowest level, an audit has one character per span: the number of its chosen route.
 _FIRST_CHOICE = ord("A")
 _ROUTE = {"audit": pa.string(), "source": pa.int32(), "target": pa.int32(), "cost": pa.int64()}
@@ -44,11 +46,15 @@ _ROUTES = pa.list_(pa.struct(_ROUTE | {"n_turns": pa.int64()}))
 _SPACES = r"' \t\n\u000B\u000C\r'"
 _FAULT_OF_EACH_TURN = f"""transform(turns, (t, i) -> CASE
     WHEN btrim(t.text, {_SPACES}) = '' THEN 'blank'
-    WHEN t.is_known OR array_position(turns.content, t.content) <= i THEN 'duplicate'
+    WHEN t.is_known OR (array_position(turns.text, t.text) <= i
+        AND exists(slice(turns, 1, i), e -> e.role = t.role AND e.text = t.text)) THEN 'duplicate'
     WHEN right(btrim(t.text, {_SPACES}), 1) NOT IN ('.', '!', '?') THEN 'truncated' END)"""
 _ILLEGAL_PAIRS = """size(filter(turns, (t, i) ->
-    left(IF(i = 0, t.role_before, turns[i - 1].role), 1) || left(t.role, 1)
+    left(IF(i = 0, t.before.role, turns[i - 1].role), 1) || left(t.role, 1)
     NOT IN ('su', 'ua', 'au')))"""
+# Each span also takes the last number of the one before it, so that no gap falls between two.
+_TURN_NUMBERS = "array_distinct(array_compact(array(turns[0].before.turn) || turns.turn))"
+_GAPS = f"nvl({wide('array_max(numbers)')} - array_min(numbers) + 1 - size(numbers), 0)"
 
 
 @dataclass(frozen=True)
@@ -81,14 +87,15 @@ class ConversationRepair:
             text_of("role").alias("role"),
             text_of().alias("text"),
         )
-        fields = ", ".join([*_ORDER, "number", "content", "is_known", "role_before"])
+        fields = ", ".join([*_ORDER, "number", "is_known", "before"])
         listed = f"sort_array(collect_list(struct({fields})))"
         placed = _placed(rows, span_turns).repartition(*_SPAN)
-        spans = derive(aggregate(placed, _SPAN, turns=listed), faults=_FAULT_OF_EACH_TURN)
-        searched = spans.select(
+        spans = aggregate(placed, _SPAN, turns=listed)
+        searched = derive(spans, faults=_FAULT_OF_EACH_TURN, numbers=_TURN_NUMBERS).select(
             *_SPAN,
             F.expr("transform(turns, t -> struct(t.turn, t.role, t.text)) AS turns"),
             "faults",
+            F.expr(f"{_GAPS} AS gaps"),
             F.expr(f"{_ILLEGAL_PAIRS} AS illegal"),
             _routes_past_turns(costs).alias("routes"),
         )
@@ -101,18 +108,15 @@ class ConversationRepair:
         ``duplicate`` and ``truncated`` count turns, and ``illegal`` the neighbours whose roles may
         not follow each other. ``audit`` has the first letter of each edit, which ``cost`` so much.
         """
-        numbers = self.spans.selectExpr("conv_id", "explode(turns.turn) AS turn")
-        missing = f"{wide('max(turn)')} - min(turn) + 1 - count(DISTINCT turn)"
-        gaps = aggregate(numbers, ["conv_id"], gaps=f"try_cast(nvl({missing}, 0) AS BIGINT)")
-        findings = aggregate(
+        return aggregate(
             self.spans,
             ["conv_id"],
+            gaps="try_cast(sum(gaps) AS BIGINT)",
             **{fault: f"sum(size(filter(faults, f -> f = '{fault}')))" for fault in FAULTS},
             illegal="sum(illegal)",
             cost="sum(route.cost)",
             audit="array_join(sort_array(collect_list(struct(span, route.audit))).audit, '')",
         )
-        return gaps.join(findings, "conv_id")
 
     def edits(self) -> DataFrame:
         """One row per ``edit``, with the ``source_turn`` and ``fault`` of the turn that it meets.
@@ -120,50 +124,66 @@ class ConversationRepair:
         ``turn``, ``role`` and ``text`` are what results. Turns count from 0 without gaps, and a
         deleted one has no number.
         """
-
-        def before(edit: str) -> str:
-            return f"length(replace(left(route.audit, step), '{edit}'))"
-
-        later_turns = f"(route.n_turns - 1 - {before('D')})"
-        is_users = f"({later_turns} % 2 = 0) = (route.target = {AFTER_USER})"
-        met = f"IF(edit = 'I', NULL, {before('I')})"
-        each = f"""transform(regexp_extract_all(route.audit, '.', 0), (edit, step) -> struct(
-            edit,
-            turns[{met}].turn AS source_turn,
-            faults[{met}] AS fault,
-            IF(edit = 'D', NULL, first_turn + {before("D")}) AS turn,
-            IF(edit IN ('D', 'K'), turns[{met}].role, IF({is_users}, 'user', 'assistant')) AS role,
-            nvl(turns[{met}].text, '') AS text))"""
-        return self.spans.selectExpr("conv_id", f"inline({each})")
+        return self.spans.selectExpr("conv_id", f"inline({_edits_of_span()})")
 
     def repaired(self) -> DataFrame:
         """The repaired conversations, as ``conv_id, turn, role, text``. Inserts have no text."""
         return self.edits().where("edit != 'D'").select("conv_id", *_ORDER)
 
+    def transcripts(self) -> DataFrame:
+        """The repaired conversations as lines ``role:text``, rendered where their spans lie.
+
+        A row has ``conv_id, part, n_parts, text``. Only a long conversation has several parts, and
+        their texts in a row, with nothing between them, are its transcript.
+        """
+        line = "concat(IF(e.turn > 0, '\\n', ''), e.role, ':', e.text)"
+        lines = f"transform({_edits_of_span()}, e -> IF(e.edit = 'D', '', {line}))"
+        return self.spans.selectExpr(
+            "conv_id", "span AS part", "n_spans AS n_parts", f"array_join({lines}, '') AS text"
+        )
+
+
+def _edits_of_span() -> str:
+    """SQL for the list of a span's edits, each with the turn that it meets and what results."""
+
+    def before(edit: str) -> str:
+        return f"length(replace(left(route.audit, step), '{edit}'))"
+
+    later_turns = f"(route.n_turns - 1 - {before('D')})"
+    is_users = f"({later_turns} % 2 = 0) = (route.target = {AFTER_USER})"
+    met = f"IF(edit = 'I', NULL, {before('I')})"
+    return f"""transform(regexp_extract_all(route.audit, '.', 0), (edit, step) -> struct(
+        edit,
+        turns[{met}].turn AS source_turn,
+        faults[{met}] AS fault,
+        IF(edit = 'D', NULL, first_turn + {before("D")}) AS turn,
+        IF(edit IN ('D', 'K'), turns[{met}].role, IF({is_users}, 'user', 'assistant')) AS role,
+        nvl(turns[{met}].text, '') AS text))"""
+
 
 def _placed(rows: DataFrame, span_turns: int) -> DataFrame:
     """Give each turn its span, and what it must know of earlier spans of a long conversation.
 
-    That is the ``role_before`` a span's first turn, and whether a turn's content ``is_known``.
+    That is the turn ``before`` a span's first one, and whether a turn's content ``is_known``.
     """
-    rows = derive(rows, content="unhex(sha2(concat(length(role), ':', role, text), 256))")
     sizes = aggregate(rows, ["conv_id"], n_spans=f"ceil(count(*) / {span_turns})")
     long_ones = measure(sizes.where("n_spans > 1"))
     alone = {"n_spans": "1L", "span": "0L", "number": "0L", "is_known": "false"}
+    alone["before"] = "CAST(NULL AS STRUCT<turn: BIGINT, role: STRING>)"
     if long_ones.frame.isEmpty():
-        return derive(rows, **alone, role_before="string(NULL)")
+        return derive(rows, **alone)
     sized = join_skewed(rows, long_ones, ["conv_id"], "left")
     # The input partition is the last sort key, so that even a crowd of identical rows is divided.
     long = derive(sized.where("n_spans IS NOT NULL"), part="spark_partition_id()")
     ranked = sorted_totals(long, ["conv_id"], [*_ORDER, "part"], number="1").drop("part")
     numbered, place = settle(derive(ranked, number="number - 1")), ["conv_id", "number"]
-    firsts = aggregate(numbered, ["conv_id", "content"], number="min(number)", is_known="false")
+    hashed = derive(numbered, content="unhex(sha2(concat(length(role), ':', role, text), 256))")
+    firsts = aggregate(hashed, ["conv_id", "content"], number="min(number)", is_known="false")
     ends = numbered.where(f"(number + 1) % {span_turns} = 0")
-    befores = ends.selectExpr("conv_id", "number + 1 AS number", "role AS role_before")
+    befores = ends.selectExpr("conv_id", "number + 1 AS number", "struct(turn, role) AS before")
     informed = numbered.join(firsts.drop("content"), place, "left").join(befores, place, "left")
     cut = derive(informed, span=f"number DIV {span_turns}", is_known="nvl(is_known, true)")
-    short = derive(sized.where("n_spans IS NULL"), **alone)
-    return cut.unionByName(short, allowMissingColumns=True)
+    return cut.unionByName(derive(sized.where("n_spans IS NULL"), **alone))
 
 
 def _with_route(spans: DataFrame, fan_in: int) -> DataFrame:
@@ -192,20 +212,26 @@ def _with_route(spans: DataFrame, fan_in: int) -> DataFrame:
 def _routes_past_turns(costs: EditCosts) -> Column:
     """The best routes through a span of turns. Spans of the same shape are searched only once."""
 
-    def searched(initials: tuple, faults: tuple, is_first: bool, is_last: bool) -> list[tuple]:
-        steps = [list(turn_moves(*turn, costs)) for turn in zip(initials, faults)]
-        routes = best_routes(steps + [closing_moves(costs)] * is_last, is_first)
-        return [(*route, len(route.audit.replace("D", ""))) for route in routes]
-
     @F.arrow_udf(from_arrow_type(_ROUTES))
     def routes_past_turns(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        remembered = lru_cache(_REMEMBERED_SPANS)(searched)
+        closing = Step.of(closing_moves(costs))
+
+        @lru_cache(_REMEMBERED_SHAPES)
+        def step(initial: str, fault: str) -> Step:
+            return Step.of(turn_moves(initial, _FAULT_BY_INITIAL.get(fault), costs))
+
+        @lru_cache(_REMEMBERED_SHAPES)
+        def searched(initials: str, faults: str, is_first: bool, is_last: bool) -> list[tuple]:
+            routes = best_routes([*map(step, initials, faults)] + [closing] * is_last, is_first)
+            return [(*route, len(route.audit.replace("D", ""))) for route in routes]
+
         for columns in batches:
-            shapes = zip(*(column.to_pylist() for column in columns))
-            found = [remembered(tuple(a), tuple(b), *ends) for a, b, *ends in shapes]
-            yield pa.array(found, _ROUTES)
+            yield pa.array([*map(searched, *(column.to_pylist() for column in columns))], _ROUTES)
+
+    def initials_of(names: str) -> str:
+        return f"array_join(transform({names}, name -> rpad(name, 1)), '', ' ')"
 
-    shape = ("transform(turns, t -> left(t.role, 1))", "faults", "span = 0", "span = n_spans - 1")
+    shape = (initials_of("turns.role"), initials_of("faults"), "span = 0", "span = n_spans - 1")
     return routes_past_turns(*map(F.expr, shape))
 
 
@@ -215,7 +241,7 @@ def _routes_past_spans() -> Column:
     def searched(steps: list[list[dict]], is_first: bool) -> Iterator[tuple]:
         offered = [{chr(_FIRST_CHOICE + n): r for n, r in enumerate(step)} for step in steps]
         moves = [
-            [Move(choice, r["source"], r["target"], r["cost"]) for choice, r in routes.items()]
+            Step.of(Move(name, r["source"], r["target"], r["cost"]) for name, r in routes.items())
             for routes in offered
         ]
         for route in best_routes(moves, is_first):

@@ -7,7 +7,7 @@ an assistant's turn. The search walks through the turns, and its state says what
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -40,6 +40,21 @@ class Move(NamedTuple):
     cost: int
 
 
+class Step(NamedTuple):
+    """The moves past one turn or span: by their source, dearest first, and the ``least`` cost."""
+
+    moves: dict[int, list[Move]]
+    least: int
+
+    @classmethod
+    def of(cls, moves: Iterable[Move]) -> Step:
+        """Order the moves once, for all searches that take this step."""
+        ranked, by_source = sorted(moves, key=lambda m: (m.cost, m.audit), reverse=True), {}
+        for move in ranked:
+            by_source.setdefault(move.source, []).append(move)
+        return cls(by_source, ranked[-1].cost)
+
+
 def turn_moves(initial: str, fault: str | None, costs: EditCosts) -> Iterator[Move]:
     """All ways past one turn: **D**elete, **K**eep or **R**erole it, perhaps after an **I**nsert.
 
@@ -64,17 +79,17 @@ def closing_moves(costs: EditCosts) -> list[Move]:
     return [Move("I" * count, state, END, count * costs.insert) for state, count in missing.items()]
 
 
-def best_routes(steps: Sequence[Sequence[Move]], is_first: bool) -> list[Move]:
+def best_routes(steps: Sequence[Step], is_first: bool) -> list[Move]:
     """The best way through all steps for each state in which it may begin and end, by audit.
 
     A whole conversation, which is the first stretch and has the closing step, has just one.
     """
-    targets = {move.target for move in steps[-1]}
+    targets = {move.target for moves in steps[-1].moves.values() for move in moves}
     found = (search(steps, a, b) for a in ([START] if is_first else _DUE) for b in targets)
     return sorted(filter(None, found))
 
 
-def search(steps: Sequence[Sequence[Move]], source: int, target: int) -> Move | None:
+def search(steps: Sequence[Step], source: int, target: int) -> Move | None:
     """One move of each step, such that together they lead from ``source`` to ``target``, if any.
 
     The result has the least cost, and among those the least audit. The search is depth first and
@@ -82,8 +97,7 @@ def search(steps: Sequence[Sequence[Move]], source: int, target: int) -> Move |
     steps could not beat the incumbent, or if a better prefix has reached the same step and state.
     When the stack is empty, the incumbent is proved best.
     """
-    cheapest = (min(move.cost for move in moves) for moves in reversed(steps))
-    still_to_pay = [*accumulate(cheapest, initial=0)][::-1]
+    still_to_pay = [*accumulate((step.least for step in reversed(steps)), initial=0)][::-1]
     incumbent = unreached = (math.inf, "")
     best_prefix, stack = {}, [(0, "", 0, source)]
     while stack:
@@ -94,9 +108,8 @@ def search(steps: Sequence[Sequence[Move]], source: int, target: int) -> Move |
             continue
         best_prefix[depth, state] = cost, audit
         if depth < len(steps):
-            moves = (move for move in steps[depth] if move.source == state)
-            longer = ((cost + m.cost, audit + m.audit, depth + 1, m.target) for m in moves)
-            stack += sorted(longer, reverse=True)
+            for edit, _, reached, price in steps[depth].moves.get(state, ()):
+                stack.append((cost + price, audit + edit, depth + 1, reached))
         elif state == target:
             incumbent = cost, audit
     return None if incumbent is unreached else Move(incumbent[1], source, target, incumbent[0])

@@ -172,7 +172,8 @@ def repair_digests(turns: DataFrame, expected: DataFrame) -> DataFrame:
     listed = expected.distinct().join(repair.report(), "conv_id", "left")
     nothing = dict.fromkeys(["gaps", *FAULTS, "illegal", "cost"], 0)
     nothing |= {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
-    return listed.join(_transcript_digests(repair.repaired()), "conv_id", "left").fillna(nothing)
+    digests = _transcript_digests(repair.transcripts())
+    return listed.join(digests, "conv_id", "left").fillna(nothing)
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
@@ -189,32 +190,22 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def _transcript_digests(turns: DataFrame) -> DataFrame:
-    """The SHA-256 of each conversation's lines ``role:text``, which are never gathered."""
+def _transcript_digests(parts: DataFrame) -> DataFrame:
+    """The SHA-256 of each transcript. One of several parts is streamed, and never gathered."""
 
-    def digest(lines: Iterator[tuple]) -> str:
+    def digest(own: Iterator[tuple]) -> str:
         running = hashlib.sha256()
-        for _, line in lines:
-            running.update(line)
+        for _, part in own:
+            running.update(part)
         return running.hexdigest()
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        done = ((conv_id, digest(lines)) for conv_id, lines in groupby(rows, itemgetter(0)))
+        done = ((conv_id, digest(own)) for conv_id, own in groupby(rows, itemgetter(0)))
         for some in batched(done, _DIGESTS_AT_ONCE):
             yield pa.record_batch(list(map(list, zip(*some))), ["conv_id", "repaired_sha256"])
 
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn")
-    line = "binary(concat(IF(turn > 0, '\\n', ''), role, ':', text))"
-    lines = ordered.selectExpr("bigint(conv_id)", f"{line} AS line")
-    return lines.mapInArrow(digests, "conv_id long, repaired_sha256 string")
-
-
-def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(f"NOT ({_HELD_OUT})")
-    return labels.selectExpr("doc_id", f"{column} AS label")
-
-
-def _predictions(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", F.expr(_HELD_OUT).alias("held_out"), "score", predicted, *more)
+    long = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    encoded = long.selectExpr("bigint(conv_id)", "binary(text)")
+    whole = parts.where("n_parts = 1").selectExpr("bigint(conv_id)", "sha2(text, 256)")
+    return encoded.mapInArrow(digests, "conv_id long, repaired_sha256 string").union(whole)

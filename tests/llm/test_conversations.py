@@ -7,16 +7,19 @@ from itertools import product
 import pytest
 
 from cohortsmith.llm import ConversationRepair, EditCosts, jobs
-from cohortsmith.llm.edit_search import best_routes, closing_moves, turn_moves
+from cohortsmith.llm.edit_search import Step, best_routes, closing_moves, turn_moves
 from tests.llm import plain
 from tests.support import frame, read_pandas
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 
+def transcript(repaired):
+    return "\n".join(f"{role}:{text}" for role, text in repaired)
+
+
 def line_of_report(figures, repaired):
-    transcript = "\n".join(f"{role}:{text}" for role, text in repaired)
-    return *figures, hashlib.sha256(transcript.encode()).hexdigest()
+    return *figures, hashlib.sha256(transcript(repaired).encode()).hexdigest()
 
 
 def random_turns(conv_id, count):
@@ -38,6 +41,10 @@ def assert_best(repair, rows):
         for conv_id, (_, repaired) in expected.items()
         for turn, content in enumerate(repaired)
     )
+    transcripts = dict.fromkeys(expected, "")
+    for part in sorted(repair.transcripts().collect()):
+        transcripts[part.conv_id] += part.text
+    assert transcripts == {conv_id: transcript(own) for conv_id, (_, own) in expected.items()}
 
 
 def test_the_search_is_right_for_every_conversation_of_up_to_four_turns():
@@ -46,8 +53,8 @@ def test_the_search_is_right_for_every_conversation_of_up_to_four_turns():
         for shape in product(kinds, repeat=count):
             turns = [(role, text.format(at)) for at, (role, text) in enumerate(shape)]
             facts = zip((role[0] for role, _ in turns), plain.faults(turns))
-            steps = [list(turn_moves(*fact, EditCosts())) for fact in facts]
-            [route] = best_routes([*steps, closing_moves(EditCosts())], is_first=True)
+            steps = [Step.of(turn_moves(*fact, EditCosts())) for fact in facts]
+            [route] = best_routes([*steps, Step.of(closing_moves(EditCosts()))], is_first=True)
             assert (route.cost, route.audit) == plain.repair(turns)[:2]
 
 
