@@ -1,10 +1,12 @@
 """Small corpora that the tests of the corpus operators share."""
 
 import os
+import zlib
 
+import pandas as pd
 import pytest
 
-from tests.llm.corpora import odd_rows, table
+from tests.llm.corpora import odd_rows, prose, table
 
 
 @pytest.fixture(scope="session")
@@ -20,3 +22,15 @@ def no_docs(spark):
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def labelled_dir(tmp_path_factory):
+    """Even ids hold a made-up word that earns label 1, but all held-out labels say the opposite."""
+    folder, ids = tmp_path_factory.mktemp("labelled"), range(240)
+    texts = [f"{prose(i, 20)}{' blorg' * 10 * (i % 2 == 0)}" for i in ids]
+    docs = pd.DataFrame({"doc_id": ids, "text": texts, "lang": "en", "n_chars": map(len, texts)})
+    marks = [int((i % 2 == 0) != (zlib.crc32(b"%d" % i) % 3 == 1)) for i in ids]
+    docs.to_parquet(folder / "documents.parquet")
+    docs[["doc_id"]].assign(quality=marks, toxic=marks).to_parquet(folder / "labels.parquet")
+    return str(folder)

@@ -50,3 +50,9 @@ def test_each_stage_takes_odd_and_empty_tables(spark, small_dir, request, tables
         assert sorted(ids) == sorted(set(given) - {None, 1, 2, 7, 10, 2**63 - 1})
     else:
         assert set(ids) <= set(given) if name == "quality" else set(ids) == set(given)
+
+
+def test_the_quality_stage_learns_from_the_labels_of_its_folder(spark, labelled_dir):
+    docs = spark.read.parquet(f"{labelled_dir}/documents.parquet")
+    kept = corpus_pipeline.keep_good_documents(spark, docs, labelled_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 240, 2))
