@@ -37,12 +37,13 @@ class Measured(NamedTuple):
     def as_lookup(self, left: Measured | None = None) -> DataFrame:
         """The table as the right side of a join, marked for broadcast only if it is small.
 
-        A large one is joined by shuffle, where adaptive execution splits the hot keys. If the
-        ``left`` side is small too, one task joins them, which spares the job of a broadcast.
+        A large one is joined by shuffle, where adaptive execution splits the hot keys. That needs a
+        hint as well, since Spark would judge both sides by the compressed files they came from. If
+        it and the ``left`` side are small, one task joins them, which spares a broadcast's job.
         """
         if self.is_small and left and left.is_small:
             return left.beside(self.frame)
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
     def beside(self, reduced: DataFrame) -> DataFrame:
         """A filter or aggregate of the table, as the right side of a join to the table itself."""
@@ -108,7 +109,7 @@ def join_skewed(
                 (right, "explode(sequence(0L, nvl(_salts, 1) - 1))"),
             )
         )
-        keys = [*keys, "_salt"]
+        right, keys = right.hint("merge"), [*keys, "_salt"]
     return join_on(rows, right, keys, how, also).drop("_salt")
 
 

@@ -57,6 +57,13 @@ def test_only_measured_small_tables_are_broadcast(spark, capsys):
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
+def test_a_large_table_is_not_broadcast_because_its_source_compresses_well(spark, capsys):
+    source = storage.materialize(spark.range(400_000))
+    facts = measure(source.selectExpr("id", "xxhash64(id) AS fact"))
+    join_skewed(source, facts, ["id"]).explain()
+    assert not facts.is_small and "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowded_key_is_joined_under_several_salts(spark, capsys):
     rows = spark.range(0, 400, 1, 8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
