@@ -8,9 +8,11 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from cohortsmith.operators.features import MAX_LEVELS, NarrowFeatures
+from cohortsmith.operators.forest import grow_forest
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.operators.utility import ForestSettings, UtilityTest, utility_gap
 from cohortsmith.plans import fairness_sql, privacy_sql, quality_sql, reports, utility
+from cohortsmith.session import TASK_ROWS
 from tests.support import by_key, frame, open_tables, read_pandas, to_pandas
 
 FEW_TREES = ForestSettings(trees=10, depth=4)
@@ -106,6 +108,30 @@ def test_a_hundred_thousand_categories_train_with_few_bins(spark, monkeypatch):
     assert len(bins) == 2 and max(bins) <= MAX_LEVELS
 
 
+def test_large_datasets_are_learned_without_state_per_row_and_tree(spark, monkeypatch, request):
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("MLlib was used"))
+    spark.conf.set(TASK_ROWS, "1000")
+    request.addfinalizer(lambda: spark.conf.unset(TASK_ROWS))
+    label = "CASE WHEN id % 100 = 41 THEN 'rare' WHEN id % 7 < 3 THEN 'low' ELSE 'high' END AS y"
+    table = spark.range(6000).selectExpr("id", "string(100 + id % 100) AS c", "id % 7 AS x", label)
+    pair = TablePair.align(table, table, ignore=["id"])
+    summary = UtilityTest.run(pair, ["id"], "y", ForestSettings(15, 5)).summary().first()
+    assert (summary.test_rows, summary.trtr_accuracy, summary.tstr_accuracy) == (1200, 1, 1)
+
+
+def test_merged_rows_keep_their_weight_however_they_were_stored(spark):
+    # Either code has both labels, so only the numbers of copies tell which is the commoner.
+    table = spark.range(4000).selectExpr(
+        "int((id % 2 = 0) = (id % 5 = 0)) AS label", "array(double(id % 2)) AS features"
+    )
+    first, second = (
+        grow_forest(rows, NarrowFeatures.of([2]), 2, 32, ForestSettings(20, 1))
+        for rows in (table, table.repartition(3))
+    )
+    assert np.array_equal(first.shares, second.shares) and first.shares.std(0).min() > 0
+    assert np.allclose(first.shares.mean(0), [[0.8, 0.2], [0.2, 0.8]], atol=0.01)
+
+
 @pytest.fixture(scope="module")
 def full_forests():
     """Let the jobs share one set of forests, as they would all train the same."""
