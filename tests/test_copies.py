@@ -105,6 +105,26 @@ def test_the_tree_finds_the_nearest_point(data, dimensions, size):
     assert np.allclose(distances, np.linalg.norm(queries - points[indexes], axis=1))
 
 
+def ring_and_centre(size, queries):
+    """Points on a circle, and queries so near its centre that every leaf is within their reach."""
+    angles = np.linspace(0, 2 * np.pi, size, endpoint=False)
+    centre = np.random.default_rng(0).normal(0, 1e-9, (2, queries))
+    return np.stack([np.cos(angles), np.sin(angles)]), centre
+
+
+def test_a_query_is_not_followed_beyond_its_known_distance(monkeypatch):
+    def scan(tree, queries, leaves):
+        scanned.append(len(leaves))
+        return original(tree, queries, leaves)
+
+    scanned, original, (points, queries) = [], KdTree._scan, ring_and_centre(4000, 100)
+    monkeypatch.setattr(KdTree, "_scan", scan)
+    known = np.array([np.nan, 1.5, *[0.1] * 98])
+    distances, _ = KdTree(points).nearest(queries, known=known)
+    assert np.array_equal(distances[:2], least_distances(points.T, queries.T[:2]))
+    assert (distances[2:] > 0.1).all() and sum(scanned) < 1000
+
+
 def test_regions_stay_even_when_points_share_a_coordinate():
     rng = np.random.default_rng(0)
     points = rng.random((60_000, 3)) * [1, 0.01, 0.01]
