@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from cohortsmith.functions.sql import aggregate, derive, double, literal_array
 from cohortsmith.llm.arrays import indices, let, pin, scan, word_hashes
-from cohortsmith.llm.bloom import join_few, screen
 from cohortsmith.llm.documents import settle, whole_row
+from cohortsmith.operators.bloom import join_few, screen
 from cohortsmith.operators.grouping import join_skewed, lookup, measure
 from cohortsmith.session import spread
 

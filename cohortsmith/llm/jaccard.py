@@ -27,13 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortsmith.functions.sql import aggregate, derive
-from cohortsmith.llm.bloom import join_few
 from cohortsmith.llm.components import component_roots, find, unite
 from cohortsmith.llm.crowds import Crowds
 from cohortsmith.llm.documents import identified_texts, one_row_per_id, settle, whole_row
 from cohortsmith.llm.minhash import BAND_BYTES, JoinSettings, likely_pairs, sign, verified_pairs
 from cohortsmith.llm.tiling import listed, seated
 from cohortsmith.llm.words import frugal, text_slices
+from cohortsmith.operators.bloom import join_few
 from cohortsmith.operators.grouping import Measured, join_skewed, lookup
 
 _BUCKET = ["band", "key"]

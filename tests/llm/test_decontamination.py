@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from cohortsmith.llm import MatchSettings, drop_leaks, find_leaks, jobs, mark_leaks
-from cohortsmith.llm.bloom import join_few, screen
+from cohortsmith.operators.bloom import join_few, screen
 from tests.llm import plain
 from tests.llm.corpora import edited, prose, stored_texts, table
 from tests.support import by_key, frame

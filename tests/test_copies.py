@@ -85,6 +85,19 @@ def test_two_overlapping_clouds_of_near_copies(spark, names):
     }
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_visits_to_empty_cells_are_not_shuffled(spark, monkeypatch):
+    def join(rows, *others, **options):
+        shuffled.append(rows.count())
+        return original(rows, *others, **options)
+
+    shuffled, original = [], copies.join_skewed
+    monkeypatch.setattr(copies, "join_skewed", join)
+    table = spark.range(1000).selectExpr("id", "id + 1 AS x", "3 * id AS y", "string(id) AS c")
+    pair = TablePair.align(table.where("id < 20").drop("id"), table)
+    assert copies.privacy_risk(pair, ["id"]).first().matched_rows == max(shuffled) == 20
+
+
 def test_the_estimate_is_exact_when_all_rows_are_checked_and_close_otherwise(spark, small_dir):
     exact = by_key(privacy.privacy_risk(spark, small_dir), "model", "privacy_risk")
     for row in privacy.privacy_risk_estimate(spark, small_dir, sample_rows=700).collect():
