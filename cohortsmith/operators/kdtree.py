@@ -6,12 +6,14 @@ inside a task to search one region. Sets of points are matrices with one row per
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 _LEAF_POINTS = 16
 _QUERY_BATCH = 2048
+_PAIRS_AT_ONCE = 2**14
 _SHEAR = 1e-7
 
 
@@ -68,22 +70,34 @@ class Boxes(NamedTuple):
         return cls(lows, highs)
 
     def within_reach(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, leaf), by query, that may hold its nearest point, given squared bounds.
+        """Pairs (query, leaf), by query, that may hold its nearest point, given squared bounds."""
+        return tuple(map(np.concatenate, zip(*self.portions_within_reach(queries, reach))))
+
+    def portions_within_reach(
+        self, queries: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same pairs in portions of bounded size, as a far query may reach most leaves.
 
         The bounds tighten on the way down, since no point of a box is beyond its far corner.
         """
         leaves, reach = self.lows.shape[1] // 2, reach.copy()
         query = np.flatnonzero(reach >= 0)
-        node = np.ones_like(query)
-        for _ in range(leaves.bit_length() - 1):
-            query, node = query.repeat(2), (2 * node).repeat(2)
-            node[1::2] += 1
-            points = queries.take(query, 1)
-            under, beyond = self.lows.take(node, 1) - points, points - self.highs.take(node, 1)
-            np.minimum.at(reach, query, _squared(np.minimum(under, beyond)))
-            near = np.flatnonzero(_squared(np.maximum(under, beyond).clip(0)) <= reach[query])
-            query, node = query[near], node[near]
-        return query, node - leaves
+        waiting = [(1, query, np.ones_like(query))]
+        while waiting:
+            level, query, node = waiting.pop()
+            if len(query) > _PAIRS_AT_ONCE:
+                half = len(query) // 2
+                waiting += [(level, query[half:], node[half:]), (level, query[:half], node[:half])]
+            elif level == leaves:
+                yield query, node - leaves
+            else:
+                query, node = query.repeat(2), (2 * node).repeat(2)
+                node[1::2] += 1
+                points = queries.take(query, 1)
+                under, beyond = self.lows.take(node, 1) - points, points - self.highs.take(node, 1)
+                np.minimum.at(reach, query, _squared(np.minimum(under, beyond)))
+                near = np.flatnonzero(_squared(np.maximum(under, beyond).clip(0)) <= reach[query])
+                waiting.append((2 * level, query[near], node[near]))
 
 
 def partition(points: np.ndarray, depth: int) -> tuple[Splits, np.ndarray]:
@@ -129,12 +143,14 @@ class KdTree:
             part = order[start : start + _QUERY_BATCH]
             batch = queries.take(part, 1)
             least, indexes[part] = self._scan(batch, homes[part])
-            query, leaf = self.boxes.within_reach(batch, np.fmin(slack.reach(least), limits[part]))
-            away = leaf != homes[part][query]
-            query, (squared, index) = query[away], self._scan(batch[:, query[away]], leaf[away])
-            np.minimum.at(least, query, squared)
-            best = squared == least[query]
-            distances[part], indexes[part[query[best]]] = np.sqrt(least), index[best]
+            reach = np.fmin(slack.reach(least), limits[part])
+            for query, leaf in self.boxes.portions_within_reach(batch, reach):
+                away = leaf != homes[part][query]
+                query, (squared, index) = query[away], self._scan(batch[:, query[away]], leaf[away])
+                np.minimum.at(least, query, squared)
+                best = squared == least[query]
+                indexes[part[query[best]]] = index[best]
+            distances[part] = np.sqrt(least)
         return distances, indexes
 
     def _scan(self, queries: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 """The searches for copied and for nearest records, against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -138,6 +140,17 @@ def test_a_query_is_not_followed_beyond_its_known_distance(monkeypatch):
     assert (distances[2:] > 0.1).all() and sum(scanned) < 1000
 
 
+def test_queries_that_reach_every_leaf_need_little_memory():
+    points, queries = ring_and_centre(4000, 1000)
+    tree = KdTree(points)
+    tracemalloc.start()
+    try:
+        (distances, _), (_, peak) = tree.nearest(queries), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 * 2**20 and np.array_equal(distances, least_distances(points.T, queries.T))
+
+
 def test_regions_stay_even_when_points_share_a_coordinate():
     rng = np.random.default_rng(0)
     points = rng.random((60_000, 3)) * [1, 0.01, 0.01]
