@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from cohortsmith.operators import forest as histograms
 from cohortsmith.operators.features import MAX_LEVELS, NarrowFeatures
 from cohortsmith.operators.forest import grow_forest
 from cohortsmith.operators.pair import TablePair
@@ -179,3 +180,14 @@ def test_the_leaderboard_ranks_what_the_audits_find(spark, medium_dir):
     assert board.bias_reduction_pct.equals(audit(fairness_sql.BIAS_SCORES).bias_reduction_pct)
     assert dict(board.tstr_pct / 100) == pytest.approx(accuracies)
     assert list(board.sort_values("quality_pct", ascending=False).position) == [1, 2, 3]
+
+
+def test_each_pass_of_a_forest_reads_a_few_packed_blocks(spark, monkeypatch):
+    stored, store = [], histograms.checkpoint
+    monkeypatch.setattr(histograms, "checkpoint", lambda df: stored.append(store(df)) or stored[-1])
+    digits = "array(double(id % 60), double(id DIV 60 % 60), double(id DIV 3600)) AS features"
+    table = spark.range(60**3).selectExpr("int(id % 60 < 15) AS label", digits)
+    grown = grow_forest(table, NarrowFeatures.of([60] * 3), 2, 60, ForestSettings(20, 2))
+    assert stored[0].count() == 4
+    assert stored[0].selectExpr("sum(length(cells))").first()[0] == 4 * 60**3
+    assert grown.transform(table).where("prediction != label").isEmpty()
