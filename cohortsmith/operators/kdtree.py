@@ -18,19 +18,23 @@ _SHEAR = 1e-7
 
 
 class Slack(NamedTuple):
-    """An answer may exceed the least distance ``d`` by ``min(share * d + constant, most)``."""
+    """An answer may exceed the least distance ``d`` by ``min(share * d + constant, most)``.
+
+    If ``d`` is beyond the ``horizon``, any point will do.
+    """
 
     share: float = 0.0
     constant: float = 0.0
     most: float = 0.0
+    horizon: float = np.inf
 
     def reach(self, squared: np.ndarray) -> np.ndarray:
         """Given squared distances found so far, those within which it pays to look further."""
-        if not self.most:
-            return squared
-        found = np.sqrt(squared)
-        needed = np.maximum((found - self.constant) / (1 + self.share), found - self.most)
-        return needed * np.abs(needed)
+        if self.most:
+            found = np.sqrt(squared)
+            needed = np.maximum((found - self.constant) / (1 + self.share), found - self.most)
+            squared = needed * np.abs(needed)
+        return np.minimum(squared, np.square(self.horizon))
 
 
 EXACTLY = Slack()

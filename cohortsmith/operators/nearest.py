@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortsmith import defaults
-from cohortsmith.functions.sql import aggregate, derive, double, quote, quoted
+from cohortsmith.functions.sql import aggregate, all_of, derive, double, quote, quoted
 from cohortsmith.operators.copies import RISK_THRESHOLD, rate_risk
 from cohortsmith.operators.grouping import join_skewed, lookup, measure, sorted_totals
 from cohortsmith.operators.kdtree import EXACTLY, Boxes, KdTree, Slack, Splits, partition
@@ -77,7 +77,8 @@ def nearest_record_novelty(
     """Rate each part by the share of its rows that have a real row within ``radius``.
 
     A row that shares a grid cell of that diameter with a real row is settled without computing any
-    distance. Only the few others are searched for, among the real rows that lie near any of them.
+    distance, and so is one that lies further than that outside the real ranges, as most noised rows
+    do. The others are searched for within the radius, among the real rows near any of them.
 
     Without number columns there are no distances, and all but ``synthetic_rows`` is null.
     """
@@ -88,17 +89,21 @@ def nearest_record_novelty(
     cells = _grid_cells(axes, radius)
     occupied = lookup(derive(real, **cells).select(*cells).distinct())
     strays = derive(synthetic, **cells).join(occupied, list(cells), "left_anti").drop(*cells)
-    strays = checkpoint(strays)
+    strays, reach = checkpoint(strays), radius * (1 + 1e-9)
+    in_range = all_of(f"{x} BETWEEN {double(-reach)} AND {double(1 + reach)}" for x in axes)
+    strays, outliers = strays.where(in_range), strays.where(f"NOT ({in_range})")
 
-    blocks = {f"_block{x}": _floor(x, radius * (1 + 1e-9)) for x in axes[:3]}
+    blocks = {f"_block{x}": _floor(x, reach) for x in axes[:3]}
     around = derive(strays, **blocks).select(*blocks)
     for block in blocks:
         around = derive(around, **{block: f"explode(sequence({block} - 1, {block} + 1))"})
     nearby = derive(real, **blocks).join(lookup(around.distinct()), list(blocks), "left_semi")
-    found = _search(aggregate(nearby, axes, nearest_id="min(nearest_id)"), strays, axes, EXACTLY)
+    points = aggregate(nearby, axes, nearest_id="min(nearest_id)")
+    found = _search(points, strays, axes, Slack(horizon=reach))
+    novel = found.where(is_novel(radius)).unionByName(outliers, allowMissingColumns=True)
 
     tagged = synthetic.selectExpr(quote(pair.by), "false AS novel").union(
-        found.where(is_novel(radius)).selectExpr(quote(pair.by), "true")
+        novel.selectExpr(quote(pair.by), "true")
     )
     counts = aggregate(
         tagged, [pair.by], synthetic_rows="count_if(NOT novel)", novel_rows="count_if(novel)"

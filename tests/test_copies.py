@@ -11,7 +11,7 @@ from hypothesis.extra.numpy import arrays
 
 from cohortsmith.defaults import NUMBERS
 from cohortsmith.operators import copies, nearest
-from cohortsmith.operators.kdtree import ROUGHLY, KdTree, partition
+from cohortsmith.operators.kdtree import ROUGHLY, KdTree, Slack, partition
 from cohortsmith.operators.membership import membership_attack
 from cohortsmith.operators.pair import TablePair
 from cohortsmith.plans import privacy
@@ -245,3 +245,29 @@ def test_a_copula_gives_nobody_away(spark, odd_dir):
 def test_the_delivered_model_that_copies_gives_its_members_away(spark, medium_dir):
     verdicts = by_key(privacy.membership_by_model(spark, medium_dir), "model", "is_leaking")
     assert len(verdicts) == 3 and verdicts["tvae"] and not verdicts["gaussian"]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_rows_far_outside_the_real_ranges_are_novel_without_a_search(spark, monkeypatch):
+    def search(points, queries, *others):
+        searched.append(queries.count())
+        return original(points, queries, *others)
+
+    searched, original = [], nearest._search
+    monkeypatch.setattr(nearest, "_search", search)
+    rng = np.random.default_rng(0)
+    real, noised = np.vstack([[0, 0], [1, 1], rng.random((40, 2))]), rng.laplace(0.5, 1, (600, 2))
+    tables = (pd.DataFrame(rows, columns=["x", "y"]).reset_index() for rows in (real, noised))
+    pair = TablePair.align(*map(spark.createDataFrame, tables), ignore=["index"])
+    found = nearest.nearest_record_novelty(pair, "index", "index").first()
+    assert found.novel_rows == (least_distances(real, noised) > 0.1).sum()
+    assert 0 < sum(searched) <= (np.abs(noised - 0.5) <= 0.6).all(1).sum()
+
+
+def test_a_search_is_exact_up_to_its_horizon_and_stops_there():
+    rng = np.random.default_rng(0)
+    points, queries = rng.random((3000, 3)), rng.normal(0.5, 0.5, (2000, 3))
+    found = KdTree(points.T).nearest(queries.T, Slack(horizon=0.1))[0]
+    least = least_distances(points, queries)
+    assert np.allclose(found[least <= 0.1], least[least <= 0.1])
+    assert (found[least > 0.1] > 0.1).all() and (found > least + 1e-9).mean() > 0.05
