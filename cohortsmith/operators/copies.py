@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from cohortsmith.functions.numeric import bin_index, finite, log_cell, rounded_ratio
 from cohortsmith.functions.sql import aggregate, all_of, derive, double, quote, quoted
-from cohortsmith.operators.bloom import screen
+from cohortsmith.operators.bloom import likely_matches
 from cohortsmith.operators.columns import ColumnKinds
 from cohortsmith.operators.grouping import Bucketed, Measured, attach, join_skewed, lookup, measure
 from cohortsmith.operators.pair import TablePair
@@ -247,7 +247,7 @@ class CopyIndex:
         Most visits are to empty cells, and a Bloom filter keeps those out of the shuffle.
         """
         if level is self.levels[0] and not level.is_small:
-            visits = screen(visits, level.frame, "_cell").where("might_match")
+            visits = likely_matches(visits, level.frame, "_cell")
         meets = self.grid.matches("least(greatest(_s{0}, _lo{0}), _hi{0})")
         covers = f"{self.grid.matches('_lo{0}')} AND {self.grid.matches('_hi{0}')} AS _covered"
         kept = [*quoted(carry), *_BOX, *self.grid.names("_s"), "_rows", "_divided", covers]

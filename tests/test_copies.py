@@ -11,6 +11,7 @@ from hypothesis.extra.numpy import arrays
 
 from cohortsmith.defaults import NUMBERS
 from cohortsmith.operators import copies, nearest
+from cohortsmith.operators.bloom import likely_matches
 from cohortsmith.operators.kdtree import ROUGHLY, KdTree, Slack, partition
 from cohortsmith.operators.membership import membership_attack
 from cohortsmith.operators.pair import TablePair
@@ -271,3 +272,11 @@ def test_a_search_is_exact_up_to_its_horizon_and_stops_there():
     least = least_distances(points, queries)
     assert np.allclose(found[least <= 0.1], least[least <= 0.1])
     assert (found[least > 0.1] > 0.1).all() and (found > least + 1e-9).mean() > 0.05
+
+
+@pytest.mark.parametrize("cells", [0, 1000, 10_000_000])
+def test_the_filter_of_cells_stays_sharp_as_they_grow(spark, cells):
+    visits = spark.range(-100_000, min(cells, 100_000))
+    passed = likely_matches(visits, spark.range(cells), "xxhash64(id)")
+    occupied, empty = passed.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
+    assert passed.columns == ["id"] and occupied == min(cells, 100_000) and empty < 1200
