@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortsmith.functions.sql import aggregate, quote
 from cohortsmith.llm.documents import text_of
+from cohortsmith.llm.words import releasing_memory
 
 Weights = dict[str, np.ndarray]
 
@@ -24,6 +25,7 @@ class SampleLimits:
     text_bytes: int = 48 * 2**20
 
 
+@releasing_memory()
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, limits: SampleLimits, numbers: Sequence[str] = ()
 ) -> pa.RecordBatch:
@@ -45,8 +47,8 @@ def labelled_sample(
     chosen = docs.sparkSession.createDataFrame(drawn.filter(pa.array(fitting, pa.bool_())))
     fetched = rows.join(F.broadcast(chosen), ["doc_id", "draw"])
     sample = aggregate(fetched, ["draw", "label", "text"], numbers="min(numbers)").toArrow()
-    ordered = sample.sort_by("draw")
-    return pa.record_batch([column.combine_chunks() for column in ordered], ordered.column_names)
+    sample = pa.record_batch([column.combine_chunks() for column in sample], sample.column_names)
+    return sample.sort_by("draw")
 
 
 def known_labels(labels: DataFrame) -> DataFrame:

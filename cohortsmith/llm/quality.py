@@ -28,7 +28,15 @@ from cohortsmith.llm.learning import (
     sigmoid,
     training_order,
 )
-from cohortsmith.llm.words import Words, frugal, run_starts, split_words, text_slices, window_hashes
+from cohortsmith.llm.words import (
+    Words,
+    frugal,
+    releasing_memory,
+    run_starts,
+    split_words,
+    text_slices,
+    window_hashes,
+)
 
 KEEP_FROM = 0.5
 
@@ -47,6 +55,11 @@ class Features(NamedTuple):
     value: np.ndarray
     dense: np.ndarray
 
+    def narrowed(self) -> Features:
+        """The same features with the smallest index types, for keeping many of them."""
+        row, bucket = (x.astype(np.min_scalar_type(x.max(initial=0))) for x in self[:2])
+        return self._replace(row=row, bucket=bucket)
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -56,6 +69,7 @@ class QualityClassifier:
     metadata: tuple[str, ...] = ()
 
     @classmethod
+    @releasing_memory()
     def fit(
         cls,
         docs: DataFrame,
@@ -163,8 +177,8 @@ def standardized(weights: Weights, dense: np.ndarray) -> np.ndarray:
 def train(sample: pa.RecordBatch, n_metadata: int, buckets: int, rank: int, seed: int) -> Weights:
     """Fit a machine to a sample that :func:`labelled_sample` drew."""
     rng, labels = np.random.default_rng(seed), sample["label"].to_numpy()
-    parts = minibatches(len(sample), _BATCH_ROWS)
-    batches = [featurize(sample["text"][rows], sample["numbers"][rows], buckets) for rows in parts]
+    parts, texts, numbers = minibatches(len(sample), _BATCH_ROWS), sample["text"], sample["numbers"]
+    batches = [featurize(texts[rows], numbers[rows], buckets).narrowed() for rows in parts]
     blank = featurize(pa.array([""]), pa.array([[0.0] * n_metadata], pa.list_(pa.float64())), 1)
     seen = np.ma.masked_invalid(np.vstack([batch.dense for batch in batches or [blank]]))
     weights = {

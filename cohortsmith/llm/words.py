@@ -7,6 +7,7 @@ import re
 import string
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
@@ -101,6 +102,15 @@ def stretches(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
     return parts, np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand freed memory back to the system once a block or a decorated function is done."""
+    yield
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def frugal(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
     """Make a function over a task's batches hand its freed memory back to the system at the end.
 
@@ -109,10 +119,8 @@ def frugal(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
 
     @wraps(task)
     def run(*arguments: object) -> Iterator:
-        yield from task(*arguments)
-        pa.default_memory_pool().release_unused()
-        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-            trim(0)
+        with releasing_memory():
+            yield from task(*arguments)
 
     return run
 
