@@ -13,7 +13,7 @@ from cohortsmith.functions.sql import UP_TO_HERE, aggregate, derive, double, ove
 from cohortsmith.llm.convolution import predict, train
 from cohortsmith.llm.documents import for_workers, text_of, whole_row
 from cohortsmith.llm.learning import SampleLimits, Weights, known_labels, labelled_sample
-from cohortsmith.llm.words import frugal, text_slices
+from cohortsmith.llm.words import frugal, releasing_memory, text_slices
 from cohortsmith.operators.grouping import attach
 
 DEFAULT_THRESHOLD = 0.7
@@ -29,6 +29,7 @@ class ToxicityClassifier:
     weights: Weights
 
     @classmethod
+    @releasing_memory()
     def fit(
         cls,
         docs: DataFrame,
@@ -71,7 +72,9 @@ def calibrate(scored: DataFrame, labels: DataFrame, min_examples: int = 5) -> Da
     fewer than ``min_examples`` of either label gets none. Null is a language like any other.
     """
     step = f"least(floor(score * {_LEVELS}), {_LEVELS - 1}) AS step"
-    labelled = scored.selectExpr("doc_id", "lang", step).join(known_labels(labels), "doc_id")
+    # Both sides have a row per document, but compress so well that Spark would broadcast one.
+    known = known_labels(labels).hint("merge")
+    labelled = scored.selectExpr("doc_id", "lang", step).join(known, "doc_id")
     counts = aggregate(labelled, ["lang", "step"], toxic="sum(label)", rows="count(*)")
     whole, flagged = over(["lang"]), over(["lang"], "step DESC", UP_TO_HERE)
     below = f"lead(step, 1, -1) {over(['lang'], 'step DESC')}"
