@@ -191,3 +191,22 @@ def test_each_pass_of_a_forest_reads_a_few_packed_blocks(spark, monkeypatch):
     assert stored[0].count() == 4
     assert stored[0].selectExpr("sum(length(cells))").first()[0] == 4 * 60**3
     assert grown.transform(table).where("prediction != label").isEmpty()
+
+
+def test_sifting_rows_by_their_bits_grows_the_same_trees(spark, monkeypatch):
+    layout = NarrowFeatures.of([40, 300, 7])
+    features = "array(double(id % 40), double(pmod(hash(id), 300)), double(id % 7)) AS features"
+    rows = layout.apply(spark.range(3001).selectExpr("pmod(hash(id % 280), 3) AS label", features))
+    monkeypatch.setattr(histograms, "_grown", grown_both_ways)
+    assert len(grow_forest(rows, layout, 3, 40, ForestSettings(4, 8)).levels) == 8
+
+
+def grown_both_ways(forest, shards, grown=histograms._grown):
+    """Grow a level, after checking that its counts are equal with and without the sieve."""
+    blocks = shards.where("shard = 0").toArrow().to_batches()
+    assert bool(histograms._Sieve.of(forest.levels)) == bool(forest.levels)
+    sifted = list(forest.count(blocks))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(histograms, "_MAX_SIEVE_TESTS", 0)
+        assert len(sifted) == forest.settings.trees and sifted == list(forest.count(blocks))
+    return grown(forest, shards)
