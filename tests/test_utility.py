@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from cohortsmith.operators import forest as histograms
+from cohortsmith.operators import utility as learning
 from cohortsmith.operators.features import MAX_LEVELS, NarrowFeatures
 from cohortsmith.operators.forest import grow_forest
 from cohortsmith.operators.pair import TablePair
@@ -210,3 +211,12 @@ def grown_both_ways(forest, shards, grown=histograms._grown):
         patch.setattr(histograms, "_MAX_SIEVE_TESTS", 0)
         assert len(sifted) == forest.settings.trees and sifted == list(forest.count(blocks))
     return grown(forest, shards)
+
+
+def test_each_feature_is_stored_as_a_column_of_its_own(spark, monkeypatch):
+    stored, store = [], learning.materialize
+    monkeypatch.setattr(learning, "materialize", lambda *a: stored.append(a[0]) or store(*a))
+    real = spark.createDataFrame(planted(0, 300).assign(id=range(300)))
+    pair = TablePair.align(real, spark.createDataFrame(planted(1, 300).assign(model="m")), "model")
+    assert UtilityTest.run(pair, ["id"], "outcome", FEW_TREES).summary().first().tstr_accuracy > 0.9
+    assert [kind for _, kind in stored[0].dtypes if "double" in kind] == ["double"] * 2
