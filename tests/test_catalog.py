@@ -4,10 +4,16 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-
-from cohortsmith import ForestSettings, GaussianCopula, catalog, synthesize_catalog
-from cohortsmith.operators.splitting import ROW_KEY, with_row_key
+from pyspark.sql import DataFrameWriter
+
+from cohortsmith import ForestSettings, GaussianCopula, catalog, synthesis, synthesize_catalog
+from cohortsmith.functions.draws import ticket
+from cohortsmith.generators import dependence
+from cohortsmith.operators.distributions import value_ranges
+from cohortsmith.operators.noise import LaplaceNoise
+from cohortsmith.operators.splitting import ROW_KEY, train_test_split, with_row_key
 from cohortsmith.plans import reports
+from cohortsmith.sources.cohort import Cohort
 from tests import plain_audits
 from tests.support import by_key, frame, read_pandas, to_pandas
 
@@ -100,3 +106,70 @@ def test_equal_rows_get_different_keys(spark):
     keyed = to_pandas(with_row_key(frame(spark, "x STRING, y STRING", rows)))
     assert len(keyed.drop_duplicates(list(ROW_KEY))) == len(keyed) == len(rows)
     assert sorted(keyed.groupby(ROW_KEY[0]).size()) == [1, 1, 2, 30]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_copies_of_a_common_row_are_shared_evenly_among_tasks(spark):
+    keyed = with_row_key(spark.range(8 * 21).selectExpr("'a' AS x"))
+    loads = keyed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert [size for _, size in loads.collect()] == [21] * 8
+
+
+def test_the_splits_are_stored_whole_without_a_sort_by_folder(spark, tmp_path, monkeypatch):
+    sorted_by, divide = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(
+        DataFrameWriter, "partitionBy", lambda *a: sorted_by.extend(a[1:]) or divide(*a)
+    )
+    cohort = Cohort.of_complete_rows(spark.range(103).selectExpr("hex(id % 5) x"), str(tmp_path))
+    for rows in (cohort.full, spark.read.parquet(f"{tmp_path}/cohort")):
+        assert dict(rows.distinct().groupBy("split").count().collect()) == {"train": 82, "test": 21}
+    assert not sorted_by
+
+
+def test_a_sample_without_noised_columns_is_stored_once(spark, tmp_path, monkeypatch):
+    stored, store = [], synthesis.materialize
+    monkeypatch.setattr(synthesis, "materialize", lambda df: stored.append(df) or store(df))
+    tables = {"t": spark.range(90).selectExpr("hex(id % 4) x")}
+    report = synthesize_catalog(spark, tables, SETTINGS, output_dir=str(tmp_path))
+    assert report.columns.first().released_rows == 90 and len(stored) == 1
+
+
+def test_the_ranges_of_no_columns_read_no_rows(spark):
+    unreadable = spark.range(3).selectExpr("IF(id < 0, 'a', raise_error('was read')) AS model")
+    assert value_ranges(unreadable, [], ["model"]).collect() == []
+
+
+def test_few_combinations_of_categories_are_scored_once_each(spark, monkeypatch):
+    def correlations():
+        pairs = sorted(GaussianCopula.fit(table).correlations.collect())
+        return np.array([(pair.n_rows, pair.correlation) for pair in pairs])
+
+    scored, score = [], dependence.translate
+    monkeypatch.setattr(dependence, "translate", lambda *a: scored.append(a[0]) or score(*a))
+    columns = ["hex(id DIV 400) x", "id > 300 _copies", "nullif(hex(id * id DIV 300000), '1') z"]
+    table = spark.range(1000).selectExpr(*columns)
+    counted = correlations()
+    monkeypatch.setattr(dependence, "task_rows", lambda _: 0)
+    assert counted == pytest.approx(correlations(), rel=1e-9)
+    assert [rows.count() for rows in scored] == [table.distinct().count(), 1000]
+
+
+@pytest.mark.parametrize("size", [1, 10, 9000])
+def test_the_lowest_tickets_are_trained_on_without_a_join(spark, capsys, size):
+    divided = train_test_split(spark.range(size), ["id"], seed=1)
+    divided.explain()
+    assert "Join" not in capsys.readouterr().out
+    by_ticket = sorted(divided.selectExpr(ticket(1, "split", "id"), "split").collect())
+    quota = 4 * size // 5
+    assert [split for _, split in by_ticket] == ["train"] * quota + ["test"] * (size - quota)
+
+
+@pytest.mark.parametrize("model", ["a", None])
+def test_a_lone_group_is_noised_without_a_join_and_no_other_is_released(spark, capsys, model):
+    rows = frame(spark, "id INT, model STRING, x DOUBLE", [(1, model, 1.0), (2, "b", 2.0)])
+    noise = LaplaceNoise.calibrate(rows.where("id = 1"), ["x"], 2, ["model"])
+    noised = noise.apply(rows, ["id"], signed=["x"])
+    noised.explain()
+    assert "Join" not in capsys.readouterr().out
+    [row] = noised.collect()
+    assert (row.id, row.model, row.epsilon) == (1, model, 2) and row.x not in (1, None)
